@@ -69,7 +69,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._read(name)
         if rows is None:
-            raise KeyError(f"There is no table {name} at {self.location}.")
+            raise KeyError(f"There is no table {name} at {self.landing_folder or self.location}.")
         return rows
 
     def or_empty(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -86,6 +86,18 @@ class Tables:
             raise KeyError(f"No files of {name} have landed at {self.location}.")
         return landed.stream(files_per_increment)
 
+    def folders(self, name: str) -> list[str]:
+        """Where the files of a table lie, for programs that read them without this package."""
+        if name in self.published:
+            files = self.published[name]
+            return [
+                path if day is None else f"{path}/{files.day_column}={day}"
+                for path, days in files.folders.items()
+                for day in days or [None]
+            ]
+        landed = self._landed(name)
+        return [landed.path] if landed else []
+
     def emptied(self) -> Tables:
         """The same place in the history without any table, from which to publish a fresh start."""
         return replace(self, published={}, landing_folder=None)
