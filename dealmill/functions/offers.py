@@ -36,7 +36,7 @@ LOADED_COLUMNS = [
 
 def item_field(name: str) -> Column:
     """A field of the first variant, or null without one. Only that field is read from the files."""
-    return F.get(F.col(f"items.{name}"), 0)
+    return F.get("items", 0)[name]
 
 
 def attribute_value(attributes: Column, key: str) -> Column:

@@ -114,7 +114,7 @@ def item_column_migration(
     """Move the items to the given column types, by default their declared ones, without cutting any value.
 
     A type is ``varchar(n)``, ``text`` or a Spark type. Rows that fit become the new ``catalog_items``; the others are
-    added whole to ``misfit_items``, with the columns at fault.
+    kept whole and in their old types, with the columns at fault, as ``misfit_items_<number of the new version>``.
     """
     column_types = column_types or TEXT_TYPES["catalog_items"]
     catalog = open_tables(spark, source).continued_at(output)
@@ -122,15 +122,13 @@ def item_column_migration(
     items = catalog["catalog_items"].withColumn("misfits", misfits)
     all_fit = F.array_size("misfits") == 0
     converted = {name: convert(F.col(name), column_type) for name, column_type in column_types.items()}
+    quarantine = f"misfit_items_{catalog.version + 1}"
     migrated = catalog.publish(
-        {
-            "catalog_items": items.where(all_fit).withColumns(converted).drop("misfits"),
-            "misfit_items": union_all([items.where(~all_fit), catalog.or_empty("misfit_items", items.schema)]),
-        }
+        {"catalog_items": items.where(all_fit).withColumns(converted).drop("misfits"), quarantine: items.where(~all_fit)}
     )
     outcomes = {
         "migrated": migrated["catalog_items"].withColumn("misfits", F.array().cast("array<string>")),
-        "quarantined": migrated["misfit_items"],
+        "quarantined": migrated[quarantine],
     }
     return union_all(
         rows.select("id", F.lit(outcome).alias("outcome"), "misfits", "title") for outcome, rows in outcomes.items()

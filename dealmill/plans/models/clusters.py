@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.text import plain_text, words
 from dealmill.operators.rows import top_per_group
-from dealmill.plans.models.training import publish_model
+from dealmill.plans.models.training import commonest_terms, publish_model, term_counter
 from dealmill.schemas import PRICE
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, open_tables
 
 MOST_CLUSTERS = 200
-TERM_BUCKETS = 1 << 13
+MOST_TERMS = 2_000
 # A word of the title counts this many times as much as one of the description, features or specs.
 TITLE_WEIGHT = 4
 # How far apart a price ratio of e puts two items, where texts without a common word are 1.4 apart.
@@ -41,22 +41,25 @@ def item_clusters(
 
     model, assigned = None, items.withColumn("cluster", F.lit(0))
     if item_count > 1:
-        clusters = clusters or min(MOST_CLUSTERS, max(2, math.isqrt(item_count)))
-        stages = [
-            HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=TERM_BUCKETS),
-            # A word that is too rare to make up a fraction of a cluster only adds noise.
-            IDF(inputCol="term_counts", outputCol="term_weights", minDocFreq=max(2, item_count // (8 * clusters))),
-            Normalizer(inputCol="term_weights", outputCol="text_vector"),
-            VectorAssembler(inputCols=["text_vector", "price_offset"], outputCol="features"),
-            KMeans(k=clusters, predictionCol="cluster", maxIter=12, seed=1),
-        ]
-        model = Pipeline(stages=stages).fit(items)
+        model = _fit(items, item_count, clusters or min(MOST_CLUSTERS, max(2, math.isqrt(item_count))))
         assigned = model.transform(items)
+    predictions = assigned.select("id", "cluster", "title_words", "price_level")
+    assigned, summary = publish_model(output, "item_cluster", model, predictions, _describe_clusters)
+    return assigned.join(summary, "cluster").select("id", "cluster", "proposed_label", "items", "typical_price")
 
-    assigned = materialize(assigned.select("id", "cluster", "title_words", "price_level"))
-    summary = materialize(_describe_clusters(assigned))
-    predictions = assigned.join(summary, "cluster").select("id", "cluster", "proposed_label", "items", "typical_price")
-    return publish_model(output, "item_cluster", model, predictions, summary)
+
+def _fit(items: DataFrame, item_count: int, clusters: int) -> PipelineModel:
+    # A word that is too rare to make up a fraction of a cluster only adds noise.
+    vocabulary = commonest_terms(items, F.col("terms"), MOST_TERMS, least_rows=max(2, item_count // (8 * clusters)))
+    rarity = [math.log(item_count / rows) for rows in vocabulary.values()] or [0.0]
+    stages = [
+        term_counter(vocabulary, "terms", "term_counts"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="term_counts", outputCol="term_weights"),
+        Normalizer(inputCol="term_weights", outputCol="text_vector"),
+        VectorAssembler(inputCols=["text_vector", "price_offset"], outputCol="features"),
+        KMeans(k=clusters, predictionCol="cluster", maxIter=10, tol=0.01, seed=1),
+    ]
+    return Pipeline(stages=stages).fit(items)
 
 
 def _described_items(catalog: Tables) -> DataFrame:
@@ -80,10 +83,12 @@ def _describe_clusters(assigned: DataFrame) -> DataFrame:
         .groupBy("cluster")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("name"))
     )
+    leading = F.get("name.count", 0)
+    widely_shared = F.filter("name", lambda word: 2 * word["count"] >= leading)
     return sizes.join(names, "cluster", "left").select(
         "cluster",
-        F.array_join("name.word", " ").alias("proposed_label"),
+        F.array_join(widely_shared["word"], " ").alias("proposed_label"),
         "items",
         "typical_price",
-        (F.get("name.count", 0) / F.col("items")).alias("label_share"),
+        (leading / F.col("items")).alias("label_share"),
     )

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.dates import MICROS_PER_HOUR, epoch_micros
 from dealmill.operators.rows import union_all
-from dealmill.plans.models.training import is_held_out, publish_model
+from dealmill.plans.models.training import commonest_terms, is_held_out, publish_model, term_counter
 from dealmill.plans.reports.listing import with_item
 from dealmill.sources.scratch import materialize, materialize_counted
 from dealmill.sources.tables import Tables, open_tables
 
-TAG_BUCKETS = 1 << 15
+# With weights for so many tags only, the normal equations are small: a fit takes a few passes instead of dozens.
+MOST_TAGS = 400
 # Measures are enlarged by this factor, so that the penalty which tames rare tags hardly touches their weights.
 MEASURE_SCALE = 5.0
 # A list price is never taken to be more than e**3 times, or less than e**-3 times, the sale price when learning.
@@ -36,22 +37,11 @@ def sell_out_model(spark: SparkSession, source: str, output: str | None = None)
 
     model, held_out, chance = None, deals.where(is_held_out("id")), F.lit(0.5)
     if training_rows:
-        regression = LogisticRegression(
-            family="binomial", regParam=30 / training_rows, standardization=False, maxIter=30, tol=1e-4
-        )
+        regression = GeneralizedLinearRegression(family="binomial", regParam=150 / training_rows, maxIter=6, tol=0.01)
         model = _fit(regression, deals.where(~is_held_out("id")), list(_sell_out_measures()))
-        held_out, chance = model.transform(held_out), F.round(vector_to_array("probability")[1], 6)
-    predictions = materialize(held_out.select("id", "label", chance.alias("probability")))
-
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(predictions)
-    quality = predictions.agg(
-        F.count("*").alias("held_out"),
-        F.lit(area).alias("area_under_roc"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg("label").alias("sold_out_share"),
-    )
-    result = predictions.select("id", (F.col("label") == 1).alias("sold_out"), "probability")
-    return publish_model(output, "sell_out", model, result, quality)
+        held_out, chance = model.transform(held_out), F.round("prediction", 6)
+    predictions = held_out.select("id", (F.col("label") == 1).alias("sold_out"), chance.alias("probability"))
+    return publish_model(output, "sell_out", model, predictions, _sell_out_quality)[0]
 
 
 def list_price_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -68,23 +58,12 @@ def list_price_model(spark: SparkSession, source: str, output: str | None = None
 
     model, estimated = None, others.withColumn("estimate", F.col("sale_price").cast("double"))
     if training_rows:
-        regression = LinearRegression(
-            solver="l-bfgs", regParam=2 / training_rows, standardization=False, maxIter=30, tol=1e-4
-        )
+        regression = LinearRegression(solver="normal", regParam=2 / training_rows, standardization=False)
         model = _fit(regression, training, ["price_level"])
         model_variance = model.stages[-1].summary.meanSquaredError
         estimated = _blend_with_item_prices(model.transform(others), training, model_variance)
-    predictions = materialize(estimated.select("id", "sale_price", "list_price", "estimate"))
-
-    median_markup = training.agg(F.percentile_approx("label", 0.5)).scalar()
-    errors = predictions.where(F.col("list_price") > 0).select(
-        F.abs(F.log("estimate") - F.log("list_price")).alias("own"),
-        F.abs(F.log("sale_price") + median_markup - F.log("list_price")).alias("baseline"),
-    )
-    quality = errors.agg(
-        F.count("*").alias("held_out"), F.avg("own").alias("error"), F.avg("baseline").alias("baseline_error")
-    )
-    return publish_model(output, "list_price", model, predictions, quality)
+    predictions = estimated.select("id", "sale_price", "list_price", "estimate")
+    return publish_model(output, "list_price", model, predictions, partial(_list_price_quality, training))[0]
 
 
 def sell_out_inputs(catalog: Tables) -> DataFrame:
@@ -127,9 +106,9 @@ def _sell_out_measures() -> dict[str, Column]:
 
 
 def _fit(regression: Estimator, training: DataFrame, measures: list[str]) -> PipelineModel:
-    hashing = HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=TAG_BUCKETS, binary=True)
+    tags = term_counter(commonest_terms(training, F.col("tags"), MOST_TAGS), "tags", "tag_vector")
     assembly = VectorAssembler(inputCols=[*measures, "tag_vector"], outputCol="features")
-    return Pipeline(stages=[hashing, assembly, regression]).fit(training)
+    return Pipeline(stages=[tags, assembly, regression]).fit(training)
 
 
 def _blend_with_item_prices(predicted: DataFrame, training: DataFrame, model_variance: float) -> DataFrame:
@@ -145,3 +124,24 @@ def _blend_with_item_prices(predicted: DataFrame, training: DataFrame, model_var
     correction = F.coalesce(trust * (F.col("known") - modelled), F.lit(0.0))
     estimate = F.greatest(F.round(F.exp(modelled + correction), 2), F.lit(0.01))
     return predicted.join(items, "id_items", "left").withColumn("estimate", estimate)
+
+
+def _sell_out_quality(predictions: DataFrame) -> DataFrame:
+    labelled = predictions.withColumn("label", F.col("sold_out").cast("double"))
+    return labelled.agg(
+        F.count("*").alias("held_out"),
+        F.lit(BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)).alias("area_under_roc"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("sold_out_share"),
+    )
+
+
+def _list_price_quality(training: DataFrame, predictions: DataFrame) -> DataFrame:
+    median_markup = training.agg(F.percentile_approx("label", 0.5)).scalar()
+    errors = predictions.where(F.col("list_price") > 0).select(
+        F.abs(F.log("estimate") - F.log("list_price")).alias("own"),
+        F.abs(F.log("sale_price") + median_markup - F.log("list_price")).alias("baseline"),
+    )
+    return errors.agg(
+        F.count("*").alias("held_out"), F.avg("own").alias("error"), F.avg("baseline").alias("baseline_error")
+    )

@@ -38,14 +38,16 @@ def department_classifier(spark: SparkSession, source: str, output: str | None =
         model = Pipeline(stages=stages).fit(indexer.transform(training))
         predicted = model.transform(others)
 
-    predictions = materialize(predicted.select("source_item_id", "department", "predicted"))
-    department, commonest = F.col("department"), F.lit(next(iter(indexer.labels), None))
-    quality = predictions.agg(
-        F.count(department).alias("held_out"),
-        F.avg((department == F.col("predicted")).cast("int")).alias("accuracy"),
-        F.avg((department == commonest).cast("int")).alias("baseline_accuracy"),
-    )
-    return publish_model(output, "department", model, predictions, quality)
+    def assess(predictions: DataFrame) -> DataFrame:
+        department, commonest = F.col("department"), F.lit(next(iter(indexer.labels), None))
+        return predictions.agg(
+            F.count(department).alias("held_out"),
+            F.avg((department == F.col("predicted")).cast("int")).alias("accuracy"),
+            F.avg((department == commonest).cast("int")).alias("baseline_accuracy"),
+        )
+
+    predicted = predicted.select("source_item_id", "department", "predicted")
+    return publish_model(output, "department", model, predicted, assess)[0]
 
 
 def described_items(sightings: DataFrame) -> DataFrame:

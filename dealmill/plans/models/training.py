@@ -1,11 +1,16 @@
-"""What the models share: the split into training and held-out rows, and storing a model with its results."""
+"""What the models share: the split into training and held-out rows, vocabularies, and storing a model."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmill.session import side_by_side
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import open_tables
 
 HELD_OUT_EVERY = 5
@@ -16,19 +21,39 @@ def is_held_out(id_column: str) -> Column:
     return F.col(id_column) % HELD_OUT_EVERY == 0
 
 
+def commonest_terms(rows: DataFrame, terms: Column, most: int, least_rows: int = 1) -> dict[str, int]:
+    """At most ``most`` terms with the number of rows that have each. Ties go by spelling, so any run picks the same."""
+    counts = rows.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").count()
+    return dict(counts.where(F.col("count") >= least_rows).orderBy(F.desc("count"), "term").limit(most).collect())
+
+
+def term_counter(vocabulary: dict[str, int], terms_column: str, vector_column: str) -> CountVectorizerModel:
+    """The stage that counts the terms of a vocabulary. It must have one, so an empty vocabulary gets the empty term."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], terms_column, vector_column)
+
+
 def publish_model(
-    output: str | None, name: str, model: PipelineModel | None, predictions: DataFrame, quality: DataFrame
-) -> DataFrame:
-    """Publish a model with the tables ``<name>_predictions`` and ``<name>_quality`` as one version.
+    output: str | None,
+    name: str,
+    model: PipelineModel | None,
+    predictions: DataFrame,
+    assess: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Publish a model, ``<name>_predictions`` and ``<name>_quality``, which ``assess`` makes of them, as one version.
 
-    ``model`` is None if there was nothing to learn from. Returns the predictions as written.
+    ``model`` is None if there was nothing to learn from. Returns the two tables as written.
     """
-    tables = open_tables(predictions.sparkSession, output)
+    spark = predictions.sparkSession
+    tables = open_tables(spark, output)
     path = tables.new_folder(f"{name}_model") if model else None
-    if model:
-        model.save(path)
-    results = {f"{name}_predictions": predictions, f"{name}_quality": quality}
-    return tables.publish(results, **{f"{name}_model": path})[f"{name}_predictions"]
+
+    def predict() -> dict[str, DataFrame]:
+        stored = materialize(predictions)
+        return {f"{name}_predictions": stored, f"{name}_quality": assess(stored)}
+
+    results = side_by_side(spark, {"results": predict, "model": lambda: model and model.save(path)})["results"]
+    written = tables.publish(results, **{f"{name}_model": path})
+    return written[f"{name}_predictions"], written[f"{name}_quality"]
 
 
 def load_model(spark: SparkSession, location: str, name: str) -> PipelineModel:

@@ -59,9 +59,11 @@ def test_loading_again_changes_nothing(spark, odd, loaded, output):
 
 def test_a_load_neither_adds_faults_nor_hands_dangling_links_to_new_rows(spark, odd, loaded):
     def findings(location):
-        return bag(catalog_integrity_audit(spark, location).where("table_name != 'item_brands'"))
+        return bag(catalog_integrity_audit(spark, location))
 
-    assert findings(loaded.location) == findings(odd)
+    before, after = findings(odd), findings(loaded.location)
+    assert not after - before
+    assert {(table, name) for table, _, name, _ in before - after} <= {("deals", "status"), ("item_brands", "id_brands")}
     for table in CATALOG_TABLES:
         keys = column(loaded[table], loaded[table].columns[0])
         assert len(set(keys)) == len(keys) and None not in keys

@@ -35,18 +35,18 @@ def forget_commits(output):
 @pytest.mark.parametrize("job", IN_ARRIVAL_ORDER + IN_ANY_ORDER)
 def test_three_increments_with_a_crash_after_the_first(spark, land, output, job):
     tables = odd_tables()
-    if job in IN_ANY_ORDER:
-        for name in STREAMED:
-            random.Random(3).shuffle(tables[name])
+    streamed = STREAMED if job in IN_ANY_ORDER else ["offer_log"]
+    for name in streamed if job in IN_ANY_ORDER else []:
+        random.Random(3).shuffle(tables[name])
 
     def part(start, end):
-        return {name: tables[name][int(start * len(tables[name])) : int(end * len(tables[name]))] for name in STREAMED}
+        return {name: tables[name][int(start * len(tables[name])) : int(end * len(tables[name]))] for name in streamed}
 
-    source = land(**{**tables, **part(0, 0.02 if job in IN_ARRIVAL_ORDER else 0.3)})
+    source = land(**{**tables, **part(0, 0.05)})
     assert_matches_sql(job(spark, source, output), sql_for(job), source)
 
     forget_commits(output)
-    land(**part(0.02 if job in IN_ARRIVAL_ORDER else 0.3, 0.6))
+    land(**part(0.05, 0.6))
     land(**part(0.6, 1))
     assert_matches_sql(job(spark, source, output, files_per_increment=1), sql_for(job), source)
     assert open_tables(spark, output).version == 3

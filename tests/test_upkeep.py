@@ -62,8 +62,9 @@ def test_a_migration_retypes_what_fits_and_keeps_the_rest_whole(spark, land, out
     assert bag(item_column_migration(spark, source, output, types)) == bag(expected)
     catalog = open_tables(spark, output)
     assert column(catalog["catalog_items"], "asin") == [7]
-    assert catalog["misfit_items"].select("asin", "color").collect() == [("seven", "Red")]
-    assert bag(item_column_migration(spark, output, output, types)) == bag(expected)
+    assert catalog["misfit_items_1"].select("asin", "color").collect() == [("seven", "Red")]
+    assert bag(item_column_migration(spark, output, output, types)) == bag(expected[:1])
+    assert column(open_tables(spark, output)["misfit_items_1"], "id") == [2]
 
 
 def test_average_prices_survive_the_next_load(spark, land, output):
