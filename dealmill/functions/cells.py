@@ -36,16 +36,9 @@ def price_cell(price: Column) -> Column:
 def time_cell(time: Column) -> Column:
     """A UTC time like ``3/9/2025, 1:05:00 PM``, put together from its fields so that no session zone can move it."""
     hour = F.hour(time)
-    text = F.format_string(
-        "%d/%d/%d, %d:%02d:%02d %s",
-        F.month(time),
-        F.day(time),
-        F.year(time),
-        (hour + 11) % 12 + 1,
-        F.minute(time),
-        F.second(time),
-        F.when(hour < 12, "AM").otherwise("PM"),
-    )
+    day = F.concat_ws("/", F.month(time), F.day(time), F.year(time))
+    clock = F.concat_ws(":", (hour + 11) % 12 + 1, F.lpad(F.minute(time), 2, "0"), F.lpad(F.second(time), 2, "0"))
+    text = F.concat(day, F.lit(", "), clock, F.when(hour < 12, " AM").otherwise(" PM"))
     return F.when(time.isNotNull(), text).otherwise(MISSING)
 
 

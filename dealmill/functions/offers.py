@@ -17,8 +17,8 @@ from dealmill.schemas import TABLES, TEXT_TYPES, WHOLE_PRICE
 
 ITEM_COLUMNS = [name for name in TABLES["catalog_items"] if name != "id"]
 
-# The columns of an offer that a load looks at.
-LOADED_COLUMNS = [
+# The fields of an offer that a load looks at.
+LOADED_FIELDS = [
     "offer_id",
     "url",
     "full_title",
@@ -30,7 +30,12 @@ LOADED_COLUMNS = [
     "features",
     "specs",
     "write_up_body",
-    "items",
+    "items.id",
+    "items.asin",
+    "items.list_price",
+    "items.sale_price",
+    "items.attributes",
+    "items.photos.url",
 ]
 
 

@@ -11,12 +11,12 @@ from dealmill.sources.scratch import materialize
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys that may be hot in ``left``, where a side was just grouped or joined by the same keys.
+    """Join on keys that may be hot in ``left``, next to a step that groups by the same keys.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle. A side
-    that is already partitioned by the keys has none, which would leave the hot key in one task. Joining on a hash of
-    the keys as well gives each side its shuffle. A side that turns out small is still broadcast. The keys must have
-    the same types on both sides.
+    Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle and no later
+    step relies on their partitioning. Next to such a step Spark shares one shuffle, which leaves the hot key in one
+    task. Joining on a hash of the keys as well gives the join shuffles of its own. A side that turns out small is still
+    broadcast. The keys must have the same types on both sides.
     """
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
@@ -39,7 +39,8 @@ class BlockedSide:
         """The inner join with ``other`` on the key."""
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         repeated = self._with_block_count(other).withColumn("block", every_block)
-        return repeated.join(self._rows, [self._key, "blocks", "block"]).drop("blocks", "block")
+        # Spark takes exploded rows to be as few as those they came from, and would otherwise broadcast them.
+        return repeated.hint("merge").join(self._rows, [self._key, "blocks", "block"]).drop("blocks", "block")
 
     def _with_block_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._crowded, self._key, "left").fillna({"blocks": 1})

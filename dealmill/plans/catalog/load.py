@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.offers import LOADED_COLUMNS, reject_reason
+from dealmill.functions.offers import LOADED_FIELDS, reject_reason
 from dealmill.plans.catalog.changes import flatten_offers
 from dealmill.plans.catalog.merge import CatalogMerge
 from dealmill.plans.crawl.details import (
@@ -66,7 +66,7 @@ def pages_to_load(pages: DataFrame) -> DataFrame:
 
 def details_to_load(responses: DataFrame) -> DataFrame:
     """Responses, decoded as far as a load needs. Of each offer only the first variant is kept."""
-    return decode_responses(responses, LOADED_COLUMNS).withColumn("items", F.slice("items", 1, 1))
+    return decode_responses(responses, LOADED_FIELDS).withColumn("items", F.slice("items", 1, 1)).drop("id")
 
 
 def plan_load(

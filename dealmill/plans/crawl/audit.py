@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.free_json import field_counts
-from dealmill.functions.offers import LOADED_COLUMNS, categories_fit, is_sound
+from dealmill.functions.offers import LOADED_FIELDS, categories_fit, is_sound
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import union_all
 from dealmill.plans.crawl.details import OFFER_IN_RUN
@@ -26,7 +26,7 @@ def ingest_run_audit(spark: SparkSession, source: str) -> DataFrame:
     entries = page_entries(listed_pages(pages)).select(
         *OFFER_IN_RUN, categories_fit(F.col("categories")).alias("entry_fits")
     )
-    details = decode_responses(received["offer_responses"], LOADED_COLUMNS).select(
+    details = decode_responses(received["offer_responses"], LOADED_FIELDS).select(
         *OFFER_IN_RUN,
         F.when(F.isnotnull("fault"), F.col("response_id")).alias("bad_response"),
         F.when(F.isnotnull("offer_id"), F.struct("response_id", "position")).alias("landed"),

@@ -58,7 +58,8 @@ def offer_scan(spark: SparkSession, source: str, output: str | None = None) -> D
 def feed_offer_join(spark: SparkSession, source: str) -> DataFrame:
     """Pair each listed feed entry with its detail, and fill in from the feed what the detail lacks."""
     received = open_tables(spark, source)
-    details = decode_responses(received["offer_responses"], [*FEED_FALLBACKS, "full_title", "brand_name", "items"])
+    fields = [*FEED_FALLBACKS, "full_title", "brand_name", "items.id", "items.sale_price"]
+    details = decode_responses(received["offer_responses"], fields)
     item = {"source_item_id": item_field("id"), "sale_price": item_field("sale_price")}
     return pair_with_details(_listed_entries(received, FEED_FALLBACKS), details.withColumns(item).drop("items")).select(
         *ENTRY_KEY,
@@ -78,7 +79,7 @@ def feed_price_mismatch(spark: SparkSession, source: str) -> DataFrame:
     actual = {"detail_min": F.array_min("items.sale_price"), "detail_max": F.array_max("items.sale_price")}
     pairs = pair_with_details(
         _listed_entries(received, ["sale_price"]).withColumns(advertised),
-        decode_responses(received["offer_responses"], ["items"]).withColumns(actual).drop("items"),
+        decode_responses(received["offer_responses"], ["items.sale_price"]).withColumns(actual).drop("items"),
     )
     ranges = pairs.select(*ENTRY_KEY, "offer_id", *advertised, *actual)
     return ranges.dropna().where("feed_min != detail_min OR feed_max != detail_max")
@@ -86,7 +87,7 @@ def feed_price_mismatch(spark: SparkSession, source: str) -> DataFrame:
 
 def last_details(details: DataFrame) -> DataFrame:
     """Of the decoded details of each offer in a run, the one that landed last."""
-    identified = details.where(F.isnotnull("offer_id")).drop("fetched_at", "http_status", "fault", "body")
+    identified = details.where(F.isnotnull("offer_id")).drop("id", "fetched_at", "http_status", "fault", "body")
     return last_per_key(identified, OFFER_IN_RUN, F.struct("response_id", "position")).drop("position")
 
 

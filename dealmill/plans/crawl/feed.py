@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import elements
 from dealmill.operators.sequences import sums_before
-from dealmill.schemas import ENTRY_JSON
+from dealmill.schemas import FEED_ENTRY
 from dealmill.sources.feed import PAGE_KEY, is_listed, listed_pages, page_entries, run_stops, stage_pages
 from dealmill.sources.tables import open_tables
 
@@ -25,7 +25,7 @@ def feed_scan(spark: SparkSession, source: str, output: str | None = None) -> Da
 
     Writes ``feed_entries`` with every field, and ``unusable_pages`` with the body and fault of each such page.
     """
-    pages = stage_pages(open_tables(spark, source)["feed_pages"], ENTRY_JSON)
+    pages = stage_pages(open_tables(spark, source)["feed_pages"], FEED_ENTRY)
     written = open_tables(spark, output).publish(
         {"feed_entries": page_entries(pages), "unusable_pages": unusable_pages(pages)}
     )

@@ -13,20 +13,14 @@ from dealmill.sources.feed import PAGE_KEY, listed_pages, stage_pages
 from dealmill.sources.files import SharedPath
 from dealmill.sources.landing import land_requests
 from dealmill.sources.remote import DetailSource
-from dealmill.sources.scratch import materialize, scratch_path
-from dealmill.sources.tables import open_tables
+from dealmill.sources.scratch import materialize
+from dealmill.sources.tables import Tables, Write, open_tables
 
 BATCH_KEY = [*PAGE_KEY, "batch"]
+LEDGER = "fetched_batches"
 
-# A landed response also says which batch it answers, so that a new start can tell what is done.
-_LANDED = {
-    **TABLES["offer_responses"],
-    "page": "int",
-    "batch": "int",
-    "batch_size": "int",
-    "requested": "int",
-    "error": "string",
-}
+# A landed response also says which batch it answers.
+_LANDED = {**TABLES["offer_responses"], "page": "int", "batch": "int", "requested": "int", "error": "string"}
 
 
 def crawl_offer_details(
@@ -40,35 +34,49 @@ def crawl_offer_details(
     """Request the details of all listed offers in batches, and land each response as JSON under its run.
 
     The responses are added to ``offer_responses.jsonl`` in ``output``, where the load jobs read them. A failed batch
-    lands too, with its error, and the others go on. A new start asks only for the batches that have not landed.
-    Returns one row per landed batch with the offer ids that came back.
+    lands too, with its error, and the others go on. The table ``fetched_batches``, which is returned, has one row per
+    landed batch with the offer ids that came back. A new start asks only for the batches that have not landed.
     """
-    output = output or scratch_path(spark)
+    landing = open_tables(spark, output)
+    if "batch_size" not in landing.marks:
+        landing = landing.publish({}, batch_size=batch_size)
+    if landing.marks["batch_size"] != batch_size:
+        raise ValueError(f"{output} holds batches that were cut to another size than {batch_size}.")
+
     listed = listed_pages(stage_pages(open_tables(spark, source)["feed_pages"]))
     batches = cut_into_batches(capped_pages(listed, cap, batch_size), batch_size).withColumnRenamed("size", "requested")
+    highest_id = 0
+    if SharedPath(spark, _response_folder(landing)).exists():
+        # An earlier start may have stopped between landing its responses and recording them.
+        batches = materialize(_unrecorded(batches, landing))
+        landing = _record_landed(landing, batches)
+        highest_id = landing[LEDGER].agg(F.max("response_id")).first()[0] or 0
+
+    requests = materialize(_unrecorded(batches, landing).withColumn("response_id", fresh_id(BATCH_KEY, highest_id)))
+    land_requests(detail_source(requests).select(*_LANDED), landing.location, "offer_responses")
+    return _record_landed(landing, requests)[LEDGER].drop("response_id", "error")
+
+
+def _response_folder(landing: Tables) -> str:
+    return f"{landing.location}/offer_responses.jsonl"
 
-    highest_id, earlier = 0, _landed_responses(spark, output)
-    if earlier is not None:
-        done = materialize(earlier.select(*BATCH_KEY, "response_id", "batch_size"))
-        highest_id, other_sizes = done.agg(F.max("response_id"), F.count_if(F.col("batch_size") != batch_size)).first()
-        if other_sizes:
-            raise ValueError(f"{output} holds batches that were cut to another size than {batch_size}.")
-        batches = batches.join(done, BATCH_KEY, "left_anti")
 
-    requests = batches.withColumn("response_id", fresh_id(BATCH_KEY, highest_id or 0))
-    responses = detail_source(materialize(requests)).withColumn("batch_size", F.lit(batch_size))
-    land_requests(responses.select(*_LANDED), output, "offer_responses")
+def _unrecorded(batches: DataFrame, landing: Tables) -> DataFrame:
+    return batches.join(landing[LEDGER], BATCH_KEY, "left_anti") if LEDGER in landing else batches
 
-    landed = _landed_responses(spark, output).withColumn("details", response_document())
+
+def _record_landed(landing: Tables, batches: DataFrame) -> Tables:
+    """Add to the ledger what has landed for the runs of ``batches``. The folders of earlier runs are not read."""
+    first_run = batches.agg(F.min("run_id")).first()[0]
+    responses = landing.spark.read.json(_response_folder(landing), ddl(_LANDED), mode="FAILFAST")
+    decoded = responses.where(F.col("run_id") >= F.lit(first_run)).withColumn("details", response_document())
     returned = F.transform("details", lambda detail: F.coalesce(detail["offer_id"], detail["id"]))
-    return landed.select(
+    outcomes = decoded.select(
         *BATCH_KEY,
         "requested",
         F.isnull("details").alias("failed"),
         F.coalesce(F.sort_array(F.array_compact(returned)), F.array()).alias("returned_ids"),
+        "response_id",
+        "error",
     )
-
-
-def _landed_responses(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = f"{folder}/offer_responses.jsonl"
-    return spark.read.json(path, ddl(_LANDED), mode="FAILFAST") if SharedPath(spark, path).exists() else None
+    return landing.publish({LEDGER: Write(_unrecorded(outcomes, landing), "append")})

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealmill.operators.joins import skew_join
 from dealmill.operators.numbering import number_in_order
 from dealmill.operators.rows import top_per_group, union_all
 from dealmill.plans.models.training import is_held_out
@@ -48,7 +49,7 @@ def deal_recommendations(spark: SparkSession, source: str, output: str | None =
         },
     )
     users, deals = counts["users"], counts["deals"]
-    histories = training.join(users, "id_users")
+    histories = skew_join(training, users, ["id_users"])
     learned = side_by_side(
         spark,
         {
@@ -96,7 +97,9 @@ def _most_popular_unseen(training: DataFrame, users: DataFrame, deals: DataFrame
     """Among the first ``history + count`` places in popularity there are always ``count`` that a user has not liked."""
     blocks = users.withColumn("after", F.explode(F.sequence(F.lit(0), F.col("history") + count - 1, F.lit(1_000))))
     places = F.sequence(F.col("after") + 1, F.least(F.col("after") + 1_000, F.col("history") + count))
-    candidates = blocks.hint("rebalance").select("id_users", F.explode(places).alias("place")).join(deals, "place")
+    wanted = blocks.hint("rebalance").select("id_users", F.explode(places).alias("place"))
+    # Spark takes exploded rows to be as few as those they came from, and would otherwise broadcast them.
+    candidates = wanted.hint("merge").join(deals, "place")
     best = top_per_group(candidates.join(training, USER_AND_DEAL, "left_anti"), ["id_users"], ["place"], count)
     return best.select(*USER_AND_DEAL, (F.col("fans") / users.agg(F.sum("history")).scalar()).alias("share"))
 

@@ -70,9 +70,11 @@ def approx_brand_reach(spark: SparkSession, source: str, days: int = 28) -> Data
         tables["user_deals"]
         .select("id_users", "id_deals", F.col("timestamp_inserted").cast("date").alias("day"))
         .dropna()
+        .groupBy("id_deals", "day")
+        .agg(F.count("*").alias("actions"), _sketch("id_users"))
         .join(links, "id_deals")
         .groupBy("id_brands", "day")
-        .agg(F.count("*").alias("actions"), _sketch("id_users"))
+        .agg(F.sum("actions").alias("actions"), F.hll_union_agg("id_users").alias("id_users"))
     )
     recent = Window.partitionBy("id_brands").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     reach = F.hll_sketch_estimate(F.hll_union_agg("id_users").over(recent))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.cells import features_cell, image_cell, link_cell, price_cell, table_row, text_cell, time_cell
+from dealmill.functions.cells import (
+    MISSING,
+    NO_IMAGE,
+    features_cell,
+    image_cell,
+    link_cell,
+    price_cell,
+    table_row,
+    text_cell,
+    time_cell,
+)
 from dealmill.functions.free_json import indented
 from dealmill.functions.strict_json import string_array
 from dealmill.operators.numbering import number_in_order
@@ -48,8 +58,15 @@ def deals_report_html(
     The page is written as ``deals_report``, a folder of text files that make up the page in the order of their names.
     Each run becomes the current version. ``trust_features`` shows the seller's feature markup instead of escaping it.
     """
-    item_columns = ["title", "description", "condition", "color", "image_url", "source_url", "features"]
-    listing = deal_listing(open_tables(spark, source), [*item_columns, indented(F.col("features")).alias("indented")])
+    # The cells of an item are rendered before the join, once for all its deals.
+    features = features_cell(F.col("features"), indented(F.col("features")), escape=not trust_features)
+    item_cells = {
+        **{name: text_cell(F.col(name)) for name in ("title", "description", "condition", "color")},
+        "image": image_cell(F.col("image_url")),
+        "link": link_cell(F.col("source_url")),
+        "features": features,
+    }
+    listing = deal_listing(open_tables(spark, source), [cell.alias(name) for name, cell in item_cells.items()])
     html = table_row(
         [
             F.col("id").cast("string"),
@@ -58,13 +75,14 @@ def deals_report_html(
             price_cell(F.col("price_expected")),
             price_cell(F.col("price_discounted")),
             time_cell(F.col("timestamp_expires")),
-            *[text_cell(F.col(name)) for name in ("title", "description", "condition", "color", "categories", "brand")],
-            image_cell(F.col("image_url")),
-            link_cell(F.col("source_url")),
-            features_cell(F.col("features"), F.col("indented"), escape=not trust_features),
+            *map(F.col, ["title", "description", "condition", "color"]),
+            text_cell(F.col("categories")),
+            text_cell(F.col("brand")),
+            *map(F.col, ["image", "link", "features"]),
         ]
     )
-    rendered = listing.select("id", "brand", "timestamp_inserted", html.alias("html"))
+    without_item = {**dict.fromkeys(item_cells, MISSING), "image": NO_IMAGE}
+    rendered = listing.fillna(without_item).select("id", "brand", "timestamp_inserted", html.alias("html"))
     rows = number_in_order(rendered, report_order(), "position")
 
     start, end = (spark.range(1, numPartitions=1).select(F.lit(text).alias("html")) for text in (PAGE_START, PAGE_END))

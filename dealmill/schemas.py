@@ -2,46 +2,120 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 PRICE = "decimal(10,2)"
 WHOLE_PRICE = "decimal(10,0)"
 # All times are UTC without a zone, so that no result depends on the zone of a session.
 TIME = "timestamp_ntz"
 
-_PHOTOS = "array<struct<url:string,caption:string,tags:array<string>,height:int,width:int>>"
-_VARIANTS = (
-    f"array<struct<id:string,asin:string,title:string,list_price:{PRICE},sale_price:{PRICE},"
-    f"attributes:array<struct<key:string,value:string>>,photos:{_PHOTOS}>>"
-)
-_SHIPPING_METHODS = (
-    "array<struct<name:string,exclude_po_box:boolean,excluded_states:array<string>,"
-    "excluded_postal_codes:array<string>>>"
-)
-
-# A decoded offer, as the offer log keeps it.
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Write a mapping from column names to types as a Spark schema string."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+@dataclass(frozen=True)
+class JsonField:
+    """A field of the seller's JSON: its ``key`` there, and its Spark type or the fields of the objects it lists."""
+
+    key: str
+    holds: str | Mapping[str, JsonField] = "string"
+
+    def spark_type(self, as_sent: bool = False) -> str:
+        """The type with our names for nested fields, or with the seller's keys. One can be cast to the other."""
+        if isinstance(self.holds, str):
+            return self.holds
+        nested = {field.key if as_sent else name: field.spark_type(as_sent) for name, field in self.holds.items()}
+        return f"array<struct<{ddl(nested)}>>"
+
+    def only(self, paths: Iterable[str]) -> JsonField:
+        """The same list with only the given fields, such as ``url`` or ``items.id``, so decoding skips the rest."""
+        inner: dict[str, list[str]] = {}
+        for path in paths:
+            name, _, rest = path.partition(".")
+            inner.setdefault(name, []).append(rest)
+        kept = {name: self.holds[name] if "" in rest else self.holds[name].only(rest) for name, rest in inner.items()}
+        return JsonField(self.key, kept)
+
+
+_TEXTS = "array<string>"
+_PRICE_RANGE = f"struct<Minimum:{PRICE},Maximum:{PRICE}>"
+
+_PHOTO = {
+    "url": JsonField("Url"),
+    "caption": JsonField("Caption"),
+    "tags": JsonField("Tags", _TEXTS),
+    "height": JsonField("Height", "int"),
+    "width": JsonField("Width", "int"),
+}
+
+_VARIANT = {
+    "id": JsonField("Id"),
+    "asin": JsonField("Asin"),
+    "title": JsonField("Title"),
+    "list_price": JsonField("ListPrice", PRICE),
+    "sale_price": JsonField("SalePrice", PRICE),
+    "attributes": JsonField("Attributes", {"key": JsonField("Key"), "value": JsonField("Value")}),
+    "photos": JsonField("Photos", _PHOTO),
+}
+
+_SHIPPING_METHOD = {
+    "name": JsonField("Name"),
+    "exclude_po_box": JsonField("ExcludePOBox", "boolean"),
+    "excluded_states": JsonField("ExcludedStates", _TEXTS),
+    "excluded_postal_codes": JsonField("ExcludedPostalCodes", _TEXTS),
+}
+
+# The fields of a detail that the offer log keeps.
 OFFER = {
-    "offer_id": "string",
-    "event_id": "string",
-    "win": "string",
-    "url": "string",
-    "full_title": "string",
-    "brand_name": "string",
-    "categories": "array<string>",
-    "start_date": "string",
-    "end_date": "string",
-    "is_sold_out": "boolean",
-    "features": "string",
-    "specs": "string",
-    "write_up_body": "string",
-    "purchase_limit": "int",
-    "percentage_remaining": "int",
-    "items": _VARIANTS,
-    "shipping_methods": _SHIPPING_METHODS,
+    "offer_id": JsonField("OfferId"),
+    "event_id": JsonField("EventId"),
+    "win": JsonField("Win"),
+    "url": JsonField("Url"),
+    "full_title": JsonField("FullTitle"),
+    "brand_name": JsonField("BrandName"),
+    "categories": JsonField("Categories", _TEXTS),
+    "start_date": JsonField("StartDate"),
+    "end_date": JsonField("EndDate"),
+    "is_sold_out": JsonField("IsSoldOut", "boolean"),
+    "features": JsonField("Features"),
+    "specs": JsonField("Specs"),
+    "write_up_body": JsonField("WriteUpBody"),
+    "purchase_limit": JsonField("PurchaseLimit", "int"),
+    "percentage_remaining": JsonField("PercentageRemainingBlurred", "int"),
+    "items": JsonField("Items", _VARIANT),
+    "shipping_methods": JsonField("ShippingMethods", _SHIPPING_METHOD),
+}
+
+# All fields of a detail. Its ``id`` stands in where it has no ``offer_id``.
+DETAIL = {
+    **OFFER,
+    "id": JsonField("Id"),
+    "slug": JsonField("Slug"),
+    "title": JsonField("Title"),
+    "subtitle": JsonField("Subtitle"),
+    "photos": JsonField("Photos", _PHOTO),
 }
 
-# A decoded detail holds a few fields more than the log keeps.
-DETAIL = {**OFFER, "slug": "string", "title": "string", "subtitle": "string", "photos": _PHOTOS}
+FEED_ENTRY = {
+    "offer_id": JsonField("OfferId"),
+    "title": JsonField("Title"),
+    "subtitle": JsonField("Subtitle"),
+    "condition": JsonField("Condition"),
+    "photo": JsonField("Photo"),
+    "url": JsonField("Url"),
+    "forum_url": JsonField("ForumUrl"),
+    "categories": JsonField("Categories", _TEXTS),
+    "start_date": JsonField("StartDate"),
+    "end_date": JsonField("EndDate"),
+    "list_price": JsonField("ListPrice", _PRICE_RANGE),
+    "sale_price": JsonField("SalePrice", _PRICE_RANGE),
+    "is_sold_out": JsonField("IsSoldOut", "boolean"),
+    "is_featured": JsonField("IsFeatured", "boolean"),
+    "is_app_only": JsonField("IsAvailableOnMobileAppOnly", "boolean"),
+}
 
 TABLES: dict[str, dict[str, str]] = {
     "feed_pages": {"run_id": "bigint", "page": "int", "fetched_at": TIME, "http_status": "int", "body": "string"},
@@ -52,7 +126,11 @@ TABLES: dict[str, dict[str, str]] = {
         "http_status": "int",
         "body": "string",
     },
-    "offer_log": {"arrival_id": "bigint", "fetched_at": TIME, **OFFER},
+    "offer_log": {
+        "arrival_id": "bigint",
+        "fetched_at": TIME,
+        **{name: field.spark_type() for name, field in OFFER.items()},
+    },
     "photo_files": {"url": "string", "fetched_at": TIME, "http_status": "int", "content": "binary"},
     "catalog_items": {
         "id": "bigint",
@@ -130,62 +208,3 @@ TEXT_TYPES = {
 
 # The statuses that the catalog declares for a deal.
 DEAL_STATUSES = ("upcoming", "live", "sold out", "expired", "invalid")
-
-_PRICE_RANGE_JSON = f"struct<Minimum:{PRICE},Maximum:{PRICE}>"
-_PHOTOS_JSON = "array<struct<Url:string,Caption:string,Tags:array<string>,Height:int,Width:int>>"
-_VARIANTS_JSON = (
-    f"array<struct<Id:string,Asin:string,Title:string,ListPrice:{PRICE},SalePrice:{PRICE},"
-    f"Attributes:array<struct<Key:string,Value:string>>,Photos:{_PHOTOS_JSON}>>"
-)
-_SHIPPING_METHODS_JSON = (
-    "array<struct<Name:string,ExcludePOBox:boolean,ExcludedStates:array<string>,ExcludedPostalCodes:array<string>>>"
-)
-
-# The seller's JSON key and type behind each column of a feed entry.
-ENTRY_JSON = {
-    "offer_id": ("OfferId", "string"),
-    "title": ("Title", "string"),
-    "subtitle": ("Subtitle", "string"),
-    "condition": ("Condition", "string"),
-    "photo": ("Photo", "string"),
-    "url": ("Url", "string"),
-    "forum_url": ("ForumUrl", "string"),
-    "categories": ("Categories", "array<string>"),
-    "start_date": ("StartDate", "string"),
-    "end_date": ("EndDate", "string"),
-    "list_price": ("ListPrice", _PRICE_RANGE_JSON),
-    "sale_price": ("SalePrice", _PRICE_RANGE_JSON),
-    "is_sold_out": ("IsSoldOut", "boolean"),
-    "is_featured": ("IsFeatured", "boolean"),
-    "is_app_only": ("IsAvailableOnMobileAppOnly", "boolean"),
-}
-
-# The seller's JSON key and type behind each column of ``DETAIL``. Nested fields correspond by position.
-DETAIL_JSON = {
-    "offer_id": ("OfferId", "string"),
-    "event_id": ("EventId", "string"),
-    "win": ("Win", "string"),
-    "url": ("Url", "string"),
-    "full_title": ("FullTitle", "string"),
-    "brand_name": ("BrandName", "string"),
-    "categories": ("Categories", "array<string>"),
-    "start_date": ("StartDate", "string"),
-    "end_date": ("EndDate", "string"),
-    "is_sold_out": ("IsSoldOut", "boolean"),
-    "features": ("Features", "string"),
-    "specs": ("Specs", "string"),
-    "write_up_body": ("WriteUpBody", "string"),
-    "purchase_limit": ("PurchaseLimit", "int"),
-    "percentage_remaining": ("PercentageRemainingBlurred", "int"),
-    "items": ("Items", _VARIANTS_JSON),
-    "shipping_methods": ("ShippingMethods", _SHIPPING_METHODS_JSON),
-    "slug": ("Slug", "string"),
-    "title": ("Title", "string"),
-    "subtitle": ("Subtitle", "string"),
-    "photos": ("Photos", _PHOTOS_JSON),
-}
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Write a mapping from column names to types as a Spark schema string."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -1,4 +1,4 @@
-"""Decoding detail responses into offers of the same shape as those in the offer log, and the way back."""
+"""Decoding detail responses into offers of the same shape as those in the offer log."""
 
 from __future__ import annotations
 
@@ -8,44 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.strict_json import parse_strict
-from dealmill.schemas import DETAIL, DETAIL_JSON, OFFER, ddl
+from dealmill.schemas import DETAIL, JsonField
 from dealmill.sources.feed import request_fault
 
 
-def response_document(columns: Iterable[str] = ()) -> Column:
-    """A response's body as an array of details with both their ids and the given columns. Null if it is unusable."""
-    names = ["offer_id", *columns]
-    as_sent = {"Id": "string", **dict(DETAIL_JSON[name] for name in names)}
-    as_named = {"id": "string", **{name: DETAIL[name] for name in names}}
-    details = parse_strict(F.col("body"), f"array<struct<{ddl(as_sent)}>>")
-    return F.when(F.col("http_status") == 200, details.cast(f"array<struct<{ddl(as_named)}>>"))
+def response_document(fields: Iterable[str] = ()) -> Column:
+    """A response's body as an array of details with both their ids and the given fields. Null if it is unusable."""
+    shape = JsonField("", DETAIL).only(["id", "offer_id", *fields])
+    details = parse_strict(F.col("body"), shape.spark_type(as_sent=True))
+    return F.when(F.col("http_status") == 200, details.cast(shape.spark_type()))
 
 
-def decode_responses(responses: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
-    """One row per detail, with its ``position``, ``offer_id`` and the given columns. Copies stay.
+def decode_responses(responses: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+    """One row per detail, with its ``position``, ``offer_id`` and the given fields. Copies stay.
 
     A response without details keeps one row with a null position. If it is unusable, that row has its ``fault`` and
     ``body``, so that one pass yields both the details and what must be quarantined.
     """
-    columns = [name for name in columns if name != "offer_id"]
     details = F.col("details")
     request = ["response_id", "run_id", "fetched_at", "http_status"]
-    decoded = responses.withColumn("details", response_document(columns)).select(
+    decoded = responses.withColumn("details", response_document(fields)).select(
         *request,
         request_fault(details).alias("fault"),
         F.when(details.isNull(), F.col("body")).alias("body"),
         details,
     )
-    return decoded.select(*request, "fault", "body", F.posexplode_outer(details).alias("position", "detail")).select(
-        *request,
-        "fault",
-        "body",
-        "position",
-        F.coalesce("detail.offer_id", "detail.id").alias("offer_id"),
-        *[f"detail.{name}" for name in columns],
+    return (
+        decoded.select(*request, "fault", "body", F.posexplode_outer(details).alias("position", "detail"))
+        .select(*request, "fault", "body", "position", "detail.*")
+        .withColumn("offer_id", F.coalesce("offer_id", "id"))
     )
-
-
-def detail_document() -> Column:
-    """An offer of the log under the seller's own keys, ready for ``to_json``."""
-    return F.struct(*OFFER).cast(f"struct<{ddl(dict(DETAIL_JSON[name] for name in OFFER))}>")

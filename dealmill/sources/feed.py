@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.strict_json import parse_strict
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import elements
-from dealmill.schemas import ENTRY_JSON, ddl
+from dealmill.schemas import FEED_ENTRY, JsonField
 from dealmill.sources.scratch import materialize
 
 PAGE_KEY = ["run_id", "page"]
@@ -23,10 +23,9 @@ def request_fault(content: Column) -> Column:
 
 def page_document(columns: Iterable[str] = ("offer_id",)) -> Column:
     """A page's body as ``feed_name`` and ``entries``. Only the given entry columns are decoded; the rest is skipped."""
-    as_sent = dict(ENTRY_JSON[name] for name in columns)
-    as_named = {name: ENTRY_JSON[name][1] for name in columns}
-    document = parse_strict(F.col("body"), f"struct<MarketingName string, Items array<struct<{ddl(as_sent)}>>>")
-    renamed = document.cast(f"struct<feed_name string, entries array<struct<{ddl(as_named)}>>>")
+    entries = JsonField("Items", FEED_ENTRY).only(columns)
+    document = parse_strict(F.col("body"), f"struct<MarketingName string, Items {entries.spark_type(as_sent=True)}>")
+    renamed = document.cast(f"struct<feed_name string, entries {entries.spark_type()}>")
     return F.when(F.col("http_status") == 200, renamed)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.dates import hours, time_slice
 from dealmill.functions.offers import category_keys, item_field, offer_status
+from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import first_per_key, upsert
 from dealmill.operators.sequences import last_before
 from dealmill.plans.crawl.photos import is_picture, photo_requests
@@ -162,11 +163,9 @@ def _raise_alerts(flags: DataFrame, tables: Tables) -> dict[str, DataFrame | Wri
     """Compare each new sighting with the one before; ``offer_stock`` remembers the last of each offer."""
     state = ["arrival_id", "sold_out"]
     stock = tables.or_empty("offer_stock", flags.select("offer_id", *state).schema)
-    fresh = (
-        flags.distinct()
-        .join(stock.select("offer_id", F.struct(*state).alias("stored")), "offer_id", "left")
-        .where("stored IS NULL OR arrival_id > stored.arrival_id")
-    )
+    remembered = stock.select("offer_id", F.struct(*state).alias("stored"))
+    known = skew_join(flags.distinct(), remembered, ["offer_id"], "left")
+    fresh = known.where("stored IS NULL OR arrival_id > stored.arrival_id")
     slices = F.floor(F.col("arrival_id") / ARRIVALS_PER_SLICE)
     compared = last_before(fresh, ["offer_id"], ["arrival_id"], slices, F.struct(*state), "previous")
     previous = F.coalesce("previous", "stored")
@@ -177,5 +176,6 @@ def _raise_alerts(flags: DataFrame, tables: Tables) -> dict[str, DataFrame | Wri
         F.when(F.col("sold_out"), "sold out").otherwise("back in stock").alias("alert"),
         previous["arrival_id"].alias("previous_arrival_id"),
     )
-    latest = fresh.groupBy("offer_id").agg(*[F.max_by(name, "arrival_id").alias(name) for name in state])
-    return {"stock_alerts": Write(alerts, "append"), "offer_stock": upsert(stock, latest, ["offer_id"])}
+    seen = stock.union(flags.select(*stock.columns)).groupBy("offer_id")
+    latest = seen.agg(*[F.max_by(name, "arrival_id").alias(name) for name in state])
+    return {"stock_alerts": Write(alerts, "append"), "offer_stock": latest}

@@ -1,6 +1,7 @@
 """Planning requests, and fetching details and photos through functions that the tests supply."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -69,8 +70,11 @@ def test_a_failed_batch_is_recorded_and_a_new_start_asks_only_for_the_rest(spark
     first = crawl_offer_details(spark, source, detail_source, output=source, batch_size=2)
     assert bag(first) == bag([(1, 1, 0, 2, False, ["a", "b"]), (1, 1, 1, 2, True, []), (1, 1, 2, 1, False, [])])
 
+    # As if the job had stopped after landing the responses but before recording them.
+    max(Path(source, "_versions").glob("*.json")).unlink()
     land(feed_pages=[page(2, 1, ["d"])])
-    assert crawl_offer_details(spark, source, detail_source, output=source, batch_size=2).count() == 4
+    for _ in range(2):
+        assert crawl_offer_details(spark, source, detail_source, output=source, batch_size=2).count() == 4
     assert calls() == [["b", "a"], ["bad", "c"], ["d"], ["unknown"]]
 
     landed = spark.read.json(f"{source}/offer_responses.jsonl")
