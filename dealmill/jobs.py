@@ -48,6 +48,7 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
     "Loading the catalog": [
         load.ingest_catalog,
         load.catalog_rebuild_report,
+        load.offer_log_load,
         database_load.catalog_database_load,
         upserts.item_upsert,
         upserts.deal_upsert,
@@ -63,9 +64,11 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
         upkeep.deal_status_refresh,
         upkeep.merge_duplicate_rows,
         upkeep.catalog_purge,
+        upkeep.catalog_reset,
         upkeep.item_column_migration,
         checks.catalog_integrity_audit,
         checks.catalog_snapshot,
+        checks.collation_conflicts,
     ],
     "Reports": [
         listing.deals_report,
@@ -86,6 +89,7 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
     "Prices and notifications": [
         history.price_history,
         history.thirty_day_low,
+        history.price_outliers,
         history.overlapping_deals,
         history.sell_out_times,
         notifications.expiry_notifications,

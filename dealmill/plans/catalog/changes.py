@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.offers import ITEM_COLUMNS, deal_values, item_values
+from dealmill.functions.offers import ITEM_COLUMNS, deal_values, is_sound, item_values
 from dealmill.functions.text import blank_to_null, label_key
 from dealmill.operators.rows import first_per_key, last_per_key
+from dealmill.sources.tables import Tables
 
 # A deal keeps its item and its start for good; the other columns follow the latest offer.
 DEAL_FIXED = ["source_item_id", "timestamp_inserted"]
@@ -30,6 +31,11 @@ def flatten_offers(offers: DataFrame, arrival: Column, *also: Column) -> DataFra
     return offers.select(*[value.alias(name) for name, value in values.items()], *also)
 
 
+def logged_offers(tables: Tables) -> DataFrame:
+    """The sound sightings of the offer log as flat offers."""
+    return flatten_offers(tables["offer_log"].where(is_sound()), F.col("arrival_id"))
+
+
 def named_brands(offers: DataFrame) -> DataFrame:
     """The flat offers that name a brand, with its ``label`` and ``brand_key``."""
     brand = F.col("brand")

@@ -1,4 +1,4 @@
-"""The load job: from landed feed pages and detail responses to the next version of the whole catalog."""
+"""The load jobs: from landed pages and responses, or from the offer log, to the next version of the whole catalog."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import LOADED_FIELDS, reject_reason
-from dealmill.plans.catalog.changes import flatten_offers
+from dealmill.operators.rows import union_all
+from dealmill.plans.catalog.changes import flatten_offers, logged_offers
+from dealmill.plans.catalog.checks import count_differences, differing_rows
 from dealmill.plans.catalog.merge import CatalogMerge
 from dealmill.plans.crawl.details import (
     ENTRY_KEY,
@@ -17,6 +19,7 @@ from dealmill.plans.crawl.details import (
 )
 from dealmill.plans.crawl.feed import capped_pages, unusable_pages
 from dealmill.plans.reports.listing import deal_listing, report_order
+from dealmill.schemas import CATALOG_TABLES
 from dealmill.session import side_by_side
 from dealmill.sources.details import decode_responses
 from dealmill.sources.feed import PAGE_KEY, listed_pages, page_entries, stage_pages
@@ -59,6 +62,13 @@ def catalog_rebuild_report(spark: SparkSession, source: str, output: str | None
     )
 
 
+def offer_log_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge the offer log into all seven tables at once, and count the rows that this inserted and updated in each."""
+    before = open_tables(spark, source)
+    after = CatalogMerge(before.continued_at(output), materialize(logged_offers(before))).publish()
+    return union_all(count_differences(table, differing_rows(before, after, table)) for table in CATALOG_TABLES)
+
+
 def pages_to_load(pages: DataFrame) -> DataFrame:
     """Feed pages, decoded as far as a load needs and kept in scratch space."""
     return stage_pages(pages, ["offer_id", *FEED_FALLBACKS])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import union_all
-from dealmill.plans.catalog.changes import named_brands, named_categories
+from dealmill.plans.catalog.changes import logged_offers, named_brands, named_categories
 from dealmill.plans.catalog.ids import BRAND, CATEGORY, ENTITIES, ITEM, Entity, matches, with_id
 from dealmill.plans.catalog.merge import CatalogMerge
-from dealmill.plans.catalog.upserts import logged_offers, merge_log
+from dealmill.plans.catalog.upserts import merge_log
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, open_tables
 

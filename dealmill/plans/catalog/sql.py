@@ -130,6 +130,30 @@ ITEM_BRAND_UPSERT = query(
     },
 )
 
+
+def _differences(table: str, merged: str, columns: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, count(*) - count(stored_id) AS rows_inserted, count(stored_id) AS rows_updated
+        FROM (SELECT stored_id, {columns} FROM ({merged}) EXCEPT ALL SELECT id, {columns} FROM {table})
+    """
+
+
+OFFER_LOG_LOAD = " UNION ALL ".join(
+    [
+        _differences("catalog_items", ITEM_UPSERT, ", ".join(_ITEM_VALUES)),
+        _differences("deals", DEAL_UPSERT, ", ".join(list(TABLES["deals"])[3:])),
+        _differences("brands", BRAND_UPSERT, "label"),
+        _differences("categories", CATEGORY_GET_OR_CREATE, "label"),
+        f"SELECT 'deal_categories', count(*), 0 FROM ({CATEGORY_LINK_INSERT})",
+        f"SELECT 'deal_brands', count(*), 0 FROM ({DEAL_BRAND_INSERT})",
+        f"""
+        SELECT 'item_brands', count(*) - count(id_items),
+            count(id_items) FILTER (id_brands IS DISTINCT FROM stored_brand_id)
+        FROM ({ITEM_BRAND_UPSERT}) LEFT JOIN item_brands ON id_items = stored_item_id
+        """,
+    ]
+)
+
 # The values of new ids are left open, so this states all columns of ``surrogate_ids`` but ``id``.
 RESOLVED_KEYS = query(
     """
@@ -238,6 +262,14 @@ CATALOG_PURGE = query(
     {"kept_deals": "SELECT * FROM deals WHERE (timestamp_expires < '2025-01-01') IS NOT TRUE"},
 )
 
+CATALOG_RESET = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS rows_before, count(*) AS rows_removed, 0::BIGINT AS rows_after
+    FROM {table}
+    """
+    for table in _PURGE_KEEPS
+)
+
 _OVER_LIMIT = {
     **{name: f"length({name}) > 50" for name in ("source_item_id", "condition", "asin", "color")},
     "title": "length(title) > 300",

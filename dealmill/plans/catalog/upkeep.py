@@ -95,17 +95,14 @@ def catalog_purge(
         "deal_brands": linked_to("deal_brands", "id_deals", deals),
         "item_brands": linked_to("item_brands", "id_items", items),
     }
-    purged = catalog.publish(remaining, **_ids_ever_used(catalog, ["deals", "catalog_items"]))
+    return _publish_remaining(catalog, remaining)
 
-    counts = union_all(
-        version[table].agg(F.lit(table).alias("table_name"), F.count("*").alias(column))
-        for table in remaining
-        for column, version in {"rows_before": catalog, "rows_after": purged}.items()
-    )
-    before, after = F.sum("rows_before"), F.sum("rows_after")
-    return counts.groupBy("table_name").agg(
-        before.alias("rows_before"), (before - after).alias("rows_removed"), after.alias("rows_after")
-    )
+
+def catalog_reset(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Empty the deals and items for a fresh start, with all their links. Brands and categories stay."""
+    catalog = open_tables(spark, source).continued_at(output)
+    emptied = ["deals", "catalog_items", "deal_categories", "deal_brands", "item_brands", "item_features"]
+    return _publish_remaining(catalog, {table: catalog[table].limit(0) for table in emptied if table in catalog})
 
 
 def item_column_migration(
@@ -122,10 +119,9 @@ def item_column_migration(
     items = catalog["catalog_items"].withColumn("misfits", misfits)
     all_fit = F.array_size("misfits") == 0
     converted = {name: convert(F.col(name), column_type) for name, column_type in column_types.items()}
+    fitting = items.where(all_fit).withColumns(converted).drop("misfits")
     quarantine = f"misfit_items_{catalog.version + 1}"
-    migrated = catalog.publish(
-        {"catalog_items": items.where(all_fit).withColumns(converted).drop("misfits"), quarantine: items.where(~all_fit)}
-    )
+    migrated = catalog.publish({"catalog_items": fitting, quarantine: items.where(~all_fit)})
     outcomes = {
         "migrated": migrated["catalog_items"].withColumn("misfits", F.array().cast("array<string>")),
         "quarantined": migrated[quarantine],
@@ -147,6 +143,20 @@ def status_at(as_of: datetime) -> Column:
     )
 
 
+def _publish_remaining(catalog: Tables, remaining: dict[str, DataFrame]) -> DataFrame:
+    """Publish what is left of some tables after deals and items were removed, and count their rows."""
+    published = catalog.publish(remaining, **_ids_ever_used(catalog, ["deals", "catalog_items"]))
+    counts = union_all(
+        version[table].agg(F.lit(table).alias("table_name"), F.count("*").alias(column))
+        for table in remaining
+        for column, version in {"rows_before": catalog, "rows_after": published}.items()
+    )
+    before, after = F.sum("rows_before"), F.sum("rows_after")
+    return counts.groupBy("table_name").agg(
+        before.alias("rows_before"), (before - after).alias("rows_removed"), after.alias("rows_after")
+    )
+
+
 def _survivors(stored: DataFrame, entity: Entity) -> DataFrame:
     """Each ``id`` with the ``survivor`` that it folds into, which is itself unless a lower id has its key."""
     keyed = stored.select("id", entity.stored_key().alias(entity.key))

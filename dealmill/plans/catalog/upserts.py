@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.offers import ITEM_COLUMNS, category_keys, is_sound
+from dealmill.functions.offers import ITEM_COLUMNS, category_keys
 from dealmill.functions.text import label_key, names_where
 from dealmill.operators.rows import first_per_key, union_all
-from dealmill.plans.catalog.changes import flatten_offers, item_changes
+from dealmill.plans.catalog.changes import item_changes, logged_offers
 from dealmill.plans.catalog.ids import (
     BRAND,
     CATEGORY,
@@ -27,7 +27,7 @@ from dealmill.plans.catalog.ids import (
 from dealmill.plans.catalog.merge import DEAL_LINKS, CatalogMerge
 from dealmill.session import side_by_side
 from dealmill.sources.scratch import materialize
-from dealmill.sources.tables import Tables, open_tables
+from dealmill.sources.tables import open_tables
 
 
 def item_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -116,11 +116,6 @@ def item_change_set(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def logged_offers(tables: Tables) -> DataFrame:
-    """The sound sightings of the offer log as flat offers."""
-    return flatten_offers(tables["offer_log"].where(is_sound()), F.col("arrival_id"))
-
-
 def merge_log(spark: SparkSession, source: str, output: str | None, table: str) -> CatalogMerge:
     """The merge of the offer log at ``source`` into one table of the catalog there, ready to publish at ``output``."""
     tables = open_tables(spark, source)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import deal_values, item_field, item_values
-from dealmill.plans.catalog.changes import named_brands, named_categories
-from dealmill.plans.catalog.upserts import logged_offers
+from dealmill.plans.catalog.changes import logged_offers, named_brands, named_categories
 from dealmill.plans.offers.cleaning import per_sighting, sound_sightings
 from dealmill.sources.tables import open_tables
 

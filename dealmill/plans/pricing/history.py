@@ -12,7 +12,9 @@ from dealmill.functions.dates import MICROS_PER_HOUR, epoch_micros, parse_date_t
 from dealmill.functions.offers import item_field
 from dealmill.operators.intervals import overlap_summary
 from dealmill.operators.joins import skew_join
+from dealmill.operators.medians import exact_medians
 from dealmill.operators.sequences import number_runs, trailing_low
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import open_tables
 
 TIME_ORDER = ["fetched_at", "arrival_id"]
@@ -29,10 +31,7 @@ def price_history(spark: SparkSession, source: str, output: str | None = None) -
 
 def thirty_day_low(spark: SparkSession, source: str, days: int = 30) -> DataFrame:
     """Check each seen price against the lowest price of the same item, under any offer, in the ``days`` before."""
-    sightings = open_tables(spark, source)["offer_log"].select(
-        *TIME_ORDER, item_field("id").alias("source_item_id"), item_field("sale_price").alias("sale_price")
-    )
-    priced = sightings.where("source_item_id IS NOT NULL AND sale_price > 0").distinct()
+    priced = item_prices(open_tables(spark, source)["offer_log"])
     return trailing_low(priced, "source_item_id", "fetched_at", "sale_price", span_hours=24 * days).select(
         "arrival_id",
         "source_item_id",
@@ -43,6 +42,21 @@ def thirty_day_low(spark: SparkSession, source: str, days: int = 30) -> DataFram
     )
 
 
+def price_outliers(spark: SparkSession, source: str, factor: int = 5) -> DataFrame:
+    """Find seen prices that are ``factor`` times above or below their item's median, which a load would store as is.
+
+    An item needs at least three sightings for its median to say which price is the odd one.
+    """
+    priced = materialize(item_prices(open_tables(spark, source)["offer_log"]))
+    usual = exact_medians(priced, "source_item_id", "sale_price").where("total >= 3")
+    price, median = F.col("sale_price"), F.col("median")
+    return (
+        skew_join(priced, usual, ["source_item_id"])
+        .where((price >= median * factor) | (price * factor <= median))
+        .select("arrival_id", "source_item_id", "sale_price", median.cast("double").alias("median_price"))
+    )
+
+
 def overlapping_deals(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each deal how many other deals of its item ran at the same time, and the best price among them all."""
     deals = open_tables(spark, source)["deals"].where("id_items IS NOT NULL AND timestamp_expires > timestamp_inserted")
@@ -89,6 +103,12 @@ def sell_out_times(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def item_prices(sightings: DataFrame) -> DataFrame:
+    """Each sighting whose item has an id and a sale price above zero, once."""
+    item = [item_field("id").alias("source_item_id"), item_field("sale_price").alias("sale_price")]
+    return sightings.select(*TIME_ORDER, *item).where("source_item_id IS NOT NULL AND sale_price > 0").distinct()
+
+
 def price_versions(sightings: DataFrame) -> DataFrame:
     """One row per unbroken run of equal sale and list prices of an offer, valid until the next run begins."""
     prices = F.struct(item_field("sale_price").alias("sale"), item_field("list_price").alias("list"))

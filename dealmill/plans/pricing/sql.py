@@ -40,6 +40,16 @@ THIRTY_DAY_LOW = query(
     SIGHTINGS,
 )
 
+PRICE_OUTLIERS = query(
+    """
+    SELECT arrival_id, item_id AS source_item_id, price AS sale_price, median_cents / 100 AS median_price FROM (
+        SELECT *, median((price * 100)::BIGINT) OVER item AS median_cents, count(*) OVER item AS seen
+        FROM sightings WHERE item_id IS NOT NULL AND price > 0 WINDOW item AS (PARTITION BY item_id))
+    WHERE seen >= 3 AND (price * 100 >= 5 * median_cents OR price * 500 <= median_cents)
+    """,
+    SIGHTINGS,
+)
+
 OVERLAPPING_DEALS = query(
     """
     SELECT a.id, a.id_items, count(*) - 1 AS overlapping, min(b.sale_price) FILTER (b.sale_price > 0) AS best_price,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.dates import month_of
 from dealmill.functions.text import label_key
+from dealmill.operators.medians import exact_medians
 from dealmill.operators.rows import union_all
 from dealmill.plans.reports.listing import with_item
 from dealmill.schemas import WHOLE_PRICE
@@ -35,8 +36,9 @@ def brand_scorecard(spark: SparkSession, source: str) -> DataFrame:
         brands.select("brand_key")
         .distinct()
         .join(figures, "brand_key", "left")
-        .join(_median_prices(deals, "brand_key"), "brand_key", "left")
+        .join(exact_medians(deals, "brand_key", "sale_price"), "brand_key", "left")
         .fillna(0, ["deals", "items", "sold_out"])
+        .withColumn("median_price", F.col("median").cast("double"))
         .select("brand_key", "deals", "items", "sold_out", "median_price", "mean_discount")
     )
 
@@ -97,14 +99,3 @@ def item_average_price(spark: SparkSession, source: str, output: str | None = No
 
 def _is_priced() -> Column:
     return F.isnotnull("sale_price") & (F.col("list_price") > 0)
-
-
-def _median_prices(deals: DataFrame, key: str) -> DataFrame:
-    """The exact median per key, from a histogram: a task sorts a key's distinct prices, never its deals."""
-    histogram = deals.where(F.isnotnull("sale_price")).groupBy(key, "sale_price").count()
-    by_key = Window.partitionBy(key)
-    placed = histogram.withColumns(
-        {"up_to": F.sum("count").over(by_key.orderBy("sale_price")), "total": F.sum("count").over(by_key)}
-    )
-    middle = placed.where("2 * up_to >= total AND 2 * (up_to - count) <= total")
-    return middle.groupBy(key).agg(F.avg("sale_price").cast("double").alias("median_price"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealmill.plans.catalog import sql, upserts
+from dealmill.plans.catalog.changes import logged_offers
 from dealmill.plans.catalog.checks import catalog_integrity_audit
 from dealmill.plans.catalog.ids import BRAND, checked_unique, with_id
 from dealmill.plans.catalog.load import catalog_rebuild_report, ingest_catalog
@@ -105,7 +106,7 @@ def test_a_stream_that_is_stopped_and_replayed_ends_like_one_load(spark, odd, lo
 
 def test_the_log_in_pieces_or_table_by_table_gives_the_same_catalog(spark, odd, output):
     before = open_tables(spark, odd)
-    offers = upserts.logged_offers(before)
+    offers = logged_offers(before)
     at_once = content_by_key(CatalogMerge(before.continued_at(None), offers).publish(), before)
 
     half = CatalogMerge(before.continued_at(None), offers.where("arrival < 9000000")).publish()

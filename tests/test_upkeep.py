@@ -3,12 +3,20 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from dealmill.plans.catalog.upkeep import catalog_purge, deal_status_refresh, item_column_migration, merge_duplicate_rows
+from dealmill.plans.catalog.checks import collation_conflicts
+from dealmill.plans.catalog.upkeep import (
+    catalog_purge,
+    catalog_reset,
+    deal_status_refresh,
+    item_column_migration,
+    merge_duplicate_rows,
+)
 from dealmill.plans.catalog.upserts import item_upsert, surrogate_ids
 from dealmill.plans.offers.compaction import compact_by_day, offer_log_compaction
 from dealmill.plans.pricing.notifications import expiry_notifications, saved_price_drops
 from dealmill.plans.products.features import item_feature_tables
 from dealmill.plans.reports.summaries import item_average_price
+from dealmill.schemas import CATALOG_TABLES
 from dealmill.sources.tables import open_tables
 from tests.builders import at, sighting
 from tests.compare import bag, column
@@ -49,6 +57,22 @@ def test_a_second_purge_removes_nothing(spark, odd, output):
     assert column(catalog_purge(spark, output, output, datetime(2025, 7, 2)), "rows_removed") == [0] * 5
 
 
+def test_a_reset_keeps_brands_and_categories(spark, odd, output):
+    catalog_reset(spark, odd, output)
+    assert [open_tables(spark, output)[table].count() for table in CATALOG_TABLES] == [0, 0, 12, 24, 0, 0, 0]
+
+
+def test_labels_conflict_within_a_table_if_only_accents_or_padding_differ(spark, land):
+    source = land(
+        brands=[{"id": 1, "label": "Zelo"}, {"id": 2, "label": "ZELO"}, {"id": 3}, {"id": 4, "label": " Zelo"}],
+        categories=[{"id": 1, "label": "Zélo"}, {"id": 2, "label": "Home"}],
+        offer_log=[sighting(1, brand_name="Zélo", categories=[None, "HOME "]), sighting(2, None, brand_name="Zelö")],
+    )
+    brands = [("brands", key, "zelo") for key in ("zelo", "zélo")]
+    categories = [("categories", key, "home") for key in ("home", "home ")]
+    assert bag(collation_conflicts(spark, source)) == bag(brands + categories)
+
+
 def test_the_id_of_a_purged_deal_is_never_given_out_again(spark, land, output):
     source = land(deals=[{"id": 10**9, "timestamp_expires": datetime(2020, 1, 1)}], offer_log=[sighting(1)])
     catalog_purge(spark, source, output)
