@@ -23,6 +23,14 @@ def parse_strict(text: Column, json_type: str) -> Column:
     return F.when(as_member["whole"], F.get(as_element, 0))
 
 
+def parse_each(elements: Column, array_type: str) -> Column:
+    """Decode the JSON texts in an array one by one, so that an element which is no object spoils only itself.
+
+    Decoding an array at once is about twice as fast, but gives null for all of it if it holds such an element.
+    """
+    return F.transform(elements, lambda element: F.get(F.from_json(element, array_type), 0))
+
+
 def string_array(text: Column) -> Column:
     """The elements of a JSON array that holds nothing but strings. Any other text gives null."""
     return F.when(text.rlike(_ONLY_STRINGS), parse_strict(text, "array<string>"))

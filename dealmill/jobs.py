@@ -68,6 +68,7 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
         upkeep.item_column_migration,
         checks.catalog_integrity_audit,
         checks.catalog_snapshot,
+        checks.conform_columns,
         checks.collation_conflicts,
     ],
     "Reports": [
@@ -147,7 +148,7 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
         report_steps.display_dates,
         report_steps.display_defaults,
         report_steps.display_links,
-        report_steps.features_is_json,
+        features.features_is_json,
     ],
 }
 

@@ -69,6 +69,11 @@ def highest_ids(catalog: Tables, tables: Iterable[str]) -> dict[str, int]:
     return highest
 
 
+def ids_ever_used(catalog: Tables, tables: Iterable[str]) -> dict:
+    """The marks that a job which removes rows publishes, to keep later loads from giving out their ids again."""
+    return {"highest_ids": {**catalog.marks.get("highest_ids", {}), **highest_ids(catalog, tables)}}
+
+
 def resolve_ids(catalog: Tables, entity: Entity, named: DataFrame, above: int) -> DataFrame:
     """Each distinct natural key in ``named`` with its ``stored_id``, if it has a match, and the ``id`` that it gets.
 

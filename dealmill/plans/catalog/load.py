@@ -9,6 +9,7 @@ from dealmill.functions.offers import LOADED_FIELDS, reject_reason
 from dealmill.operators.rows import union_all
 from dealmill.plans.catalog.changes import flatten_offers, logged_offers
 from dealmill.plans.catalog.checks import count_differences, differing_rows
+from dealmill.plans.catalog.ids import ENTITIES, ids_ever_used
 from dealmill.plans.catalog.merge import CatalogMerge
 from dealmill.plans.crawl.details import (
     ENTRY_KEY,
@@ -43,7 +44,9 @@ def ingest_catalog(
 
 def catalog_rebuild_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the catalog at ``output`` by one built from the landed files alone, and list its deals newest first."""
-    _, rebuilt = _load(open_tables(spark, source), open_tables(spark, output).emptied(), None)
+    old = open_tables(spark, output)
+    empty = old.emptied(**ids_ever_used(old, [entity.table for entity in ENTITIES]))
+    _, rebuilt = _load(open_tables(spark, source), empty, None)
     listing = deal_listing(rebuilt, ["source_item_id", "title", "description", "condition", "color"])
     return listing.orderBy(*report_order()).select(
         "source_offer_id",

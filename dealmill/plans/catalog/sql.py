@@ -282,6 +282,25 @@ ITEM_COLUMN_MIGRATION = f"""
     FROM (SELECT *, {_listed(_OVER_LIMIT)} AS misfits FROM catalog_items)
 """
 
+_REFUSED = {
+    "catalog_items": _OVER_LIMIT,
+    "deals": {
+        "source_offer_id": "length(source_offer_id) > 36",
+        "status": "status NOT IN ('upcoming', 'live', 'sold out', 'expired', 'invalid')",
+    },
+    "brands": {
+        "label": "length(label) > 300",
+        "website": "length(website) > 300",
+        "relationship": "relationship NOT IN ('standard', 'sponsor', 'preferred', 'popular')",
+    },
+    "categories": {"label": "length(label) > 300"},
+}
+
+CONFORM_COLUMNS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, id, {_listed(faults)} AS misfits FROM {table} WHERE misfits <> []"
+    for table, faults in _REFUSED.items()
+)
+
 CATALOG_SNAPSHOT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,

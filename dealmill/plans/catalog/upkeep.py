@@ -16,7 +16,7 @@ from dealmill.functions.dates import time_literal
 from dealmill.functions.text import convert, fits, names_where
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import union_all
-from dealmill.plans.catalog.ids import CATEGORY, DEAL, Entity, highest_ids, matches
+from dealmill.plans.catalog.ids import CATEGORY, DEAL, Entity, ids_ever_used, matches
 from dealmill.plans.defaults import AS_OF, PURGE_CUTOFF
 from dealmill.schemas import TEXT_TYPES
 from dealmill.session import side_by_side
@@ -48,7 +48,7 @@ def merge_duplicate_rows(spark: SparkSession, source: str, output: str | None =
         {
             DEAL: partial(_survivors, catalog["deals"], DEAL),
             CATEGORY: partial(_survivors, catalog["categories"], CATEGORY),
-            "marks": partial(_ids_ever_used, catalog, ["deals", "categories"]),
+            "marks": partial(ids_ever_used, catalog, ["deals", "categories"]),
         },
     )
     folded = {entity: staged[entity].where(F.col("id") != F.col("survivor")) for entity in (DEAL, CATEGORY)}
@@ -121,7 +121,9 @@ def item_column_migration(
     converted = {name: convert(F.col(name), column_type) for name, column_type in column_types.items()}
     fitting = items.where(all_fit).withColumns(converted).drop("misfits")
     quarantine = f"misfit_items_{catalog.version + 1}"
-    migrated = catalog.publish({"catalog_items": fitting, quarantine: items.where(~all_fit)})
+    migrated = catalog.publish(
+        {"catalog_items": fitting, quarantine: items.where(~all_fit)}, **ids_ever_used(catalog, ["catalog_items"])
+    )
     outcomes = {
         "migrated": migrated["catalog_items"].withColumn("misfits", F.array().cast("array<string>")),
         "quarantined": migrated[quarantine],
@@ -145,7 +147,7 @@ def status_at(as_of: datetime) -> Column:
 
 def _publish_remaining(catalog: Tables, remaining: dict[str, DataFrame]) -> DataFrame:
     """Publish what is left of some tables after deals and items were removed, and count their rows."""
-    published = catalog.publish(remaining, **_ids_ever_used(catalog, ["deals", "catalog_items"]))
+    published = catalog.publish(remaining, **ids_ever_used(catalog, ["deals", "catalog_items"]))
     counts = union_all(
         version[table].agg(F.lit(table).alias("table_name"), F.count("*").alias(column))
         for table in remaining
@@ -167,8 +169,3 @@ def _survivors(stored: DataFrame, entity: Entity) -> DataFrame:
 def _moved(rows: DataFrame, pointer: str, survivors: DataFrame, how: str = "inner") -> DataFrame:
     joined = rows.join(survivors.toDF(pointer, "survivor"), pointer, how)
     return joined.withColumn(pointer, F.coalesce("survivor", pointer)).select(*rows.columns)
-
-
-def _ids_ever_used(catalog: Tables, tables: list[str]) -> dict:
-    """The marks that keep later loads from giving out the ids of removed rows again."""
-    return {"highest_ids": {**catalog.marks.get("highest_ids", {}), **highest_ids(catalog, tables)}}

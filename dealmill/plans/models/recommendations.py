@@ -27,7 +27,7 @@ RELATED_DEALS = 30
 # The score of a deal that drew all actions, from popularity alone.
 POPULARITY_WEIGHT = 20
 # A longer history is dealt into several of about this length, so that no task has to sort it whole.
-LONGEST_HISTORY = 100_000
+LONGEST_HISTORY = 10_000
 # Scores are summed in whole units of this fraction, so that the order of the terms cannot change a ranking.
 _SCORE_UNIT = 1e-9
 
@@ -84,7 +84,8 @@ def _anchored(likes: DataFrame, *keep: str) -> DataFrame:
 def _related_deals(histories: DataFrame, deals: DataFrame) -> DataFrame:
     strand = F.pmod(F.xxhash64("id_deals"), F.ceil(F.col("history") / LONGEST_HISTORY))
     nearby = Window.partitionBy("id_users", strand).orderBy("first_action").rowsBetween(-CONTEXT, CONTEXT)
-    contexts = _anchored(histories.withColumn("context", F.collect_list("id_deals").over(nearby)), "context")
+    context = F.collect_list("id_deals").over(nearby).alias("context")
+    contexts = _anchored(materialize(histories.select("id_deals", "id_items", context)), "context")
     anchor = ["anchor", "is_item"]
     together = contexts.select(*anchor, F.explode("context").alias("id_deals")).groupBy(*anchor, "id_deals").count()
     weighed = together.join(deals, "id_deals").withColumn("weight", F.col("count") * F.sqrt("fans"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.cells import image_cell, link_cell, price_cell, text_cell, time_cell
 from dealmill.operators.numbering import number_in_order
-from dealmill.plans.products.features import features_render
 from dealmill.plans.reports.listing import (
     brand_labels,
     category_labels,
@@ -81,8 +80,3 @@ def display_links(spark: SparkSession, source: str) -> DataFrame:
     """Show the image tag and the link to the offer for every item."""
     cells = [image_cell(F.col("image_url")).alias("image"), link_cell(F.col("source_url")).alias("link")]
     return open_tables(spark, source)["catalog_items"].select("id", *cells)
-
-
-def features_is_json(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for every item whether its whole features text is strict JSON."""
-    return features_render(spark, source).select("id", "is_json")

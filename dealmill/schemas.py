@@ -206,5 +206,8 @@ TEXT_TYPES = {
     "categories": {"label": "varchar(300)"},
 }
 
-# The statuses that the catalog declares for a deal.
-DEAL_STATUSES = ("upcoming", "live", "sold out", "expired", "invalid")
+# The values that the catalog declares for its enumerated columns.
+DECLARED_VALUES = {
+    "deals": {"status": ("upcoming", "live", "sold out", "expired", "invalid")},
+    "brands": {"relationship": ("standard", "sponsor", "preferred", "popular")},
+}

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.strict_json import parse_strict
+from dealmill.functions.strict_json import parse_each, parse_strict
 from dealmill.schemas import DETAIL, JsonField
 from dealmill.sources.feed import request_fault
 
@@ -15,7 +15,8 @@ from dealmill.sources.feed import request_fault
 def response_document(fields: Iterable[str] = ()) -> Column:
     """A response's body as an array of details with both their ids and the given fields. Null if it is unusable."""
     shape = JsonField("", DETAIL).only(["id", "offer_id", *fields])
-    details = parse_strict(F.col("body"), shape.spark_type(as_sent=True))
+    body, as_sent = F.col("body"), shape.spark_type(as_sent=True)
+    details = F.coalesce(parse_strict(body, as_sent), parse_each(parse_strict(body, "array<string>"), as_sent))
     return F.when(F.col("http_status") == 200, details.cast(shape.spark_type()))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.strict_json import parse_strict
+from dealmill.functions.strict_json import parse_each, parse_strict
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import elements
 from dealmill.schemas import FEED_ENTRY, JsonField
@@ -21,30 +21,34 @@ def request_fault(content: Column) -> Column:
     return F.when(~F.col("http_status").eqNullSafe(200), "http_error").when(content.isNull(), "bad_body")
 
 
-def page_document(columns: Iterable[str] = ("offer_id",)) -> Column:
-    """A page's body as ``feed_name`` and ``entries``. Only the given entry columns are decoded; the rest is skipped."""
-    entries = JsonField("Items", FEED_ENTRY).only(columns)
-    document = parse_strict(F.col("body"), f"struct<MarketingName string, Items {entries.spark_type(as_sent=True)}>")
-    renamed = document.cast(f"struct<feed_name string, entries {entries.spark_type()}>")
-    return F.when(F.col("http_status") == 200, renamed)
-
-
-def decode_pages(pages: DataFrame, columns: Iterable[str] = ("offer_id",)) -> DataFrame:
-    """Add ``feed_name``, ``entries`` and ``fault`` to each page. Only unusable pages keep their body; copies stay."""
-    entries = F.col("document.entries")
-    return pages.withColumn("document", page_document(columns)).select(
-        *PAGE_KEY,
-        "fetched_at",
-        "http_status",
-        request_fault(entries).alias("fault"),
-        F.when(entries.isNull(), F.col("body")).alias("body"),
-        "document.*",
+def decode_pages(pages: DataFrame, fields: Iterable[str] = ("offer_id",)) -> DataFrame:
+    """Add ``feed_name``, ``entries`` and ``fault`` to each page. Only unusable pages keep their body; copies stay.
+
+    Only the given fields of the entries are decoded; the rest is skipped.
+    """
+    shape, body = JsonField("Items", FEED_ENTRY).only(fields), F.col("body")
+    as_sent = shape.spark_type(as_sent=True)
+    document = parse_strict(body, f"struct<MarketingName string, Items {as_sent}>")
+    one_by_one = parse_each(F.from_json(body, "Items array<string>")["Items"], as_sent)
+    entries = F.coalesce("document.Items", F.when(F.isnotnull("document"), one_by_one))
+    return (
+        pages.withColumn("document", F.when(F.col("http_status") == 200, document))
+        .withColumn("entries", entries.cast(shape.spark_type()))
+        .select(
+            *PAGE_KEY,
+            "fetched_at",
+            "http_status",
+            request_fault(F.col("entries")).alias("fault"),
+            F.when(F.isnull("entries"), body).alias("body"),
+            F.col("document.MarketingName").alias("feed_name"),
+            "entries",
+        )
     )
 
 
-def stage_pages(pages: DataFrame, columns: Iterable[str] = ("offer_id",)) -> DataFrame:
+def stage_pages(pages: DataFrame, fields: Iterable[str] = ("offer_id",)) -> DataFrame:
     """Decode each page once and keep the result, without copies, for the several passes that most jobs make."""
-    return materialize(decode_pages(pages, columns).dropDuplicates(PAGE_KEY))
+    return materialize(decode_pages(pages, fields).dropDuplicates(PAGE_KEY))
 
 
 def run_stops(decoded: DataFrame) -> DataFrame:

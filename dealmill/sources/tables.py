@@ -98,9 +98,9 @@ class Tables:
         landed = self._landed(name)
         return [landed.path] if landed else []
 
-    def emptied(self) -> Tables:
+    def emptied(self, **marks: Any) -> Tables:
         """The same place in the history without any table, from which to publish a fresh start."""
-        return replace(self, published={}, landing_folder=None)
+        return replace(self, published={}, landing_folder=None, marks={**self.marks, **marks})
 
     def continued_at(self, location: str | None) -> Tables:
         """The same tables, to be published next at ``location``. Unchanged tables stay where they are."""

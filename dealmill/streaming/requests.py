@@ -13,7 +13,7 @@ from dealmill.operators.sequences import last_before
 from dealmill.plans.crawl.details import ENTRY_KEY, OFFER_IN_RUN
 from dealmill.plans.crawl.photos import is_picture
 from dealmill.sources.details import decode_responses, response_document
-from dealmill.sources.feed import PAGE_KEY, decode_pages, page_document, page_entries
+from dealmill.sources.feed import PAGE_KEY, decode_pages, page_entries
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 from dealmill.streaming.runner import fold_stream, upsert_into
@@ -35,17 +35,13 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keep ``fetch_health``: failed feed, detail and photo requests in windows of an hour that slide by a quarter."""
     received = open_tables(spark, source)
-
-    def requests(kind: str, table: str, key: list[str], usable: Column) -> DataFrame:
-        request = F.concat_ws(" ", *[F.col(name).cast("string") for name in key])
-        return received.stream(table, files_per_increment).select(
-            F.lit(kind).alias("source"), request.alias("request"), "fetched_at", "http_status", usable.alias("usable")
-        )
-
+    pages, responses, photos = (
+        received.stream(table, files_per_increment) for table in ("feed_pages", "offer_responses", "photo_files")
+    )
     streams = [
-        requests("feed", "feed_pages", PAGE_KEY, page_document()["entries"].isNotNull()),
-        requests("detail", "offer_responses", ["response_id"], response_document().isNotNull()),
-        requests("photo", "photo_files", ["fetched_at", "url"], is_picture().eqNullSafe(True)),
+        _requests(decode_pages(pages), "feed", PAGE_KEY, F.isnull("fault")),
+        _requests(responses, "detail", ["response_id"], response_document().isNotNull()),
+        _requests(photos, "photo", ["fetched_at", "url"], is_picture().eqNullSafe(True)),
     ]
     status = F.col("http_status")
     counts = (
@@ -109,6 +105,12 @@ def first_answers(entries: DataFrame, details: DataFrame) -> DataFrame:
     return identified.union(line.where(F.isnull("offer_id")).select(*identified.columns))
 
 
+def _requests(rows: DataFrame, source: str, key: list[str], usable: Column) -> DataFrame:
+    """The requests of one table in the form that all share, with their key as the text ``request``."""
+    request = F.concat_ws(" ", *[F.col(name).cast("string") for name in key]).alias("request")
+    return rows.select(F.lit(source).alias("source"), request, "fetched_at", "http_status", usable.alias("usable"))
+
+
 def _match_touched_days(rows: DataFrame, tables: Tables) -> dict[str, Write]:
     entries = rows.where(F.isnull("response_id")).select(*_ENTRY_COLUMNS)
     details = rows.where(F.isnotnull("response_id")).select(*OFFER_IN_RUN, *_ANSWER_COLUMNS)

@@ -52,7 +52,7 @@ def fold_stream(name: str, stream: DataFrame, fold: Fold, target: Tables, interv
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         query = writer.start(checkpointLocation=f"{target.location}/_checkpoints/{name}")
     try:
         query.awaitTermination()
@@ -69,11 +69,15 @@ def upsert_into(table: str, keys: list[str]) -> Fold:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open while a query starts and takes its copy of them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has a state store of its own, and adaptive execution cannot merge them.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

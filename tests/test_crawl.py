@@ -1,6 +1,7 @@
 """Planning requests, and fetching details and photos through functions that the tests supply."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,15 @@ def test_the_feed_fills_in_only_what_the_last_detail_leaves_null(spark, land):
     assert pairs.collect() == [(2, "junk", "2025-02-01", False, [])]
 
 
+def test_an_element_that_is_no_object_spoils_neither_its_page_nor_its_response(spark, land):
+    source = land(
+        feed_pages=[page(1, 1, [], body=json.dumps({"Items": [7, {"OfferId": "a"}, "text"]})), page(1, 2, ["b"])],
+        offer_responses=[response(1, 1, [True, detail("a", sale=12345678.91), [], detail("b")])],
+    )
+    pairs = feed_offer_join(spark, source).select("page", "position", "source_offer_id", "sale_price")
+    assert bag(pairs) == bag([(1, 1, "a", Decimal("12345678.91")), (2, 0, "b", Decimal(10))])
+
+
 def test_a_failed_batch_is_recorded_and_a_new_start_asks_only_for_the_rest(spark, land, seller):
     detail_source, calls = seller
     source = land(feed_pages=[page(1, 1, ["b", "a", "bad", "c", "unknown"])])
@@ -106,7 +116,9 @@ def test_photos_are_fetched_once_per_url_and_failures_are_recorded(spark, tmp_pa
     def showing(arrival_id, item_id, *urls):
         return sighting(arrival_id, items=[variant(item_id, photos=[{"url": url} for url in urls])])
 
-    source = land(offer_log=[showing(1, "x", "old", "gone"), showing(2, "x", "same"), showing(3, "y", "same", None, "empty")])
+    source = land(
+        offer_log=[showing(1, "x", "old", "gone"), showing(2, "x", "same"), showing(3, "y", "same", None, "empty")]
+    )
     photo_download(spark, source, output, photos_by_call(fetch))
     stored = open_tables(spark, output)["photos"]
     assert sorted(log.read_text().split()) == ["empty", "gone", "same"]

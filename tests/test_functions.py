@@ -45,7 +45,8 @@ def test_other_text_is_no_date(check):
 def test_times_are_written_the_same_in_an_hour_that_the_session_zone_skips(check):
     skipped = datetime(2025, 3, 9, 2, 5, 7, 900)
     check(dates.database_date_text, {skipped: "2025-03-09 02:05:07", None: "0000-00-00 00:00:00"}, "timestamp_ntz")
-    check(dates.epoch_micros, {skipped: 1_741_485_907_000_900, datetime(1969, 12, 31): -86_400 * 10**6}, "timestamp_ntz")
+    micros = {skipped: 1_741_485_907_000_900, datetime(1969, 12, 31): -86_400_000_000}
+    check(dates.epoch_micros, micros, "timestamp_ntz")
     check(
         cells.time_cell,
         {

@@ -33,7 +33,8 @@ def loaded(spark, odd, tmp_path_factory):
 
 def test_which_write_survives_in_each_table(spark, land, output):
     first = detail("a", "x", 49.5, BrandName="Acme", Categories=["Toys", "Toys", "b"], StartDate="2025-06-01")
-    second = detail("a", "y", 19.49, BrandName="Other", Categories=["TOYS", "C"], StartDate="2030-01-01", IsSoldOut=True)
+    second = detail("a", "y", 19.49, BrandName="Other", Categories=["TOYS", "C"], StartDate="2030-01-01")
+    second["IsSoldOut"] = True
     others = [detail("b", "x", BrandName="ACME", WriteUpBody="text"), detail("c", "x"), detail("bad", Items=[])]
     source = land(
         feed_pages=[page(1, 1, ["a"]), page(2, 1, ["a", "b", "bad", "c"]), page(2, 2, [], body="<html>")],
@@ -64,7 +65,8 @@ def test_a_load_neither_adds_faults_nor_hands_dangling_links_to_new_rows(spark,
 
     before, after = findings(odd), findings(loaded.location)
     assert not after - before
-    assert {(table, name) for table, _, name, _ in before - after} <= {("deals", "status"), ("item_brands", "id_brands")}
+    overwritten = {("deals", "status"), ("item_brands", "id_brands")}
+    assert {(table, name) for table, _, name, _ in before - after} <= overwritten
     for table in CATALOG_TABLES:
         keys = column(loaded[table], loaded[table].columns[0])
         assert len(set(keys)) == len(keys) and None not in keys
@@ -83,6 +85,7 @@ def test_a_rebuild_leaves_nothing_of_the_old_catalog(spark, land, loaded, output
     report = catalog_rebuild_report(spark, source, output)
     assert [row.source_offer_id for row in report.collect()] == ["new", "old", "undated"]
     assert [open_tables(spark, output)[table].count() for table in CATALOG_TABLES] == [1, 3, 0, 0, 0, 0, 0]
+    assert column(open_tables(spark, output)["deals"], "id")[0] > column(loaded["deals"], "id")[-1]
 
 
 def test_a_stream_that_is_stopped_and_replayed_ends_like_one_load(spark, odd, loaded, tmp_path, output):

@@ -14,6 +14,7 @@ from dealmill.plans.models.deals import list_price_model, sell_out_model
 from dealmill.plans.models.departments import department_classifier, described_items
 from dealmill.plans.models.training import load_model
 from dealmill.sources.tables import open_tables
+from tests.builders import sighting
 from tests.compare import bag, run_sql
 from tests.odd_tables import odd_tables
 
@@ -55,9 +56,8 @@ def test_sell_outs_are_ranked_well_and_calibrated(spark, large, output):
 
 def test_list_prices_beat_the_median_markup(spark, large, output):
     rows = list_price_model(spark, large, output).where("list_price > 0").collect()
-    _, [(markup,)] = run_sql(
-        "SELECT median(list_price / sale_price) FROM deals WHERE sale_price > 0 AND list_price > 0 AND id % 5 <> 0", large
-    )
+    training = "deals WHERE sale_price > 0 AND list_price > 0 AND id % 5 <> 0"
+    _, [(markup,)] = run_sql(f"SELECT median(list_price / sale_price) FROM {training}", large)
     error = statistics.fmean(abs(math.log(row.estimate / float(row.list_price))) for row in rows)
     baseline = statistics.fmean(abs(math.log(markup * float(row.sale_price / row.list_price))) for row in rows)
     assert error < 0.85 * baseline
@@ -134,5 +134,12 @@ def test_every_odd_item_gets_a_cluster(spark, odd):
 
 
 @pytest.mark.parametrize("job", TOPICS["Models"])
-def test_nothing_to_learn_from_gives_no_rows(spark, land, job):
+def test_no_rows_or_one_row_to_learn_from(spark, land, job):
     assert job(spark, land()).collect() == []
+    source = land(
+        offer_log=[sighting(1, categories=["Home"]), sighting(5, item_id="item-5")],
+        catalog_items=[{"id": 1}, {"id": 2}],
+        deals=[{"id": n, "status": "live", "sale_price": Decimal(1), "list_price": Decimal(2)} for n in (1, 5)],
+        user_deals=[{"id": n, "id_users": n, "id_deals": deal, "type": "saved"} for n, deal in ((1, 1), (2, 5))],
+    )
+    assert job(spark, source).collect()

@@ -38,8 +38,9 @@ def test_rows_are_chosen_whole_with_their_nulls(spark):
 
 
 def test_upsert_overwrites_with_nulls_and_keeps_the_other_columns(spark):
-    stored = spark.createDataFrame([(1, "a", None, "own"), (2, "b", "k", "own")], "id int, v string, k string, x string")
-    changes = spark.createDataFrame([(1, None, "new"), (3, "c", "new")], "id int, v string, k string")
+    columns = "id int, v string, k string"
+    stored = spark.createDataFrame([(1, "a", None, "own"), (2, "b", "k", "own")], f"{columns}, x string")
+    changes = spark.createDataFrame([(1, None, "new"), (3, "c", "new")], columns)
     merged = upsert(stored, changes, ["id"], insert_only=["k"])
     assert bag(merged) == bag([(1, None, None, "own"), (2, "b", "k", "own"), (3, "c", "new", None)])
 
@@ -105,11 +106,12 @@ def test_overlap_summary(spark, chance):
     spans = []
     for _ in range(500):
         start, length = chance.randrange(900), chance.choice([1, 1, 2, 5, 17, 90] * 5 + [100_000])
-        spans.append((chance.choice([1] * 8 + [2, 3]), at(start), at(start + length), chance.choice([None, *range(400)])))
+        key, value = chance.choice([1] * 8 + [2, 3]), chance.choice([None, *range(400)])
+        spans.append((key, at(start), at(start + length), value))
     expected = set()
     for key, start, end, _ in spans:
         values = [value for same, opens, closes, value in spans if same == key and opens < end and start < closes]
-        expected.add((key, start, end, len(values), min((value for value in values if value is not None), default=None)))
+        expected.add((key, start, end, len(values), min(set(values) - {None}, default=None)))
     rows = spark.createDataFrame(spans, "key bigint, start timestamp_ntz, end timestamp_ntz, value int")
     assert bag(overlap_summary(rows)) == bag(expected)
 

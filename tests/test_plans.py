@@ -65,11 +65,12 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, plan):
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .*Partial", ranked)
 
 
-def test_each_body_is_checked_once_and_decoded_once(spark, odd, plan):
+def test_no_filter_makes_a_body_be_decoded_twice(spark, odd, plan):
     received = open_tables(spark, odd)
     details = decode_responses(received["offer_responses"], ["items"])
-    for decoded in (details, page_entries(decode_pages(received["feed_pages"]))):
-        assert plan(decoded.where("offer_id IS NOT NULL")).count("from_json(") == 2
+    entries = page_entries(decode_pages(received["feed_pages"]))
+    for decoded, shape in ((details, "ArrayType(StructType"), (entries, "StructType(StructField(MarketingName")):
+        assert plan(decoded.where("offer_id IS NOT NULL")).count(f"from_json(ArrayType({shape}") == 1
 
 
 @pytest.mark.parametrize(

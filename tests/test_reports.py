@@ -139,7 +139,10 @@ def test_facts_are_found_in_prose_and_in_broken_markup(spark):
             ("power", "1,500 watts", 1500.0, "W"),
             ("warranty", "2 year", 24.0, "month"),
         ],
-        '{"weight_kg":6.5,"Gr\\u00f6\\u00dfe":"M","cable":': [("weight_kg", "6.5", 6.5, "kg"), ("größe", "M", None, None)],
+        '{"weight_kg":6.5,"Gr\\u00f6\\u00dfe":"M","cable":': [
+            ("weight_kg", "6.5", 6.5, "kg"),
+            ("größe", "M", None, None),
+        ],
         "{'fit': 'snug'}": [("fit", "snug", None, None)],
         "Prose. " * 20_000 + "Color: Red. Color: Red": [("color", "Red", None, None)],
         "A model of good taste, in 3 weeks at https://shop.example": [],
@@ -152,7 +155,8 @@ def test_facts_are_found_in_prose_and_in_broken_markup(spark):
 def test_every_spec_of_the_sample_yields_its_fact(spark, sample):
     _, expected = run_sql(
         r"""
-        SELECT id, CASE WHEN specs LIKE '%Width%' THEN 'width' WHEN specs LIKE 'Model%' THEN 'model' ELSE 'warranty' END,
+        SELECT id,
+            CASE WHEN specs LIKE '%Width%' THEN 'width' WHEN specs LIKE 'Model%' THEN 'model' ELSE 'warranty' END,
             regexp_extract(specs, '\d+ cm|[A-Z]\d+|\d+ year')
         FROM catalog_items WHERE specs <> ''
         """,
