@@ -21,7 +21,7 @@ from dealmill.sources.scratch import materialize, materialize_counted
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_ROWS = 500_000
+TASK_ROWS = 250_000
 
 
 def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -75,12 +75,14 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame, task_rows: int =
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its new ``name``: that of the node with the lowest hash among itself and its neighbours."""
     lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"])
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["name"].alias("name"))
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    """The distinct edges between different nodes that are left after a renaming."""
     for end in "ab":
         edges = edges.join(renaming.toDF(end, "name"), end).withColumn(end, F.col("name")).drop("name")
     apart = edges.where(F.col("a") != F.col("b"))
@@ -90,8 +92,8 @@ def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
 def _spread(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members next to the frontier with their lowest label, and the memberships of the groups it did not touch."""
     marked = memberships.join(frontier.select("member", "label"), "member", "left")
-    offers = marked.where(F.isnotnull("label")).groupBy("group").agg(F.min("label").alias("label"))
-    others = materialize(skew_join(marked.where(F.isnull("label")).drop("label"), offers, ["group"], "left"))
+    touched = marked.where(F.isnotnull("label")).groupBy("group").agg(F.min("label").alias("label"))
+    others = materialize(skew_join(marked.where(F.isnull("label")).drop("label"), touched, ["group"], "left"))
     reached = others.where(F.isnotnull("label")).groupBy("member").agg(F.min("label").alias("label"))
     return reached, others.where(F.isnull("label")).select("member", "group")
 
@@ -109,6 +111,7 @@ def _pieces(memberships: DataFrame, rows: int, task_rows: int) -> tuple[DataFram
 
 
 def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
+    """Give all nodes of each component in a bounded list of edges the same name."""
     parent = {}
 
     def root(node):

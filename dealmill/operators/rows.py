@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -39,13 +40,23 @@ def elements(rows: DataFrame, keep: Sequence[Column | str], array: Column | str,
     return rows.select(*keep, F.posexplode_outer(array).alias(position, name)).where(F.isnotnull(position))
 
 
+def one_row(spark: SparkSession, *values: Column) -> DataFrame:
+    """A single row of constants, in a single partition."""
+    return spark.range(1, numPartitions=1).select(*values)
+
+
+def no_rows(spark: SparkSession, row_type: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return one_row(spark, F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. Columns that a part lacks are null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
-    """``stored`` with each row of ``changes`` replacing the row of the same key, or added if there is none.
+    """``stored`` with the rows of ``changes`` replacing those of the same key, or added if there are none.
 
     Nulls overwrite. A replaced row keeps its values in the ``insert_only`` columns and in those that ``changes`` lacks.
     Untouched rows pass through an anti join, so they are not shuffled when the changed keys are few.

@@ -20,6 +20,9 @@ from dealmill.sources.tables import Tables, open_tables
 
 # With weights for so many tags only, the normal equations are small: a fit takes a few passes instead of dozens.
 MOST_TAGS = 400
+# Ridge penalties. They are shared out over the training deals, so they matter less as the catalog grows.
+SELL_OUT_PENALTY = 150
+MARKUP_PENALTY = 2
 # Measures are enlarged by this factor, so that the penalty which tames rare tags hardly touches their weights.
 MEASURE_SCALE = 5.0
 # A list price is never taken to be more than e**3 times, or less than e**-3 times, the sale price when learning.
@@ -37,7 +40,8 @@ def sell_out_model(spark: SparkSession, source: str, output: str | None = None)
 
     model, held_out, chance = None, deals.where(is_held_out("id")), F.lit(0.5)
     if training_rows:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=150 / training_rows, maxIter=6, tol=0.01)
+        penalty = SELL_OUT_PENALTY / training_rows
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=6, tol=0.01)
         model = _fit(regression, deals.where(~is_held_out("id")), list(_sell_out_measures()))
         held_out, chance = model.transform(held_out), F.round("prediction", 6)
     predictions = held_out.select("id", (F.col("label") == 1).alias("sold_out"), chance.alias("probability"))
@@ -48,22 +52,30 @@ def list_price_model(spark: SparkSession, source: str, output: str | None = None
     """Estimate the list price of the deals that lack one, and of the held-out deals.
 
     A ridge regression learns the markup over the sale price. Where other deals of the item have a list price, the two
-    opinions are weighed by how much each scatters. Publishes the model ``list_price`` with its mean absolute log error,
-    beside that of applying the median markup to every deal.
+    opinions are weighed by how much each scatters. Publishes the model ``list_price`` and its ``item_list_prices``,
+    with the mean absolute log error beside that of applying the median markup to every deal.
     """
     teaches = F.isnotnull("label") & ~is_held_out("id")
     labelled = list_price_inputs(open_tables(spark, source)).withColumn("label", _markup())
     deals, training_rows = materialize_counted(labelled, teaches)
     training, others = deals.where(teaches), deals.where(~teaches)
 
-    model, estimated = None, others.withColumn("estimate", F.col("sale_price").cast("double"))
+    model, learned, estimated = None, {}, others.withColumn("estimate", F.col("sale_price").cast("double"))
     if training_rows:
-        regression = LinearRegression(solver="normal", regParam=2 / training_rows, standardization=False)
+        regression = LinearRegression(solver="normal", regParam=MARKUP_PENALTY / training_rows, standardization=False)
         model = _fit(regression, training, ["price_level"])
-        model_variance = model.stages[-1].summary.meanSquaredError
-        estimated = _blend_with_item_prices(model.transform(others), training, model_variance)
+        learned["item_list_prices"] = _item_list_prices(training, model.stages[-1].summary.meanSquaredError)
+        estimated = estimate_list_prices(others, model, learned["item_list_prices"])
     predictions = estimated.select("id", "sale_price", "list_price", "estimate")
-    return publish_model(output, "list_price", model, predictions, partial(_list_price_quality, training))[0]
+    return publish_model(output, "list_price", model, predictions, partial(_list_price_quality, training), **learned)[0]
+
+
+def estimate_list_prices(inputs: DataFrame, model: PipelineModel, item_list_prices: DataFrame) -> DataFrame:
+    """Add the ``estimate`` of a published model to ``list_price_inputs``."""
+    modelled = F.col("price_level") + F.col("prediction")
+    correction = F.zeroifnull(F.col("trust") * (F.col("known_level") - modelled))
+    estimate = F.greatest(F.round(F.exp(modelled + correction), 2), F.lit(0.01))
+    return model.transform(inputs).join(item_list_prices, "id_items", "left").withColumn("estimate", estimate)
 
 
 def sell_out_inputs(catalog: Tables) -> DataFrame:
@@ -111,19 +123,17 @@ def _fit(regression: Estimator, training: DataFrame, measures: list[str]) -> Pip
     return Pipeline(stages=[tags, assembly, regression]).fit(training)
 
 
-def _blend_with_item_prices(predicted: DataFrame, training: DataFrame, model_variance: float) -> DataFrame:
-    log_price = F.log("list_price")
+def _item_list_prices(training: DataFrame, model_variance: float) -> DataFrame:
+    """The mean log list price of each item, and the ``trust`` from 0 to 1 that it earns against the regression."""
+    level = F.log("list_price")
     items = materialize(
         training.where(F.isnotnull("id_items"))
         .groupBy("id_items")
-        .agg(F.avg(log_price).alias("known"), F.var_samp(log_price).alias("variance"), F.count("*").alias("deals"))
+        .agg(F.avg(level).alias("known_level"), F.var_samp(level).alias("variance"), F.count("*").alias("deals"))
     )
     known_variance = items.agg(F.avg("variance")).scalar() / F.col("deals")
     trust = F.try_divide(F.lit(model_variance), known_variance + model_variance)
-    modelled = F.col("price_level") + F.col("prediction")
-    correction = F.coalesce(trust * (F.col("known") - modelled), F.lit(0.0))
-    estimate = F.greatest(F.round(F.exp(modelled + correction), 2), F.lit(0.01))
-    return predicted.join(items, "id_items", "left").withColumn("estimate", estimate)
+    return items.select("id_items", "known_level", trust.alias("trust"))
 
 
 def _sell_out_quality(predictions: DataFrame) -> DataFrame:

@@ -38,10 +38,12 @@ def publish_model(
     model: PipelineModel | None,
     predictions: DataFrame,
     assess: Callable[[DataFrame], DataFrame],
+    **learned: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish a model, ``<name>_predictions`` and ``<name>_quality``, which ``assess`` makes of them, as one version.
 
-    ``model`` is None if there was nothing to learn from. Returns the two tables as written.
+    ``learned`` names further tables that belong to the model. ``model`` is None if there was nothing to learn from.
+    Returns the predictions and the quality as written.
     """
     spark = predictions.sparkSession
     tables = open_tables(spark, output)
@@ -52,7 +54,7 @@ def publish_model(
         return {f"{name}_predictions": stored, f"{name}_quality": assess(stored)}
 
     results = side_by_side(spark, {"results": predict, "model": lambda: model and model.save(path)})["results"]
-    written = tables.publish(results, **{f"{name}_model": path})
+    written = tables.publish({**results, **learned}, **{f"{name}_model": path})
     return written[f"{name}_predictions"], written[f"{name}_quality"]
 
 

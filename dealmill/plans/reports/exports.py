@@ -19,7 +19,7 @@ from dealmill.functions.cells import (
 from dealmill.functions.free_json import indented
 from dealmill.functions.strict_json import string_array
 from dealmill.operators.numbering import number_in_order
-from dealmill.operators.rows import union_all
+from dealmill.operators.rows import one_row, union_all
 from dealmill.plans.reports.listing import brand_labels, category_labels, deal_listing, report_order, with_item
 from dealmill.sources.tables import Write, open_tables
 
@@ -85,7 +85,7 @@ def deals_report_html(
     rendered = listing.fillna(without_item).select("id", "brand", "timestamp_inserted", html.alias("html"))
     rows = number_in_order(rendered, report_order(), "position")
 
-    start, end = (spark.range(1, numPartitions=1).select(F.lit(text).alias("html")) for text in (PAGE_START, PAGE_END))
+    start, end = (one_row(spark, F.lit(text).alias("html")) for text in (PAGE_START, PAGE_END))
     page = union_all([start, rows.select("html"), end])
     open_tables(spark, output).publish({"deals_report": Write(page, format="text")})
     return rows.select("position", "id", "brand", "html")

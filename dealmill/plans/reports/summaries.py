@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.dates import month_of
 from dealmill.functions.text import label_key
 from dealmill.operators.medians import exact_medians
-from dealmill.operators.rows import union_all
+from dealmill.operators.rows import one_row, union_all
 from dealmill.plans.reports.listing import with_item
 from dealmill.schemas import WHOLE_PRICE
 from dealmill.sources.scratch import materialize
@@ -57,7 +57,7 @@ def deal_totals_rollup(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     # A row of no deals gives an empty catalog its grand total.
-    nothing = spark.range(1, numPartitions=1).select(F.lit(0).alias("deals"), F.lit(0).alias("priced"))
+    nothing = one_row(spark, F.lit(0).alias("deals"), F.lit(0).alias("priced"))
     return (
         union_all([with_item(per_item, catalog["catalog_items"], ["condition"]), nothing])
         .rollup("month", "condition", "status")

@@ -14,43 +14,56 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealmill.operators.rows import no_rows, union_all, upsert
 from dealmill.schemas import TABLES, ddl
 from dealmill.session import side_by_side
 from dealmill.sources.files import SharedPath
 from dealmill.sources.landing import JSON_WRITE_OPTIONS, LandedTable, find_landed
 from dealmill.sources.scratch import scratch_path
 
+# A table that appends and upserts have spread over this many folders is gathered into one by the next.
+MOST_FOLDERS = 64
+
+# Each folder of a table, with the names of the files or day folders in it that are still current. None stands for all.
+Folders = dict[str, list[str] | None]
+
 
 @dataclass(frozen=True)
 class Write:
     """Rows for a table, and how they relate to those it has. A bare DataFrame stands for ``Write(rows)``.
 
-    With ``day_column``, a date that is never null, the rows lie in one folder per day, and mode ``replace_days``
-    replaces only the days that occur in them.
+    ``upsert`` merges by ``keys`` as ``operators.rows.upsert`` does, and writes anew only the files that hold such keys.
+    With ``day_column``, a date that is never null, the rows lie in one folder per day, and ``replace_days`` replaces
+    only the days that occur in them.
     """
 
     rows: DataFrame
-    mode: Literal["replace", "append", "replace_days"] = "replace"
-    format: Literal["parquet", "json", "text"] = "parquet"
+    mode: Literal["replace", "append", "upsert", "replace_days"] = "replace"
+    keys: Sequence[str] = ()
+    insert_only: Sequence[str] = ()
     day_column: str | None = None
+    format: Literal["parquet", "json", "text"] = "parquet"
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a published table lies. ``folders`` maps each path to its days that are current, if it has day folders."""
+    """Where a published table lies."""
 
     schema: dict
-    folders: dict[str, list[str] | None]
+    folders: Folders
     format: str = "parquet"
     day_column: str | None = None
 
+    def paths(self) -> list[str]:
+        return [f"{path}/{name}".rstrip("/") for path, current in self.folders.items() for name in current or [""]]
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -72,12 +85,12 @@ class Tables:
             raise KeyError(f"There is no table {name} at {self.landing_folder or self.location}.")
         return rows
 
-    def or_empty(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table, or no rows of ``schema`` (by default its declared one) if it does not exist yet."""
+    def or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table, or no rows if it does not exist yet. A table without a declared schema needs ``schema``."""
         rows = self._read(name)
         if rows is not None:
             return rows
-        return self.spark.createDataFrame([], schema or ddl(TABLES[name])).where(F.lit(False))
+        return no_rows(self.spark, f"struct<{ddl(TABLES[name])}>" if name in TABLES else schema)
 
     def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
         """The landed files of a table as a stream."""
@@ -89,12 +102,7 @@ class Tables:
     def folders(self, name: str) -> list[str]:
         """Where the files of a table lie, for programs that read them without this package."""
         if name in self.published:
-            files = self.published[name]
-            return [
-                path if day is None else f"{path}/{files.day_column}={day}"
-                for path, days in files.folders.items()
-                for day in days or [None]
-            ]
+            return self.published[name].paths()
         landed = self._landed(name)
         return [landed.path] if landed else []
 
@@ -144,34 +152,52 @@ class Tables:
         schema = StructType.fromJson(files.schema)
         reader = self.spark.read.format(files.format).schema(schema)
         if not (files.day_column and files.folders):
-            return reader.load(list(files.folders))
-        parts = [
-            reader.load(path).where(f"string(`{files.day_column}`) IN ({', '.join(map(repr, days))})")
-            for path, days in files.folders.items()
-        ]
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+            return reader.load(files.paths())
+        day_folder = f"concat('{files.day_column}=', `{files.day_column}`)"
+        return union_all(
+            reader.load(path).where(f"{day_folder} IN ({', '.join(map(repr, current))})")
+            for path, current in files.folders.items()
+        ).select(*schema.names)
 
     def _write(self, name: str, write: Write) -> TableFiles:
-        rows, earlier = write.rows, {}
-        if write.mode != "replace" and name in self.published:
-            earlier = self.published[name].folders
-        elif write.mode == "append" and name in self:
-            rows = self[name].unionByName(rows)
-
-        path = self.new_folder(name)
+        rows, kept = self._rows_and_kept_folders(name, write)
+        path, current = self.new_folder(name), None
         options = JSON_WRITE_OPTIONS if write.format == "json" else {}
         if write.day_column is None:
             rows.write.save(path, write.format, **options)
-            return TableFiles(rows.schema.jsonValue(), {**earlier, path: None}, write.format)
-
-        # Rebalancing gathers each day for one writer, but splits a day that is too large for one.
-        rows.hint("rebalance", write.day_column).write.save(path, write.format, partitionBy=write.day_column, **options)
-        days = [entry.partition("=")[2] for entry in SharedPath(self.spark, path).names() if "=" in entry]
+        else:
+            # Rebalancing gathers each day for one writer, but splits a day that is too large for one.
+            by_day = rows.hint("rebalance", write.day_column).write.partitionBy(write.day_column)
+            by_day.save(path, write.format, **options)
+            current = self._data_in(path)
         if write.mode == "replace_days":
-            earlier = {folder: sorted(set(held) - set(days)) for folder, held in earlier.items()}
-        folders = {folder: held for folder, held in {**earlier, path: days}.items() if held}
+            kept = self._without(kept, current)
+        folders = {folder: names for folder, names in {**kept, path: current}.items() if names != []}
         return TableFiles(rows.schema.jsonValue(), folders, write.format, write.day_column)
 
+    def _rows_and_kept_folders(self, name: str, write: Write) -> tuple[DataFrame, Folders]:
+        """What has to be written, and what of the table can stay where it is."""
+        folders = self.published[name].folders if name in self.published else {}
+        if write.mode in ("replace", "replace_days"):
+            return write.rows, folders if write.mode == "replace_days" else {}
+
+        stored = self.or_empty(name, write.rows.schema)
+        kept = folders if len(folders) < MOST_FOLDERS else {}
+        if write.mode == "append":
+            return write.rows if kept else stored.unionByName(write.rows), kept
+        if kept:
+            file_name = F.col("_metadata.file_name")
+            hit = stored.select(*write.keys, file_name).join(write.rows, list(write.keys), "left_semi")
+            touched = [row.file_name for row in hit.select("file_name").distinct().collect()]
+            stored, kept = stored.where(file_name.isin(touched)), self._without(kept, touched)
+        return upsert(stored, write.rows, write.keys, write.insert_only), kept
+
+    def _data_in(self, folder: str) -> list[str]:
+        return [name for name in SharedPath(self.spark, folder).names() if not name.startswith(("_", "."))]
+
+    def _without(self, folders: Folders, names: list[str]) -> Folders:
+        return {path: sorted(set(current or self._data_in(path)) - set(names)) for path, current in folders.items()}
+
     def _commit(self, written: dict[str, TableFiles], marks: dict[str, Any]) -> Tables:
         following = replace(
             self, version=self.version + 1, published={**self.published, **written}, marks={**self.marks, **marks}

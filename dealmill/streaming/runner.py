@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.operators.rows import upsert
+from dealmill.operators.rows import no_rows
 from dealmill.sources.scratch import scratch_path, short_lived_scratch
 from dealmill.sources.tables import Tables, Write, open_tables
 
@@ -35,22 +35,28 @@ def fold_stream(name: str, stream: DataFrame, fold: Fold, target: Tables, interv
     An aggregating stream hands over the groups that an increment changed. The number of the increment is committed
     with its tables, so one that Spark replays after a failure is recognized and changes nothing.
     """
-    spark, mark = target.spark, f"{name}_increment"
+    spark, mark = target.spark, f"{name}_stream"
 
     def latest() -> Tables:
         tables = open_tables(spark, target.location)
         return tables if tables.version else target
 
-    def apply(rows: DataFrame, number: int) -> None:
+    def apply(rows: DataFrame, number: int, query_id: str) -> None:
+        tables = latest()
+        applied = tables.marks.get(mark) if tables.version else None
+        if applied and applied["query_id"] != query_id:
+            raise RuntimeError(f"The tables at {tables.location} were written from another checkpoint than this one.")
         with short_lived_scratch(spark):
             # Also for a replay, because Spark commits its own state only once all rows have been consumed.
             path = scratch_path(spark)
             rows.write.parquet(path)
-            tables = latest()
-            if mark not in tables.marks or tables.marks[mark] < number:
-                tables.publish(fold(spark.read.schema(rows.schema).parquet(path), tables), **{mark: number})
+            if not applied or applied["increment"] < number:
+                changes = fold(spark.read.schema(rows.schema).parquet(path), tables)
+                tables.publish(changes, **{mark: {"query_id": query_id, "increment": number}})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        lambda rows, number: apply(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_settings(spark):
         query = writer.start(checkpointLocation=f"{target.location}/_checkpoints/{name}")
@@ -59,13 +65,14 @@ def fold_stream(name: str, stream: DataFrame, fold: Fold, target: Tables, interv
     finally:
         query.stop()
     if mark not in latest().marks:
-        apply(spark.createDataFrame([], stream.schema), -1)
+        # No file has landed yet. An empty increment makes the tables exist.
+        apply(no_rows(spark, stream.schema), -1, query.id)
     return latest()
 
 
 def upsert_into(table: str, keys: list[str]) -> Fold:
     """A fold that replaces the stored rows of the keys that an increment changed."""
-    return lambda changed, tables: {table: upsert(tables.or_empty(table, changed.schema), changed, keys)}
+    return lambda changed, _: {table: Write(changed, "upsert", keys)}
 
 
 @contextmanager

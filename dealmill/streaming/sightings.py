@@ -13,6 +13,7 @@ from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import first_per_key, upsert
 from dealmill.operators.sequences import last_before
 from dealmill.plans.crawl.photos import is_picture, photo_requests
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 from dealmill.streaming.runner import fold_stream, upsert_into
 
@@ -138,13 +139,14 @@ def _once_each(log: DataFrame, *columns: Column | str) -> DataFrame:
     return sightings.dropDuplicates(["arrival_id"])
 
 
-def _chain_spells(changed: DataFrame, tables: Tables, gap_hours: int) -> dict[str, DataFrame]:
-    stretches = upsert(tables.or_empty("sale_stretches", changed.schema), changed, ["source_item_id", "stretch"])
-    items = changed.select("source_item_id")
+def _chain_spells(changed: DataFrame, tables: Tables, gap_hours: int) -> dict[str, Write]:
+    """Replace all spells of the items whose stretches changed."""
+    stretch_key = ["source_item_id", "stretch"]
+    earlier = tables.or_empty("sale_stretches", changed.schema).join(changed, "source_item_id", "left_semi")
     in_order = Window.partitionBy("source_item_id").orderBy("stretch")
     after_gap = F.col("first_seen") > F.lag("last_seen").over(in_order) + hours(gap_hours)
     spells = (
-        stretches.join(items, "source_item_id", "left_semi")
+        upsert(earlier, changed, stretch_key)
         .withColumn("spell", F.count_if(after_gap).over(in_order))
         .groupBy("source_item_id", "spell")
         .agg(
@@ -155,17 +157,19 @@ def _chain_spells(changed: DataFrame, tables: Tables, gap_hours: int) -> dict[st
         )
         .drop("spell")
     )
-    others = tables.or_empty("sale_spells", spells.schema).join(items, "source_item_id", "left_anti")
-    return {"sale_stretches": stretches, "sale_spells": others.unionByName(spells)}
+    return {
+        "sale_stretches": Write(changed, "upsert", stretch_key),
+        "sale_spells": Write(spells, "upsert", ["source_item_id"]),
+    }
 
 
-def _raise_alerts(flags: DataFrame, tables: Tables) -> dict[str, DataFrame | Write]:
+def _raise_alerts(flags: DataFrame, tables: Tables) -> dict[str, Write]:
     """Compare each new sighting with the one before; ``offer_stock`` remembers the last of each offer."""
     state = ["arrival_id", "sold_out"]
     stock = tables.or_empty("offer_stock", flags.select("offer_id", *state).schema)
     remembered = stock.select("offer_id", F.struct(*state).alias("stored"))
     known = skew_join(flags.distinct(), remembered, ["offer_id"], "left")
-    fresh = known.where("stored IS NULL OR arrival_id > stored.arrival_id")
+    fresh = materialize(known.where("stored IS NULL OR arrival_id > stored.arrival_id"))
     slices = F.floor(F.col("arrival_id") / ARRIVALS_PER_SLICE)
     compared = last_before(fresh, ["offer_id"], ["arrival_id"], slices, F.struct(*state), "previous")
     previous = F.coalesce("previous", "stored")
@@ -176,6 +180,5 @@ def _raise_alerts(flags: DataFrame, tables: Tables) -> dict[str, DataFrame | Wri
         F.when(F.col("sold_out"), "sold out").otherwise("back in stock").alias("alert"),
         previous["arrival_id"].alias("previous_arrival_id"),
     )
-    seen = stock.union(flags.select(*stock.columns)).groupBy("offer_id")
-    latest = seen.agg(*[F.max_by(name, "arrival_id").alias(name) for name in state])
-    return {"stock_alerts": Write(alerts, "append"), "offer_stock": latest}
+    latest = fresh.groupBy("offer_id").agg(*[F.max_by(name, "arrival_id").alias(name) for name in state])
+    return {"stock_alerts": Write(alerts, "append"), "offer_stock": Write(latest, "upsert", ["offer_id"])}

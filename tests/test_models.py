@@ -10,7 +10,7 @@ import pytest
 from dealmill.jobs import TOPICS
 from dealmill.plans.models import recommendations
 from dealmill.plans.models.clusters import item_clusters
-from dealmill.plans.models.deals import list_price_model, sell_out_model
+from dealmill.plans.models.deals import estimate_list_prices, list_price_inputs, list_price_model, sell_out_model
 from dealmill.plans.models.departments import department_classifier, described_items
 from dealmill.plans.models.training import load_model
 from dealmill.sources.tables import open_tables
@@ -64,6 +64,10 @@ def test_list_prices_beat_the_median_markup(spark, large, output):
     quality = open_tables(spark, output)["list_price_quality"].first()
     assert (quality.error, quality.baseline_error) == pytest.approx((error, baseline), rel=0.01)
 
+    stored = load_model(spark, output, "list_price"), open_tables(spark, output)["item_list_prices"]
+    again = estimate_list_prices(list_price_inputs(open_tables(spark, large)), *stored)
+    assert bag((row.id, row.estimate) for row in rows) <= bag(again.select("id", "estimate"))
+
 
 @pytest.mark.parametrize(
     ("job", "answer", "changed", "highest"),

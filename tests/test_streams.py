@@ -95,6 +95,15 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, land, output)
     assert column(copied["t"], "id") == [1, 2]
 
 
-def test_a_stream_over_an_empty_folder_gives_an_empty_table(spark, tmp_path):
-    (tmp_path / "offer_log.parquet").mkdir()
-    assert sightings.stream_offer_state(spark, str(tmp_path)).collect() == []
+def test_a_stream_may_start_on_an_empty_folder(spark, tmp_path, land, output):
+    (tmp_path / "source" / "offer_log.parquet").mkdir(parents=True)
+    assert sightings.stream_offer_state(spark, str(tmp_path / "source"), output).collect() == []
+    assert sightings.stream_offer_state(spark, land(offer_log=[sighting(1)]), output).count() == 1
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, land, output):
+    source, copy = land(offer_log=[sighting(1)]), str(tmp_path / "copy")
+    sightings.stream_stock_alerts(spark, source, output)
+    open_tables(spark, output).continued_at(copy).publish({})
+    with pytest.raises(Exception, match="another checkpoint"):
+        sightings.stream_stock_alerts(spark, source, copy)

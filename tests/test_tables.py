@@ -58,6 +58,27 @@ def test_only_the_written_days_are_replaced(spark, output):
     assert [folder[-14:] for folder in tables.folders("t")] == [f"day=2025-01-0{day}" for day in (1, 2, 3)]
 
 
+def test_an_upsert_writes_anew_only_the_files_that_it_changes(spark, output):
+    def changes(*rows):
+        return {"t": Write(spark.createDataFrame(rows, "id int, value string").coalesce(1), "upsert", ["id"])}
+
+    first = open_tables(spark, output).publish(changes((1, "a"), (2, "b")))
+    second = first.publish(changes((3, "c"), (4, "d")))
+    third = second.publish(changes((4, None), (5, "e")))
+    assert bag(open_tables(spark, output)["t"]) == bag([(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "e")])
+    assert set(first["t"].inputFiles()) < set(third["t"].inputFiles())
+    assert column(second["t"], "value") == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_a_table_of_too_many_folders_is_gathered(spark, output, monkeypatch, mode):
+    monkeypatch.setattr("dealmill.sources.tables.MOST_FOLDERS", 2)
+    tables = open_tables(spark, output)
+    for number in range(3):
+        tables = tables.publish({"t": Write(spark.range(number, number + 1), mode, ["id"])})
+    assert len(tables.folders("t")) == 1 and column(tables["t"], "id") == [0, 1, 2]
+
+
 def test_publishing_elsewhere_leaves_the_source_alone(spark, land, output):
     source = land(brands=[{"id": 1}], categories=[{"id": 2}])
     tables = open_tables(spark, source)
