@@ -14,17 +14,18 @@ from pyspark.sql import SparkSession
 from dealmill.jobs import JOBS, TOPICS
 from dealmill.schemas import TABLES
 from dealmill.session import build_session
-from dealmill.sources.remote import details_by_call, photos_by_call
+from dealmill.sources.remote import details_by_call, pages_by_call, photos_by_call
 from dealmill.sources.tables import open_tables
 
 # How the text of an option becomes a value, and what to call that text in the help, by the parameter's annotation.
-_OPTION_TYPES: dict[str, tuple[Callable[[str], object], str]] = {
-    "str": (str, "TEXT"),
+_OPTION_TYPES: dict[str, tuple[Callable[[str], object], str | None]] = {
+    "str": (str, None),
     "int": (int, "N"),
     "float": (float, "NUMBER"),
     "date": (date.fromisoformat, "DATE"),
     "datetime": (datetime.fromisoformat, "TIME"),
     "Mapping[str, str]": (json.loads, "JSON"),
+    "PageSource": (lambda name: pages_by_call(pkgutil.resolve_name(name)), "MODULE:FUNCTION"),
     "DetailSource": (lambda name: details_by_call(pkgutil.resolve_name(name)), "MODULE:FUNCTION"),
     "PhotoSource": (lambda name: photos_by_call(pkgutil.resolve_name(name)), "MODULE:FUNCTION"),
 }
@@ -59,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     tables.add_argument("--version", type=int, help="default: the latest")
 
     for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job))
+        command = commands.add_parser(
+            name, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")

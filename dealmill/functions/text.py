@@ -55,9 +55,9 @@ def fits(value: Column, column_type: str) -> Column:
     """Whether a column of type ``varchar(n)``, ``text`` or any Spark type can hold a value. Null always fits."""
     converted = convert(value, column_type)
     if column_type == "text":
-        return value.isNull() | (F.octet_length(converted) <= TEXT_BYTES)
+        return F.zeroifnull(F.octet_length(converted)) <= TEXT_BYTES
     if (length := varchar_length(column_type)) is not None:
-        return value.isNull() | (F.length(converted) <= length)
+        return F.zeroifnull(F.length(converted)) <= length
     return value.isNull() | converted.isNotNull()
 
 

@@ -24,10 +24,12 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
         feed.request_batches,
         feed.feed_cap,
         feed.daily_feed_churn,
+        fetch.crawl_feed_pages,
         fetch.crawl_offer_details,
         details.offer_scan,
         details.feed_offer_join,
         details.feed_price_mismatch,
+        details.log_crawled_offers,
         audit.ingest_run_audit,
         audit.refetch_queue,
         audit.payload_field_drift,

@@ -33,11 +33,13 @@ def ingest_catalog(
 ) -> DataFrame:
     """Load the pages and responses landed at ``source`` into the catalog, and return the merged deals.
 
-    The catalog is read from ``catalog``, by default ``source``, and may be empty. Its seven tables and the quarantine
-    are published together as the next version at ``output``, so a job that stops leaves the previous version in place.
-    Loading the same files again changes nothing. ``cap`` limits the ids that each run submits.
+    The load builds on the catalog at ``catalog``; by default on that at ``output``, or else on the one at ``source``,
+    which may be empty. Its seven tables and the quarantine are published together as the next version at ``output``,
+    so a job that stops leaves the previous version in place. Loading the same files again changes nothing. ``cap``
+    limits the ids that each run submits.
     """
-    stored = open_tables(spark, catalog or source).continued_at(output)
+    catalog = catalog or (output if "deals" in open_tables(spark, output) else source)
+    stored = open_tables(spark, catalog).continued_at(output)
     merge, published = _load(open_tables(spark, source), stored, cap)
     return merge.by_stored_id(published["deals"])
 

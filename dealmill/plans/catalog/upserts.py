@@ -1,7 +1,8 @@
 """Merging the offer log into one catalog table at a time, and previewing what that would do.
 
 Sound sightings apply in the order of their ``arrival_id``. Each job publishes its table as the next version of the
-catalog at ``output``, and reports rows by ``stored_id``, which is null for those that it added.
+catalog at ``output``, and reports rows by ``stored_id``, which is null for those that it added. Where a table points to
+new rows of another, their ids are reserved, and the job for that other table writes the rows under those ids.
 """
 
 from __future__ import annotations

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.offers import item_field
 from dealmill.operators.joins import skew_join
+from dealmill.operators.numbering import number_in_order
 from dealmill.operators.rows import last_per_key
-from dealmill.schemas import DETAIL
+from dealmill.schemas import DETAIL, OFFER, TABLES
 from dealmill.sources.details import decode_responses
 from dealmill.sources.feed import PAGE_KEY, listed_pages, page_entries, stage_pages
-from dealmill.sources.tables import Tables, open_tables
+from dealmill.sources.tables import Tables, Write, open_tables
 
 ENTRY_KEY = [*PAGE_KEY, "position"]
 OFFER_IN_RUN = ["run_id", "offer_id"]
@@ -85,6 +86,26 @@ def feed_price_mismatch(spark: SparkSession, source: str) -> DataFrame:
     return ranges.dropna().where("feed_min != detail_min OR feed_max != detail_max")
 
 
+def log_crawled_offers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Append the pairs of the runs not logged yet to the ``offer_log`` at ``output``, and summarize each new sighting.
+
+    This hands a crawl to the jobs that read the log. Arrival ids go on from the log's highest, in the order of the
+    feed. A run must have landed whole before it is logged.
+    """
+    received, log = open_tables(spark, source), open_tables(spark, output)
+    last_run = log.marks.get("last_logged_run")
+    is_new = F.lit(True) if last_run is None else F.col("run_id") > last_run
+    pages = stage_pages(received["feed_pages"].where(is_new), ["offer_id", *FEED_FALLBACKS])
+    details = decode_responses(received["offer_responses"].where(is_new), OFFER)
+    pairs = number_in_order(pair_with_details(page_entries(listed_pages(pages)), details), ENTRY_KEY, "arrival_id")
+
+    highest_id = log.or_empty("offer_log").agg(F.max("arrival_id")).first()[0] or 0
+    sightings = pairs.withColumn("arrival_id", F.col("arrival_id") + highest_id)
+    last_run = sightings.agg(F.coalesce(F.max("run_id"), F.lit(last_run))).first()[0]
+    log.publish({"offer_log": Write(sightings.select(*TABLES["offer_log"]), "append")}, last_logged_run=last_run)
+    return sightings.select("arrival_id", *ENTRY_KEY, "fetched_at", "offer_id", "full_title")
+
+
 def last_details(details: DataFrame) -> DataFrame:
     """Of the decoded details of each offer in a run, the one that landed last."""
     identified = details.where(F.isnotnull("offer_id")).drop("id", "fetched_at", "http_status", "fault", "body")

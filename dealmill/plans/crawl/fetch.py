@@ -1,4 +1,4 @@
-"""The fetch job: ask for the details of every listed offer and land the responses."""
+"""The fetch jobs: page through the feed, ask for the details of every listed offer, and land what comes back."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.operators.numbering import fresh_id
+from dealmill.operators.rows import union_all
 from dealmill.plans.crawl.feed import BATCH_SIZE, capped_pages, cut_into_batches
 from dealmill.schemas import TABLES, ddl
 from dealmill.sources.details import response_document
-from dealmill.sources.feed import PAGE_KEY, listed_pages, stage_pages
+from dealmill.sources.feed import PAGE_KEY, decode_pages, listed_pages, run_stops, stage_pages
 from dealmill.sources.files import SharedPath
 from dealmill.sources.landing import land_requests
-from dealmill.sources.remote import DetailSource
+from dealmill.sources.remote import DetailSource, PageSource
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 
@@ -23,6 +24,31 @@ LEDGER = "fetched_batches"
 _LANDED = {**TABLES["offer_responses"], "page": "int", "batch": "int", "requested": "int", "error": "string"}
 
 
+def crawl_feed_pages(
+    spark: SparkSession, source: str, page_source: PageSource, first_wave: int = 8, most_pages: int = 100_000
+) -> DataFrame:
+    """Fetch the feed as a new run, from page 1 to the first that is empty or unusable, and land it at ``source``.
+
+    The end is not known beforehand, so pages are fetched in waves, each half as large as all before it. The run is
+    added to ``feed_pages.jsonl`` only once it is complete. Returns each page with its fault or its number of entries.
+    A feed that has not ended after ``most_pages`` fails the job, since some sellers repeat their last page forever.
+    """
+    landed = open_tables(spark, source)
+    run_id = (landed.or_empty("feed_pages").agg(F.max("run_id")).first()[0] or 0) + 1
+    waves, fetched, stop = [], 0, None
+    while stop is None:
+        if fetched >= most_pages:
+            raise RuntimeError(f"The feed has not ended after {fetched} pages.")
+        size = min(max(first_wave, fetched // 2, 1), most_pages - fetched)
+        numbers = spark.range(fetched + 1, fetched + size + 1).select(F.col("id").cast("int").alias("page"))
+        waves.append(materialize(page_source(numbers).withColumn("run_id", F.lit(run_id).cast("bigint"))))
+        fetched, stop = fetched + size, run_stops(decode_pages(waves[-1])).first()
+
+    run = union_all(waves).where(F.col("page") <= stop.stop_page)
+    land_requests(run, landed.location, "feed_pages")
+    return decode_pages(run).select(*PAGE_KEY, "fault", F.array_size("entries").alias("entries"))
+
+
 def crawl_offer_details(
     spark: SparkSession,
     source: str,

@@ -100,6 +100,14 @@ FEED_PRICE_MISMATCH = query(
     PAIRS,
 )
 
+LOG_CRAWLED_OFFERS = query(
+    """
+    SELECT row_number() OVER (ORDER BY arrival) AS arrival_id, run_id, page, position, fetched_at, offer_id, full_title
+    FROM pairs JOIN read_pages USING (run_id, page)
+    """,
+    PAIRS,
+)
+
 INGEST_RUN_AUDIT = query(
     """
     SELECT run_id,

@@ -75,6 +75,9 @@ def find_landed(spark: SparkSession, folder: str, name: str) -> LandedTable | No
 
 def land_requests(requests: DataFrame, folder: str, name: str) -> None:
     """Add requests to ``<name>.jsonl`` in ``folder``, each under its run. A large run is split over many files."""
+    present = find_landed(requests.sparkSession, folder, name)
+    if present and present.layout != "jsonl":
+        raise ValueError(f"{present.path} exists, and a folder holds each table in one layout only.")
     writer = requests.hint("rebalance", "run_id").write.partitionBy("run_id").options(**JSON_WRITE_OPTIONS)
     writer.json(f"{folder}/{name}.jsonl", mode="append")
 

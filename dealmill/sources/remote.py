@@ -1,4 +1,4 @@
-"""Sources that the fetch jobs ask for offer details and photos.
+"""Sources that the fetch jobs ask for feed pages, offer details and photos.
 
 A source is a function from a DataFrame of requests to a DataFrame of answers, so it may call a service from the
 executors or join a table. Spark repeats lost tasks, so a call must be safe to repeat.
@@ -21,7 +21,9 @@ from dealmill.schemas import TIME
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Adds ``fetched_at``, ``http_status``, ``body`` and ``error`` to batches that have a list of ``offer_ids``.
+# Adds ``fetched_at``, ``http_status``, ``body`` and ``error`` to rows that have a ``page`` number.
+PageSource = Callable[[DataFrame], DataFrame]
+# Adds the same columns to batches that have a list of ``offer_ids``.
 DetailSource = Callable[[DataFrame], DataFrame]
 # Answers distinct values of ``url`` with ``fetched_at``, ``http_status`` and ``content``. May omit those it lacks.
 PhotoSource = Callable[[DataFrame], DataFrame]
@@ -29,6 +31,11 @@ PhotoSource = Callable[[DataFrame], DataFrame]
 _ANSWERS_IN_MEMORY = 64
 
 
+def pages_by_call(fetch: Callable[[int], str], concurrency: int = 8) -> PageSource:
+    """Call ``fetch(page)`` once per page, in ``concurrency`` tasks. It returns the JSON body or raises."""
+    return lambda pages: _call_per_row(pages, fetch, "page", "body string", concurrency)
+
+
 def details_by_call(fetch: Callable[[list[str]], str], concurrency: int = 8) -> DetailSource:
     """Call ``fetch(offer_ids)`` once per batch, in ``concurrency`` tasks. It returns the JSON body or raises."""
     return lambda batches: _call_per_row(batches, fetch, "offer_ids", "body string", concurrency)

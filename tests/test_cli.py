@@ -9,7 +9,7 @@ from tests.compare import column
 def test_every_job_is_listed_and_has_a_command(capsys):
     main(["jobs"])
     listing, parser = capsys.readouterr().out, build_parser()
-    for name in JOBS.keys() - {"crawl_offer_details", "catalog_database_load"}:
+    for name in JOBS.keys() - {"crawl_feed_pages", "crawl_offer_details", "catalog_database_load"}:
         assert f"  {name} " in listing
         assert parser.parse_args([name, "tables"]).source == "tables"
 

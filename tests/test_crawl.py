@@ -1,5 +1,6 @@
 """Planning requests, and fetching details and photos through functions that the tests supply."""
 
+import io
 import json
 from decimal import Decimal
 from pathlib import Path
@@ -7,11 +8,12 @@ from pathlib import Path
 import pytest
 
 from dealmill.plans.catalog.load import ingest_catalog
-from dealmill.plans.crawl.details import feed_offer_join
+from dealmill.plans.crawl.details import feed_offer_join, log_crawled_offers
 from dealmill.plans.crawl.feed import feed_cap, feed_until_empty, request_batches
-from dealmill.plans.crawl.fetch import crawl_offer_details
+from dealmill.plans.crawl.fetch import crawl_feed_pages, crawl_offer_details
 from dealmill.plans.crawl.photos import photo_download
-from dealmill.sources.remote import details_by_call, photos_by_call
+from dealmill.sources.remote import details_by_call, pages_by_call, photos_by_call
+from dealmill.sources.seller import HttpSeller
 from dealmill.sources.tables import open_tables
 from tests.builders import detail, page, response, sighting, variant
 from tests.compare import bag, column
@@ -74,35 +76,72 @@ def test_an_element_that_is_no_object_spoils_neither_its_page_nor_its_response(s
     assert bag(pairs) == bag([(1, 1, "a", Decimal("12345678.91")), (2, 0, "b", Decimal(10))])
 
 
-def test_a_failed_batch_is_recorded_and_a_new_start_asks_only_for_the_rest(spark, land, seller):
+def test_a_failed_batch_is_recorded_and_a_new_start_asks_only_for_the_rest(spark, land, output, seller):
     detail_source, calls = seller
     source = land(feed_pages=[page(1, 1, ["b", "a", "bad", "c", "unknown"])])
-    first = crawl_offer_details(spark, source, detail_source, output=source, batch_size=2)
+    first = crawl_offer_details(spark, source, detail_source, output, batch_size=2)
     assert bag(first) == bag([(1, 1, 0, 2, False, ["a", "b"]), (1, 1, 1, 2, True, []), (1, 1, 2, 1, False, [])])
 
     # As if the job had stopped after landing the responses but before recording them.
-    max(Path(source, "_versions").glob("*.json")).unlink()
+    max(Path(output, "_versions").glob("*.json")).unlink()
     land(feed_pages=[page(2, 1, ["d"])])
     for _ in range(2):
-        assert crawl_offer_details(spark, source, detail_source, output=source, batch_size=2).count() == 4
+        assert crawl_offer_details(spark, source, detail_source, output, batch_size=2).count() == 4
     assert calls() == [["b", "a"], ["bad", "c"], ["d"], ["unknown"]]
 
-    landed = spark.read.json(f"{source}/offer_responses.jsonl")
+    landed = spark.read.json(f"{output}/offer_responses.jsonl")
     assert len(set(column(landed, "response_id"))) == 4
     assert column(landed.where("run_id = 1 AND batch = 1"), "error") == ["TimeoutError('no answer')"]
     with pytest.raises(ValueError, match="another size"):
-        crawl_offer_details(spark, source, detail_source, output=source, batch_size=3)
+        crawl_offer_details(spark, source, detail_source, output, batch_size=3)
 
 
-def test_single_offers_are_fetched_and_then_loaded(spark, tmp_path, land, seller):
+def test_two_crawls_from_the_feed_to_the_log_and_the_catalog(spark, tmp_path, output, seller):
     detail_source, calls = seller
     landed = str(tmp_path / "landed")
-    open_tables(spark, land(feed_pages=[page(1, 1, ["a", "b", "c"])]))["feed_pages"].write.parquet(
-        f"{landed}/feed_pages.parquet"
-    )
-    crawl_offer_details(spark, landed, detail_source, output=landed, batch_size=1, cap=2)
-    assert calls() == [["a"], ["b"]]
-    assert column(ingest_catalog(spark, landed), "source_offer_id") == ["a", "b"]
+
+    def crawl(feed, **options):
+        bodies = [page(0, 0, offer_ids)["body"] for offer_ids in feed]
+        pages = crawl_feed_pages(spark, landed, pages_by_call(lambda number: bodies[number - 1]), first_wave=2)
+        crawl_offer_details(spark, landed, detail_source, landed, batch_size=1, **options)
+        return bag(pages), bag(log_crawled_offers(spark, landed, output).select("arrival_id", "offer_id"))
+
+    pages, logged = crawl([["a"], ["b", "c"], [], ["never"]], cap=2)
+    assert pages == bag([(1, 1, None, 1), (1, 2, None, 2), (1, 3, None, 0)]) and logged == bag([(1, "a"), (2, "b")])
+    pages, logged = crawl([["d"]], cap=2)
+    assert pages == bag([(2, 1, None, 1), (2, 2, "http_error", None)]) and logged == bag([(3, "d")])
+
+    assert calls() == [["a"], ["b"], ["d"]]
+    assert column(open_tables(spark, output)["offer_log"], "offer_id") == ["a", "b", "d"]
+    assert column(ingest_catalog(spark, landed), "source_offer_id") == ["a", "b", "d"]
+
+
+def test_a_feed_that_never_ends_fails_and_lands_nothing(spark, output):
+    body = page(0, 0, ["a"])["body"]
+    with pytest.raises(RuntimeError, match="not ended after 3 pages"):
+        crawl_feed_pages(spark, output, pages_by_call(lambda _: body), first_wave=2, most_pages=3)
+    assert "feed_pages" not in open_tables(spark, output)
+
+
+def test_responses_are_not_landed_where_another_layout_would_hide_them(spark, land, seller):
+    source = land(feed_pages=[page(1, 1, ["a"])])
+    with pytest.raises(ValueError, match="one layout only"):
+        crawl_offer_details(spark, source, seller[0], source)
+
+
+def test_the_sellers_key_goes_to_its_service_but_not_to_image_hosts(spark, monkeypatch):
+    # The key is made up for the test.
+    service = HttpSeller("https://shop.example/feed?page={page}", "https://shop.example/offers", {"Key": "made-up"})
+    refused = photos_by_call(service.photo)(spark.createDataFrame([("file:///a.jpg",)], "url string")).first()
+    assert refused.content is None and "not a web address" in refused.error
+
+    def echo(request, timeout):
+        return io.BytesIO(f"{request.full_url} {request.get_header('Key')} {request.data}".encode())
+
+    monkeypatch.setattr("dealmill.sources.seller.urlopen", echo)
+    assert service.page(2) == "https://shop.example/feed?page=2 made-up None"
+    assert service.details(["a"]) == """https://shop.example/offers made-up b'["a"]'"""
+    assert service.photo("https://img.example/a.jpg") == b"https://img.example/a.jpg None None"
 
 
 def test_photos_are_fetched_once_per_url_and_failures_are_recorded(spark, tmp_path, land, output):

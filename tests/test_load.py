@@ -54,7 +54,8 @@ def test_which_write_survives_in_each_table(spark, land, output):
 
 
 def test_loading_again_changes_nothing(spark, odd, loaded, output):
-    ingest_catalog(spark, odd, output, catalog=loaded.location)
+    loaded.continued_at(output).publish({})
+    assert ingest_catalog(spark, odd, output).where("stored_id IS NULL").isEmpty()
     tables = (*CATALOG_TABLES, *QUARANTINE)
     assert exact_content(open_tables(spark, output), tables) == exact_content(loaded, tables)
 
