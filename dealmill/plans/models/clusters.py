@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.text import plain_text, words
+from dealmill.functions.text import plain_text
 from dealmill.operators.rows import top_per_group
 from dealmill.plans.models.training import commonest_terms, publish_model, term_counter
 from dealmill.schemas import PRICE
@@ -20,16 +21,16 @@ from dealmill.sources.tables import Tables, open_tables
 MOST_CLUSTERS = 200
 MOST_TERMS = 2_000
 # A word of the title counts this many times as much as one of the description, features or specs.
-TITLE_WEIGHT = 4
+TITLE_WEIGHT = 8
 # How far apart a price ratio of e puts two items, where texts without a common word are 1.4 apart.
-PRICE_WEIGHT = 0.1
+PRICE_WEIGHT = 0.3
 NAME_WORDS = 3
 
 
 def item_clusters(
     spark: SparkSession, source: str, output: str | None = None, clusters: int | None = None
 ) -> DataFrame:
-    """Put each item into a cluster by k-means on its weighted words and its price, and propose a name for the cluster.
+    """Put each item into a cluster by spherical k-means on its words and its price, and name the cluster.
 
     By default the number of clusters grows with the root of the number of items. Publishes the model ``item_cluster``;
     its quality table has the name, size and typical price of each cluster, and the share of its items whose title has
@@ -37,14 +38,17 @@ def item_clusters(
     """
     items = materialize(_described_items(open_tables(spark, source)))
     item_count, usual_level = items.agg(F.count("*"), F.coalesce(F.avg("price_level"), F.lit(0.0))).first()
-    items = items.withColumn("price_offset", F.zeroifnull(F.col("price_level") - usual_level) * PRICE_WEIGHT)
+    # The small constant gives a direction even to an item without known words or a price.
+    price_offset = F.zeroifnull(F.col("price_level") - usual_level) * PRICE_WEIGHT
+    items = items.withColumns({"price_offset": price_offset, "constant": F.lit(0.01)})
 
     model, assigned = None, items.withColumn("cluster", F.lit(0))
     if item_count > 1:
         model = _fit(items, item_count, clusters or min(MOST_CLUSTERS, max(2, math.isqrt(item_count))))
         assigned = model.transform(items)
     predictions = assigned.select("id", "cluster", "title_words", "price_level")
-    assigned, summary = publish_model(output, "item_cluster", model, predictions, _describe_clusters)
+    describe = partial(_describe_clusters, item_count=item_count)
+    assigned, summary = publish_model(output, "item_cluster", model, predictions, describe)
     return assigned.join(summary, "cluster").select("id", "cluster", "proposed_label", "items", "typical_price")
 
 
@@ -56,27 +60,33 @@ def _fit(items: DataFrame, item_count: int, clusters: int) -> PipelineModel:
         term_counter(vocabulary, "terms", "term_counts"),
         ElementwiseProduct(scalingVec=rarity, inputCol="term_counts", outputCol="term_weights"),
         Normalizer(inputCol="term_weights", outputCol="text_vector"),
-        VectorAssembler(inputCols=["text_vector", "price_offset"], outputCol="features"),
-        KMeans(k=clusters, predictionCol="cluster", maxIter=10, tol=0.01, seed=1),
+        VectorAssembler(inputCols=["text_vector", "price_offset", "constant"], outputCol="features"),
+        # By Euclidean distance, a centre near the origin would draw every item that has no close neighbours.
+        KMeans(k=clusters, distanceMeasure="cosine", predictionCol="cluster", maxIter=10, tol=0.01, seed=1),
     ]
     return Pipeline(stages=stages).fit(items)
 
 
 def _described_items(catalog: Tables) -> DataFrame:
     levels = catalog["deals"].groupBy("id_items").agg(F.avg(F.log("sale_price"))).toDF("id", "price_level")
-    body = F.array_distinct(words(plain_text(F.concat_ws(" ", "description", "features", "specs"))))
-    texts = catalog["catalog_items"].withColumn("title_words", F.array_distinct(words(F.col("title"))))
+    body = _plain_words(plain_text(F.concat_ws(" ", "description", "features", "specs")))
+    texts = catalog["catalog_items"].withColumn("title_words", _plain_words(F.coalesce("title", F.lit(""))))
     terms = F.concat(F.flatten(F.array_repeat("title_words", TITLE_WEIGHT)), body)
     return texts.select("id", "title_words", terms.alias("terms")).join(levels, "id", "left")
 
 
-def _describe_clusters(assigned: DataFrame) -> DataFrame:
+def _plain_words(text: Column) -> Column:
+    """The distinct words of two or more letters. Model codes and sizes tell products apart, not kinds of product."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?<![\p{L}\d])\p{L}{2,}+(?!\d)"), 0))
+
+
+def _describe_clusters(assigned: DataFrame, item_count: int) -> DataFrame:
     """A cluster is named after the title words that many of its items have and few others do."""
     sizes = assigned.groupBy("cluster").agg(
         F.count("*").alias("items"), F.exp(F.avg("price_level")).try_cast(PRICE).alias("typical_price")
     )
     inside = assigned.select("cluster", F.explode("title_words").alias("word")).groupBy("cluster", "word").count()
-    overall = inside.groupBy("word").agg(F.sum("count").alias("overall"))
+    overall = inside.groupBy("word").agg(F.sum("count").alias("overall")).where(F.col("overall") <= item_count / 2)
     telling = F.col("count") / F.col("overall") * F.col("count")
     names = (
         top_per_group(inside.join(overall, "word"), ["cluster"], [telling.desc(), "word"], NAME_WORDS)

@@ -50,17 +50,14 @@ def with_item_title(few: DataFrame, items: DataFrame) -> DataFrame:
 
 def with_categories(deals: DataFrame, catalog: Tables) -> DataFrame:
     """Add ``categories``: the deal's labels joined by commas, once per label key and in its order. Null for none."""
-    spellings = F.sort_array(F.collect_set(F.struct(label_key(F.col("label")).alias("key"), "label")))
-    per_deal = category_labels(catalog).where(F.isnotnull("label")).groupBy("id").agg(spellings.alias("spellings"))
-    first_spellings = F.filter("spellings", lambda each, at: ~each["key"].eqNullSafe(F.get("spellings", at - 1)["key"]))
-    lists = per_deal.select("id", F.array_join(first_spellings["label"], ",").alias("categories"))
-    return deals.join(lists, "id", "left")
+    per_deal = _labels_per_deal(category_labels(catalog).where(F.isnotnull("label")))
+    return deals.join(per_deal.select("id", F.array_join("labels", ",").alias("categories")), "id", "left")
 
 
 def with_brands(deals: DataFrame, catalog: Tables) -> DataFrame:
     """Repeat each deal per label key of its brands. No link, a missing brand and a null label give a null ``brand``."""
-    brands = brand_labels(catalog).groupBy("id", label_key(F.col("label"))).agg(F.min("label").alias("brand"))
-    return deals.join(brands.select("id", "brand"), "id", "left")
+    labelled = deals.join(_labels_per_deal(brand_labels(catalog)), "id", "left")
+    return labelled.withColumn("brand", F.explode_outer("labels")).drop("labels")
 
 
 def category_labels(catalog: Tables) -> DataFrame:
@@ -76,3 +73,17 @@ def brand_labels(catalog: Tables) -> DataFrame:
 def _labels(links: DataFrame, labelled: DataFrame, pointer: str) -> DataFrame:
     joined = links.join(labelled.select(F.col("id").alias(pointer), "label"), pointer, "left")
     return joined.select(F.col("id_deals").alias("id"), pointer, "label")
+
+
+def _labels_per_deal(links: DataFrame) -> DataFrame:
+    """Each deal's ``labels`` in the order of their keys, with the smallest spelling of each key.
+
+    However many links a deal has, the set holds no more than the labels that exist.
+    """
+
+    def opens_key(spelling: Column, position: Column) -> Column:
+        return (position == 0) | ~spelling["key"].eqNullSafe(F.get("spellings", position - 1)["key"])
+
+    spellings = F.sort_array(F.collect_set(F.struct(label_key(F.col("label")).alias("key"), "label")))
+    per_deal = links.groupBy("id").agg(spellings.alias("spellings"))
+    return per_deal.select("id", F.filter("spellings", opens_key)["label"].alias("labels"))

@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out rows, never see held-out answers, and cope with odd and missing input."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -133,6 +134,25 @@ def test_clusters_recover_kinds_of_product_and_name_them(spark, land):
         assert (row["items"], row.typical_price) == (20, 10 ** (row.id % 3 + 1))
 
 
+def test_clusters_agree_with_the_sellers_shelves_which_they_never_saw(spark, sample):
+    _, shelves = run_sql(
+        """
+        SELECT id_items, min(lower(split_part(label, '/', 2)))
+        FROM deals JOIN deal_categories ON id_deals = deals.id JOIN categories ON categories.id = id_categories
+        WHERE label LIKE '%/%' AND id_items IN (SELECT id FROM catalog_items) GROUP BY 1
+        """,
+        sample,
+    )
+
+    def agreeing(cluster_of):
+        counts = Counter((cluster_of[item], shelf) for item, shelf in shelves)
+        return sum({cluster: count for (cluster, _), count in reversed(counts.most_common())}.values())
+
+    found = dict(item_clusters(spark, sample).select("id", "cluster").collect())
+    shuffled = dict(zip(found, random.Random(1).sample(list(found.values()), len(found))))
+    assert agreeing(found) > 1.5 * agreeing(shuffled)
+
+
 def test_every_odd_item_gets_a_cluster(spark, odd):
     assert sorted(row.id for row in item_clusters(spark, odd).collect()) == list(range(1, 41))
 
