@@ -5,6 +5,7 @@ The expressions read the columns of ``schemas.OFFER``. An offer's item is its fi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.dates import parse_date_text
 from dealmill.functions.text import blank_to_null, fits, label_key
 from dealmill.schemas import TABLES, TEXT_TYPES, WHOLE_PRICE
+from dealmill.session import built_once
 
 ITEM_COLUMNS = [name for name in TABLES["catalog_items"] if name != "id"]
 
@@ -74,7 +76,8 @@ def usual_price(list_price: Column, sale_price: Column) -> Column:
     return F.when(list_price != 0, list_price).otherwise(sale_price)
 
 
-def item_values() -> dict[str, Column]:
+@built_once
+def item_values() -> Mapping[str, Column]:
     """The twelve columns that an offer gives to ``catalog_items``, in the table's order."""
     values = {
         **_item_texts(),
@@ -84,7 +87,8 @@ def item_values() -> dict[str, Column]:
     return {name: values[name] for name in ITEM_COLUMNS}
 
 
-def deal_values() -> dict[str, Column]:
+@built_once
+def deal_values() -> Mapping[str, Column]:
     """The columns that an offer gives to ``deals``, with its item's source id in place of the row id."""
     list_price, sale_price = item_field("list_price"), item_field("sale_price")
     return {
@@ -105,6 +109,7 @@ def categories_fit(categories: Column) -> Column:
     return categories.isNull() | F.forall(categories, lambda label: fits(label, TEXT_TYPES["categories"]["label"]))
 
 
+@built_once
 def reject_reason() -> Column:
     """The first reason for which the catalog cannot take an offer. Null means that the offer is sound."""
     all_fit = reduce(

@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TASK_ROWS = 250_000
 
+# Splitting a graph into components costs several breadth-first steps, so it is tried less often as they go on.
+_STEPS_BETWEEN_SPLITS = 8
+
 
 def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each ``member`` that has a neighbour, with the ``component`` it belongs to, named after one of its members.
@@ -52,19 +55,19 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame, task_rows: int =
 
     ``labelled`` has one row of ``member`` and bigint ``label`` for each member at distance 0. A breadth-first step
     by joins settles all their neighbours. What is still open falls apart into pieces; the small ones are finished
-    within tasks, and only those too large for that take another step.
+    within tasks, and only those too large for that take further steps.
     """
     frontier, hops = labelled.withColumn("hops", F.lit(0)), 0
     settled = [frontier]
     schema = frontier.schema.toNullable()
     while True:
-        hops += 1
-        reached, memberships = _spread(memberships, frontier)
-        frontier = materialize(reached.withColumn("hops", F.lit(hops)))
-        memberships, remaining = materialize_counted(memberships)
-        settled.append(frontier)
+        for _ in range(min(hops + 1, _STEPS_BETWEEN_SPLITS)):
+            hops += 1
+            reached, memberships = _spread(memberships, frontier)
+            frontier = materialize(reached.withColumn("hops", F.lit(hops)))
+            settled.append(frontier)
 
-        pieces, large = _pieces(memberships, remaining, task_rows)
+        pieces, large = _pieces(memberships, task_rows)
         # With nulls among them, pandas would turn the labels into floats.
         without_nulls = {name: F.coalesce(name, F.lit(0)) for name in ("label", "hops")}
         searched = pieces.join(frontier, "member", "left").withColumns(without_nulls)
@@ -98,8 +101,9 @@ def _spread(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, Dat
     return reached, others.where(F.isnull("label")).select("member", "group")
 
 
-def _pieces(memberships: DataFrame, rows: int, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def _pieces(memberships: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The memberships of small components, each with the ``task`` that gets it, and those of large components."""
+    rows = memberships.count()
     if rows <= task_rows:
         return memberships.withColumn("task", F.lit(0)), None
     components = connected_components(memberships, task_rows)

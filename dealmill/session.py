@@ -5,11 +5,14 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import lru_cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings that make the jobs faster. No result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def built_once(build: Callable[[], T]) -> Callable[[], T]:
+    """Keep a large expression for the life of the Spark context, as building it takes hundreds of calls to the JVM."""
+    for_context = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def side_by_side(spark: SparkSession, actions: Mapping[Any, Callable[[], Any]]) -> dict:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     if len(actions) < 2:

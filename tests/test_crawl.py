@@ -12,6 +12,7 @@ from dealmill.plans.crawl.details import feed_offer_join, log_crawled_offers
 from dealmill.plans.crawl.feed import feed_cap, feed_until_empty, request_batches
 from dealmill.plans.crawl.fetch import crawl_feed_pages, crawl_offer_details
 from dealmill.plans.crawl.photos import photo_download
+from dealmill.sources.details import decode_responses
 from dealmill.sources.remote import details_by_call, pages_by_call, photos_by_call
 from dealmill.sources.seller import HttpSeller
 from dealmill.sources.tables import open_tables
@@ -76,6 +77,24 @@ def test_an_element_that_is_no_object_spoils_neither_its_page_nor_its_response(s
     assert bag(pairs) == bag([(1, 1, "a", Decimal("12345678.91")), (2, 0, "b", Decimal(10))])
 
 
+def test_a_damaged_response_is_usable_exactly_if_it_is_still_a_json_array(spark, land):
+    # The damage is made up for the test: each piece in turn replaces each character of a good body.
+    good = json.dumps([detail("a", Unknown={"deep": [1.5, True]}), None])
+    pieces = ["", "NaN", "null", ",1", "{}", *"[]{}\"',:\\/-0e \n\x00\xa0"]
+    bodies = [good[:cut] + piece + good[cut + 1 :] for cut in range(len(good) + 1) for piece in pieces]
+
+    def expected(body):
+        try:
+            return None, len(json.loads(body, parse_constant=int))
+        except ValueError:
+            return "bad_body", 0
+
+    source = land(offer_responses=[response(number, 1, [], body=body) for number, body in enumerate(bodies)])
+    decoded = decode_responses(open_tables(spark, source)["offer_responses"], ["items"])
+    found = decoded.groupBy("response_id", "fault").agg({"position": "count"})
+    assert bag(found) == bag((number, *expected(body)) for number, body in enumerate(bodies))
+
+
 def test_a_failed_batch_is_recorded_and_a_new_start_asks_only_for_the_rest(spark, land, output, seller):
     detail_source, calls = seller
     source = land(feed_pages=[page(1, 1, ["b", "a", "bad", "c", "unknown"])])
