@@ -1,4 +1,4 @@
-"""Creating a Spark session and submitting independent work to it side by side."""
+"""Creating a Spark session, and keeping it busy: independent actions run side by side, expressions are built once."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, wraps
 from typing import Any, TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import get_active_spark_context
 
 T = TypeVar("T")
 
@@ -36,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Keep a large expression for the life of the Spark context, as building it takes hundreds of calls to the JVM."""
     for_context = lru_cache(maxsize=1)(lambda _: build())
-    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+    return wraps(build)(lambda: for_context(get_active_spark_context()))
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[Any, Callable[[], Any]]) -> dict:
