@@ -20,7 +20,7 @@ from dealmill.sources.tables import Tables, Write, open_tables
 Fold = Callable[[DataFrame, Tables], Mapping[str, DataFrame | Write]]
 
 # Late rows and copies are handled however late they come, so no watermark drops state, and it must not fill the heap.
-_STATE_SETTINGS = {
+_CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -78,10 +78,11 @@ def upsert_into(table: str, keys: list[str]) -> Fold:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open while a query starts and takes its copy of them."""
-    wanted = dict(_STATE_SETTINGS)
+    wanted = _CLUSTER_SETTINGS
     if spark.sparkContext.master.startswith("local"):
-        # Each partition has a state store of its own, and adaptive execution cannot merge them.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # In a single process a native fault would end the whole session, so the state stays on the heap. Each partition
+        # has a store of its own, and adaptive execution cannot merge them.
+        wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])
