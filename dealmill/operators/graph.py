@@ -27,27 +27,30 @@ TASK_ROWS = 250_000
 _STEPS_BETWEEN_SPLITS = 8
 
 
-def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Each ``member`` that has a neighbour, with the ``component`` it belongs to, named after one of its members.
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Each ``member`` that has a neighbour, with the ``component`` it belongs to, named after one of its members."""
+    hubs = memberships.groupBy("group").agg(F.min("member").alias("b"))
+    return connected_pairs(skew_join(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b"))
+
+
+def connected_pairs(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for a graph given as edges from ``a`` to ``b``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the neighbour with the
-    lowest hash, which shrinks even a path by a constant factor, so the passes are logarithmic and ever smaller.
+    Every node takes the name of one neighbour until no edge is left. The passes take turns: the smallest name collapses
+    a star at once, and the lowest hash shrinks even a path by a constant factor (Bögeholz, Brand and Todor, 2020), so
+    the passes are logarithmic and ever smaller.
     """
-    hubs = memberships.groupBy("group").agg(F.min("member").alias("b"))
-    edges = skew_join(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b")
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
+    edges, remaining = materialize_counted(edges.where(F.col("a") != F.col("b")))
     renamings = []
-    while True:
-        renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings))))
+    while remaining:
+        renamings.append(materialize(_lowest_neighbours(edges, len(renamings))))
         edges, remaining = materialize_counted(_contracted(edges, renamings[-1]))
-        if remaining <= task_rows:
-            break
 
-    names = edges.groupBy().applyInPandas(_union_find, renamings[0].schema)
+    names = renamings.pop() if renamings else edges
     for renaming in reversed(renamings):
         renamed = renaming.join(names.toDF("name", "later"), "name", "left")
-        names = materialize(renamed.select("node", F.coalesce("later", "name").alias("name")))
-    return names.toDF("member", "component")
+        names = renamed.select("node", F.coalesce("later", "name").alias("name"))
+    return (materialize(names) if renamings else names).toDF("member", "component")
 
 
 def nearest_labels(memberships: DataFrame, labelled: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -77,10 +80,10 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame, task_rows: int =
         memberships = large
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its new ``name``: that of the node with the lowest hash among itself and its neighbours."""
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"])
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower"))
+def _lowest_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    """Each ``node`` with its new ``name``: the lowest among itself and its neighbours, on odd turns by a fresh hash."""
+    ranked = [F.struct(F.xxhash64(F.lit(turn), end) * (turn % 2), F.col(end).alias("name")) for end in "ab"]
+    ends = edges.withColumn("lower", F.least(*ranked)).select(F.explode(F.array("a", "b")).alias("node"), "lower")
     return ends.groupBy("node").agg(F.min("lower")["name"].alias("name"))
 
 
@@ -106,7 +109,7 @@ def _pieces(memberships: DataFrame, task_rows: int) -> tuple[DataFrame, DataFram
     rows = memberships.count()
     if rows <= task_rows:
         return memberships.withColumn("task", F.lit(0)), None
-    components = connected_components(memberships, task_rows)
+    components = connected_components(memberships)
     placed = memberships.join(components, "member")
     sized = materialize(skew_join(placed, placed.groupBy("component").count(), ["component"]))
     is_small = F.col("count") <= task_rows
@@ -114,21 +117,6 @@ def _pieces(memberships: DataFrame, task_rows: int) -> tuple[DataFrame, DataFram
     return sized.where(is_small).withColumn("task", task), sized.where(~is_small).select("member", "group")
 
 
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    """Give all nodes of each component in a bounded list of edges the same name."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in zip(edges["a"], edges["b"]):
-        parent[root(a)] = root(b)
-    return pd.DataFrame({"node": list(parent), "name": [root(node) for node in parent]})
-
-
 def _breadth_first(piece: pd.DataFrame) -> pd.DataFrame:
     """Search on from the members with ``hops`` above 0, which all have the same, and return those newly reached."""
     groups_of, members_of = defaultdict(list), defaultdict(list)

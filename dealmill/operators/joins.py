@@ -18,8 +18,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     task. Joining on a hash of the keys as well gives the join shuffles of its own. A side that turns out small is still
     broadcast. The keys must have the same types on both sides.
     """
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+    key_hash = "key_hash".rjust(1 + max(map(len, left.columns + right.columns)), "_")
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
 class BlockedSide:

@@ -149,11 +149,10 @@ def distances_from(start, memberships):
         hops |= dict.fromkeys(frontier, distance)
 
 
-@pytest.mark.parametrize("task_rows", [0, 1_000])
-def test_connected_components(spark, memberships, task_rows):
+def test_connected_components(spark, memberships):
     rows = spark.createDataFrame(memberships, "member string, group string")
     found = defaultdict(set)
-    for member, component in connected_components(rows, task_rows).collect():
+    for member, component in connected_components(rows).collect():
         found[component].add(member)
     expected = {frozenset(distances_from(member, memberships)) for member, _ in memberships}
     assert set(map(frozenset, found.values())) == {members for members in expected if len(members) > 1}
