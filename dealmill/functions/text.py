@@ -51,14 +51,17 @@ def convert(value: Column, column_type: str) -> Column:
     return value.try_cast("string" if is_text else column_type)
 
 
-def fits(value: Column, column_type: str) -> Column:
-    """Whether a column of type ``varchar(n)``, ``text`` or any Spark type can hold a value. Null always fits."""
+def fits(value: Column, column_type: str, own_type: str = "string") -> Column:
+    """Whether a column of type ``varchar(n)``, ``text`` or any Spark type can hold a value. Null always fits.
+
+    Casts round, trim and drop silently, so a value fits a Spark type only if it comes back to ``own_type`` unchanged.
+    """
     converted = convert(value, column_type)
     if column_type == "text":
         return F.zeroifnull(F.octet_length(converted)) <= TEXT_BYTES
     if (length := varchar_length(column_type)) is not None:
         return F.zeroifnull(F.length(converted)) <= length
-    return value.isNull() | converted.isNotNull()
+    return converted.try_cast(own_type).eqNullSafe(value)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

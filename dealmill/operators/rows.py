@@ -62,17 +62,24 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], insert_on
     Untouched rows pass through an anti join, so they are not shuffled when the changed keys are few.
     """
     untouched = stored.join(changes, list(keys), "left_anti").select(*stored.columns)
+    return untouched.unionByName(completed_changes(stored, changes, keys, insert_only))
+
+
+def completed_changes(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that ``upsert`` adds or replaces, with all columns of ``stored``."""
     absent = [name for name in stored.columns if name not in changes.columns]
     if absent or insert_only:
         before = F.col("before")
         replaced = stored.select(*keys, F.struct(*absent, *insert_only).alias("before"))
-        changes = changes.join(replaced, list(keys), "left").withColumns(
+        changes = changes.join(replaced.join(changes, list(keys), "left_semi"), list(keys), "left").withColumns(
             {
                 **{name: before[name] for name in absent},
                 **{name: F.when(before.isNull(), F.col(name)).otherwise(before[name]) for name in insert_only},
             }
         )
-    return untouched.unionByName(changes.select(*stored.columns))
+    return changes.select(*stored.columns)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose, order: Column | str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,9 +52,11 @@ def highest_ids(catalog: Tables, tables: Iterable[str]) -> dict[str, int]:
     """For each table, the highest id that was ever in use.
 
     Ids that only a link still points to count, as do those of rows that a job has removed. A new row that took such an
-    id would inherit what belonged to another.
+    id would inherit what belonged to another. Straight after a load of all tables, its marks tell without a scan.
     """
     highest = {table: catalog.marks.get("highest_ids", {}).get(table, 0) for table in tables}
+    if catalog.marks.get("ids_known_at") == [catalog.location, catalog.version]:
+        return highest
     holders = {**{(table, "id"): table for table in highest}, **_ID_HOLDERS}
     in_use = [
         catalog[holder].select(F.lit(table).alias("table"), F.col(column).alias("id"))
@@ -63,10 +65,18 @@ def highest_ids(catalog: Tables, tables: Iterable[str]) -> dict[str, int]:
     ]
     if RESERVED_IDS in catalog:
         in_use.append(catalog[RESERVED_IDS].select("table", "id").where(F.col("table").isin(*highest)))
-    if in_use:
-        for table, top in union_all(in_use).dropna().groupBy("table").max("id").collect():
-            highest[table] = max(highest[table], top)
-    return highest
+    return raised_to(highest, in_use)
+
+
+def raised_to(highest: Mapping[str, int], in_use: Sequence[DataFrame]) -> dict[str, int]:
+    """The highest id of each table, given also the rows of ``table`` and ``id`` that are ``in_use``."""
+    found = dict(union_all(in_use).dropna().groupBy("table").max("id").collect()) if in_use else {}
+    return {table: max(top, found.get(table, top)) for table, top in highest.items()}
+
+
+def all_ids_known(catalog: Tables, highest: Mapping[str, int]) -> dict:
+    """The marks that vouch for the ``highest`` id of every table in the next version of the catalog."""
+    return {"highest_ids": dict(highest), "ids_known_at": [catalog.location, catalog.version + 1]}
 
 
 def ids_ever_used(catalog: Tables, tables: Iterable[str]) -> dict:
@@ -78,11 +88,14 @@ def resolve_ids(catalog: Tables, entity: Entity, named: DataFrame, above: int) -
     """Each distinct natural key in ``named`` with its ``stored_id``, if it has a match, and the ``id`` that it gets.
 
     That is the stored id, else one reserved earlier, else a new one above ``above``. Stored and named keys meet in one
-    aggregation, so neither repeated stored keys nor an often named one multiply or skew anything.
+    aggregation, so neither repeated stored keys nor an often named one multiply or skew anything. The stored keys are
+    first cut down to the named ones, so a small load does not shuffle them.
     """
+    stored = catalog.or_empty(entity.table).select(entity.stored_key().alias(entity.key), F.col("id").alias("stored_id"))
+    named = named.select(entity.key).distinct()
     known = [
         named.select(entity.key, F.lit(True).alias("named"), F.lit(None).cast("bigint").alias("reserved_id")),
-        catalog.or_empty(entity.table).select(entity.stored_key().alias(entity.key), F.col("id").alias("stored_id")),
+        stored.join(named, entity.key, "left_semi"),
     ]
     if RESERVED_IDS in catalog:
         reserved = catalog[RESERVED_IDS].where(F.col("table") == entity.table)

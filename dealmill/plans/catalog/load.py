@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import LOADED_FIELDS, reject_reason
 from dealmill.operators.rows import union_all
 from dealmill.plans.catalog.changes import flatten_offers, logged_offers
 from dealmill.plans.catalog.checks import count_differences, differing_rows
-from dealmill.plans.catalog.ids import ENTITIES, ids_ever_used
-from dealmill.plans.catalog.merge import CatalogMerge
+from dealmill.plans.catalog.ids import ENTITIES, RESERVED_IDS, ids_ever_used
+from dealmill.plans.catalog.merge import CatalogMerge, catalog_to_load
 from dealmill.plans.crawl.details import (
     ENTRY_KEY,
     FEED_FALLBACKS,
@@ -27,28 +27,47 @@ from dealmill.sources.feed import PAGE_KEY, listed_pages, page_entries, stage_pa
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 
+# Tables that describe rows of the catalog, or what its loads refused, and so lose their meaning with it.
+DERIVED_TABLES = (
+    RESERVED_IDS,
+    "folded_ids",
+    "features",
+    "item_features",
+    "unusable_pages",
+    "unusable_responses",
+    "quarantined_offers",
+)
+
 
 def ingest_catalog(
-    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None, cap: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    catalog: str | None = None,
+    cap: int | None = None,
+    first_run: int | None = None,
 ) -> DataFrame:
     """Load the pages and responses landed at ``source`` into the catalog, and return the merged deals.
 
     The load builds on the catalog at ``catalog``; by default on that at ``output``, or else on the one at ``source``,
     which may be empty. Its seven tables and the quarantine are published together as the next version at ``output``,
     so a job that stops leaves the previous version in place. Loading the same files again changes nothing. ``cap``
-    limits the ids that each run submits.
+    limits the ids that each run submits, and the runs before ``first_run`` are not even read.
     """
-    catalog = catalog or (output if "deals" in open_tables(spark, output) else source)
-    stored = open_tables(spark, catalog).continued_at(output)
-    merge, published = _load(open_tables(spark, source), stored, cap)
-    return merge.by_stored_id(published["deals"])
+    runs = F.lit(True) if first_run is None else F.col("run_id") >= first_run
+    stored = catalog_to_load(spark, source, output, catalog)
+    merge, writes = plan_load(stored, open_tables(spark, source), runs, cap)
+    return merge.by_stored_id(stored.publish(writes)["deals"])
 
 
 def catalog_rebuild_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Replace the catalog at ``output`` by one built from the landed files alone, and list its deals newest first."""
+    """Replace the catalog at ``output`` by one built from the landed files alone, and list its deals newest first.
+
+    The tables that derive from the old catalog are emptied with it. All other tables at ``output`` stay.
+    """
     old = open_tables(spark, output)
-    empty = old.emptied(**ids_ever_used(old, [entity.table for entity in ENTITIES]))
-    _, rebuilt = _load(open_tables(spark, source), empty, None)
+    empty = old.emptied([*CATALOG_TABLES, *DERIVED_TABLES], **ids_ever_used(old, [entity.table for entity in ENTITIES]))
+    rebuilt = empty.publish(plan_load(empty, open_tables(spark, source), F.lit(True))[1])
     listing = deal_listing(rebuilt, ["source_item_id", "title", "description", "condition", "color"])
     return listing.orderBy(*report_order()).select(
         "source_offer_id",
@@ -67,31 +86,31 @@ def catalog_rebuild_report(spark: SparkSession, source: str, output: str | None
     )
 
 
-def offer_log_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the offer log into all seven tables at once, and count the rows that this inserted and updated in each."""
-    before = open_tables(spark, source)
-    after = CatalogMerge(before.continued_at(output), materialize(logged_offers(before))).publish()
-    return union_all(count_differences(table, differing_rows(before, after, table)) for table in CATALOG_TABLES)
-
-
-def pages_to_load(pages: DataFrame) -> DataFrame:
-    """Feed pages, decoded as far as a load needs and kept in scratch space."""
-    return stage_pages(pages, ["offer_id", *FEED_FALLBACKS])
-
+def offer_log_load(
+    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
+) -> DataFrame:
+    """Merge the offer log into all seven tables at once, and count the rows that this inserted and updated in each.
 
-def details_to_load(responses: DataFrame) -> DataFrame:
-    """Responses, decoded as far as a load needs. Of each offer only the first variant is kept."""
-    return decode_responses(responses, LOADED_FIELDS).withColumn("items", F.slice("items", 1, 1)).drop("id")
+    The load builds on the catalog at ``catalog``; by default on that at ``output``, or else on the one at ``source``.
+    """
+    before = catalog_to_load(spark, source, output, catalog)
+    after = CatalogMerge(before, materialize(logged_offers(open_tables(spark, source)))).publish()
+    return union_all(count_differences(table, differing_rows(before, after, table)) for table in CATALOG_TABLES)
 
 
 def plan_load(
-    catalog: Tables, pages: DataFrame, details: DataFrame, cap: int | None = None
+    catalog: Tables, received: Tables, runs: Column, cap: int | None = None
 ) -> tuple[CatalogMerge, dict[str, Write]]:
-    """Work out what decoded pages and details do to a catalog. Both are read several times and should be stored.
+    """Work out what the received pages and responses for which ``runs`` holds do to a catalog.
 
     Besides the seven tables, the writes add to the quarantine what it does not hold yet: ``unusable_pages``,
     ``unusable_responses``, and ``quarantined_offers`` for unsound offers and details that no entry asked for.
     """
+    decoding = {
+        "pages": lambda: stage_pages(received["feed_pages"].where(runs), ["offer_id", *FEED_FALLBACKS]),
+        "details": lambda: materialize(_details_to_load(received["offer_responses"].where(runs))),
+    }
+    pages, details = side_by_side(received.spark, decoding).values()
     listed = listed_pages(pages)
     pairs = pair_with_details(page_entries(capped_pages(listed, cap)), details)
     offers = materialize(flatten_offers(pairs, F.struct(*ENTRY_KEY), reject_reason().alias("reason")))
@@ -117,13 +136,6 @@ def _refused(offers: DataFrame, entries: DataFrame, details: DataFrame) -> DataF
     return unlisted.withColumn("reason", F.lit("no_feed_entry")).union(unsound)
 
 
-def _load(received: Tables, catalog: Tables, cap: int | None) -> tuple[CatalogMerge, Tables]:
-    decoded = side_by_side(
-        received.spark,
-        {
-            "pages": lambda: pages_to_load(received["feed_pages"]),
-            "details": lambda: materialize(details_to_load(received["offer_responses"])),
-        },
-    )
-    merge, writes = plan_load(catalog, decoded["pages"], decoded["details"], cap)
-    return merge, catalog.publish(writes)
+def _details_to_load(responses: DataFrame) -> DataFrame:
+    """Responses, decoded as far as a load needs. Of each offer only the first variant is kept."""
+    return decode_responses(responses, LOADED_FIELDS).withColumn("items", F.slice("items", 1, 1)).drop("id")

@@ -57,13 +57,10 @@ def merge_duplicate_rows(spark: SparkSession, source: str, output: str | None =
         links.groupBy("id_deals", "id_categories").agg(F.min("id").alias("id"), F.count("*").alias("links_folded"))
     )
 
-    categories = catalog["categories"].join(folded[CATEGORY], "id", "left_anti")
-    categories = _moved(categories, "id_parent_category", folded[CATEGORY], "left")
     id_map = union_all(rows.withColumn("table", F.lit(entity.table)) for entity, rows in folded.items())
     tables = {
         "deals": catalog["deals"].join(folded[DEAL], "id", "left_anti"),
-        # A category that would be its own parent becomes a root.
-        "categories": categories.withColumn("id_parent_category", F.nullif("id_parent_category", "id")),
+        "categories": _surviving_categories(catalog["categories"], folded[CATEGORY]),
         "deal_categories": pairs.select(*links.columns),
         "folded_ids": Write(id_map, "append"),
     }
@@ -108,14 +105,15 @@ def catalog_reset(spark: SparkSession, source: str, output: str | None = None) -
 def item_column_migration(
     spark: SparkSession, source: str, output: str | None = None, column_types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Move the items to the given column types, by default their declared ones, without cutting any value.
+    """Move the items to the given column types, by default their declared ones, without altering any value.
 
     A type is ``varchar(n)``, ``text`` or a Spark type. Rows that fit become the new ``catalog_items``; the others are
     kept whole and in their old types, with the columns at fault, as ``misfit_items_<number of the new version>``.
     """
     column_types = column_types or TEXT_TYPES["catalog_items"]
     catalog = open_tables(spark, source).continued_at(output)
-    misfits = names_where({name: ~fits(F.col(name), column_type) for name, column_type in column_types.items()})
+    old_types = dict(catalog["catalog_items"].dtypes)
+    misfits = names_where({name: ~fits(F.col(name), new, old_types[name]) for name, new in column_types.items()})
     items = catalog["catalog_items"].withColumn("misfits", misfits)
     all_fit = F.array_size("misfits") == 0
     converted = {name: convert(F.col(name), column_type) for name, column_type in column_types.items()}
@@ -133,6 +131,19 @@ def item_column_migration(
     )
 
 
+def compact_tables(spark: SparkSession, source: str, least_folders: int = 2) -> DataFrame:
+    """Gather each table at ``source`` that appends and upserts have spread over ``least_folders`` or more into one.
+
+    No row changes, but reading gets cheaper. Run it now and then between loads, or between the starts of a stream.
+    """
+    before = open_tables(spark, source)
+    folders = {name: len(files.folders) + len(files.upserts) for name, files in before.published.items()}
+    spread = {name: count for name, count in folders.items() if count >= least_folders}
+    if spread:
+        before.compacted(spread)
+    return spark.createDataFrame(sorted(spread.items()), "table_name string, folders_gathered int")
+
+
 def status_at(as_of: datetime) -> Column:
     """The status of a deal at a given time. Invalid and sold out are final; a missing time decides nothing."""
     status, start, end = F.col("status"), F.col("timestamp_inserted"), F.col("timestamp_expires")
@@ -166,6 +177,14 @@ def _survivors(stored: DataFrame, entity: Entity) -> DataFrame:
     return materialize(matched.select("id", F.coalesce("stored_id", "id").alias("survivor")))
 
 
+def _surviving_categories(categories: DataFrame, folded: DataFrame) -> DataFrame:
+    """A category whose parent is folded gets the survivor as its parent, or becomes a root if that is itself."""
+    parent = "id_parent_category"
+    joined = categories.join(folded, "id", "left_anti").join(folded.toDF(parent, "survivor"), parent, "left")
+    moved = F.when(F.isnull("survivor"), F.col(parent)).otherwise(F.nullif("survivor", "id"))
+    return joined.withColumn(parent, moved).select(*categories.columns)
+
+
 def _moved(rows: DataFrame, pointer: str, survivors: DataFrame, how: str = "inner") -> DataFrame:
     joined = rows.join(survivors.toDF(pointer, "survivor"), pointer, how)
     return joined.withColumn(pointer, F.coalesce("survivor", pointer)).select(*rows.columns)

@@ -1,8 +1,9 @@
 """Merging the offer log into one catalog table at a time, and previewing what that would do.
 
-Sound sightings apply in the order of their ``arrival_id``. Each job publishes its table as the next version of the
-catalog at ``output``, and reports rows by ``stored_id``, which is null for those that it added. Where a table points to
-new rows of another, their ids are reserved, and the job for that other table writes the rows under those ids.
+Sound sightings apply in the order of their ``arrival_id``. Each job builds on the catalog at ``catalog``; by default on
+that at ``output``, or else on the one at ``source``. It publishes its table as the next version at ``output``, and
+reports rows by ``stored_id``, which is null for those that it added. Where a table points to new rows of another, their
+ids are reserved, and the job for that other table writes the rows under those ids.
 """
 
 from __future__ import annotations
@@ -25,36 +26,41 @@ from dealmill.plans.catalog.ids import (
     highest_ids,
     resolve_ids,
 )
-from dealmill.plans.catalog.merge import DEAL_LINKS, CatalogMerge
+from dealmill.plans.catalog.merge import DEAL_LINKS, CatalogMerge, catalog_to_load
 from dealmill.session import side_by_side
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import open_tables
 
 
-def item_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def item_upsert(spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None) -> DataFrame:
     """Merge the offer log into the items. The last sighting of an item sets all its columns, nulls included."""
-    return _merged_table(spark, source, output, ITEM)
+    return _merged_table(merge_log(spark, source, output, catalog, ITEM.table), ITEM)
 
 
-def deal_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def deal_upsert(spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None) -> DataFrame:
     """Merge the offer log into the deals. Status, prices and expiry follow the last sighting; item and start stay."""
-    merge = merge_log(spark, source, output, "deals")
+    merge = merge_log(spark, source, output, catalog, "deals")
     return merge.by_stored_id(merge.publish()["deals"])
 
 
-def brand_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def brand_upsert(spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None) -> DataFrame:
     """Add the brands that the offer log names, and give each known one its latest spelling."""
-    return _merged_table(spark, source, output, BRAND)
+    return _merged_table(merge_log(spark, source, output, catalog, BRAND.table), BRAND)
 
 
-def category_get_or_create(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def category_get_or_create(
+    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
+) -> DataFrame:
     """Add the categories that the offer log names and the catalog lacks, each in its first spelling."""
-    return _merged_table(spark, source, output, CATEGORY).select("stored_id", "label", "id_parent_category")
+    merge = merge_log(spark, source, output, catalog, CATEGORY.table)
+    return _merged_table(merge, CATEGORY).select("stored_id", "label", "id_parent_category")
 
 
-def item_brand_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def item_brand_upsert(
+    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
+) -> DataFrame:
     """Link each item to the last brand that a sighting named for it."""
-    merge = merge_log(spark, source, output, "item_brands")
+    merge = merge_log(spark, source, output, catalog, "item_brands")
     return merge.with_key(merge.with_key(merge.publish()["item_brands"], ITEM), BRAND).select(
         merge.stored_id(ITEM, "id_items").alias("stored_item_id"),
         "source_item_id",
@@ -63,14 +69,18 @@ def item_brand_upsert(spark: SparkSession, source: str, output: str | None = Non
     )
 
 
-def deal_brand_insert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def deal_brand_insert(
+    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
+) -> DataFrame:
     """Append the missing links between deals and the brands that their offers named, and return those links."""
-    return _appended_links(spark, source, output, "deal_brands")
+    return _appended_links(merge_log(spark, source, output, catalog, "deal_brands"), "deal_brands")
 
 
-def category_link_insert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def category_link_insert(
+    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
+) -> DataFrame:
     """Append the missing links between deals and the categories that their offers named, and return those links."""
-    return _appended_links(spark, source, output, "deal_categories")
+    return _appended_links(merge_log(spark, source, output, catalog, "deal_categories"), "deal_categories")
 
 
 def surrogate_ids(spark: SparkSession, source: str) -> DataFrame:
@@ -117,20 +127,19 @@ def item_change_set(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def merge_log(spark: SparkSession, source: str, output: str | None, table: str) -> CatalogMerge:
-    """The merge of the offer log at ``source`` into one table of the catalog there, ready to publish at ``output``."""
-    tables = open_tables(spark, source)
-    return CatalogMerge(tables.continued_at(output), logged_offers(tables), [table])
+def merge_log(spark: SparkSession, source: str, output: str | None, catalog: str | None, table: str) -> CatalogMerge:
+    """The merge of the offer log at ``source`` into one table of the catalog, ready to publish at ``output``."""
+    offers = logged_offers(open_tables(spark, source))
+    return CatalogMerge(catalog_to_load(spark, source, output, catalog), offers, [table])
 
 
-def _merged_table(spark: SparkSession, source: str, output: str | None, entity: Entity) -> DataFrame:
-    merge = merge_log(spark, source, output, entity.table)
+def _merged_table(merge: CatalogMerge, entity: Entity) -> DataFrame:
     merged = merge.publish()[entity.table]
     return merged.withColumn("id", merge.stored_id(entity)).withColumnRenamed("id", "stored_id")
 
 
-def _appended_links(spark: SparkSession, source: str, output: str | None, table: str) -> DataFrame:
-    merge, far_end = merge_log(spark, source, output, table), DEAL_LINKS[table]
+def _appended_links(merge: CatalogMerge, table: str) -> DataFrame:
+    far_end = DEAL_LINKS[table]
     merge.publish()
     return merge.new_links(table).select(
         DEAL.key,

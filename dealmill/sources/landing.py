@@ -73,6 +73,12 @@ def find_landed(spark: SparkSession, folder: str, name: str) -> LandedTable | No
     return None
 
 
+def landed_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the tables that have landed in ``folder``."""
+    present = set(SharedPath(spark, folder).names())
+    return {name for name in TABLES for layout in LAYOUTS if f"{name}.{layout}" in present}
+
+
 def land_requests(requests: DataFrame, folder: str, name: str) -> None:
     """Add requests to ``<name>.jsonl`` in ``folder``, each under its run. A large run is split over many files."""
     present = find_landed(requests.sparkSession, folder, name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -27,7 +27,7 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_block_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in scratch space and return that table.
 
     This cuts the lineage, lets each later reader take only its columns, and gives the optimizer the true size when it
@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**write_options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,6 +5,9 @@ all tables. Readers go by the manifests, so they never see half a version, a job
 and earlier versions stay readable. Nothing is overwritten or deleted. A table that no manifest names is looked up among
 the landed files (see ``landing``), so a plain folder of Parquet tables is version 0.
 
+An append or an upsert writes only the rows that it is given, so a small change is cheap however large the table.
+Reading then has more folders to combine, until ``compacted`` gathers them.
+
 A location has one writer at a time. A job whose version number was taken in the meantime fails and can be run again.
 """
 
@@ -12,26 +15,26 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealmill.operators.rows import no_rows, union_all, upsert
+from dealmill.operators.rows import completed_changes, no_rows, union_all, upsert
 from dealmill.schemas import TABLES, ddl
 from dealmill.session import side_by_side
 from dealmill.sources.files import SharedPath
-from dealmill.sources.landing import JSON_WRITE_OPTIONS, LandedTable, find_landed
-from dealmill.sources.scratch import scratch_path
+from dealmill.sources.landing import JSON_WRITE_OPTIONS, LandedTable, find_landed, landed_names
+from dealmill.sources.scratch import materialize, scratch_path
 
-# A table that appends and upserts have spread over this many folders is gathered into one by the next.
-MOST_FOLDERS = 64
+# Upserted rows are stored with the number of their upsert in this column.
+UPSERT_NUMBER = "_upsert"
 
-# Each folder of a table, with the names of the files or day folders in it that are still current. None stands for all.
+# Each folder of a table, with the names of the day folders in it that are still current. None stands for all of it.
 Folders = dict[str, list[str] | None]
 
 
@@ -39,9 +42,9 @@ Folders = dict[str, list[str] | None]
 class Write:
     """Rows for a table, and how they relate to those it has. A bare DataFrame stands for ``Write(rows)``.
 
-    ``upsert`` merges by ``keys`` as ``operators.rows.upsert`` does, and writes anew only the files that hold such keys.
-    With ``day_column``, a date that is never null, the rows lie in one folder per day, and ``replace_days`` replaces
-    only the days that occur in them.
+    ``upsert`` merges by ``keys`` as ``operators.rows.upsert`` does. With ``day_column``, a date that is never null, the
+    rows lie in one folder per day, and ``replace_days`` replaces only the days that occur in them. ``marks`` are
+    committed with the rows.
     """
 
     rows: DataFrame
@@ -50,31 +53,44 @@ class Write:
     insert_only: Sequence[str] = ()
     day_column: str | None = None
     format: Literal["parquet", "json", "text"] = "parquet"
+    marks: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a published table lies."""
+    """Where a published table lies. The rows in each folder of ``upserts`` replace all earlier ones of their ``keys``."""
 
     schema: dict
     folders: Folders
     format: str = "parquet"
     day_column: str | None = None
+    keys: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
 
     def paths(self) -> list[str]:
         return [f"{path}/{name}".rstrip("/") for path, current in self.folders.items() for name in current or [""]]
 
+    def can_take(self, write: Write) -> bool:
+        """Whether the rows of a write can lie beside these files. Other keys or column types need a new table."""
+        types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.schema)}
+        same_types = write.mode == "replace_days" or dict(write.rows.dtypes).items() <= types.items()
+        return bool(self.folders) and same_types and self.keys in ([], list(write.keys))
+
 
 @dataclass(frozen=True)
 class Tables:
-    """One version of the tables at a location. ``marks`` are small facts that jobs commit together with the data."""
+    """One version of the tables at a location.
+
+    ``marks`` are small facts that jobs commit together with the data. ``origins`` has the version of each other location
+    that these tables go on from; what has landed there belongs to them too.
+    """
 
     spark: SparkSession
     location: str
     version: int = 0
     published: dict[str, TableFiles] = field(default_factory=dict)
-    landing_folder: str | None = None
     marks: dict[str, Any] = field(default_factory=dict)
+    origins: dict[str, int] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.published or self._landed(name) is not None
@@ -82,9 +98,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._read(name)
         if rows is None:
-            raise KeyError(f"There is no table {name} at {self.landing_folder or self.location}.")
+            raise KeyError(f"There is no table {name} at {self.location}.")
         return rows
 
+    def names(self) -> set[str]:
+        """The names of all tables, published or landed."""
+        return set(self.published).union(*[landed_names(self.spark, folder) for folder in self._landing_folders()])
+
     def or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table, or no rows if it does not exist yet. A table without a declared schema needs ``schema``."""
         rows = self._read(name)
@@ -100,28 +120,50 @@ class Tables:
         return landed.stream(files_per_increment)
 
     def folders(self, name: str) -> list[str]:
-        """Where the files of a table lie, for programs that read them without this package."""
+        """Where the files of a table lie, for programs that read them without this package once it is compacted."""
         if name in self.published:
-            return self.published[name].paths()
+            return self.published[name].paths() + self.published[name].upserts
         landed = self._landed(name)
         return [landed.path] if landed else []
 
-    def emptied(self, **marks: Any) -> Tables:
-        """The same place in the history without any table, from which to publish a fresh start."""
-        return replace(self, published={}, landing_folder=None, marks={**self.marks, **marks})
+    def emptied(self, names: Iterable[str], **marks: Any) -> Tables:
+        """The same place in the history with no rows in the given tables, from which to publish a fresh start."""
+        empty = {name: TableFiles(self[name].schema.jsonValue(), {}) for name in self.names().intersection(names)}
+        return replace(self, published=self.published | empty, marks=self.marks | marks)
 
     def continued_at(self, location: str | None) -> Tables:
-        """The same tables, to be published next at ``location``. Unchanged tables stay where they are."""
+        """These tables as they go on at ``location``, beside any others there. Unchanged tables stay where they are.
+
+        If that location goes on from this very version already, its own latest version is the result. A table there that
+        is neither ancestor nor descendant of one of the same name here would be hidden, which is refused.
+        """
         target = open_tables(self.spark, location)
         if target.location == self.location:
             return self
-        return replace(self, location=target.location, version=target.version)
+        if target.origins.get(self.location) == self.version:
+            return target
+        if self.origins.get(target.location) != target.version and (hidden := target.names() & self.names()):
+            raise ValueError(f"{target.location} has its own {', '.join(sorted(hidden))}, unrelated to {self.location}.")
+        return replace(
+            target,
+            published=target.published | self.published,
+            marks=target.marks | self.marks,
+            origins=target.origins | self.origins | {self.location: self.version},
+        )
 
     def publish(self, tables: Mapping[str, DataFrame | Write], **marks: Any) -> Tables:
         """Write the given tables side by side and commit them as the next version. Other tables carry over."""
         writes = {name: rows if isinstance(rows, Write) else Write(rows) for name, rows in tables.items()}
         written = side_by_side(self.spark, {name: partial(self._write, name, write) for name, write in writes.items()})
-        return self._commit(written, marks)
+        carried = {key: value for write in writes.values() for key, value in write.marks.items()}
+        return self._commit(written, carried | marks)
+
+    def compacted(self, names: Iterable[str]) -> Tables:
+        """Publish the given tables again, each as one folder with the same rows."""
+        layouts = {name: self.published[name] for name in names}
+        return self.publish(
+            {name: Write(self[name], day_column=files.day_column, format=files.format) for name, files in layouts.items()}
+        )
 
     def publish_split(self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]) -> Tables:
         """Replace several tables in one pass over ``rows``, each row going to the table that ``table_name`` gives."""
@@ -141,8 +183,11 @@ class Tables:
         """An unused folder for something that belongs to the next version."""
         return f"{self.location}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
+    def _landing_folders(self) -> list[str]:
+        return list(dict.fromkeys([*self.origins, self.location]))
+
     def _landed(self, name: str) -> LandedTable | None:
-        return find_landed(self.spark, self.landing_folder, name) if self.landing_folder else None
+        return next(filter(None, (find_landed(self.spark, folder, name) for folder in self._landing_folders())), None)
 
     def _read(self, name: str) -> DataFrame | None:
         if name not in self.published:
@@ -151,61 +196,62 @@ class Tables:
         files = self.published[name]
         schema = StructType.fromJson(files.schema)
         reader = self.spark.read.format(files.format).schema(schema)
-        if not (files.day_column and files.folders):
-            return reader.load(files.paths())
-        day_folder = f"concat('{files.day_column}=', `{files.day_column}`)"
-        return union_all(
-            reader.load(path).where(f"{day_folder} IN ({', '.join(map(repr, current))})")
-            for path, current in files.folders.items()
-        ).select(*schema.names)
+        if files.day_column and files.folders:
+            day_folder = f"concat('{files.day_column}=', `{files.day_column}`)"
+            rows = union_all(
+                reader.load(path).where(f"{day_folder} IN ({', '.join(map(repr, current))})")
+                for path, current in files.folders.items()
+            ).select(*schema.names)
+        else:
+            rows = reader.load(files.paths())
+        return self._with_upserts(rows, files) if files.upserts else rows
+
+    def _with_upserts(self, rows: DataFrame, files: TableFiles) -> DataFrame:
+        """Only upserted rows are ranked. The others pass an anti join, without a shuffle while the upserts are small."""
+        upserted = self.spark.read.schema(StructType.fromJson(files.schema).add(UPSERT_NUMBER, "integer"))
+        upserted = upserted.parquet(*files.upserts)
+        age = F.rank().over(Window.partitionBy(*files.keys).orderBy(F.desc(UPSERT_NUMBER)))
+        latest = upserted.withColumn("_age", age).where("_age = 1") if len(files.upserts) > 1 else upserted
+        return rows.join(upserted, files.keys, "left_anti").select(*rows.columns).union(latest.select(*rows.columns))
 
     def _write(self, name: str, write: Write) -> TableFiles:
-        rows, kept = self._rows_and_kept_folders(name, write)
-        path, current = self.new_folder(name), None
-        options = JSON_WRITE_OPTIONS if write.format == "json" else {}
+        files, path = self.published.get(name), self.new_folder(name)
+        # A landed table belongs to whoever lands it, so the first change to it makes a copy.
+        builds_on_files = files is not None and files.can_take(write)
+        rows, kept = write.rows, files.folders if builds_on_files and write.mode != "replace" else {}
+        if write.mode == "upsert" and builds_on_files:
+            stored = self[name]
+            if write.insert_only or set(stored.columns) - set(rows.columns):
+                # Once the size of the changes is known, a few of them find their stored rows without a shuffle.
+                rows = completed_changes(stored, materialize(rows), write.keys, write.insert_only)
+            rows.withColumn(UPSERT_NUMBER, F.lit(len(files.upserts))).write.parquet(path)
+            return replace(files, keys=list(write.keys), upserts=[*files.upserts, path])
+        if write.mode in ("append", "upsert") and not builds_on_files:
+            stored = self.or_empty(name, rows.schema)
+            is_upsert = write.mode == "upsert"
+            rows = upsert(stored, rows, write.keys, write.insert_only) if is_upsert else stored.unionByName(rows)
+
+        options, days = JSON_WRITE_OPTIONS if write.format == "json" else {}, None
         if write.day_column is None:
             rows.write.save(path, write.format, **options)
         else:
             # Rebalancing gathers each day for one writer, but splits a day that is too large for one.
             by_day = rows.hint("rebalance", write.day_column).write.partitionBy(write.day_column)
             by_day.save(path, write.format, **options)
-            current = self._data_in(path)
+            days = [day for day in SharedPath(self.spark, path).names() if day.startswith(f"{write.day_column}=")]
         if write.mode == "replace_days":
-            kept = self._without(kept, current)
-        folders = {folder: names for folder, names in {**kept, path: current}.items() if names != []}
+            kept = {folder: sorted(set(current) - set(days)) for folder, current in kept.items()}
+        folders = {folder: current for folder, current in {**kept, path: days}.items() if current != []}
         return TableFiles(rows.schema.jsonValue(), folders, write.format, write.day_column)
 
-    def _rows_and_kept_folders(self, name: str, write: Write) -> tuple[DataFrame, Folders]:
-        """What has to be written, and what of the table can stay where it is."""
-        folders = self.published[name].folders if name in self.published else {}
-        if write.mode in ("replace", "replace_days"):
-            return write.rows, folders if write.mode == "replace_days" else {}
-
-        stored = self.or_empty(name, write.rows.schema)
-        kept = folders if len(folders) < MOST_FOLDERS else {}
-        if write.mode == "append":
-            return write.rows if kept else stored.unionByName(write.rows), kept
-        if kept:
-            file_name = F.col("_metadata.file_name")
-            hit = stored.select(*write.keys, file_name).join(write.rows, list(write.keys), "left_semi")
-            touched = [row.file_name for row in hit.select("file_name").distinct().collect()]
-            stored, kept = stored.where(file_name.isin(touched)), self._without(kept, touched)
-        return upsert(stored, write.rows, write.keys, write.insert_only), kept
-
-    def _data_in(self, folder: str) -> list[str]:
-        return [name for name in SharedPath(self.spark, folder).names() if not name.startswith(("_", "."))]
-
-    def _without(self, folders: Folders, names: list[str]) -> Folders:
-        return {path: sorted(set(current or self._data_in(path)) - set(names)) for path, current in folders.items()}
-
     def _commit(self, written: dict[str, TableFiles], marks: dict[str, Any]) -> Tables:
         following = replace(
             self, version=self.version + 1, published={**self.published, **written}, marks={**self.marks, **marks}
         )
         manifest = {
             "published": {name: asdict(files) for name, files in following.published.items()},
-            "landing_folder": following.landing_folder,
             "marks": following.marks,
+            "origins": following.origins,
         }
         _manifest_path(self.spark, self.location, following.version).write_once(json.dumps(manifest, indent=1))
         return following
@@ -219,10 +265,12 @@ def open_tables(spark: SparkSession, location: str | None, version: int | None =
     if version is None:
         version = max(list_versions(spark, location), default=0)
     if version == 0:
-        return Tables(spark, location, landing_folder=location)
+        return Tables(spark, location)
     manifest = json.loads(_manifest_path(spark, location, version).read_text())
     published = {name: TableFiles(**files) for name, files in manifest["published"].items()}
-    return Tables(spark, location, version, published, manifest["landing_folder"], manifest["marks"])
+    # Older manifests name a single origin, as the folder of the landed tables.
+    origins = manifest.get("origins", dict.fromkeys(filter(None, [manifest.get("landing_folder")]), 0))
+    return Tables(spark, location, version, published, manifest["marks"], origins)
 
 
 def list_versions(spark: SparkSession, location: str) -> list[int]:

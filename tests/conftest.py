@@ -7,6 +7,9 @@ from dealmill.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+# Tests run many short jobs, which the optimizing compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={folder / 'derby.log'}",
             # A zone with daylight saving time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -31,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

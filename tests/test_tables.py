@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from dealmill.plans.catalog.upkeep import compact_tables
 from dealmill.plans.crawl import sql
 from dealmill.plans.crawl.details import offer_scan
 from dealmill.plans.crawl.feed import feed_scan
@@ -58,25 +59,48 @@ def test_only_the_written_days_are_replaced(spark, output):
     assert [folder[-14:] for folder in tables.folders("t")] == [f"day=2025-01-0{day}" for day in (1, 2, 3)]
 
 
-def test_an_upsert_writes_anew_only_the_files_that_it_changes(spark, output):
-    def changes(*rows):
-        return {"t": Write(spark.createDataFrame(rows, "id int, value string").coalesce(1), "upsert", ["id"])}
+def test_the_latest_upsert_of_a_key_replaces_all_its_rows(spark, output):
+    def changes(*rows, mode="upsert"):
+        return {"t": Write(spark.createDataFrame(rows, "id int, value string"), mode, ["id"] * (mode == "upsert"))}
 
     first = open_tables(spark, output).publish(changes((1, "a"), (2, "b")))
-    second = first.publish(changes((3, "c"), (4, "d")))
-    third = second.publish(changes((4, None), (5, "e")))
-    assert bag(open_tables(spark, output)["t"]) == bag([(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "e")])
-    assert set(first["t"].inputFiles()) < set(third["t"].inputFiles())
-    assert column(second["t"], "value") == ["a", "b", "c", "d"]
+    second = first.publish(changes((2, "c"), (4, "d"), (4, "e")))
+    third = second.publish(changes((4, None), (5, "f")))
+    expected = [(1, "a"), (2, "c"), (4, None), (5, "f")]
+    assert bag(open_tables(spark, output)["t"]) == bag(expected)
+    assert column(second["t"], "value") == ["a", "c", "d", "e"]
+    assert bag(third.publish(changes((5, "g"), mode="append"))["t"]) == bag([*expected, (5, "g")])
+
+
+def test_a_small_upsert_writes_only_its_own_rows(spark, output):
+    rows = spark.range(200_000).withColumns({"value": F.lit("old"), "kept": F.col("id")}).repartition(40, "id")
+    changes = spark.range(0, 200_000, 1_000).withColumn("value", F.lit("new"))
+    before = open_tables(spark, output).publish({"t": rows})
+    after = before.publish({"t": Write(changes, "upsert", ["id"])})
+    assert spark.read.parquet(*set(after.folders("t")) - set(before.folders("t"))).count() == 200
+    assert bag(after["t"].where("kept = id").groupBy("value").count()) == bag([("old", 199_800), ("new", 200)])
 
 
 @pytest.mark.parametrize("mode", ["append", "upsert"])
-def test_a_table_of_too_many_folders_is_gathered(spark, output, monkeypatch, mode):
-    monkeypatch.setattr("dealmill.sources.tables.MOST_FOLDERS", 2)
-    tables = open_tables(spark, output)
+def test_compaction_gathers_the_tables_of_many_folders(spark, output, mode):
+    tables = open_tables(spark, output).publish({"single": spark.range(1)})
     for number in range(3):
         tables = tables.publish({"t": Write(spark.range(number, number + 1), mode, ["id"])})
-    assert len(tables.folders("t")) == 1 and column(tables["t"], "id") == [0, 1, 2]
+    assert compact_tables(spark, output).collect() == [("t", 3)]
+    compacted = open_tables(spark, output)
+    assert len(compacted.folders("t")) == 1 and column(compacted["t"], "id") == [0, 1, 2]
+    assert compacted.folders("single") == tables.folders("single")
+
+
+def test_going_on_elsewhere_never_hides_what_is_there(spark, tmp_path, output):
+    source = open_tables(spark, str(tmp_path / "source")).publish({"a": spark.range(1)})
+    open_tables(spark, output).publish({"own": spark.range(2)})
+    source.continued_at(output).publish({"a": spark.range(3)})
+    again = source.continued_at(output)
+    assert (again["a"].count(), again["own"].count()) == (3, 2)
+    assert again.continued_at(source.location)["a"].count() == 3
+    with pytest.raises(ValueError, match="has its own a, unrelated"):
+        open_tables(spark, None).publish({"a": spark.range(4)}).continued_at(output)
 
 
 def test_publishing_elsewhere_leaves_the_source_alone(spark, land, output):

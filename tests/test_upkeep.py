@@ -39,6 +39,7 @@ def test_folding_moves_every_pointer_to_the_survivors(spark, land, output):
             {"id": 1, "label": "x", "id_parent_category": 2},
             {"id": 2, "label": "X"},
             {"id": 3, "label": "y", "id_parent_category": 2},
+            {"id": 4, "label": "own parent", "id_parent_category": 4},
         ],
         deal_categories=[{"id": n, "id_deals": n, "id_categories": n} for n in (1, 2, 9)],
         deal_brands=[{"id": 1, "id_deals": 2, "id_brands": 5}],
@@ -46,7 +47,7 @@ def test_folding_moves_every_pointer_to_the_survivors(spark, land, output):
     assert merge_duplicate_rows(spark, source, output).collect() == [(1, 1, 1, 2)]
     catalog = open_tables(spark, output)
     assert column(catalog["deals"], "id") == [1, 3, 4]
-    assert bag(catalog["categories"]) == bag([(1, None, "x"), (3, 1, "y")])
+    assert bag(catalog["categories"]) == bag([(1, None, "x"), (3, 1, "y"), (4, 4, "own parent")])
     assert catalog["deal_brands"].collect() == [(1, 1, 5)]
     assert merge_duplicate_rows(spark, output, output).collect() == [(1, 1, 1, 1)]
     assert bag(open_tables(spark, output)["folded_ids"]) == bag([(2, 1, "deals"), (2, 1, "categories")])
@@ -91,6 +92,14 @@ def test_a_migration_retypes_what_fits_and_keeps_the_rest_whole(spark, land, out
     assert column(open_tables(spark, output)["misfit_items_1"], "id") == [2]
 
 
+def test_a_migration_sets_aside_what_a_cast_would_alter(spark, land):
+    types = {"color": "decimal(3,1)", "asin": "int", "source_start_date": "date"}
+    exact = {"id": 1, "color": "12.5", "asin": "7", "source_start_date": at(0)}
+    altered = {"id": 2, "color": "12.55", "asin": "007", "source_start_date": at(1)}
+    outcomes = item_column_migration(spark, land(catalog_items=[exact, altered]), None, types).drop("title")
+    assert bag(outcomes) == bag([(1, "migrated", []), (2, "quarantined", sorted(types))])
+
+
 def test_average_prices_survive_the_next_load(spark, land, output):
     source = land(
         catalog_items=[{"id": 1, "source_item_id": "item-1"}],
