@@ -14,6 +14,7 @@ from dealmill.operators.rows import last_per_key
 from dealmill.schemas import DETAIL, OFFER, TABLES
 from dealmill.sources.details import decode_responses
 from dealmill.sources.feed import PAGE_KEY, listed_pages, page_entries, stage_pages
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 
 ENTRY_KEY = [*PAGE_KEY, "position"]
@@ -23,6 +24,7 @@ OFFER_IN_RUN = ["run_id", "offer_id"]
 FEED_FALLBACKS = ["start_date", "end_date", "is_sold_out", "categories"]
 
 UNUSABLE_RESPONSE_COLUMNS = ["response_id", "run_id", "fetched_at", "http_status", "fault", "body"]
+LOGGED_RUNS = "logged_runs"
 
 
 def offer_scan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -90,19 +92,23 @@ def log_crawled_offers(spark: SparkSession, source: str, output: str | None = No
     """Append the pairs of the runs not logged yet to the ``offer_log`` at ``output``, and summarize each new sighting.
 
     This hands a crawl to the jobs that read the log. Arrival ids go on from the log's highest, in the order of the
-    feed. A run must have landed whole before it is logged.
+    feed. A run must have landed whole before it is logged. The table ``logged_runs`` lists those that gave sightings, so
+    a run whose responses land after later runs were logged is logged then, and only once.
     """
     received, log = open_tables(spark, source), open_tables(spark, output)
-    last_run = log.marks.get("last_logged_run")
-    is_new = F.lit(True) if last_run is None else F.col("run_id") > last_run
-    pages = stage_pages(received["feed_pages"].where(is_new), ["offer_id", *FEED_FALLBACKS])
-    details = decode_responses(received["offer_responses"].where(is_new), OFFER)
+    pages, responses = received["feed_pages"], received["offer_responses"]
+    if LOGGED_RUNS in log:
+        pending = materialize(pages.select("run_id").distinct().join(log[LOGGED_RUNS], "run_id", "left_anti"))
+        # The lowest pending run reaches the scans, so that the files of older runs are not read.
+        is_recent = F.col("run_id") >= F.lit(pending.agg(F.min("run_id")).first()[0])
+        pages, responses = (rows.where(is_recent).join(pending, "run_id", "left_semi") for rows in (pages, responses))
+    pages, details = stage_pages(pages, ["offer_id", *FEED_FALLBACKS]), decode_responses(responses, OFFER)
     pairs = number_in_order(pair_with_details(page_entries(listed_pages(pages)), details), ENTRY_KEY, "arrival_id")
 
     highest_id = log.or_empty("offer_log").agg(F.max("arrival_id")).first()[0] or 0
     sightings = pairs.withColumn("arrival_id", F.col("arrival_id") + highest_id)
-    last_run = sightings.agg(F.coalesce(F.max("run_id"), F.lit(last_run))).first()[0]
-    log.publish({"offer_log": Write(sightings.select(*TABLES["offer_log"]), "append")}, last_logged_run=last_run)
+    added = {"offer_log": sightings.select(*TABLES["offer_log"]), LOGGED_RUNS: sightings.select("run_id").distinct()}
+    log.publish({table: Write(rows, "append") for table, rows in added.items()})
     return sightings.select("arrival_id", *ENTRY_KEY, "fetched_at", "offer_id", "full_title")
 
 

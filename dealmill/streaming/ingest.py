@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import ITEM_COLUMNS
-from dealmill.plans.catalog.load import details_to_load, pages_to_load, plan_load
+from dealmill.plans.catalog.load import plan_load
+from dealmill.plans.catalog.merge import catalog_to_load
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 from dealmill.streaming.runner import fold_stream
 
+LEDGER = "loaded_responses"
+
 
 def incremental_ingest(
     spark: SparkSession,
@@ -21,18 +25,36 @@ def incremental_ingest(
 ) -> DataFrame:
     """Fold each newly landed crawl run into all seven catalog tables at ``output``, and return the items.
 
-    Responses must land as whole runs, in the order of the runs and after their feed pages. While ``output`` is empty,
-    the stream builds on the catalog at ``catalog``, by default ``source``. Items added to that have no ``stored_id``.
+    The stream only notices new responses. Their runs are then loaded whole and in the order of the runs, so it does
+    not matter how a run is cut into files, or the files into increments. Feed pages must land first. If responses come
+    late for a run that was passed already, that run and all after it are loaded again. While ``output`` has no catalog,
+    the stream builds on that at ``catalog``, by default ``source``. Items added to that have no ``stored_id``.
     """
     received, initial = open_tables(spark, source), open_tables(spark, catalog or source)
 
-    def load(details: DataFrame, stored: Tables) -> dict[str, Write]:
-        # The range of runs reaches the scan, so that the pages of finished runs are not read again.
-        first_run, last_run = details.agg(F.min("run_id"), F.max("run_id")).first()
-        pages = received["feed_pages"].where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
-        return plan_load(stored, pages_to_load(pages), details)[1]
-
-    details = details_to_load(received.stream("offer_responses", files_per_increment))
-    loaded = fold_stream("ingest", details, load, initial.continued_at(output), interval)
+    def load(noticed: DataFrame, stored: Tables) -> dict[str, Write]:
+        ledger = stored.or_empty(LEDGER, noticed.schema)
+        unseen = _without(noticed, ledger)
+        first_run, last_run = unseen.agg(F.min("run_id"), F.max("run_id")).first()
+        if last_run is None and LEDGER in stored:
+            return {}
+        runs, loaded_run = F.col("run_id") <= F.lit(last_run), stored.marks.get("last_loaded_run")
+        if loaded_run is not None:
+            last_run = max(last_run, loaded_run)
+            # The range of runs reaches the scans, so that finished runs are not read again.
+            runs = F.col("run_id").between(min(first_run, loaded_run + 1), last_run)
+        # Listed before the load lists its files, so that a response landing in between is not taken for loaded.
+        responses = materialize(received["offer_responses"].where(runs).select(*noticed.columns))
+        entry = Write(_without(responses, ledger), "append", marks={"last_loaded_run": last_run})
+        return {**plan_load(stored, received, runs)[1], LEDGER: entry}
+
+    stream = received.stream("offer_responses", files_per_increment).select("run_id", "response_id")
+    loaded = fold_stream("ingest", stream, load, catalog_to_load(spark, initial.location, output), interval)
     was_stored = F.col("id") <= initial.or_empty("catalog_items").agg(F.max("id")).scalar()
     return loaded["catalog_items"].select(F.when(was_stored, F.col("id")).alias("stored_id"), *ITEM_COLUMNS)
+
+
+def _without(responses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The distinct responses that the ledger lacks. It is cut down to them first, so that it need not be shuffled."""
+    known = ledger.join(responses, responses.columns, "left_semi")
+    return responses.distinct().join(known, responses.columns, "left_anti")

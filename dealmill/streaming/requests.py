@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +68,7 @@ def stream_feed_detail_match(
     """Keep ``entry_answers``: every feed entry with the first response that answered it within an hour, if any did.
 
     A stream-to-stream join would hold back unanswered entries until a watermark passes and then drop late answers.
-    Here both sides are stored by day, and an increment matches again just the days that it touches.
+    Here both sides are stored, and an increment matches again just the offers that it touches, within their runs.
     """
     received = open_tables(spark, source)
     entries = page_entries(decode_pages(received.stream("feed_pages", files_per_increment)))
@@ -81,8 +79,8 @@ def stream_feed_detail_match(
             details.select(*OFFER_IN_RUN, "response_id", F.col("fetched_at").alias("answered_at")),
         ]
     )
-    matched = fold_stream("entry_answers", both, _match_touched_days, open_tables(spark, output), interval)
-    return matched["entry_answers"].drop("day")
+    matched = fold_stream("entry_answers", both, _match_touched_offers, open_tables(spark, output), interval)
+    return matched["entry_answers"]
 
 
 def first_answers(entries: DataFrame, details: DataFrame) -> DataFrame:
@@ -111,18 +109,18 @@ def _requests(rows: DataFrame, source: str, key: list[str], usable: Column) -> D
     return rows.select(F.lit(source).alias("source"), request, "fetched_at", "http_status", usable.alias("usable"))
 
 
-def _match_touched_days(rows: DataFrame, tables: Tables) -> dict[str, Write]:
+def _match_touched_offers(rows: DataFrame, tables: Tables) -> dict[str, Write]:
     entries = rows.where(F.isnull("response_id")).select(*_ENTRY_COLUMNS)
-    details = rows.where(F.isnotnull("response_id")).select(*OFFER_IN_RUN, *_ANSWER_COLUMNS)
-    new_details = details.withColumn("day", F.col("answered_at").cast("date"))
+    details = new_details = rows.where(F.isnotnull("response_id")).select(*OFFER_IN_RUN, *_ANSWER_COLUMNS)
     if "entry_answers" in tables:
-        times = F.array("listed_at", "answered_at", F.col("answered_at") - hours(ANSWER_HOURS))
-        days = [day for (day,) in rows.select(F.explode(times.cast("array<date>"))).dropna().distinct().collect()]
-        answer_days = days + [day + timedelta(days=1) for day in days]
-        entries = entries.union(tables["entry_answers"].where(F.col("day").isin(days)).select(*entries.columns))
-        details = details.union(tables["seen_details"].where(F.col("day").isin(answer_days)).select(*details.columns))
-    answers = first_answers(entries, details).withColumn("day", F.col("listed_at").cast("date"))
+        # The range of runs reaches the scans, which skip the files of all others.
+        runs = F.col("run_id").between(*map(F.lit, rows.agg(F.min("run_id"), F.max("run_id")).first()))
+        touched = rows.select(*OFFER_IN_RUN).distinct()
+        entries, details = (
+            new.union(tables[table].where(runs).join(touched, OFFER_IN_RUN, "left_semi").select(*new.columns))
+            for new, table in ((entries, "entry_answers"), (details, "seen_details"))
+        )
     return {
-        "entry_answers": Write(answers, "replace_days", day_column="day"),
-        "seen_details": Write(new_details, "append", day_column="day"),
+        "entry_answers": Write(first_answers(entries, details), "upsert", ENTRY_KEY),
+        "seen_details": Write(new_details, "append"),
     }

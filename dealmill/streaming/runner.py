@@ -20,7 +20,7 @@ from dealmill.sources.tables import Tables, Write, open_tables
 Fold = Callable[[DataFrame, Tables], Mapping[str, DataFrame | Write]]
 
 # Late rows and copies are handled however late they come, so no watermark drops state, and it must not fill the heap.
-_CLUSTER_SETTINGS = {
+CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,11 +39,10 @@ def fold_stream(name: str, stream: DataFrame, fold: Fold, target: Tables, interv
 
     def latest() -> Tables:
         tables = open_tables(spark, target.location)
-        return tables if tables.version else target
+        return tables if tables.version > target.version else target
 
     def apply(rows: DataFrame, number: int, query_id: str) -> None:
-        tables = latest()
-        applied = tables.marks.get(mark) if tables.version else None
+        tables, applied = latest(), open_tables(spark, target.location).marks.get(mark)
         if applied and applied["query_id"] != query_id:
             raise RuntimeError(f"The tables at {tables.location} were written from another checkpoint than this one.")
         with short_lived_scratch(spark):
@@ -78,7 +77,7 @@ def upsert_into(table: str, keys: list[str]) -> Fold:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open while a query starts and takes its copy of them."""
-    wanted = _CLUSTER_SETTINGS
+    wanted = CLUSTER_SETTINGS
     if spark.sparkContext.master.startswith("local"):
         # In a single process a native fault would end the whole session, so the state stays on the heap. Each partition
         # has a store of its own, and adaptive execution cannot merge them.

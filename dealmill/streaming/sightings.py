@@ -119,14 +119,18 @@ def stream_photo_queue(
     files_per_increment: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append to ``photo_queue`` each photo URL that is neither held nor queued. Files land in arrival order."""
+    """Append to ``photo_queue`` each photo URL that is neither held nor queued. Files land in arrival order.
+
+    The held URLs are taken from ``photo_files`` once when the stream starts, so no increment reads a picture.
+    """
     received = open_tables(spark, source)
     requests = photo_requests(received.stream("offer_log", files_per_increment)).where(F.isnotnull("url"))
+    held = materialize(received.or_empty("photo_files").where(is_picture()).select("url"))
 
     def queue_new(rows: DataFrame, tables: Tables) -> dict[str, Write]:
         first = first_per_key(rows, ["url"], F.struct("arrival_id", "photo_index"))
-        held = received.or_empty("photo_files").where(is_picture()).select("url")
-        known = held.union(tables.or_empty("photo_queue", first.schema).select("url")).distinct()
+        known = held.union(tables.or_empty("photo_queue", first.schema).select("url"))
+        known = known.join(rows.select("url").distinct(), "url", "left_semi").distinct()
         return {"photo_queue": Write(first.join(known, "url", "left_anti"), "append")}
 
     stream = requests.select("url", "arrival_id", "photo_index", "path")

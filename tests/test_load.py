@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from dealmill.plans.catalog import sql, upserts
 from dealmill.plans.catalog.changes import logged_offers
 from dealmill.plans.catalog.checks import catalog_integrity_audit
-from dealmill.plans.catalog.ids import BRAND, checked_unique, with_id
-from dealmill.plans.catalog.load import catalog_rebuild_report, ingest_catalog
+from dealmill.plans.catalog.ids import BRAND, checked_unique, highest_ids, with_id
+from dealmill.plans.catalog.load import catalog_rebuild_report, ingest_catalog, offer_log_load
 from dealmill.plans.catalog.merge import CatalogMerge
 from dealmill.plans.reports.listing import deals_report
 from dealmill.schemas import CATALOG_TABLES
 from dealmill.sources.tables import open_tables
 from dealmill.streaming.ingest import incremental_ingest
-from tests.builders import at, detail, page, response, write_tables
+from tests.builders import at, detail, page, response, sighting, write_tables
 from tests.catalog_views import content_by_key, exact_content
 from tests.compare import assert_matches_sql, bag, column
 from tests.odd_tables import odd_tables
@@ -79,14 +79,53 @@ def test_the_cap_limits_what_a_run_loads(spark, land):
     assert column(ingest_catalog(spark, source, cap=3), "source_offer_id") == sorted(offers[:25])
 
 
-def test_a_rebuild_leaves_nothing_of_the_old_catalog(spark, land, loaded, output):
-    loaded.continued_at(output).publish({})
+def test_runs_before_the_first_are_left_out(spark, land):
+    source = land(
+        feed_pages=[page(1, 1, ["a"]), page(2, 1, ["b"])],
+        offer_responses=[response(1, 1, [detail("a")]), response(2, 2, [detail("b")])],
+    )
+    assert column(ingest_catalog(spark, source, first_run=2), "source_offer_id") == ["b"]
+
+
+def test_a_log_from_elsewhere_is_merged_into_the_catalog_at_the_output(spark, tmp_path, land):
+    stored = [{"id": 7, "source_offer_id": "a"}, {"id": 8, "source_offer_id": "b"}]
+    catalog = write_tables(tmp_path / "catalog", deals=stored)
+    offer_log_load(spark, land(offer_log=[sighting(1, "b"), sighting(2, "c", categories=["x"])]), catalog)
+    first = open_tables(spark, catalog)
+    ids = dict(first["deals"].select("source_offer_id", "id").collect())
+    assert (ids["a"], ids["b"]) == (7, 8) and ids["c"] > 8
+
+    # The next load takes the highest ids from the marks, and writes nothing but its own rows.
+    offer_log_load(spark, write_tables(tmp_path / "later", offer_log=[sighting(3, "d", categories=["x"])]), catalog)
+    second, numbered = open_tables(spark, catalog), CATALOG_TABLES[:-1]
+    assert highest_ids(second, numbered) == {table: max([0, *column(second[table], "id")]) for table in numbered}
+    assert column(spark.read.parquet(second.folders("deals")[-1]), "source_offer_id") == ["d"]
+    assert second["deals"].orderBy("id").select("source_offer_id").collect() == [("a",), ("b",), ("c",), ("d",)]
+
+
+def test_runs_cut_into_files_or_landing_late_end_like_one_load(spark, land, output):
+    def answer(response_id, run_id, offer_id, item_id):
+        return [response(response_id, run_id, [detail(offer_id, item_id, FullTitle=offer_id, Categories=[offer_id])])]
+
+    source = land(feed_pages=[page(1, 1, ["a", "A"]), page(2, 1, ["late"]), page(3, 1, ["last"])])
+    for responses in (answer(1, 3, "last", "y"), answer(2, 1, "A", "x"), answer(3, 1, "a", "x")):
+        land(offer_responses=responses)
+    assert column(incremental_ingest(spark, source, output, files_per_increment=1), "title") == ["A", "last"]
+
+    land(offer_responses=answer(4, 2, "late", "y"))
+    assert column(incremental_ingest(spark, source, output), "title") == ["A", "last"]
+    assert column(open_tables(spark, output)["categories"], "label") == ["a", "last", "late"]
+
+
+def test_a_rebuild_leaves_nothing_of_the_old_catalog_but_all_other_tables(spark, land, loaded, output):
+    loaded.continued_at(output).publish({"notifications": spark.range(2), "item_features": spark.range(2)})
     details = [detail("old", StartDate="2025-01-01"), detail("undated"), detail("new", StartDate="2025-02-01")]
     source = land(feed_pages=[page(1, 1, ["old", "undated", "new"])], offer_responses=[response(1, 1, details)])
     report = catalog_rebuild_report(spark, source, output)
     assert [row.source_offer_id for row in report.collect()] == ["new", "old", "undated"]
     assert [open_tables(spark, output)[table].count() for table in CATALOG_TABLES] == [1, 3, 0, 0, 0, 0, 0]
     assert column(open_tables(spark, output)["deals"], "id")[0] > column(loaded["deals"], "id")[-1]
+    assert [open_tables(spark, output)[table].count() for table in ("notifications", "item_features")] == [2, 0]
 
 
 def test_a_stream_that_is_stopped_and_replayed_ends_like_one_load(spark, odd, loaded, tmp_path, output):
@@ -117,7 +156,7 @@ def test_the_log_in_pieces_or_table_by_table_gives_the_same_catalog(spark, odd,
     assert content_by_key(CatalogMerge(half, offers.where("arrival >= 9000000")).publish(), before) == at_once
 
     assert not upserts.category_link_insert(spark, odd, output).isEmpty()
-    assert upserts.category_link_insert(spark, output, output).isEmpty()
+    assert upserts.category_link_insert(spark, odd, output).isEmpty()
     for job in (
         upserts.item_brand_upsert,
         upserts.deal_brand_insert,
@@ -126,7 +165,7 @@ def test_the_log_in_pieces_or_table_by_table_gives_the_same_catalog(spark, odd,
         upserts.brand_upsert,
         upserts.item_upsert,
     ):
-        job(spark, output, output)
+        job(spark, odd, output)
     assert content_by_key(open_tables(spark, output), before) == at_once
 
 

@@ -9,9 +9,9 @@ import pytest
 from dealmill.session import side_by_side
 from dealmill.sources.tables import Write, open_tables
 from dealmill.streaming import requests, sightings, trending
-from dealmill.streaming.runner import fold_stream
+from dealmill.streaming.runner import CLUSTER_SETTINGS, fold_stream
 from tests.builders import at, sighting
-from tests.compare import assert_matches_sql, column, sql_for
+from tests.compare import assert_matches_sql, column, settings, sql_for
 from tests.odd_tables import odd_tables
 
 STREAMED = ["offer_log", "feed_pages", "offer_responses", "photo_files", "user_deals"]
@@ -52,6 +52,17 @@ def test_three_increments_with_a_crash_after_the_first(spark, land, output, job)
     assert open_tables(spark, output).version == 3
 
 
+def test_the_state_store_of_clusters_counts_a_copy_once_across_a_restart(spark, land, output):
+    try:
+        with settings(spark, CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": "2"}):
+            sightings.stream_offer_state(spark, land(offer_log=[sighting(1)]), output)
+            state = sightings.stream_offer_state(spark, land(offer_log=[sighting(1), sighting(2)]), output)
+    finally:
+        # A native store that is still open when the JVM exits can abort it.
+        spark.sparkContext._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+    assert column(state, "sightings") == [2] and any(Path(output).rglob("*.changelog"))
+
+
 def test_a_late_sighting_unites_two_spells(spark, land, output):
     source = land(offer_log=[sighting(1, hour=0), sighting(2, hour=144)])
     assert sightings.stream_item_sale_spells(spark, source, output).count() == 2
