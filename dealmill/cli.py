@@ -12,7 +12,6 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from dealmill.jobs import JOBS, TOPICS
-from dealmill.schemas import TABLES
 from dealmill.session import build_session
 from dealmill.sources.remote import details_by_call, pages_by_call, photos_by_call
 from dealmill.sources.tables import open_tables
@@ -25,10 +24,10 @@ _OPTION_TYPES: dict[str, tuple[Callable[[str], object], str | None]] = {
     "date": (date.fromisoformat, "DATE"),
     "datetime": (datetime.fromisoformat, "TIME"),
     "Mapping[str, str]": (json.loads, "JSON"),
-    "PageSource": (lambda name: pages_by_call(pkgutil.resolve_name(name)), "MODULE:FUNCTION"),
-    "DetailSource": (lambda name: details_by_call(pkgutil.resolve_name(name)), "MODULE:FUNCTION"),
-    "PhotoSource": (lambda name: photos_by_call(pkgutil.resolve_name(name)), "MODULE:FUNCTION"),
+    **dict.fromkeys(["PageSource", "DetailSource", "PhotoSource"], (pkgutil.resolve_name, "MODULE:FUNCTION")),
 }
+# How a function named on the command line becomes a source, by the name of the parameter.
+_SOURCES = {"page_source": pages_by_call, "detail_source": details_by_call, "photo_source": photos_by_call}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,7 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(describe_tables(spark, **options))
         return
     save, show = options.pop("save"), options.pop("show")
-    result = JOBS[command](spark, **options)
+    concurrency = options.pop("concurrency", None)
+    sources = {name: as_source(options[name], concurrency) for name, as_source in _SOURCES.items() if name in options}
+    result = JOBS[command](spark, **options | sources)
     if save:
         result.write.parquet(save)
     elif show:
@@ -63,8 +64,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        parameters = inspect.signature(job).parameters
+        for parameter in list(parameters.values())[1:]:
             _add_option(command, parameter)
+        if parameters.keys() & _SOURCES.keys():
+            command.add_argument("--concurrency", metavar="N", type=int, default=8, help="tasks that fetch at once")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="otherwise print so many of its rows")
     return parser
@@ -82,7 +86,7 @@ def describe_tables(spark: SparkSession, location: str, version: int | None = No
     """Each table of a version with its columns and its folders."""
     tables = open_tables(spark, location, version)
     lines = [f"{tables.location} version {tables.version}"]
-    for name in sorted({*tables.published, *[name for name in TABLES if name in tables]}):
+    for name in sorted(tables.names()):
         lines += ["", name, *[f"  {column} {data_type}" for column, data_type in tables[name].dtypes]]
         lines += [f"  in {folder}" for folder in tables.folders(name)]
     return "\n".join(lines)

@@ -18,6 +18,7 @@ from dealmill.schemas import TABLES, TEXT_TYPES, WHOLE_PRICE
 from dealmill.session import built_once
 
 ITEM_COLUMNS = [name for name in TABLES["catalog_items"] if name != "id"]
+PHOTO_FOLDER = "images"
 
 # The fields of an offer that a load looks at.
 LOADED_FIELDS = [
@@ -58,7 +59,7 @@ def photo_urls() -> Column:
 
 def photo_path(item_id: Column, index: Column) -> Column:
     """Where the catalog keeps the photo at position ``index`` of an item."""
-    return F.concat(F.lit("images/"), item_id, F.lit("_photo"), index.cast("string"), F.lit(".jpg"))
+    return F.concat(F.lit(f"{PHOTO_FOLDER}/"), item_id, F.lit("_photo"), index.cast("string"), F.lit(".jpg"))
 
 
 def category_keys() -> Column:

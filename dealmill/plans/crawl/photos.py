@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealmill.functions.offers import is_sound, item_field, photo_path, photo_urls
+from dealmill.functions.offers import PHOTO_FOLDER, is_sound, item_field, photo_path, photo_urls
 from dealmill.operators.joins import skew_join
-from dealmill.operators.rows import last_per_key
+from dealmill.operators.rows import last_per_key, union_all
+from dealmill.sources.file_sink import save_file
 from dealmill.sources.remote import PhotoSource, archived_photos
 from dealmill.sources.scratch import materialize
-from dealmill.sources.tables import open_tables
+from dealmill.sources.tables import Write, open_tables
+
+# A URL that more paths show, such as a placeholder, has them spread over several tasks.
+PATHS_PER_TASK = 10_000
 
 
 def photo_manifest(spark: SparkSession, source: str) -> DataFrame:
@@ -21,30 +27,39 @@ def photo_manifest(spark: SparkSession, source: str) -> DataFrame:
 def photo_download(
     spark: SparkSession, source: str, output: str | None = None, photo_source: PhotoSource | None = None
 ) -> DataFrame:
-    """Fetch the photos of every loaded item and write them, with their catalog paths, as the table ``photos``.
+    """Fetch the photos of every loaded item, and store them at ``output`` as files and as the table ``photos``.
 
-    The last sighting that asks for a path gives its URL. Each URL is fetched once, however many paths show it, by
-    default from the ``photo_files`` at ``source``. Failed and missing photos are recorded without content.
+    The files lie at their catalog paths, under ``images/``, so a report page in ``output`` finds them. The last sighting
+    that asks for a path gives its URL. A photo that is saved from that URL already is kept and not fetched again. Each
+    other URL is fetched once, however many paths show it, by default from the ``photo_files`` at ``source``. Failed and
+    missing photos are recorded without content, and tried again by the next run.
     """
-    received = open_tables(spark, source)
+    received, target = open_tables(spark, source), open_tables(spark, output)
     photo_source = photo_source or archived_photos(received["photo_files"])
-    wanted = materialize(wanted_photos(received["offer_log"]))
-    answers = photo_source(wanted.select("url").dropna().distinct()).select(
-        "url", "fetched_at", F.when(F.col("http_status") == 200, F.col("content")).alias("content")
-    )
+    owed, changes = materialize(wanted_photos(received["offer_log"])), []
+    if "photos" in target:
+        saved = target["photos"].where(F.col("outcome") == "saved")
+        compared = owed.join(saved.select("path", "url", F.col("in_use").alias("was_in_use")), ["path", "url"], "left")
+        changed = materialize(compared.where(~F.col("in_use").eqNullSafe(F.col("was_in_use"))))
+        owed, flipped = changed.where(F.isnull("was_in_use")), changed.where(F.isnotnull("was_in_use"))
+        if not flipped.isEmpty():
+            changes.append(saved.drop("in_use").join(flipped.select("path", "in_use"), "path"))
+
     outcome = F.when(F.isnull("fetched_at"), "missing").when(F.isnull("content"), "failed").otherwise("saved")
-    photos = skew_join(wanted, answers, ["url"], "left").select(
+    file_name = F.substr("path", F.lit(len(PHOTO_FOLDER) + 2))
+    fetched = with_answers(owed, photo_source).select(
         "path",
         "source_item_id",
         "photo_index",
         "url",
         outcome.alias("outcome"),
-        F.octet_length("content").cast("bigint").alias("size"),
+        save_file(f"{target.location}/{PHOTO_FOLDER}", file_name, F.col("content")).alias("size"),
         F.sha2("content", 256).alias("sha256"),
         "in_use",
         "content",
     )
-    return open_tables(spark, output).publish({"photos": photos})["photos"].drop("content")
+    photos = Write(union_all([fetched, *changes]), "upsert", ["path"])
+    return target.publish({"photos": photos})["photos"].drop("content")
 
 
 def duplicate_photos(spark: SparkSession, source: str) -> DataFrame:
@@ -100,3 +115,19 @@ def wanted_photos(sightings: DataFrame) -> DataFrame:
     # The size limit of image_url leaves a sound item a few dozen photos at most.
     last_sighting = F.max("arrival_id").over(Window.partitionBy("source_item_id"))
     return requests.withColumn("in_use", F.col("arrival_id") == last_sighting).where(F.isnotnull("path"))
+
+
+def with_answers(owed: DataFrame, photo_source: PhotoSource) -> DataFrame:
+    """Add ``fetched_at`` and ``content``. The bytes cross one shuffle, and only those of crowded URLs a second."""
+
+    def answered(rows: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        content = F.when(F.col("http_status") == 200, F.col("content")).alias("content")
+        answers = photo_source(rows.select("url").distinct()).select("url", "fetched_at", content)
+        return join(rows, answers, ["url"], "left")
+
+    asking, parts = owed.where(F.isnotnull("url")), [owed.where(F.isnull("url"))]
+    crowded = asking.groupBy("url").count().where(F.col("count") > PATHS_PER_TASK)
+    if not crowded.isEmpty():
+        parts.append(answered(materialize(skew_join(asking, crowded, ["url"], "left_semi")), skew_join))
+        asking = materialize(skew_join(asking, crowded, ["url"], "left_anti"))
+    return union_all([answered(asking, DataFrame.join), *parts])

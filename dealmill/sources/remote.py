@@ -47,8 +47,11 @@ def photos_by_call(fetch: Callable[[str], bytes], concurrency: int = 8) -> Photo
 
 
 def archived_photos(photo_files: DataFrame) -> PhotoSource:
-    """Answer each URL with the latest answer that the image host has already given for it."""
-    return lambda urls: last_per_key(photo_files, ["url"], "fetched_at").join(urls, "url", "left_semi")
+    """Answer each URL with the latest answer that the image host has already given for it.
+
+    The join and the choice of the latest share one shuffle by URL, and so can a further join with the result.
+    """
+    return lambda urls: last_per_key(photo_files.join(urls, "url", "left_semi"), ["url"], "fetched_at")
 
 
 def _call_per_row(requests: DataFrame, call: Callable, argument: str, result: str, concurrency: int) -> DataFrame:

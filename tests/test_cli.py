@@ -9,7 +9,7 @@ from tests.compare import column
 def test_every_job_is_listed_and_has_a_command(capsys):
     main(["jobs"])
     listing, parser = capsys.readouterr().out, build_parser()
-    for name in JOBS.keys() - {"crawl_feed_pages", "crawl_offer_details", "catalog_database_load"}:
+    for name in JOBS.keys() - {"crawl_and_load", "crawl_feed_pages", "crawl_offer_details", "catalog_database_load"}:
         assert f"  {name} " in listing
         assert parser.parse_args([name, "tables"]).source == "tables"
 
@@ -28,5 +28,5 @@ def test_options_may_be_json_or_name_a_function(land, capsys):
     source = land(catalog_items=[{"id": 1, "title": "abc"}], feed_pages=[page(1, 1, [None])])
     main(["item_column_migration", source, "--column-types", json.dumps({"title": "varchar(2)"})])
     assert "quarantined" in capsys.readouterr().out
-    main(["crawl_offer_details", source, "--detail-source", "json:dumps"])
+    main(["crawl_offer_details", source, "--detail-source", "json:dumps", "--concurrency", "2"])
     assert "false" in capsys.readouterr().out

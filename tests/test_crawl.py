@@ -12,6 +12,7 @@ from dealmill.plans.crawl.details import feed_offer_join, log_crawled_offers
 from dealmill.plans.crawl.feed import feed_cap, feed_until_empty, request_batches
 from dealmill.plans.crawl.fetch import crawl_feed_pages, crawl_offer_details
 from dealmill.plans.crawl.photos import photo_download
+from dealmill.plans.crawl.whole_crawl import crawl_and_load
 from dealmill.sources.details import decode_responses
 from dealmill.sources.remote import details_by_call, pages_by_call, photos_by_call
 from dealmill.sources.seller import HttpSeller
@@ -24,6 +25,10 @@ def pages_of(run_id, sizes):
     return [page(run_id, number, [f"o{number}-{n}" for n in range(size)]) for number, size in enumerate(sizes, 1)]
 
 
+def showing(arrival_id, item_id, *urls):
+    return sighting(arrival_id, items=[variant(item_id, photos=[{"url": url} for url in urls])])
+
+
 @pytest.fixture
 def seller(tmp_path):
     """A detail source that knows every id but ``unknown`` and fails on ``bad``, and a function that lists its calls."""
@@ -135,6 +140,28 @@ def test_two_crawls_from_the_feed_to_the_log_and_the_catalog(spark, tmp_path, ou
     assert column(ingest_catalog(spark, landed), "source_offer_id") == ["a", "b", "d"]
 
 
+def test_a_run_whose_responses_land_late_is_logged_once(spark, land, output):
+    source = land(feed_pages=[page(1, 1, ["a"]), page(2, 1, ["b"])], offer_responses=[response(1, 2, [detail("b")])])
+    log_crawled_offers(spark, source, output)
+    land(offer_responses=[response(2, 1, [detail("a")])])
+    for _ in range(2):
+        log_crawled_offers(spark, source, output)
+    assert bag(open_tables(spark, output)["offer_log"].select("arrival_id", "offer_id")) == bag([(1, "b"), (2, "a")])
+
+
+def test_one_job_crawls_loads_and_finishes_a_run_that_was_left(spark, output):
+    def feed(offer_id):
+        return pages_by_call({1: page(0, 0, [offer_id])["body"]}.__getitem__, concurrency=1)
+
+    items = [{"Id": "x", "Attributes": [], "Photos": [{"Url": "picture"}]}]
+    details = details_by_call(lambda ids: json.dumps([{"Id": offer_id, "Items": items} for offer_id in ids]), 1)
+    crawl_feed_pages(spark, output, feed("a"))
+    runs = crawl_and_load(spark, output, feed("b"), details, photos_by_call(str.encode, 1))
+    assert bag(runs) == bag([(1, 1, 0, 1, 1), (2, 1, 0, 1, 1)])
+    assert column(open_tables(spark, output)["deals"], "source_offer_id") == ["a", "b"]
+    assert Path(output, "images/x_photo0.jpg").read_bytes() == b"picture"
+
+
 def test_a_feed_that_never_ends_fails_and_lands_nothing(spark, output):
     body = page(0, 0, ["a"])["body"]
     with pytest.raises(RuntimeError, match="not ended after 3 pages"):
@@ -171,9 +198,6 @@ def test_photos_are_fetched_once_per_url_and_failures_are_recorded(spark, tmp_pa
             fetched.write(url + "\n")
         return {"same": b"bytes", "empty": b""}[url]
 
-    def showing(arrival_id, item_id, *urls):
-        return sighting(arrival_id, items=[variant(item_id, photos=[{"url": url} for url in urls])])
-
     source = land(
         offer_log=[showing(1, "x", "old", "gone"), showing(2, "x", "same"), showing(3, "y", "same", None, "empty")]
     )
@@ -189,5 +213,23 @@ def test_photos_are_fetched_once_per_url_and_failures_are_recorded(spark, tmp_pa
             ("images/y_photo2.jpg", "saved", b"", True),
         ]
     )
+    files = {f"images/{file.name}": file.read_bytes() for file in Path(output, "images").iterdir()}
+    assert files == dict(stored.where("outcome = 'saved'").select("path", "content").collect())
+
     photo_download(spark, source, output, photos_by_call(fetch))
     assert bag(open_tables(spark, output)["photos"]) == bag(stored)
+    assert sorted(log.read_text().split()) == ["empty", "gone", "gone", "same"]
+
+
+def test_saved_photos_survive_a_host_that_is_down_and_stay_in_their_folder(spark, land, output, monkeypatch):
+    monkeypatch.setattr("dealmill.plans.crawl.photos.PATHS_PER_TASK", 1)
+    # The hostile item id is made up for the test.
+    source = land(offer_log=[showing(1, "x", "a", "b"), showing(2, "../y", "a")])
+    photo_download(spark, source, output, photos_by_call(str.encode))
+    land(offer_log=[showing(3, "x", "a")])
+    photo_download(spark, source, output, photos_by_call({}.__getitem__))
+    assert bag(open_tables(spark, output)["photos"].select("url", "content", "in_use")) == bag(
+        [("a", b"a", True), ("a", b"a", True), ("b", b"b", False)]
+    )
+    found = sorted(str(file.relative_to(output)) for file in Path(output).rglob("*.jpg"))
+    assert found == ["images/..%2Fy_photo0.jpg", "images/x_photo0.jpg", "images/x_photo1.jpg"]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from dealmill.jobs import JOBS
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import top_per_group
+from dealmill.plans.crawl.photos import with_answers
 from dealmill.plans.reports.listing import deals_report
 from dealmill.sources.details import decode_responses
 from dealmill.sources.feed import decode_pages, page_entries
+from dealmill.sources.remote import archived_photos
 from dealmill.sources.tables import open_tables
 from tests.compare import settings
 
@@ -65,6 +67,12 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, plan):
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .*Partial", ranked)
 
 
+def test_picture_bytes_cross_one_shuffle(spark, odd, capsys):
+    files = open_tables(spark, odd)["photo_files"]
+    with_answers(files.select("url"), archived_photos(files)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(content|valueWithExtremumOrdering)", capsys.readouterr().out)) == 1
+
+
 def test_no_filter_makes_a_body_be_decoded_twice(spark, odd, plan):
     received = open_tables(spark, odd)
     details = decode_responses(received["offer_responses"], ["items"])
