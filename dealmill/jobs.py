@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dealmill.plans.catalog import checks, database_load, load, lookups, upkeep, upserts
-from dealmill.plans.crawl import audit, details, feed, fetch, photos
+from dealmill.plans.crawl import audit, details, feed, fetch, photos, whole_crawl
 from dealmill.plans.models import clusters, deals, departments, recommendations
 from dealmill.plans.offers import cleaning, compaction, profiles
 from dealmill.plans.offers import steps as offer_steps
@@ -19,6 +19,7 @@ from dealmill.streaming import ingest, requests, sightings, trending
 
 TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
     "Crawl": [
+        whole_crawl.crawl_and_load,
         feed.feed_scan,
         feed.feed_until_empty,
         feed.request_batches,
@@ -68,6 +69,7 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
         upkeep.catalog_purge,
         upkeep.catalog_reset,
         upkeep.item_column_migration,
+        upkeep.compact_tables,
         checks.catalog_integrity_audit,
         checks.catalog_snapshot,
         checks.conform_columns,
@@ -76,6 +78,7 @@ TOPICS: dict[str, list[Callable[..., DataFrame]]] = {
     "Reports": [
         listing.deals_report,
         exports.deals_report_html,
+        database_load.database_report_html,
         exports.deal_documents_export,
         summaries.brand_scorecard,
         summaries.deal_totals_rollup,
