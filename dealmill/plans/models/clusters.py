@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.text import plain_text
 from dealmill.operators.rows import top_per_group
-from dealmill.plans.models.training import commonest_terms, publish_model, term_counter
+from dealmill.plans.models.training import publish_model
 from dealmill.schemas import PRICE
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, open_tables
 
-MOST_CLUSTERS = 200
-MOST_TERMS = 2_000
+# All words are hashed into so many dimensions.
+WORD_DIMENSIONS = 1 << 15
 # A word of the title counts this many times as much as one of the description, features or specs.
 TITLE_WEIGHT = 8
 # How far apart a price ratio of e puts two items, where texts without a common word are 1.4 apart.
@@ -27,24 +26,21 @@ PRICE_WEIGHT = 0.3
 NAME_WORDS = 3
 
 
-def item_clusters(
-    spark: SparkSession, source: str, output: str | None = None, clusters: int | None = None
-) -> DataFrame:
-    """Put each item into a cluster by spherical k-means on its words and its price, and name the cluster.
+def item_clusters(spark: SparkSession, source: str, output: str | None = None, clusters: int = 24) -> DataFrame:
+    """Put each item into one of ``clusters`` clusters by spherical k-means on all its words and its price.
 
-    By default the number of clusters grows with the root of the number of items. Publishes the model ``item_cluster``;
-    its quality table has the name, size and typical price of each cluster, and the share of its items whose title has
-    the first word of the name.
+    Publishes the model ``item_cluster``. Its quality table has the name, size and typical price of each cluster, and the
+    share of its items whose title has the first word of the name.
     """
     items = materialize(_described_items(open_tables(spark, source)))
     item_count, usual_level = items.agg(F.count("*"), F.coalesce(F.avg("price_level"), F.lit(0.0))).first()
-    # The small constant gives a direction even to an item without known words or a price.
+    # The small constant gives a direction even to an item without words or a price.
     price_offset = F.zeroifnull(F.col("price_level") - usual_level) * PRICE_WEIGHT
     items = items.withColumns({"price_offset": price_offset, "constant": F.lit(0.01)})
 
     model, assigned = None, items.withColumn("cluster", F.lit(0))
     if item_count > 1:
-        model = _fit(items, item_count, clusters or min(MOST_CLUSTERS, max(2, math.isqrt(item_count))))
+        model = _fit(items, clusters)
         assigned = model.transform(items)
     predictions = assigned.select("id", "cluster", "title_words", "price_level")
     describe = partial(_describe_clusters, item_count=item_count)
@@ -52,13 +48,10 @@ def item_clusters(
     return assigned.join(summary, "cluster").select("id", "cluster", "proposed_label", "items", "typical_price")
 
 
-def _fit(items: DataFrame, item_count: int, clusters: int) -> PipelineModel:
-    # A word that is too rare to make up a fraction of a cluster only adds noise.
-    vocabulary = commonest_terms(items, F.col("terms"), MOST_TERMS, least_rows=max(2, item_count // (8 * clusters)))
-    rarity = [math.log(item_count / rows) for rows in vocabulary.values()] or [0.0]
+def _fit(items: DataFrame, clusters: int) -> PipelineModel:
     stages = [
-        term_counter(vocabulary, "terms", "term_counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="term_counts", outputCol="term_weights"),
+        HashingTF(numFeatures=WORD_DIMENSIONS, inputCol="terms", outputCol="term_counts"),
+        IDF(inputCol="term_counts", outputCol="term_weights"),
         Normalizer(inputCol="term_weights", outputCol="text_vector"),
         VectorAssembler(inputCols=["text_vector", "price_offset", "constant"], outputCol="features"),
         # By Euclidean distance, a centre near the origin would draw every item that has no close neighbours.

@@ -12,105 +12,116 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.dates import MICROS_PER_HOUR, epoch_micros
-from dealmill.operators.rows import union_all
-from dealmill.plans.models.training import commonest_terms, is_held_out, publish_model, term_counter
-from dealmill.plans.reports.listing import with_item
-from dealmill.sources.scratch import materialize, materialize_counted
+from dealmill.plans.models.tags import EFFECT_COLUMNS, learn_tag_effects, tagged_deals, with_tag_effects
+from dealmill.plans.models.training import exact_sum, is_held_out, publish_model
+from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, open_tables
 
-# With weights for so many tags only, the normal equations are small: a fit takes a few passes instead of dozens.
-MOST_TAGS = 400
+# A tag's effect is shrunk as if it had so many more deals with an average label.
+SELL_OUT_PRIOR = 20
+MARKUP_PRIOR = 2
 # Ridge penalties. They are shared out over the training deals, so they matter less as the catalog grows.
-SELL_OUT_PENALTY = 150
-MARKUP_PENALTY = 2
-# Measures are enlarged by this factor, so that the penalty which tames rare tags hardly touches their weights.
-MEASURE_SCALE = 5.0
-# A list price is never taken to be more than e**3 times, or less than e**-3 times, the sale price when learning.
-WILDEST_MARKUP = 3.0
+SELL_OUT_PENALTY = 10
+MARKUP_PENALTY = 1
+# A log markup that is missed by more than this counts by its error instead of its square, which is Huber's loss.
+ROBUST_BEYOND = 0.3
+ROBUST_PASSES = 2
 
 
 def sell_out_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Learn by logistic regression how likely a deal is to sell out, and predict it for the held-out deals.
 
-    Publishes the model ``sell_out`` with its area under the ROC curve, and its mean beside the true sold-out share.
+    Publishes the model ``sell_out`` and its ``sell_out_tags`` (see ``tags``), with the area under the ROC curve, and the
+    mean prediction beside the true sold-out share.
     """
+    teaches = ~is_held_out("id")
     deals = sell_out_inputs(open_tables(spark, source)).where(F.col("status").isin("live", "expired", "sold out"))
-    labelled = deals.withColumn("label", (F.col("status") == "sold out").cast("double"))
-    deals, training_rows = materialize_counted(labelled, ~is_held_out("id"))
+    deals = materialize(deals.withColumn("label", (F.col("status") == "sold out").cast("double")))
+    training_rows, residual = _residual(deals.where(teaches))
 
-    model, held_out, chance = None, deals.where(is_held_out("id")), F.lit(0.5)
+    model, learned, held_out, chance = None, {}, deals.where(~teaches), F.lit(0.5)
     if training_rows:
+        learned["sell_out_tags"] = learn_tag_effects(deals.where(teaches), residual, F.lit(1), SELL_OUT_PRIOR)
+        deals = materialize(with_tag_effects(deals, learned["sell_out_tags"], teaches))
         penalty = SELL_OUT_PENALTY / training_rows
         regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=6, tol=0.01)
-        model = _fit(regression, deals.where(~is_held_out("id")), list(_sell_out_measures()))
-        held_out, chance = model.transform(held_out), F.round("prediction", 6)
+        model = _fit(regression, deals.where(teaches), list(_sell_out_measures()))
+        held_out, chance = model.transform(deals.where(~teaches)), F.round("prediction", 6)
     predictions = held_out.select("id", (F.col("label") == 1).alias("sold_out"), chance.alias("probability"))
-    return publish_model(output, "sell_out", model, predictions, _sell_out_quality)[0]
+    return publish_model(output, "sell_out", model, predictions, _sell_out_quality, **learned)[0]
 
 
 def list_price_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate the list price of the deals that lack one, and of the held-out deals.
 
-    A ridge regression learns the markup over the sale price. Where other deals of the item have a list price, the two
-    opinions are weighed by how much each scatters. Publishes the model ``list_price`` and its ``item_list_prices``,
-    with the mean absolute log error beside that of applying the median markup to every deal.
+    A robust regression learns the markup over the sale price, so that wild prices count but cannot dominate. Where other
+    deals of the item have a list price, the two opinions are weighed by how much each scatters. Publishes the model
+    ``list_price`` with its ``list_price_tags`` and ``item_list_prices``, and the mean absolute log error beside that of
+    applying the median markup to every deal.
     """
     teaches = F.isnotnull("label") & ~is_held_out("id")
-    labelled = list_price_inputs(open_tables(spark, source)).withColumn("label", _markup())
-    deals, training_rows = materialize_counted(labelled, teaches)
+    deals = materialize(list_price_inputs(open_tables(spark, source)).withColumn("label", _markup()))
     training, others = deals.where(teaches), deals.where(~teaches)
+    training_rows, residual = _residual(training)
 
     model, learned, estimated = None, {}, others.withColumn("estimate", F.col("sale_price").cast("double"))
     if training_rows:
-        regression = LinearRegression(solver="normal", regParam=MARKUP_PENALTY / training_rows, standardization=False)
-        model = _fit(regression, training, ["price_level"])
-        learned["item_list_prices"] = _item_list_prices(training, model.stages[-1].summary.meanSquaredError)
-        estimated = estimate_list_prices(others, model, learned["item_list_prices"])
+        tags = learn_tag_effects(training, residual, _huber_weight(residual), MARKUP_PRIOR)
+        training = materialize(with_tag_effects(training, tags, teaches))
+        regression = LinearRegression(solver="normal", weightCol="weight", regParam=MARKUP_PENALTY / training_rows)
+        weighted = training.withColumn("weight", _huber_weight(residual))
+        for _ in range(ROBUST_PASSES):
+            model = _fit(regression, weighted, ["price_level"])
+            weight = _huber_weight(F.col("label") - F.col("prediction")).alias("weight")
+            weighted = model.transform(training).select(*training.columns, weight)
+        items = _item_list_prices(weighted, model.stages[-1].summary.meanSquaredError)
+        learned = {"list_price_tags": tags, "item_list_prices": items}
+        estimated = estimate_list_prices(others, model, tags, items)
     predictions = estimated.select("id", "sale_price", "list_price", "estimate")
     return publish_model(output, "list_price", model, predictions, partial(_list_price_quality, training), **learned)[0]
 
 
-def estimate_list_prices(inputs: DataFrame, model: PipelineModel, item_list_prices: DataFrame) -> DataFrame:
-    """Add the ``estimate`` of a published model to ``list_price_inputs``."""
+def estimate_list_prices(inputs: DataFrame, model: PipelineModel, tags: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to ``list_price_inputs`` the ``estimate`` of a published model, its tags and its item list prices."""
     modelled = F.col("price_level") + F.col("prediction")
     correction = F.zeroifnull(F.col("trust") * (F.col("known_level") - modelled))
     estimate = F.greatest(F.round(F.exp(modelled + correction), 2), F.lit(0.01))
-    return model.transform(inputs).join(item_list_prices, "id_items", "left").withColumn("estimate", estimate)
+    predicted = model.transform(with_tag_effects(inputs, tags))
+    return predicted.join(items, "id_items", "left").withColumn("estimate", estimate)
 
 
 def sell_out_inputs(catalog: Tables) -> DataFrame:
-    """All deals with the columns that the ``sell_out`` model reads."""
-    measures = [(value * MEASURE_SCALE).alias(name) for name, value in _sell_out_measures().items()]
-    return _tagged_deals(catalog).select("id", "status", "tags", *measures)
+    """All deals with the columns that the ``sell_out`` model reads once ``with_tag_effects`` has added its own."""
+    measures = [value.alias(name) for name, value in _sell_out_measures().items()]
+    return tagged_deals(catalog).select("id", "status", "tags", *measures)
 
 
 def list_price_inputs(catalog: Tables) -> DataFrame:
-    """The deals with a sale price, with the columns that the ``list_price`` model reads. It predicts the log markup."""
-    deals = _tagged_deals(catalog).where(F.col("sale_price") > 0)
+    """The deals with a sale price, with the columns that ``estimate_list_prices`` reads."""
+    deals = tagged_deals(catalog).where(F.col("sale_price") > 0)
     return deals.select("id", "id_items", "sale_price", "list_price", "tags", F.log("sale_price").alias("price_level"))
 
 
-def _tagged_deals(catalog: Tables) -> DataFrame:
-    """Each deal with ``tags`` for its categories, its brands and the condition of its item."""
-    links = union_all(
-        catalog[table].select(F.col("id_deals").alias("id"), F.concat(F.lit(f"{pointer}:"), pointer).alias("tag"))
-        for table, pointer in {"deal_categories": "id_categories", "deal_brands": "id_brands"}.items()
-    )
-    deals = catalog["deals"].join(links.groupBy("id").agg(F.collect_set("tag").alias("tags")), "id", "left")
-    condition = F.concat_ws(":", F.lit("condition"), F.lower("condition"))
-    tags = F.array_append(F.coalesce("tags", F.array()), condition)
-    return with_item(deals, catalog["catalog_items"], ["condition"]).withColumn("tags", tags)
-
-
 def _markup() -> Column:
     """The log of list price over sale price; null unless both are above zero."""
-    markup = F.log("list_price") - F.log("sale_price")
-    return F.signum(markup) * F.least(F.abs(markup), F.lit(WILDEST_MARKUP))
+    return F.log("list_price") - F.log("sale_price")
+
+
+def _residual(training: DataFrame) -> tuple[int, Column]:
+    """The number of training deals, and a deal's label less their mean."""
+    rows, total = training.agg(F.count("*"), exact_sum(F.col("label"))).first()
+    return rows, F.col("label") - (total / rows if rows else 0)
+
+
+def _huber_weight(error: Column) -> Column:
+    """The weight under which least squares minimises Huber's loss."""
+    return ROBUST_BEYOND / F.greatest(F.abs(error), F.lit(ROBUST_BEYOND))
 
 
 def _sell_out_measures() -> dict[str, Column]:
     hours = (epoch_micros(F.col("timestamp_expires")) - epoch_micros(F.col("timestamp_inserted"))) / MICROS_PER_HOUR
-    measures = {"markup": _markup(), "price_level": F.log("sale_price") / 4, "duration": F.log(hours) / 4}
+    # The arctangent keeps the order of all markups, but lets a wild one weigh little more than a large one.
+    measures = {"markup": F.atan(_markup()), "price_level": F.log("sale_price"), "duration": F.log(hours)}
     return {
         **{name: F.coalesce(value, F.lit(0.0)) for name, value in measures.items()},
         **{f"{name}_unknown": value.isNull().cast("double") for name, value in measures.items()},
@@ -118,18 +129,18 @@ def _sell_out_measures() -> dict[str, Column]:
 
 
 def _fit(regression: Estimator, training: DataFrame, measures: list[str]) -> PipelineModel:
-    tags = term_counter(commonest_terms(training, F.col("tags"), MOST_TAGS), "tags", "tag_vector")
-    assembly = VectorAssembler(inputCols=[*measures, "tag_vector"], outputCol="features")
-    return Pipeline(stages=[tags, assembly, regression]).fit(training)
+    assembly = VectorAssembler(inputCols=[*measures, *EFFECT_COLUMNS], outputCol="features")
+    return Pipeline(stages=[assembly, regression]).fit(training)
 
 
 def _item_list_prices(training: DataFrame, model_variance: float) -> DataFrame:
-    """The mean log list price of each item, and the ``trust`` from 0 to 1 that it earns against the regression."""
-    level = F.log("list_price")
+    """The weighted mean log list price of each item, and the ``trust`` from 0 to 1 that it earns against the regression."""
+    level, weight = F.log("list_price"), F.col("weight")
+    known_level = (exact_sum(weight * level) / exact_sum(weight)).alias("known_level")
     items = materialize(
         training.where(F.isnotnull("id_items"))
         .groupBy("id_items")
-        .agg(F.avg(level).alias("known_level"), F.var_samp(level).alias("variance"), F.count("*").alias("deals"))
+        .agg(known_level, F.var_samp(level).alias("variance"), exact_sum(weight).alias("deals"))
     )
     known_variance = items.agg(F.avg("variance")).scalar() / F.col("deals")
     trust = F.try_divide(F.lit(model_variance), known_variance + model_variance)

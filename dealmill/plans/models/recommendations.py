@@ -1,97 +1,150 @@
 """Recommending deals from what users saved and shared.
 
-Two deals are related if they stand close together in a user's history, as words are in a skip-gram model. Relations are
-learned both for a deal and for its item, which carries them over to the item's other deals. A user's score for a deal
-adds up its relations to their history and its general popularity. Every step is linear in the number of actions.
+Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) learns a vector for each user and each
+product from every like, at a cost linear in their number. Learning on products carries a taste over to all deals of an
+item. A user's score for a deal is the inner product of the two vectors, weighed by the popularity of the deal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.operators.joins import skew_join
 from dealmill.operators.numbering import number_in_order
-from dealmill.operators.rows import top_per_group, union_all
+from dealmill.operators.rows import no_rows, top_per_group, union_all
 from dealmill.plans.models.training import is_held_out
 from dealmill.session import side_by_side
-from dealmill.sources.scratch import materialize
+from dealmill.sources.scratch import materialize, materialize_counted
 from dealmill.sources.tables import Tables, open_tables
 
+# The function that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 USER_AND_DEAL = ["id_users", "id_deals"]
 
-# How many places before and after a deal in a user's history form its context.
-CONTEXT = 5
-# The size of the model: how many related deals it holds for each deal and item.
-RELATED_DEALS = 30
-# The score of a deal that drew all actions, from popularity alone.
-POPULARITY_WEIGHT = 20
-# A longer history is dealt into several of about this length, so that no task has to sort it whole.
-LONGEST_HISTORY = 10_000
-# Scores are summed in whole units of this fraction, so that the order of the terms cannot change a ranking.
-_SCORE_UNIT = 1e-9
+ALS_SETTINGS = {"rank": 16, "regParam": 0.3, "alpha": 10.0, "maxIter": 5, "seed": 1}
+# Scoring works in tiles of about so many users by as many deals.
+TILE_SIDE = 20_000
+
+_LIKES_PER_BLOCK = 2_000_000
+# Vectors are kept in whole units of this fraction, so that the order of a sum cannot change a ranking.
+_VECTOR_UNIT = 1e-4
 
 
 def deal_recommendations(spark: SparkSession, source: str, output: str | None = None, count: int = 10) -> DataFrame:
     """Recommend to each user ``count`` deals that are new to them, and write them as ``recommendations``.
 
     A fifth of the likes is held out. ``recommendations_quality`` tells how many of those were recommended, beside the
-    number that recommending the most popular deals would have hit.
+    number that recommending the most popular deals would have hit. The model is ``user_vectors`` and ``deal_vectors``.
     """
-    likes = materialize(liked_deals(open_tables(spark, source)))
+    likes, training_rows = materialize_counted(liked_deals(open_tables(spark, source)), ~is_held_out("first_action"))
     training, held_out = likes.where(~is_held_out("first_action")), likes.where(is_held_out("first_action"))
-    by_deal = training.groupBy("id_deals").agg(F.count("*").alias("fans"))
-    counts = side_by_side(
+
+    def numbered(keys: list[str], counted: str, order: list[Column | str], number: str):
+        return lambda: number_in_order(training.groupBy(*keys).agg(F.count("*").alias(counted)), order, number)
+
+    users, products, deals = side_by_side(
         spark,
         {
-            "users": lambda: materialize(training.groupBy("id_users").agg(F.count("*").alias("history"))),
-            "deals": lambda: number_in_order(by_deal, [F.desc("fans"), "id_deals"], "place"),
+            "users": numbered(["id_users"], "history", ["id_users"], "user"),
+            "products": numbered(["product"], "product_fans", ["product"], "item"),
+            "deals": numbered(["id_deals", "product"], "fans", [F.desc("fans"), "id_deals"], "place"),
         },
-    )
-    users, deals = counts["users"], counts["deals"]
-    histories = skew_join(training, users, ["id_users"])
-    learned = side_by_side(
+    ).values()
+    (user_vectors, deal_vectors), popular = side_by_side(
         spark,
         {
-            "related": lambda: materialize(_related_deals(histories, deals)),
+            "vectors": lambda: _learn_vectors(training, training_rows, users, products, deals),
             "popular": lambda: materialize(_most_popular_unseen(training, users, deals, count)),
         },
-    )
-    recommendations = materialize(_recommend(histories, learned["related"], learned["popular"], count))
+    ).values()
+    recommendations = materialize(_best_unseen(user_vectors, deal_vectors, training, count))
 
-    hits = {"held_out": held_out, "hits": recommendations, "baseline_hits": learned["popular"]}
+    hits = {"held_out": held_out, "hits": recommendations, "baseline_hits": popular}
     marked = union_all(rows.select(*USER_AND_DEAL, F.lit(1).alias(name)) for name, rows in hits.items())
     per_like = marked.groupBy(*USER_AND_DEAL).agg(*[F.max(name).alias(name) for name in hits])
     quality = per_like.where(F.isnotnull("held_out")).agg(*[F.count(name).alias(name) for name in hits])
+    model = {"user_vectors": user_vectors, "deal_vectors": deal_vectors}
     written = open_tables(spark, output).publish(
-        {"recommendations": recommendations, "related_deals": learned["related"], "recommendations_quality": quality}
+        {"recommendations": recommendations, "recommendations_quality": quality, **model}
     )
     return written["recommendations"]
 
 
 def liked_deals(tables: Tables) -> DataFrame:
-    """Each user with each existing deal that they saved or shared, its item, and the id of their ``first_action``."""
+    """Each user with each existing deal that they saved or shared, and the id of their ``first_action``.
+
+    The ``product`` is the deal's item, or the deal itself if it has none.
+    """
     actions = tables["user_deals"].where(F.col("type").isin("saved", "shared")).dropna(subset=USER_AND_DEAL)
     likes = actions.groupBy(*USER_AND_DEAL).agg(F.min("id").alias("first_action"))
-    return likes.join(tables["deals"].select(F.col("id").alias("id_deals"), "id_items"), "id_deals")
+    product = F.coalesce(F.concat(F.lit("item "), "id_items"), F.concat(F.lit("deal "), "id"))
+    return likes.join(tables["deals"].select(F.col("id").alias("id_deals"), product.alias("product")), "id_deals")
+
+
+def _learn_vectors(
+    training: DataFrame, rows: int, users: DataFrame, products: DataFrame, deals: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """A ``vector`` for each user, and for each deal that of its product with a ``weight``."""
+    factors = [no_rows(training.sparkSession, "struct<id:int,features:array<float>>")] * 2
+    if rows:
+        pairs = training.join(users, "id_users").join(products, "product").select("user", "item").distinct()
+        blocks = 1 + math.ceil(rows / _LIKES_PER_BLOCK)
+        als = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
+        model = als.fit(materialize(pairs.withColumn("rating", F.lit(1.0))))
+        factors = [model.userFactors, model.itemFactors]
+    vector = F.transform("features", lambda value: F.rint(value / _VECTOR_UNIT))
+    by_user, by_item = (found.select("id", vector).toDF(key, "vector") for found, key in zip(factors, ["user", "item"]))
+    weight = (F.col("fans") / F.sqrt("product_fans") * _VECTOR_UNIT**2).alias("weight")
+    return (
+        materialize(users.join(by_user, "user").select("id_users", "vector")),
+        materialize(deals.join(products.join(by_item, "item"), "product").select("id_deals", "vector", weight)),
+    )
 
 
-def _anchored(likes: DataFrame, *keep: str) -> DataFrame:
-    """Each like once under its deal and once under its item, as ``is_item`` and ``anchor``."""
-    return likes.select(*keep, F.expr("stack(2, false, id_deals, true, id_items) AS (is_item, anchor)")).dropna()
+def _best_unseen(users: DataFrame, deals: DataFrame, likes: DataFrame, count: int) -> DataFrame:
+    """Score every deal for every user, in tiles. Each like goes to the one tile in which it rules a deal out."""
+    sides = {"id_users": users.count() // TILE_SIDE + 1, "id_deals": deals.count() // TILE_SIDE + 1}
 
+    def in_tiles(rows: DataFrame) -> DataFrame:
+        for key, blocks in sides.items():
+            every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+            own_block = F.pmod(F.hash(key), F.lit(blocks))
+            rows = rows.withColumn(f"{key}_block", own_block if key in rows.columns else every_block)
+        return rows
 
-def _related_deals(histories: DataFrame, deals: DataFrame) -> DataFrame:
-    strand = F.pmod(F.xxhash64("id_deals"), F.ceil(F.col("history") / LONGEST_HISTORY))
-    nearby = Window.partitionBy("id_users", strand).orderBy("first_action").rowsBetween(-CONTEXT, CONTEXT)
-    context = F.collect_list("id_deals").over(nearby).alias("context")
-    contexts = _anchored(materialize(histories.select("id_deals", "id_items", context)), "context")
-    anchor = ["anchor", "is_item"]
-    together = contexts.select(*anchor, F.explode("context").alias("id_deals")).groupBy(*anchor, "id_deals").count()
-    weighed = together.join(deals, "id_deals").withColumn("weight", F.col("count") * F.sqrt("fans"))
-    totals = contexts.groupBy(*anchor).agg(F.sum(F.array_size("context")).alias("total"))
-    strongest = top_per_group(weighed, anchor, [F.desc("weight"), "id_deals"], RELATED_DEALS).join(totals, anchor)
-    return strongest.select(*anchor, "id_deals", (F.col("weight") / F.sqrt("total")).alias("weight"))
+    tile = [f"{key}_block" for key in sides]
+    vectors = union_all([in_tiles(users), in_tiles(deals)]).groupBy(*tile)
+    scored = vectors.cogroup(in_tiles(likes.select(*USER_AND_DEAL)).groupBy(*tile)).applyInArrow(
+        lambda tile_vectors, tile_likes: _best_in_tile(tile_vectors, tile_likes, count),
+        "id_users bigint, id_deals bigint, score double",
+    )
+    best = top_per_group(scored, ["id_users"], [F.desc("score"), "id_deals"], count)
+    return best.select("id_users", "rank", "id_deals", "score")
+
+
+def _best_in_tile(vectors: pa.Table, likes: pa.Table, count: int) -> pa.Table:
+    users, deals = (vectors.filter(vectors[key].is_valid()).sort_by(key) for key in USER_AND_DEAL)
+    deal_ids, weights = deals["id_deals"].to_numpy(), deals["weight"].to_numpy()
+    matrix = deals["vector"].combine_chunks().flatten().to_numpy().reshape(len(deals), ALS_SETTINGS["rank"])
+    liked = likes.group_by("id_users").aggregate([("id_deals", "list")]).to_pydict()
+    liked = dict(zip(liked["id_users"], liked["id_deals_list"]))
+    rows = []
+    for user, vector in zip(users["id_users"].to_pylist(), users["vector"].to_numpy()):
+        scores = matrix @ vector * weights
+        scores[np.searchsorted(deal_ids, liked.get(user, []))] = -np.inf
+        lowest = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
+        best = np.flatnonzero((scores >= lowest) & np.isfinite(scores))
+        rows += [(user, deal_ids[at], scores[at]) for at in best[np.argsort(-scores[best], kind="stable")[:count]]]
+    row_type = pa.struct({"id_users": pa.int64(), "id_deals": pa.int64(), "score": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(rows, row_type))
 
 
 def _most_popular_unseen(training: DataFrame, users: DataFrame, deals: DataFrame, count: int) -> DataFrame:
@@ -101,20 +154,5 @@ def _most_popular_unseen(training: DataFrame, users: DataFrame, deals: DataFrame
     wanted = blocks.hint("rebalance").select("id_users", F.explode(places).alias("place"))
     # Spark takes exploded rows to be as few as those they came from, and would otherwise broadcast them.
     candidates = wanted.hint("merge").join(deals, "place")
-    best = top_per_group(candidates.join(training, USER_AND_DEAL, "left_anti"), ["id_users"], ["place"], count)
-    return best.select(*USER_AND_DEAL, (F.col("fans") / users.agg(F.sum("history")).scalar()).alias("share"))
-
-
-def _recommend(histories: DataFrame, related: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    def units(score: Column) -> Column:
-        return F.ceil(score / _SCORE_UNIT).alias("units")
-
-    personal = _anchored(histories, "id_users", "history").distinct().join(related, ["anchor", "is_item"])
-    terms = [
-        personal.select(*USER_AND_DEAL, units(F.col("weight") / F.sqrt("history"))),
-        popular.select(*USER_AND_DEAL, units(F.col("share") * POPULARITY_WEIGHT)),
-        histories.select(*USER_AND_DEAL, F.lit(True).alias("liked")),
-    ]
-    scores = union_all(terms).groupBy(*USER_AND_DEAL).agg(F.sum("units").alias("units"), F.max("liked").alias("liked"))
-    best = top_per_group(scores.where(F.isnull("liked")), ["id_users"], [F.desc("units"), "id_deals"], count)
-    return best.select("id_users", "rank", "id_deals", (F.col("units") * _SCORE_UNIT).alias("score"))
+    unseen = candidates.join(training, USER_AND_DEAL, "left_anti")
+    return top_per_group(unseen, ["id_users"], ["place"], count).select(*USER_AND_DEAL)

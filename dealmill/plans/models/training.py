@@ -1,11 +1,10 @@
-"""What the models share: the split into training and held-out rows, vocabularies, and storing a model."""
+"""What the models share: the split into training and held-out rows, repeatable sums, and storing a model."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +20,9 @@ def is_held_out(id_column: str) -> Column:
     return F.col(id_column) % HELD_OUT_EVERY == 0
 
 
-def commonest_terms(rows: DataFrame, terms: Column, most: int, least_rows: int = 1) -> dict[str, int]:
-    """At most ``most`` terms with the number of rows that have each. Ties go by spelling, so any run picks the same."""
-    counts = rows.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").count()
-    return dict(counts.where(F.col("count") >= least_rows).orderBy(F.desc("count"), "term").limit(most).collect())
-
-
-def term_counter(vocabulary: dict[str, int], terms_column: str, vector_column: str) -> CountVectorizerModel:
-    """The stage that counts the terms of a vocabulary. It must have one, so an empty vocabulary gets the empty term."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], terms_column, vector_column)
+def exact_sum(value: Column) -> Column:
+    """A sum to nine decimals that, unlike one of floats, does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(18,9)")).cast("double")
 
 
 def publish_model(

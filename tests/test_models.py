@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out rows, never see held-out answers, and cope with odd and missing input."""
 
+import itertools
 import math
 import random
 import statistics
@@ -65,7 +66,8 @@ def test_list_prices_beat_the_median_markup(spark, large, output):
     quality = open_tables(spark, output)["list_price_quality"].first()
     assert (quality.error, quality.baseline_error) == pytest.approx((error, baseline), rel=0.01)
 
-    stored = load_model(spark, output, "list_price"), open_tables(spark, output)["item_list_prices"]
+    tables = open_tables(spark, output)
+    stored = load_model(spark, output, "list_price"), tables["list_price_tags"], tables["item_list_prices"]
     again = estimate_list_prices(list_price_inputs(open_tables(spark, large)), *stored)
     assert bag((row.id, row.estimate) for row in rows) <= bag(again.select("id", "estimate"))
 
@@ -86,6 +88,21 @@ def test_predictions_on_odd_deals_ignore_the_held_out_answers(spark, odd, land,
     assert original.items() <= predictions(land(**tables)).items()
 
 
+def test_the_rarest_of_many_brands_decides_for_its_deals(spark, land):
+    """Each of 450 brands has 20 deals, and even ones sell out and double the price. Two rarer ones do likewise."""
+    brand_of = {deal: deal // 20 for deal in range(9_000)} | {deal: deal // 10 for deal in range(9_000, 9_020)}
+    kinds = [{"status": "sold out", "list_price": Decimal(20)}, {"status": "live", "list_price": Decimal(11)}]
+    deals = [{"id": deal, "sale_price": Decimal(10), **kinds[brand % 2]} for deal, brand in brand_of.items()]
+    deals[9_011]["list_price"] = Decimal(9_999_999)
+    links = [{"id": deal, "id_deals": deal, "id_brands": brand} for deal, brand in brand_of.items()]
+    source = land(deals=deals, deal_brands=links)
+
+    chances = dict(sell_out_model(spark, source).select("id", "probability").collect())
+    assert chances[9_010] < 0.2 and chances[9_000] > 0.8
+    estimates = dict(list_price_model(spark, source).select("id", "estimate").collect())
+    assert (estimates[9_000], estimates[9_010]) == pytest.approx((20, 11), rel=0.15)
+
+
 def checked_hits(result, source):
     """Checks the shape of the recommendations, and returns their held-out hits and those of the most popular deals."""
     _, likes = run_sql(LIKES, source)
@@ -115,8 +132,8 @@ def test_recommendations_beat_popularity(spark, sample, output):
     assert hits > baseline and (quality.hits, quality.baseline_hits) == (hits, baseline)
 
 
-def test_recommendations_are_whole_and_repeatable_when_histories_are_split(spark, odd, land, monkeypatch):
-    monkeypatch.setattr(recommendations, "LONGEST_HISTORY", 8)
+def test_recommendations_are_whole_and_repeatable_when_scored_in_many_tiles(spark, odd, land, monkeypatch):
+    monkeypatch.setattr(recommendations, "TILE_SIDE", 8)
     result = recommendations.deal_recommendations(spark, odd)
     checked_hits(result, odd)
     reversed_source = land(**{name: rows[::-1] for name, rows in odd_tables().items()})
@@ -134,6 +151,13 @@ def test_clusters_recover_kinds_of_product_and_name_them(spark, land):
         assert (row["items"], row.typical_price) == (20, 10 ** (row.id % 3 + 1))
 
 
+def test_words_beyond_the_commonest_thousands_decide_the_clusters(spark, land):
+    everywhere = " ".join(map("".join, itertools.product("bcdfghklmnprs", repeat=3)))
+    items = [{"id": n, "description": everywhere, "specs": ["kettle", "tent"][n % 2]} for n in range(10)]
+    clustered = item_clusters(spark, land(catalog_items=items), clusters=2).collect()
+    assert len({row.cluster for row in clustered}) == len({(row.id % 2, row.cluster) for row in clustered}) == 2
+
+
 def test_clusters_agree_with_the_sellers_shelves_which_they_never_saw(spark, sample):
     _, shelves = run_sql(
         """
