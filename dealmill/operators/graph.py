@@ -1,44 +1,75 @@
 """Connected components and nearest labelled members, in graphs given as rows of ``member`` and ``group``.
 
-Members of one group are neighbours. The pairs within a group are never formed, so a group may be of any size.
-Both operators shrink the graph with joins, and hand only pieces of at most ``task_rows`` rows to a single task, where
-a long chain costs one pass instead of one Spark job per link.
+Members of one group are neighbours. The pairs within a group are never formed, so a group may be of any size. Both
+operators take the same steps on a graph of any size, and no task ever holds more than one block of it.
 """
 
-import math
+import heapq
 import sys
 from collections import defaultdict
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.joins import skew_join
-from dealmill.operators.rows import union_all
 from dealmill.sources.scratch import materialize, materialize_counted
 
-# The functions that run in tasks travel with them, so executors need not have this package installed.
+# The function that runs in tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_ROWS = 250_000
-
-# Splitting a graph into components costs several breadth-first steps, so it is tried less often as they go on.
-_STEPS_BETWEEN_SPLITS = 8
-
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` that has a neighbour, with the ``component`` it belongs to, named after one of its members."""
-    hubs = memberships.groupBy("group").agg(F.min("member").alias("b"))
-    return connected_pairs(skew_join(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b"))
+    return connected_pairs(_spokes(memberships))
 
 
 def connected_pairs(edges: DataFrame) -> DataFrame:
-    """Like ``connected_components``, for a graph given as edges from ``a`` to ``b``.
+    """Like ``connected_components``, for a graph given as edges from ``a`` to ``b``."""
+    return _lineages(edges).select("member", F.get("lineage", 0).alias("component"))
+
+
+def nearest_labels(memberships: DataFrame, labelled: DataFrame, block_rows: int = 100_000) -> DataFrame:
+    """For each ``member`` that can reach a labelled one: the fewest ``hops``, and the lowest ``label`` that near.
+
+    ``labelled`` has one row of ``member`` and bigint ``label`` for each member at distance 0. The memberships are cut
+    into blocks that keep neighbours together. In each pass, every block that has news spreads it as far as it reaches,
+    and joins then carry it one hop further, into other blocks (Yan et al., "Blogel", 2014). A chain thus takes one pass
+    for each block that it crosses, not one for each hop.
+    """
+    located = memberships.join(_lineages(_spokes(memberships)), "member").orderBy("lineage", "group")
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows))
+    blocks = materialize(located.select("member", "group", block.alias("block")))
+    at_home = F.struct(F.lit(0), "label").cast("struct<hops:int,label:bigint>")
+    known = news = labelled.select("member", at_home.alias("way"))
+    schema, way = known.schema.toNullable(), F.col("way")
+    while True:
+        starts = materialize(blocks.join(news, "member").select("block", "member", "way"))
+        reached = blocks.groupBy("block").cogroup(starts.groupBy("block")).applyInArrow(_spread, schema)
+        known = materialize(known.union(reached).groupBy("member").agg(F.min(way).alias("way")))
+
+        nearest = blocks.join(known, "member").groupBy("group").agg(F.min(way).alias("way"))
+        offers = skew_join(blocks, nearest, ["group"]).groupBy("member")
+        offers = offers.agg(F.min(way.withField("hops", way["hops"] + 1)).alias("offer")).join(known, "member", "left")
+        better = offers.where(way.isNull() | (F.col("offer") < way)).select("member", F.col("offer").alias("way"))
+        news, count = materialize_counted(better)
+        if not count:
+            return known.select("member", "way.label", "way.hops")
+
+
+def _spokes(memberships: DataFrame) -> DataFrame:
+    """Edges from each member to the smallest of its group."""
+    hubs = memberships.groupBy("group").agg(F.min("member").alias("b"))
+    return skew_join(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b")
+
+
+def _lineages(edges: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``lineage``: the names that it took as the graph was contracted, the last one first.
 
     Every node takes the name of one neighbour until no edge is left. The passes take turns: the smallest name collapses
     a star at once, and the lowest hash shrinks even a path by a constant factor (Bögeholz, Brand and Todor, 2020), so
-    the passes are logarithmic and ever smaller.
+    the passes are logarithmic and ever smaller. The longer two lineages agree, the closer their members lie.
     """
     edges, remaining = materialize_counted(edges.where(F.col("a") != F.col("b")))
     renamings = []
@@ -46,38 +77,13 @@ def connected_pairs(edges: DataFrame) -> DataFrame:
         renamings.append(materialize(_lowest_neighbours(edges, len(renamings))))
         edges, remaining = materialize_counted(_contracted(edges, renamings[-1]))
 
-    names = renamings.pop() if renamings else edges
-    for renaming in reversed(renamings):
-        renamed = renaming.join(names.toDF("name", "later"), "name", "left")
-        names = renamed.select("node", F.coalesce("later", "name").alias("name"))
-    return (materialize(names) if renamings else names).toDF("member", "component")
-
-
-def nearest_labels(memberships: DataFrame, labelled: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """For each ``member`` that can reach a labelled one: the fewest ``hops``, and the lowest ``label`` that near.
-
-    ``labelled`` has one row of ``member`` and bigint ``label`` for each member at distance 0. A breadth-first step
-    by joins settles all their neighbours. What is still open falls apart into pieces; the small ones are finished
-    within tasks, and only those too large for that take further steps.
-    """
-    frontier, hops = labelled.withColumn("hops", F.lit(0)), 0
-    settled = [frontier]
-    schema = frontier.schema.toNullable()
-    while True:
-        for _ in range(min(hops + 1, _STEPS_BETWEEN_SPLITS)):
-            hops += 1
-            reached, memberships = _spread(memberships, frontier)
-            frontier = materialize(reached.withColumn("hops", F.lit(hops)))
-            settled.append(frontier)
-
-        pieces, large = _pieces(memberships, task_rows)
-        # With nulls among them, pandas would turn the labels into floats.
-        without_nulls = {name: F.coalesce(name, F.lit(0)) for name in ("label", "hops")}
-        searched = pieces.join(frontier, "member", "left").withColumns(without_nulls)
-        settled.append(searched.groupBy("task").applyInPandas(_breadth_first, schema))
-        if large is None or large.join(frontier, "member", "left_semi").isEmpty():
-            return union_all(settled)
-        memberships = large
+    last = renamings.pop() if renamings else edges.toDF("node", "name")
+    lineages = last.select("node", F.array("name").alias("lineage"))
+    for depth, renaming in enumerate(reversed(renamings), start=1):
+        later = F.coalesce("later", F.array_repeat("name", depth))
+        renamed = renaming.join(lineages.toDF("name", "later"), "name", "left")
+        lineages = renamed.select("node", F.array_append(later, F.col("name")).alias("lineage"))
+    return (materialize(lineages) if renamings else lineages).toDF("member", "lineage")
 
 
 def _lowest_neighbours(edges: DataFrame, turn: int) -> DataFrame:
@@ -95,46 +101,19 @@ def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     return apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _spread(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members next to the frontier with their lowest label, and the memberships of the groups it did not touch."""
-    marked = memberships.join(frontier.select("member", "label"), "member", "left")
-    touched = marked.where(F.isnotnull("label")).groupBy("group").agg(F.min("label").alias("label"))
-    others = materialize(skew_join(marked.where(F.isnull("label")).drop("label"), touched, ["group"], "left"))
-    reached = others.where(F.isnotnull("label")).groupBy("member").agg(F.min("label").alias("label"))
-    return reached, others.where(F.isnull("label")).select("member", "group")
-
-
-def _pieces(memberships: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The memberships of small components, each with the ``task`` that gets it, and those of large components."""
-    rows = memberships.count()
-    if rows <= task_rows:
-        return memberships.withColumn("task", F.lit(0)), None
-    components = connected_components(memberships)
-    placed = memberships.join(components, "member")
-    sized = materialize(skew_join(placed, placed.groupBy("component").count(), ["component"]))
-    is_small = F.col("count") <= task_rows
-    task = F.pmod(F.xxhash64("component"), F.lit(8 * math.ceil(rows / task_rows)))
-    return sized.where(is_small).withColumn("task", task), sized.where(~is_small).select("member", "group")
-
-
-def _breadth_first(piece: pd.DataFrame) -> pd.DataFrame:
-    """Search on from the members with ``hops`` above 0, which all have the same, and return those newly reached."""
-    groups_of, members_of = defaultdict(list), defaultdict(list)
-    for member, group in zip(piece["member"], piece["group"]):
-        groups_of[member].append(group)
-        members_of[group].append(member)
-    start = piece[piece["hops"] > 0]
-    frontier, hops = dict(zip(start["member"], start["label"])), piece["hops"].max()
-    seen, found = set(frontier), []
-    while frontier:
-        hops += 1
-        reached = {}
-        for member, label in sorted(frontier.items(), key=lambda entry: entry[1]):
+def _spread(block: pa.Table, starts: pa.Table) -> pa.Table:
+    """The best ``way`` from the starts to each member that they reach within a block."""
+    groups_of, members_of, best = defaultdict(list), defaultdict(list), {}
+    if len(starts):
+        for member, group in zip(block["member"].to_pylist(), block["group"].to_pylist()):
+            groups_of[member].append(group)
+            members_of[group].append(member)
+    waiting = sorted((row["way"]["hops"], row["way"]["label"], row["member"]) for row in starts.to_pylist())
+    while waiting:
+        hops, label, member = heapq.heappop(waiting)
+        if member not in best:
+            best[member] = {"member": member, "way": {"hops": hops, "label": label}}
             for group in groups_of[member]:
                 for neighbour in members_of.pop(group, ()):
-                    if neighbour not in seen:
-                        seen.add(neighbour)
-                        reached[neighbour] = label
-        found += [(member, label, hops) for member, label in reached.items()]
-        frontier = reached
-    return pd.DataFrame(found, columns=["member", "label", "hops"])
+                    heapq.heappush(waiting, (hops + 1, label, neighbour))
+    return pa.Table.from_pylist(list(best.values()), starts.select(["member", "way"]).schema)

@@ -158,8 +158,8 @@ def test_connected_components(spark, memberships):
     assert set(map(frozenset, found.values())) == {members for members in expected if len(members) > 1}
 
 
-@pytest.mark.parametrize("task_rows", [24, 1_000])
-def test_nearest_labels(spark, memberships, task_rows):
+@pytest.mark.parametrize("block_rows", [24, 1_000])
+def test_nearest_labels(spark, memberships, block_rows):
     labels = {"h1": 2**60 + 1, "h2": 2**60 + 3, **{f"s{n}": 100 - n for n in range(0, 60, 9)}}
     best = {}
     for start, label in labels.items():
@@ -168,7 +168,7 @@ def test_nearest_labels(spark, memberships, task_rows):
     found = nearest_labels(
         spark.createDataFrame(memberships, "member string, group string"),
         spark.createDataFrame(labels.items(), "member string, label bigint"),
-        task_rows,
+        block_rows,
     )
     assert bag(found) == bag((member, label, hops) for member, (hops, label) in best.items())
 
