@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NOT_JSON = object()
+_LARGEST_VALUE = 1 << 28
+_SPACE = re.compile(r"[ \t\n\r]*")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -29,10 +31,17 @@ class _Verbatim(str):
 _JSON_TYPES = {type(None): "null", bool: "boolean", _Verbatim: "number", str: "string", list: "array", dict: "object"}
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is strict JSON, however deeply it is nested."""
+    return _per_text(lambda body: _load(body) is not _NOT_JSON, "boolean")(_if_may_be_json(text)).eqNullSafe(True)
+
+
 def indented(text: Column) -> Column:
-    """A JSON text rewritten with one member per line and two spaces per level. Null if it is not strict JSON."""
-    may_be_json = text.rlike(r'\A\s*(?:[-\d"\[{]|true|false|null)')
-    return _per_text(_indent, "string")(F.when(may_be_json, text))
+    """A JSON text rewritten with one member per line and two spaces per level. Null if it is not strict JSON.
+
+    Indentation grows with the square of the depth. A text that it would blow up beyond what a row can carry stays compact.
+    """
+    return _per_text(_indent, "string")(_if_may_be_json(text))
 
 
 def object_members(text: Column) -> Column:
@@ -49,6 +58,10 @@ def field_counts(text: Column, member: str | None = None) -> Column:
     return _per_text(lambda body: _count_fields(body, member), result_type)(text)
 
 
+def _if_may_be_json(text: Column) -> Column:
+    return F.when(text.rlike(r'\A\s*(?:[-\d"\[{]|true|false|null)'), text)
+
+
 def _per_text(function: Callable[[str], object], result_type: str) -> Callable[[Column], Column]:
     @F.pandas_udf(result_type)
     def read_json(texts: pd.Series) -> pd.Series:
@@ -62,12 +75,62 @@ def _refuse(constant: str):
 
 
 def _load(text: str):
+    decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse)
     try:
-        return json.loads(text, parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return _load_with_stack(text, decoder)
+    except ValueError:
         return _NOT_JSON
 
 
+def _load_with_stack(text: str, decoder: json.JSONDecoder):
+    """What ``decoder`` would give without a limit on depth. It is left only the strings, numbers and constants."""
+    top = []
+    containers, may_close, wants_value, at = [top], False, True, _SPACE.match(text).end()
+    while wants_value or len(containers) > 1:
+        inner = containers[-1]
+        if may_close and text.startswith("}" if isinstance(inner, dict) else "]", at):
+            containers.pop()
+            wants_value, at = False, at + 1
+        elif not wants_value:
+            may_close, wants_value, at = False, True, _after(",", text, at)
+        else:
+            if isinstance(inner, dict):
+                _after('"', text, at)
+                key, at = decoder.raw_decode(text, at)
+                at = _after(":", text, _SPACE.match(text, at).end())
+            may_close, wants_value = True, text.startswith(("[", "{"), at)
+            value, at = ([] if text[at] == "[" else {}, at + 1) if wants_value else decoder.raw_decode(text, at)
+            if isinstance(inner, dict):
+                inner[key] = value
+            else:
+                inner.append(value)
+            containers += [value] * wants_value
+        at = _SPACE.match(text, at).end()
+    if at < len(text):
+        raise ValueError("Text follows the document.")
+    return top[0]
+
+
+def _after(expected: str, text: str, at: int) -> int:
+    if not text.startswith(expected, at):
+        raise ValueError(f"Expected {expected} at {at}.")
+    return _SPACE.match(text, at + 1).end()
+
+
+def _indentation(document) -> int:
+    """About how many spaces indenting a document takes."""
+    spaces, depth, level = 0, 0, [document]
+    while level:
+        containers = [value for value in level if isinstance(value, (dict, list))]
+        spaces += 2 * depth * (len(level) + len(containers))
+        level = [child for value in containers for child in (value.values() if isinstance(value, dict) else value)]
+        depth += 1
+    return spaces
+
+
 def _dump(document, pretty: bool) -> str:
     """Write a loaded document. A stack stands in for recursion, so that any depth that loads is also written."""
     pieces, pending = [], [(document, "\n" if pretty else "")]
@@ -97,7 +160,7 @@ def _encodable(text: str) -> str:
 
 def _indent(text: str) -> str | None:
     document = _load(text)
-    return None if document is _NOT_JSON else _dump(document, pretty=True)
+    return None if document is _NOT_JSON else _dump(document, pretty=_indentation(document) < _LARGEST_VALUE)
 
 
 def _members(text: str) -> list[dict] | None:

@@ -1,7 +1,8 @@
 """Labelled product facts, such as width or material, from features and specs in prose, broken HTML or broken JSON.
 
 Markup that sets a label apart is first rewritten as ``label: value`` on a line of its own. The text is then cut into
-statements, and each statement is tried against the patterns below. All of it runs as regular expressions in the JVM.
+statements, which end with a sentence or where the next label starts. A statement gives its labelled fact, and one for
+each phrase in it. Labels and values may be of any length. All of it runs as regular expressions in the JVM.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ _NUMBER = r"\d++(?:,\d\d\d)*+(?:\.\d+)?"
 _UNIT = rf"(?:{'|'.join(UNITS)})(?![\p{{L}}\d])"
 _QUANTITY = rf"(?<![\w.]){_NUMBER}[ -]?{_UNIT}"
 
+# Words that may precede a material without naming it, and words that end its name.
+_PRAISE = r"an?|the|\d+%|(?:high|top)[ -](?:quality|grade)|quality|premium|finest|durable|sturdy|genuine|real|pure"
+_JOINING = "and|or|but|with|without|for|in|on|at|to|by|from|as|so|that|which|this|these|it|is|are|has|have"
+_MATERIAL_WORD = rf"(?!(?:{_JOINING})\b)\p{{L}}[\p{{L}}-]*+"
+
 # Facts that prose states without a colon: a label, and a pattern whose group is the value.
 PHRASES = [
     ("width", rf"\bwidth (?:of |is )?({_QUANTITY})"),
@@ -53,14 +59,34 @@ PHRASES = [
     ("voltage", rf"(?<![\w.])({_NUMBER}[ -]?volts?)\b"),
     ("warranty", rf"(?<![\w.])({_NUMBER}[ -](?:year|month)s?) (?:limited )?(?:cover|warranty|guarantee)\b"),
     ("model", r"\bmodel (?:no\.? |number )?([\p{L}-]*+\d[\p{L}\d-]*)"),
-    ("material", r"\bmade (?:of|from) ((?:stainless |solid |cast )?\p{L}+)"),
+    ("material", rf"\bmade (?:of|from) (?:(?:{_PRAISE}),? )*+({_MATERIAL_WORD}(?: {_MATERIAL_WORD})*+)"),
 ]
 
-_QUOTED_PAIR = r"""["']([^"'{}\[\]\n]{1,80})["']\s*:\s*(?:"((?:[^"\\]++|\\.)*+)"|'([^']*+)'|(-?\d[\d.]*|true|false))"""
-_MARKED_LABEL = r"(?i)<(b|strong|th|dt)\b[^<>]*>([^<>:]{1,40}):?\s*</\1>\s*:?"
-_CELL_LABEL = r"(?i)<tr\b[^<>]*>\s*<td\b[^<>]*>([^<>:]{1,40}):?\s*(?:</td>)?\s*(?=<td)"
-_STATEMENT_END = r"[\n;|•]|(?<![Nn]o)[.!?](?:\s|\z)"
-_LABELLED = r"\A(\p{L}[\p{L}\d_/()-]*+(?: [\p{L}\d_/()-]++){0,3}) ?: ?(?!//)(\S.*)\z"
+_QUOTED_PAIR = r"""["']([^"'{}\[\]\n]++)["']\s*:\s*(?:"((?:[^"\\]++|\\.)*+)"|'([^']*+)'|(-?\d[\d.]*|true|false))"""
+_LABEL_WORD = r"[\p{L}\d_/()-]"
+_COLON = r":(?!//|(?<=\d:)\d)"
+_LABEL = rf"\p{{L}}[{_LABEL_WORD} ]*+(?={_COLON})"
+_KNOWN_LABEL = "|".join(dict.fromkeys([*(label for label, _ in PHRASES), "colou?r", "size", "finish", "brand"]))
+
+# Markup around a label, and what it becomes. Bold text without a colon may be mere emphasis, so it is a label only if it
+# is a known one, or if a number or a name follows.
+_MARKED_LABELS = [
+    (r"(?i)<(th|dt)\b[^<>]*>([^<>:]++):?\s*</\1>\s*:?", "\n$2: "),
+    (r"(?i)<(b|strong)\b[^<>]*>([^<>:]++)(?::\s*</\1>|</\1>\s*:|</\1>(?=\s*+(?-i:[\d\p{Lu}])))", "\n$2: "),
+    (rf"(?i)<(b|strong)\b[^<>]*>\s*({_KNOWN_LABEL})\s*</\1>", "\n$2: "),
+    (r"(?i)<tr\b[^<>]*>\s*<td\b[^<>]*>([^<>:]++):?\s*(?:</td>)?\s*(?=<td)", "\n$1: "),
+    (rf"(?<=>)\s*+(?=<\w[^<>]*+>\s*+{_LABEL})", "\n"),
+]
+# Where one statement ends and the next starts, from the surest sign to the weakest: the end of a sentence, a comma before
+# a label, a quantity before a capitalised label, the last capital before a second colon, and the last word before one.
+_BREAKS = [
+    r"()(?:[;|•]|(?<![Nn]o)[.!?](?:\s|\z))",
+    rf"(), *+(?=\p{{Lu}}|[^\p{{Lu}},:\n]++:)(?={_LABEL})",
+    rf"({_COLON} *+(?i:{_QUANTITY})) ++(?=\p{{Lu}})(?={_LABEL})",
+    rf"({_COLON}(?=[^:\n]++{_COLON})[^:\n]*[^\s:]) ++(?=\p{{Lu}}{_LABEL_WORD}*+(?: \p{{Ll}}{_LABEL_WORD}*+)*+ ?{_COLON})",
+    rf"({_COLON}[^:\n]*[^\s:]) ++(?=\p{{L}}{_LABEL_WORD}*+ ?{_COLON})",
+]
+_LABELLED = rf"\A({_LABEL}): ?(\S.*)\z"
 
 
 def spec_attribute_extraction(spark: SparkSession, source: str) -> DataFrame:
@@ -96,9 +122,12 @@ def extract_facts(texts: DataFrame) -> DataFrame:
 
 
 def _statements(text: Column) -> Column:
-    text = F.regexp_replace(text, _QUOTED_PAIR, "\n$1: $2$3$4\n")
-    text = F.regexp_replace(F.regexp_replace(text, _MARKED_LABEL, "\n$2: "), _CELL_LABEL, "\n$1: ")
-    return F.transform(F.split(plain_text(text), _STATEMENT_END), _unescaped)
+    for pattern, replacement in [(_QUOTED_PAIR, "\n$1: $2$3$4\n"), *_MARKED_LABELS]:
+        text = F.regexp_replace(text, pattern, replacement)
+    text = F.regexp_replace(plain_text(text), r"[\s\xA0&&[^\n]]++", " ")
+    for pattern in _BREAKS:
+        text = F.regexp_replace(text, pattern, "$1\n")
+    return F.transform(F.split(text, "\n"), _unescaped)
 
 
 def _unescaped(statement: Column) -> Column:
@@ -108,10 +137,10 @@ def _unescaped(statement: Column) -> Column:
 
 
 def _facts(statement: Column) -> Column:
-    def fact(label: Column, pattern: str, group: int) -> Column:
-        return F.struct(label.alias("label"), F.regexp_extract(statement, pattern, group).alias("value"))
+    def found(label: Column, pattern: str, group: int) -> Column:
+        values = F.regexp_extract_all(statement, F.lit(pattern), group)
+        return F.transform(values, lambda value: F.named_struct(F.lit("label"), label, F.lit("value"), value))
 
-    labelled = fact(F.lower(F.regexp_extract(statement, _LABELLED, 1)), _LABELLED, 2)
-    phrased = [fact(F.lit(label), f"(?i){phrase}", 1) for label, phrase in PHRASES]
-    may_be_phrased = statement.rlike(r"(?i)\d|\bmade ")
-    return F.when(statement.rlike(_LABELLED), F.array(labelled)).when(may_be_phrased, F.array(*phrased))
+    labelled = found(F.lower(F.trim(F.regexp_extract(statement, _LABELLED, 1))), _LABELLED, 2)
+    phrased = F.concat(*[found(F.lit(label), f"(?i){phrase}", 1) for label, phrase in PHRASES])
+    return F.concat(labelled, F.when(statement.rlike(r"(?i)\d|\bmade "), phrased).otherwise(F.array()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.cells import features_cell
-from dealmill.functions.free_json import indented, object_members
+from dealmill.functions.free_json import indented, is_json, object_members
 from dealmill.operators.numbering import fresh_id
 from dealmill.operators.rows import elements
 from dealmill.sources.scratch import materialize
@@ -27,7 +27,7 @@ def features_render(spark: SparkSession, source: str) -> DataFrame:
 
 def features_is_json(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every item whether its whole features text is strict JSON."""
-    return features_render(spark, source).select("id", "is_json")
+    return open_tables(spark, source)["catalog_items"].select("id", is_json(F.col("features")).alias("is_json"))
 
 
 def item_feature_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

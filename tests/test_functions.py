@@ -1,5 +1,6 @@
 """The row-level rules, against values worked out by hand. The corrupted texts are made up for the tests."""
 
+import json
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -103,6 +104,25 @@ def test_deeply_nested_json_does_not_fail_the_job(check):
     check(lambda given: free_json.indented(given).isNotNull(), {"[" * 1_200 + "]" * 1_200: True, "[" * 90_000: False})
 
 
+def test_json_of_any_depth_is_recognized(check):
+    deep = "[" * 20_000 + "]" * 20_000
+    check(free_json.is_json, {deep: True, '{"a":' * 50_000 + "1" + "}" * 50_000: True, deep + "]": False, None: False})
+    check(free_json.indented, {deep: deep})
+
+
+def test_loading_with_a_stack_agrees_with_the_json_module():
+    def outcome(load, *arguments):
+        try:
+            return [load(*arguments)]
+        except ValueError:
+            return []
+
+    # The damage is made up for the test: each piece in turn replaces each character of a good text.
+    good = ' {"a" : [1, {}, [ ], "x"], "b":{"c":null,"c":-2.5}} '
+    for body in (good[:cut] + piece + good[cut + 1 :] for cut in range(len(good)) for piece in ["", *'[]{}",:1 ']):
+        assert outcome(free_json._load_with_stack, body, json.JSONDecoder()) == outcome(json.loads, body)
+
+
 def test_object_members(check):
     given = '{"s":"a\\"b","n":1.50,"o":{"z": 1, "a": [true]},"s":"é","none":null}'
     members = [("s", "é"), ("n", "1.50"), ("o", '{"z":1,"a":[true]}'), ("none", None)]

@@ -147,6 +147,28 @@ def test_facts_are_found_in_prose_and_in_broken_markup(spark):
         "Prose. " * 20_000 + "Color: Red. Color: Red": [("color", "Red", None, None)],
         "A model of good taste, in 3 weeks at https://shop.example": [],
         "": [],
+        **dict.fromkeys(
+            [
+                "Width: 40 cm, Net Height: 30 cm, Material: light oak",
+                "Width: 40 cm Net Height: 30 cm Material: light oak",
+                "material: light oak width: 40 cm, net height: 30 cm",
+                "Material: light oak Net height: 30 cm; Width: 40 cm",
+                "<span>Width: 40 cm</span><span>Material: light oak</span> <span>net height: 30 cm</span>",
+            ],
+            [("width", "40 cm", 40.0, "cm"), ("net height", "30 cm", 30.0, "cm"), ("material", "light oak", None, None)],
+        ),
+        "Colors: red, green, Ships at: 12:30": [("colors", "red, green", None, None), ("ships at", "12:30", None, None)],
+        "Maximum load of the top shelf: 20 kg": [("maximum load of the top shelf", "20 kg", 20.0, "kg")],
+        f"<th>{'very ' * 30}long</th>x": [(f"{'very ' * 30}long", "x", None, None)],
+        "Frame: made of oak and 40 cm wide": [
+            ("frame", "made of oak and 40 cm wide", None, None),
+            ("material", "oak", None, None),
+            ("width", "40 cm", 40.0, "cm"),
+        ],
+        "One is 2 cm wide and one 3 cm wide": [("width", "2 cm", 2.0, "cm"), ("width", "3 cm", 3.0, "cm")],
+        "Made of high quality leather": [("material", "leather", None, None)],
+        "<b>Great</b> for every kitchen<br><b>Color</b> red": [("color", "red", None, None)],
+        "Note: " + "Many Words " * 20_000: [("note", ("Many Words " * 20_000).strip(), None, None)],
     }
     facts = extract_facts(spark.createDataFrame(enumerate(cases), "case int, text string"))
     assert bag(facts) == bag((case, *fact) for case, expected in enumerate(cases.values()) for fact in expected)
