@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator, Mapping
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,9 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.llm.arrays import binary_array, flat_bytes, text_slices
+from dealmill.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
 from dealmill.llm.columns import whole_text
-from dealmill.llm.token_ids import ID_TYPE, WordCache
-
-# The pre-tokens of GPT-2: endings of contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from dealmill.llm.token_ids import ID_TYPE, SPLIT_PATTERN, WordCache
 
 # Printable ASCII stands for itself, and every other byte for a letter from U+0100 on.
 _BYTE_CHARACTERS = {byte: byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)}
@@ -102,23 +99,23 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", out
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary, model: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._whole = {token: [rank] for rank, token in enumerate(vocabulary.tokens)}
+        self._whole = {_spelled(token): [rank] for rank, token in enumerate(vocabulary.tokens) if token}
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated")
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """A pre-token that is a token gets its id, even where merges could not reach it. The others are merged."""
-        split = [[part.encode() for part in self._pre_tokens(word.decode())] for word in words]
-        compound = list({part for parts in split for part in parts if part not in self._whole})
-        merged = dict(zip(compound, self._processor.encode(list(map(_spelled, compound)), num_threads=1)))
-        ids = [[self._whole.get(part) or merged[part] for part in parts] for parts in split]
-        flat = chain.from_iterable(chain.from_iterable(ids))
-        counts = [sum(map(len, parts)) for parts in ids]
-        return [struct.pack(f"<{count}I", *islice(flat, count)) for count in counts]
+        """Merge every pre-token. One that is a token keeps that id, even where the merges stop short of it."""
+        split = [self._pre_tokens(word.decode()) for word in words]
+        pre_tokens = pa.array(chain.from_iterable(split), pa.large_binary()).dictionary_encode()
+        spelled = list(map(_spelled, pre_tokens.dictionary.to_numpy(zero_copy_only=False)))
+        merged = map(self._whole.get, spelled, self._processor.encode(spelled, num_threads=1))
+        ids = pa.array(merged, pa.large_list(pa.uint32())).take(pre_tokens.indices)
+        offsets = ids.offsets.to_numpy()[offsets_of(list(map(len, split)))] * ID_TYPE.itemsize
+        return binary_array(ids.values.to_numpy().view(np.uint8), offsets).to_numpy(zero_copy_only=False).tolist()
 
     def _pre_tokens(self, word: str) -> list[str]:
         """Libraries disagree on whether the newest characters are letters, so a tokenizer's own splits rare words."""
-        if "".join(word.split()).isprintable():
+        if word.isascii() or "".join(word.split()).isprintable():
             return self._pattern.findall(word)
         return [part for part, _ in self._splitter.pre_tokenize_str(word)]
 

@@ -18,6 +18,9 @@ from dealmill.llm.arrays import binary_array, flat_bytes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
+# The pre-tokens of GPT-2: endings of contractions, letters, digits, other signs, white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Whether a byte can be the last one of a white space character in UTF-8. All of those lie below U+3001.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 _CACHE_BYTES = 64 << 20
@@ -51,8 +54,8 @@ def id_array(ids: Column | str) -> Column:
 class WordCache:
     """Encodes texts word by word, and calls ``encode_words`` only for words that it has not seen lately.
 
-    A word starts at a space that follows anything but white space. The usual split pattern of byte-level BPE never
-    matches across such a place, nor looks across it, so the ids of the words in a row are those of the whole text.
+    A word starts at a space that follows anything but white space. ``SPLIT_PATTERN`` never matches across such a
+    place, nor looks across it, so the ids of the words in a row are those of the whole text.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
