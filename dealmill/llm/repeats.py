@@ -291,7 +291,11 @@ def _cut_up(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _packed(bits: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.array([np.packbits(some).tobytes() for some in np.split(bits, offsets[1:-1])], pa.binary())
+    counts = np.diff(offsets)
+    byte_offsets = offsets_of(-(-counts // 8))
+    padded = np.zeros(8 * byte_offsets[-1], bool)
+    padded[ranges(8 * byte_offsets[:-1], counts)] = bits
+    return _cut_up(np.packbits(padded), byte_offsets)
 
 
 def _unpacked(answers: pa.ChunkedArray, counts: Sequence[int]) -> np.ndarray:
