@@ -18,11 +18,23 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     task. Joining on a hash of the keys as well gives the join shuffles of its own. A side that turns out small is still
     broadcast. The keys must have the same types on both sides.
     """
+    # Longer than every other column name, so that it clashes with none.
     key_hash = "key_hash".rjust(1 + max(map(len, left.columns + right.columns)), "_")
     left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of each set of rows with the same ``key``, which is never null, where those are copies and copies are rare.
+
+    The repeated keys are found on that column alone, and only their rows are grouped. The others are not shuffled while
+    the repeated keys are few enough to broadcast; beyond that, both joins read one shuffle.
+    """
+    rows = rows.where(F.isnotnull(key))
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 class BlockedSide:
     """One side of many-to-many joins, with the rows of each crowded key dealt into blocks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import item_field
-from dealmill.operators.joins import skew_join
+from dealmill.operators.joins import skew_join, without_copies
 from dealmill.operators.numbering import number_in_order
 from dealmill.operators.rows import last_per_key
 from dealmill.schemas import DETAIL, OFFER, TABLES
@@ -32,7 +32,7 @@ def offer_scan(spark: SparkSession, source: str, output: str | None = None) -> D
 
     Writes the whole records as ``offer_details``, and ``unusable_responses`` with their bodies and faults.
     """
-    responses = open_tables(spark, source)["offer_responses"].dropDuplicates(["response_id"])
+    responses = without_copies(open_tables(spark, source)["offer_responses"], "response_id")
     decoded = decode_responses(responses, DETAIL).where(F.isnotnull("position") | F.isnotnull("fault"))
     written = open_tables(spark, output).publish_split(
         decoded,

@@ -1,7 +1,7 @@
 """From sightings to the flat values that the catalog stores.
 
-A sighting is a row of the offer log. Rows that were delivered twice are equal, so the jobs here project first and then
-take the distinct rows, which shuffles only what they return.
+A sighting is a row of the offer log. Rows that were delivered twice are equal, so jobs with narrow results project first
+and then take the distinct rows. Those with long texts group only the rows whose id is repeated.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.dates import database_date_text, parse_date_text
 from dealmill.functions.offers import deal_values, is_sound, item_values, reject_reason
+from dealmill.operators.joins import without_copies
 from dealmill.sources.tables import open_tables
 
 
 def offer_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write each sighting whole to ``accepted_offers``, or with its reason to ``rejected_offers``; list the latter."""
-    sightings = open_tables(spark, source)["offer_log"].dropDuplicates(["arrival_id"])
+    sightings = without_copies(open_tables(spark, source)["offer_log"], "arrival_id")
     written = open_tables(spark, output).publish_split(
         sightings.withColumn("reason", reject_reason()),
         F.when(F.isnull("reason"), "accepted_offers").otherwise("rejected_offers"),
@@ -29,7 +30,9 @@ def offer_rejects(spark: SparkSession, source: str, output: str | None = None) -
 
 def item_rows(spark: SparkSession, source: str) -> DataFrame:
     """Flatten each sound sighting into the twelve item columns of the catalog."""
-    return per_sighting(sound_sightings(spark, source), item_values())
+    values = [value.alias(name) for name, value in item_values().items()]
+    sightings = without_copies(open_tables(spark, source)["offer_log"], "arrival_id")
+    return sightings.where(is_sound()).select("arrival_id", *values)
 
 
 def deal_rows(spark: SparkSession, source: str) -> DataFrame:
