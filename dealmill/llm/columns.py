@@ -18,6 +18,11 @@ def id_order(id_column: str) -> Column:
     return F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def unused_names(rows: DataFrame, *stems: str) -> list[str]:
     """Names for working columns that clash with none of ``rows``."""
     taken = {name.lower() for name in rows.columns}

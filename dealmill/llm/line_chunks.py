@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.llm.columns import id_order, unused_names
+from dealmill.llm.columns import column_named, id_order, unused_names
 from dealmill.operators.joins import skew_join
 from dealmill.sources.scratch import materialize
 
@@ -50,13 +50,20 @@ def remove_repeated_chunks(
     repeated = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1)
     suspects = skew_join(chunks, repeated, ["chunk_hash"], "left_semi").groupBy(*_DOCUMENT)
     suspects = materialize(suspects.agg(F.collect_set("span").alias("suspects")))
-    firsts = _first_occurrences(texts.join(suspects, _DOCUMENT))
+
+    def joined_with(lists: DataFrame, how: str) -> DataFrame:
+        # The lists grow with the corpus and Spark cannot estimate their size, so it must not broadcast them.
+        return keyed.join(lists.toDF(order, text_hash, removed).hint("shuffle_hash"), [order, text_hash], how)
+
+    # Naming every column keeps the optimizer from pruning any here, so both joins read one shuffle of the documents.
+    nulls = F.array(*[column_named(name).isNull() for name in docs.columns])
+    suspected = joined_with(suspects, "inner").select(order, text_hash, text_column, removed, nulls)
+    firsts = _first_occurrences(suspected.toDF(*_DOCUMENT, "text", "suspects", "nulls"))
     later = F.transform(F.sort_array(F.array_except("suspects", F.coalesce("firsts", F.array()))), _unpacked)
-    removals = suspects.join(firsts, _DOCUMENT, "left").select(*_DOCUMENT, later).toDF(order, text_hash, removed)
+    removals = suspects.join(firsts, _DOCUMENT, "left").select(*_DOCUMENT, later)
 
     loses_lines = F.array_size(removed) > 0
-    result = keyed.join(removals, [order, text_hash], "left")
-    result = result.withColumn(lines, F.when(loses_lines, F.split(text_column, "\n")))
+    result = joined_with(removals, "left").withColumn(lines, F.when(loses_lines, F.split(text_column, "\n")))
     rest = F.array_join(_lines_outside(F.col(lines), F.col(removed)), "\n")
     return result.withColumns(
         {
@@ -107,8 +114,8 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
         return F.struct(span.alias("span"), F.array_join(chunk, "\n").cast("binary").alias("chunk"))
 
     chunks = texts.withColumn("lines", F.split("text", "\n"))
-    chunks = chunks.select(*_DOCUMENT, F.inline_outer(F.transform("suspects", with_text)))
-    firsts = chunks.groupBy("chunk").agg(F.min(F.struct(*_DOCUMENT, "span")).alias("first")).select("first.*")
+    chunks = chunks.select(*_DOCUMENT, "nulls", F.inline_outer(F.transform("suspects", with_text)))
+    firsts = chunks.groupBy("chunk").agg(F.min(F.struct(*_DOCUMENT, "span", "nulls")).alias("first")).select("first.*")
     return firsts.groupBy(*_DOCUMENT).agg(F.collect_list("span").alias("firsts"))
 
 
