@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import count, groupby, islice
+from itertools import chain, count, groupby, islice
 from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from dealmill.llm.arrays import text_slices
+from dealmill.llm.columns import whole_text
 from dealmill.llm.token_ids import ID_TYPE, id_array
+from dealmill.llm.tokenizer_file import TokenizerFile
 from dealmill.sources.scratch import materialize
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, is_open boolean"
@@ -38,14 +41,17 @@ def pack(
     window: int = 2048,
     separator: int | None = None,
     *,
+    tokenizer: TokenizerFile | None = None,
     open_windows: int = 64,
     slack: int = 8,
     id_column: str = "doc_id",
     ids_column: str = "ids",
+    text_column: str = "text",
 ) -> DataFrame:
     """Place the ids of all documents, each followed by ``separator``, in sequences of at most ``window`` ids.
 
-    ``ids_column`` is binary (see ``token_ids``). Returns one row per piece: the document's id, ``start`` (its ids before
+    The ids are those in the binary ``ids_column`` (see ``token_ids``), or else those that ``tokenizer`` gives for
+    ``text_column``, which saves moving them. Returns one row per piece: the document's id, ``start`` (its ids before
     the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence, gapless from 0) and ``ids``.
     Each id lies in exactly one piece.
 
@@ -54,22 +60,23 @@ def pack(
     ``slack=window`` short documents are never cut. The pieces are written to shared storage before they are merged, so
     a lost executor cannot make two steps see different windows.
 
-    Null ids count as none, and give a piece of the separator alone, or no piece without one. Every row is packed,
+    Null counts as empty, and gives a piece of the separator alone, or no piece without one. Every row is packed,
     whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     if window < 1 or open_windows < 1 or slack < 0:
         raise ValueError("The window and the number of open windows must be positive, and the slack not negative.")
-    rows = docs.select(F.col(id_column).alias("document"), F.col(ids_column).alias("ids"))
+    rows = docs.select(id_column, whole_text(text_column) if tokenizer else ids_column).toDF("document", "content")
     schema = StructType([StructField("document", rows.schema[0].dataType), *StructType.fromDDL(_PIECE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
     ending = b"" if separator is None else np.array([separator], ID_TYPE).tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shelf = Shelf(window, open_windows, slack, TaskContext.get().partitionId() << _COUNTER_BITS)
+        encode = tokenizer.encoder() if tokenizer else iter
         documents = (
             Piece.whole(document, (ids.as_py() or b"") + ending)
             for batch in batches
-            for document, ids in zip(batch["document"].to_pylist(), batch["ids"])
+            for document, ids in zip(batch[0].to_pylist(), chain.from_iterable(map(encode, text_slices(batch[1]))))
         )
         emitted = (full for document in documents for full in shelf.place(document))
         while some := list(islice(emitted, _TOKENS_PER_BATCH // window + 1)):
@@ -79,7 +86,8 @@ def pack(
     def merge_group(pieces: pa.Table) -> pa.Table:
         return pa.table(_as_rows(merge_windows(_as_windows(pieces, window), slack), arrow_schema, is_open=False))
 
-    pieces = materialize(rows.mapInArrow(pack_partition, schema))
+    # With short pages, the scan for the open windows skips the ids of all others.
+    pieces = materialize(rows.mapInArrow(pack_partition, schema), {"parquet.page.row.count.limit": "200"})
     group = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / _PARTITIONS_PER_MERGE)
     merged = pieces.where("is_open").withColumn("group", group).groupBy("group").applyInArrow(merge_group, schema)
     return pieces.where("NOT is_open").union(merged).drop("is_open").withColumnRenamed("document", id_column)

@@ -18,7 +18,7 @@ from dealmill.llm.packing import pack
 from dealmill.llm.quality import fit_quality
 from dealmill.llm.repeats import remove_repeats
 from dealmill.llm.token_ids import id_count, vocabulary_path
-from dealmill.llm.tokenizer_file import tokenize
+from dealmill.llm.tokenizer_file import TokenizerFile
 from dealmill.llm.toxicity import ClassifierChain, fit_toxicity
 from dealmill.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 
@@ -122,8 +122,8 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize documents and pack them, each followed by the separator, into sequences of 2,048 tokens."""
-    tokenized = tokenize(docs, vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
-    return pack(tokenized, SEQUENCE_TOKENS, SEPARATOR_ID)
+    tokenizer = TokenizerFile(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
+    return pack(docs, SEQUENCE_TOKENS, SEPARATOR_ID, tokenizer=tokenizer)
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:

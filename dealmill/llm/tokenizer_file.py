@@ -1,57 +1,113 @@
-"""Token ids by a ``tokenizer.json`` file of the ``tokenizers`` library."""
+"""Token ids by a ``tokenizer.json`` file of the ``tokenizers`` library.
+
+That library spends most of its time on offsets that are not needed here. So where the file provably describes a plain
+byte-level BPE, ordinary words are encoded from the same merges by ``tiktoken``, several times faster.
+"""
 
 from __future__ import annotations
 
 import json
-from array import array
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.llm.arrays import binary_array, text_slices
 from dealmill.llm.columns import whole_text
-from dealmill.llm.token_ids import WordCache
+from dealmill.llm.token_ids import ID_TYPE, SPLIT_PATTERN, WordCache
+
+# The bytes that a byte-level vocabulary spells as themselves. The others take the characters from U+0100 on, in order.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Ends each word when many are encoded in one call. The few words that hold it, or are very long, go one by one.
+_WORD_END = "\x00"
+_LONG_WORD = 1_000
+
+
+class TokenizerFile:
+    """A tokenizer that adds no special tokens, and neither truncates nor pads. Only the submitting machine reads it."""
+
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+        self._ranks = _plain_ranks(self._definition)
+        self._added = [token["content"] for token in json.loads(self._definition).get("added_tokens") or []]
+
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their ids (see ``token_ids``), for use within one task."""
+        tokenizer = None
+
+        def encode_one(text: bytes) -> bytes:
+            nonlocal tokenizer
+            if tokenizer is None:
+                tokenizer = tokenizers.Tokenizer.from_str(self._definition)
+                tokenizer.no_truncation()
+                tokenizer.no_padding()
+            return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+        if self._ranks is None:
+            return lambda texts: pa.array(map(encode_one, texts.cast(pa.binary()).to_pylist()), pa.large_binary())
 
+        end = max(self._ranks.values()) + 1
+        merger = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={_WORD_END: end})
+        find_special = re.compile("|".join(map(re.escape, [_WORD_END, *self._added])).encode()).search
 
-def tokenize(docs: DataFrame, path: str, text_column: str = "text", output: str = "ids") -> DataFrame:
+        def encode_words(words: list[bytes]) -> list[bytes]:
+            odd = {word: encode_one(word) for word in words if len(word) > _LONG_WORD or find_special(word)}
+            joined = _WORD_END.encode().join([*(b"" if word in odd else word for word in words), b""])
+            ids = merger.encode_to_numpy(joined.decode(), allowed_special="all").astype(ID_TYPE)
+            ends = np.flatnonzero(ids == end)
+            offsets = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
+            merged = binary_array(ids[ids != end].view(np.uint8), offsets).to_numpy(zero_copy_only=False)
+            return list(map(odd.get, words, merged))
+
+        return WordCache(encode_words).encode
+
+
+def tokenize(docs: DataFrame, tokenizer: TokenizerFile, text_column: str = "text", output: str = "ids") -> DataFrame:
     """Add the ids of each whole text as the binary column ``output`` (see ``token_ids``), or replace that column.
 
-    No special tokens are added, and nothing is truncated or padded. A null text counts as empty. Every row is handled
-    alone, without a shuffle. Only the submitting machine needs the file.
+    A null text counts as empty. Every row is handled alone, without a shuffle.
     """
-    definition = Path(path).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
 
     @F.arrow_udf("binary")
     def tokenize_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = tokenizers.Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_each(texts: list[bytes]) -> list[bytes]:
-            encodings = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
-            return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-        cache = WordCache(encode_each)
+        encode = tokenizer.encoder()
         for texts in batches:
-            ids = cache.encode(texts) if by_word else pa.array(encode_each(texts.cast(pa.binary()).to_pylist()))
-            yield ids.cast(pa.binary())
+            yield pa.concat_arrays(list(map(encode, text_slices(texts)))).cast(pa.binary())
 
     # Marked so that the optimizer does not tokenize again for each use of the column.
     return docs.withColumn(output, tokenize_texts.asNondeterministic()(whole_text(text_column)))
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, for which ``WordCache`` gives the ids of the whole text."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+def _plain_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token, if merging words by lowest id gives what the tokenizer gives for whole texts.
+
+    It does if nothing but ``SPLIT_PATTERN`` precedes the merges, their results have ascending ids, and the merges make
+    each token whole. Two neighbours that spell a token are then always the very pair that its merge names.
+    """
+    settings = json.loads(definition)
+    splitter, model, added = settings.get("pre_tokenizer") or {}, settings["model"], settings.get("added_tokens") or []
+    is_plain = (
+        settings.get("normalizer") is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
+        and not (splitter.get("add_prefix_space") or model.get("dropout") or model.get("ignore_merges"))
         and not any(" " in token["content"] or token["rstrip"] for token in added)
     )
+    if not is_plain:
+        return None
+
+    others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    byte_of = dict(zip(_PRINTABLE_BYTES, _PRINTABLE_BYTES)) | dict(zip(count(0x100), others))
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    tokens, ids = [*map(chr, byte_of), *merged], [model["vocab"][token] for token in merged]
+    split = tokenizers.Tokenizer.from_str(definition).model.tokenize
+    if ids != sorted(set(ids)) or any([part.value for part in split(token)] != [token] for token in tokens):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}

@@ -88,7 +88,7 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert bag(assemble(pieces, 8).drop("sequence_id")) == bag(expected)
 
 
-def test_the_sample_is_packed_whole_and_tight(spark, sample):
+def test_the_sample_is_packed_whole_and_tight(spark, sample, vocabularies):
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     docs = pq.read_table(f"{sample}/documents.parquet").to_pylist()
     ids = {row["doc_id"]: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for row in docs}

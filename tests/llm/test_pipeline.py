@@ -10,7 +10,7 @@ from tests.llm.samples import assert_clashing_columns_survive, documents, prose,
 
 
 @pytest.fixture
-def folder(spark, tmp_path):
+def folder(spark, tmp_path, vocabularies):
     labels = [(doc_id, 1, int(doc_id % 4 == 0)) for doc_id in range(100)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)

@@ -9,13 +9,15 @@ import tiktoken
 import tokenizers
 from pyspark.errors import PythonException
 
-from dealmill.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from dealmill.llm.byte_bpe import Vocabulary, decode, encode
 from dealmill.llm.queries import bpe_round_trip
-from dealmill.llm.token_ids import id_array, vocabulary_path
-from dealmill.llm.tokenizer_file import tokenize
+from dealmill.llm.token_ids import SPLIT_PATTERN, id_array, vocabulary_path
+from dealmill.llm.tokenizer_file import TokenizerFile, tokenize
 from tests.compare import bag
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -80,7 +82,7 @@ def test_other_columns_and_no_rows(spark, vocabulary):
 def test_a_tokenizer_file_gives_the_ids_of_whole_texts(spark, rows, name):
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary_path(name))
     expected = [(doc_id, packed(tokenizer.encode(text or "", add_special_tokens=False).ids)) for doc_id, text in rows]
-    assert bag(tokenize(documents(spark, rows), vocabulary_path(name)).drop("text")) == bag(expected)
+    assert bag(tokenize(documents(spark, rows), TokenizerFile(vocabulary_path(name))).drop("text")) == bag(expected)
 
 
 def test_the_sample_makes_the_round_trip(spark, sample, vocabulary):
