@@ -20,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
+from dealmill.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices, use_small_batches
 from dealmill.llm.columns import whole_text
 from dealmill.llm.token_ids import ID_TYPE, SPLIT_PATTERN, WordCache
 
@@ -68,6 +68,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", o
     Each match of ``SPLIT_PATTERN`` is encoded by itself, and there are no special tokens. A null or empty text has no
     ids. Every row is handled alone, without a shuffle, so repeated rows stay repeated and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     model = vocabulary.sentencepiece_model()
 
     @F.arrow_udf("binary")
@@ -85,6 +86,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", out
 
     Null or no ids give no bytes. An id that the vocabulary lacks fails the job.
     """
+    use_small_batches(rows.sparkSession)
     model = vocabulary.sentencepiece_model()
 
     @F.arrow_udf("binary")
