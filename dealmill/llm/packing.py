@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from dealmill.llm.arrays import text_slices
+from dealmill.llm.arrays import text_slices, use_small_batches
 from dealmill.llm.columns import whole_text
 from dealmill.llm.token_ids import ID_TYPE, id_array
 from dealmill.llm.tokenizer_file import TokenizerFile
@@ -33,6 +33,8 @@ _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, of
 _COUNTER_BITS = 33
 _PARTITIONS_PER_MERGE = 32
 _TOKENS_PER_BATCH = 1 << 20
+# A writer buffers one row group. With short pages, the scan for the open windows skips the ids of all others.
+_PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "100"}
 _ROOM = attrgetter("room")
 
 
@@ -86,8 +88,8 @@ def pack(
     def merge_group(pieces: pa.Table) -> pa.Table:
         return pa.table(_as_rows(merge_windows(_as_windows(pieces, window), slack), arrow_schema, is_open=False))
 
-    # With short pages, the scan for the open windows skips the ids of all others.
-    pieces = materialize(rows.mapInArrow(pack_partition, schema), {"parquet.page.row.count.limit": "200"})
+    use_small_batches(docs.sparkSession)
+    pieces = materialize(rows.mapInArrow(pack_partition, schema), _PARQUET_OPTIONS)
     group = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / _PARTITIONS_PER_MERGE)
     merged = pieces.where("is_open").withColumn("group", group).groupBy("group").applyInArrow(merge_group, schema)
     return pieces.where("NOT is_open").union(merged).drop("is_open").withColumnRenamed("document", id_column)
