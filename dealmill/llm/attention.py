@@ -35,13 +35,15 @@ class GatedAttention:
         return cls(weights | {name: np.zeros(size) for name, size in zeros.items()})
 
     @classmethod
-    def fit(cls, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0):
+    def fit(cls, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int) -> GatedAttention:
         """Minimise the log loss of the bags by Adam on small batches, with a rate that falls to zero."""
-        random = np.random.default_rng(seed)
+        random = np.random.default_rng(0)
         network = cls.initial(instances.shape[1], random)
+        if not len(labels):
+            return network
         means, squares = ({name: 0.0 for name in network.weights} for _ in range(2))
         sizes = np.diff(offsets)
-        for step in range(1, steps + 1 if len(labels) else 1):
+        for step in range(1, steps + 1):
             bags = random.integers(len(labels), size=_BAGS_PER_STEP)
             bags, repeats = np.unique(bags, return_counts=True)
             batch = instances[ranges(offsets[bags], sizes[bags])].astype(np.float64)
@@ -51,7 +53,8 @@ class GatedAttention:
                 means[name] = _MEAN_MEMORY * means[name] + (1 - _MEAN_MEMORY) * gradient
                 squares[name] = _SQUARE_MEMORY * squares[name] + (1 - _SQUARE_MEMORY) * gradient**2
                 mean, square = means[name] / (1 - _MEAN_MEMORY**step), squares[name] / (1 - _SQUARE_MEMORY**step)
-                network.weights[name] -= rate * (mean / (np.sqrt(square) + 1e-8) + _WEIGHT_DECAY * network.weights[name])
+                network.weights[name] *= 1 - rate * _WEIGHT_DECAY
+                network.weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
         return network
 
     def predict(self, instances: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

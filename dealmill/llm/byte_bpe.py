@@ -1,8 +1,8 @@
 """Byte-level BPE, run by SentencePiece on a model that is written straight from a table of ranks.
 
 SentencePiece merges the adjacent pair of characters or pieces whose union scores highest, leftmost first. With one
-printable character for each byte, a score of minus the rank, and no normalisation, that is the merge order of byte-level
-BPE. Nothing is trained, and a piece's id is its rank.
+printable character for each byte, a score of minus the rank, and no normalisation, that is the merge order of
+byte-level BPE. Nothing is trained, and a piece's id is its rank.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Vocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))})
 
     def sentencepiece_model(self) -> bytes:
-        """The serialised ``ModelProto``. Pieces that are no token have a space in their name, so no text spells them."""
+        """The serialised ``ModelProto``. A piece that is no token has a space in its name, so no text spells it."""
         pieces = [
             (_spelled(token), -rank, _NORMAL_PIECE) if token else (f"<unused {rank}>", 0, _CONTROL_PIECE)
             for rank, token in enumerate(self.tokens)

@@ -1,8 +1,8 @@
 """Removing repeated runs of lines, cut where their content says. Everything here is a built-in Spark expression.
 
-A rolling hash over the hashes of the last few lines is taken at every line, and a chunk starts wherever it is lower than
-at all lines nearby. Such a cut depends on the neighbouring lines alone, so a passage is cut in the same places whatever
-precedes it, and an inserted line disturbs only the chunks beside it.
+A rolling hash over the hashes of the last few lines is taken at every line, and a chunk starts wherever it is lower
+than at all lines nearby. Such a cut depends on the neighbouring lines alone, so a passage is cut in the same places
+whatever precedes it, and an inserted line disturbs only the chunks beside it.
 """
 
 from __future__ import annotations
@@ -31,14 +31,15 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Cut from the texts every chunk that occurs, byte for byte, earlier in its text or under a smaller id.
 
-    Returns every row of ``docs`` with what is left of its text, and with the column ``output``: the ``start`` and ``stop``
-    of each removed chunk, in lines of the original from 0. A column of that name is replaced. Lines end at line feeds.
-    A chunk has at least ``min_lines`` lines, and on average one less than twice as many; it is removed only if two of
-    them are not blank. The rolling hash covers ``window`` lines.
+    Returns every row of ``docs`` with what is left of its text, and with the column ``output``: the ``start`` and
+    ``stop`` of each removed chunk, in lines of the original from 0. A column of that name is replaced. Lines end at
+    line feeds. A chunk has at least ``min_lines`` lines, and on average one less than twice as many; it is removed only
+    if two of them are not blank. The rolling hash covers ``window`` lines.
 
     Null, empty and one-line texts stay as they are, and a text that loses all its lines is empty. Rows equal in id and
     text count as one occurrence and get the same result. A row without an id comes after all others. No rows give no
-    rows. Only chunks whose hash occurs twice are shuffled as text, and each task reduces their copies to one beforehand.
+    rows. Only chunks whose hash occurs twice are shuffled as text, and each task reduces their copies to one
+    beforehand.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk has at least two lines, and the rolling hash covers from 1 to 64.")

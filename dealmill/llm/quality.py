@@ -1,7 +1,7 @@
 """Document quality, learned from labels of whole documents by attending to their passages.
 
 Every text is cut into passages, and each is described by features that hold in any language. The network in
-``attention`` learns which passages decide, so a long document is neither cut off nor averaged into mush.
+``attention`` learns which passages decide, so one bad passage is not lost among many good ones.
 """
 
 from __future__ import annotations
@@ -38,22 +38,23 @@ class QualityModel:
         empty text is one empty passage. Every row is scored alone, without a shuffle, so equal texts get equal scores
         and no rows give no rows.
         """
-        names = ["score", "focus_start", "focus_stop", "focus_attention"]
 
         @F.arrow_udf("score double, focus_start long, focus_stop long, focus_attention double")
         def score_quality(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([pa.StructArray.from_arrays(self._judge(some), names) for some in text_slices(texts)])
+            return pa.concat_arrays([self._judge(some) for some in text_slices(texts)])
 
         # Marked so that a filter on the score does not make the optimizer compute it twice.
         return docs.withColumn(output, score_quality.asNondeterministic()(whole_text(text_column)))
 
-    def _judge(self, texts: pa.Array) -> list[np.ndarray]:
+    def _judge(self, texts: pa.Array) -> pa.Array:
         passages = Passages(texts)
+        predicted = self.network.predict(passages.features(), passages.offsets)
         # Matrix products round differently by a row's place in the batch, which the last digits would show.
-        scores, attention = (np.round(values, 9) for values in self.network.predict(passages.features(), passages.offsets))
+        scores, attention = (np.round(values, 9) for values in predicted)
         focus = np.lexsort((-attention, passages.rows))[passages.offsets[:-1]]
         start = passages.starts[focus] - passages.starts[passages.offsets[:-1]]
-        return [scores, start, start + passages.lengths[focus], attention[focus]]
+        columns = [scores, start, start + passages.lengths[focus], attention[focus]]
+        return pa.StructArray.from_arrays(columns, ["score", "focus_start", "focus_stop", "focus_attention"])
 
 
 def fit_quality(
@@ -70,7 +71,8 @@ def fit_quality(
     """Learn from the 0/1 or boolean ``label_column`` of ``labels`` how likely a text is to have the label 1.
 
     It learns from at most ``max_training_rows`` labelled documents and ``max_training_bytes`` of their features (see
-    ``labelled_sample``). Null labels are ignored. With one class every text tends to it, and without labels all get 0.5.
+    ``labelled_sample``). Null labels are ignored. With one class every text tends to it, and without labels all get
+    0.5.
     """
 
     def featurize(texts: pa.Array) -> pa.Array:
@@ -111,8 +113,11 @@ class Passages:
         self.lengths = np.diff(self.starts, append=len(self._data))
 
     def features(self) -> np.ndarray:
-        """For each passage: its bytes, word lengths and hashed words, how far back its words and word triples last
-        occurred in the text, and the sizes of passage and text."""
+        """One row of ``FEATURES`` numbers for each passage.
+
+        They are histograms of its bytes, word lengths and hashed words, and of how far back in the text its words and
+        word triples last occurred, followed by the sizes of passage and text.
+        """
         passages = np.arange(len(self.rows))
         byte_classes = np.frombuffer(self._data.tobytes().translate(_BYTE_CLASSES), np.uint8)
         words = Words(self._texts)

@@ -67,7 +67,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
-    """A chain over the two kinds of unwanted text that the labels know: ``spam``, which has quality 0, and ``toxic``."""
+    """A chain over the two kinds of unwanted text that the labels know: ``spam``, of quality 0, and ``toxic``."""
     return fit_toxicity(docs, labels.withColumn("spam", F.col("quality") == 0), ["spam", "toxic"])
 
 

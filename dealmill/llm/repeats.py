@@ -49,10 +49,11 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each text every byte within a string of ``length`` bytes that a document with a smaller id also holds.
 
-    Returns every row of ``docs`` with what is left of its text, and with the column ``output``: the ``start`` and ``stop``
-    of each longest removed run, in bytes of the original. A column of that name is replaced. Strings are judged on the
-    input and never cross documents. A character that loses a byte goes whole, unless ``as_bytes`` asks for the exact
-    remainder as a binary column. ``block_bytes`` sets the memory of a task and has no effect on the result.
+    Returns every row of ``docs`` with what is left of its text, and with the column ``output``: the ``start`` and
+    ``stop`` of each longest removed run, in bytes of the original. A column of that name is replaced. Strings are
+    judged on the input and never cross documents. A character that loses a byte goes whole, unless ``as_bytes`` asks
+    for the exact remainder as a binary column. ``block_bytes`` sets the memory of a task and has no effect on the
+    result.
 
     A null text stays null, and texts shorter than ``length`` stay as they are. Rows with one id take nothing from each
     other, nor does a text from itself. A row without an id comes after all others. No rows give no rows.
@@ -139,14 +140,14 @@ class _Block:
         texts, starts, stops = _spans(~kept, self.offsets)
         span_offsets = np.searchsorted(texts, np.arange(len(self.offsets)))
         rest = binary_array(self.data[kept], self.offsets - offsets_of(stops - starts)[span_offsets]).cast(pa.binary())
-        spans = pa.StructArray.from_arrays([starts - self.offsets[texts], stops - self.offsets[texts]], ["start", "stop"])
+        spans = pa.StructArray.from_arrays([ends - self.offsets[texts] for ends in (starts, stops)], ["start", "stop"])
         rows = self.rows.drop_columns(["order", "block"])
         rest = pc.if_else(rows["text"].is_valid(), rest, pa.scalar(None, pa.binary()))
         rows = rows.set_column(rows.schema.get_field_index("text"), "text", rest)
         return rows.append_column("spans", pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans))
 
     def _suspects(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The runs whose anchor another document has, and for each the first run with the same bytes to stand for it."""
+        """The runs whose anchor another document has, and for each its stand-in, the first with the same bytes."""
         shared = _unpacked(answers["shared"], np.diff(self.shard_offsets))
         some_owner = np.empty(len(self.anchors), np.int64)
         some_owner[self.anchor_of] = self.owners

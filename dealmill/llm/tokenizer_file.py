@@ -54,7 +54,8 @@ class TokenizerFile:
             return lambda texts: pa.array(map(encode_one, texts.cast(pa.binary()).to_pylist()), pa.large_binary())
 
         end = max(self._ranks.values()) + 1
-        merger = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={_WORD_END: end})
+        special = {_WORD_END: end}
+        merger = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=special)
         find_special = re.compile("|".join(map(re.escape, [_WORD_END, *self._added])).encode()).search
 
         def encode_words(words: list[bytes]) -> list[bytes]:

@@ -83,7 +83,8 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     host, path, length = F.col("host"), F.col("path"), F.col("path_length")
     shapes = [F.col("labels"), F.when(F.col("is_folder"), length), F.when(~F.col("is_folder"), length)]
-    labels, folders, others = (F.lit(found).cast("array<int>") for found in rules.agg(*map(F.collect_set, shapes)).first())
+    present = rules.agg(*map(F.collect_set, shapes)).first()
+    labels, folders, others = (F.lit(values).cast("array<int>") for values in present)
     lengths = F.array_union(
         F.filter(folders, lambda end: F.substring(path, end, 1) == "/"),
         F.filter(others, lambda end: end <= F.length(path)),

@@ -22,8 +22,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own, and some that need quoting.
 CLASHING_NAMES = (
-    "id order _order block shard lines _lines spans _spans _scores _removed_spans key_hash bucket component part vector "
-    "count copy _copy _dropped document _host _winner prefix column_0 lot a.b"
+    "id order _order block shard lines _lines spans _spans _scores _removed_spans key_hash bucket component "
+    "part vector count copy _copy _dropped document _host _winner prefix column_0 lot a.b"
 ).split() + ["with space"]
 
 

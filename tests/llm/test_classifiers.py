@@ -1,4 +1,5 @@
 import random
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_survive, docume
 
 FITS = {
     "quality.score": lambda docs, labels: fit_quality(docs, labels, "label", steps=100),
-    "toxicity.label": lambda docs, labels: fit_toxicity(docs, labels.withColumn("first", F.col("label")), ["first", "label"]),
+    "toxicity.label": lambda docs, labels: fit_toxicity(docs, labels.selectExpr("*", "label a"), ["a", "label"]),
 }
 
 
@@ -29,7 +30,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     labels = label_table(spark, [*((doc_id, doc_id % 2) for doc_id in range(5, 400)), (8, 1), (1, None), (None, 1)])
 
     def drawn(rows, **bounds):
-        data, _, known = labelled_sample(rows, labels, ["label"], lambda texts: texts, id_column="doc_id", text_column="text", **bounds)
+        columns = {"id_column": "doc_id", "text_column": "text"}
+        data, _, known = labelled_sample(rows, labels, ["label"], lambda texts: texts, **columns, **bounds)
         return list(zip(data.view("S4").astype(int).tolist(), known[:, 0]))
 
     everything = drawn(docs, max_rows=1_000, max_bytes=10_000)
@@ -74,7 +76,7 @@ def test_a_later_category_gains_from_the_earlier_ones():
     labels = np.array([[chance.random() < 0.3, chance.random() < 0.3] for _ in range(2_000)], float)
     # Made-up stand-ins for abusive words.
     texts = [
-        " ".join([prose(chance, 30), *(f"{kind}{chance.randrange(30)}" for kind, has in zip(["Rude", "grim"], row) if has)])
+        " ".join([prose(chance, 30), *(f"{kind}{chance.randrange(30)}" for kind in compress(["Rude", "grim"], row))])
         for row in labels
     ]
     labels = np.column_stack([labels, labels.max(axis=1)])
@@ -136,7 +138,8 @@ def test_quality_on_the_held_out_sample_whose_labels_have_no_influence(spark, sa
 
 def test_toxicity_on_held_out_documents_of_the_sample(spark, test_data):
     docs, labels = (read_table(spark, str(test_data / "sf0.1"), name) for name in ("documents", "labels"))
-    scored = toxicity_chain(docs, labels.where("doc_id % 5 != 0")).score(docs).join(labels.where("doc_id % 5 = 0"), "doc_id")
+    scored = toxicity_chain(docs, labels.where("doc_id % 5 != 0")).score(docs)
+    scored = scored.join(labels.where("doc_id % 5 = 0"), "doc_id")
     rejected = dict(scored.groupBy("toxic").agg(F.avg((F.col("toxicity.toxic") > 0.5).cast("int"))).collect())
     assert rejected[1] > 0.85 and rejected[0] < 0.01
 

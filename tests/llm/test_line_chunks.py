@@ -98,7 +98,8 @@ def test_no_documents(spark):
 def test_the_sample_agrees_with_brute_force_without_python_in_the_plan(spark, sample):
     rows = [tuple(row.values()) for row in pq.read_table(f"{sample}/documents.parquet").select([0, 1]).to_pylist()]
     expected = [
-        (doc_id, text, len(spans), sum(stop - start for start, stop in spans)) for doc_id, text, spans in brute_force(rows)
+        (doc_id, text, len(spans), sum(stop - start for start, stop in spans))
+        for doc_id, text, spans in brute_force(rows)
     ]
     found = line_dedup(spark, sample)
     assert bag(found) == bag(expected) and any(row[2] for row in expected)

@@ -20,7 +20,8 @@ def packed(ids):
 
 
 def tokenized(spark, rows):
-    return spark.createDataFrame([(doc_id, None if ids is None else packed(ids)) for doc_id, ids in rows], "doc_id long, ids binary")
+    rows = [(doc_id, None if ids is None else packed(ids)) for doc_id, ids in rows]
+    return spark.createDataFrame(rows, "doc_id long, ids binary")
 
 
 def sequence_lengths(pieces, window):

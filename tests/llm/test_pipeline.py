@@ -23,7 +23,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     lines, fresh = "\n".join(prose(chance, 8) for _ in range(6)), prose(chance, 100).upper()
     texts |= {101: "Grr! " + prose(chance, 150), 102: lines, 103: lines, 104: texts[1] + " end"}
     texts |= {105: fresh + texts[2], 106: None, 107: "", 108: prose(chance, 100_000), None: prose(chance, 20)}
-    docs = with_clashing_columns(documents(spark, [*texts.items(), (3, texts[3])]).withColumn("n_chars", F.length("text")))
+    docs = with_clashing_columns(documents(spark, [*texts.items(), (3, texts[3])]))
+    docs = docs.withColumn("n_chars", F.length("text"))
 
     left, columns = [set(texts)], docs.columns
     for _, stage in STAGES[:-1]:

@@ -57,7 +57,7 @@ def test_repeats_agree_with_brute_force(spark, length, block_bytes):
     chance = random.Random(length)
     passages = [prose(chance, chance.randrange(3, 60)) for _ in range(12)] + ["é😀" * 30, "ab" * 200, "\0" * 90]
     texts = [
-        "".join(chance.choice([prose(chance, 5), passage[chance.randrange(9) :]]) for passage in chance.sample(passages, 4))
+        "".join(chance.choice([prose(chance, 5), part[chance.randrange(9) :]]) for part in chance.sample(passages, 4))
         for _ in range(80)
     ]
     rows = list(enumerate(texts + ODD_TEXTS + ODD_TEXTS, start=-5))

@@ -36,7 +36,13 @@ def recall(found, expected):
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.integers(0, 999), st.integers(1, 200), st.integers(1, 9), st.sampled_from([0, 1, 700, 2**29]), st.integers(1, 12))
+@given(
+    seed=st.integers(0, 999),
+    rows=st.integers(1, 200),
+    length=st.integers(1, 9),
+    largest=st.sampled_from([0, 1, 700, 2**29]),
+    k=st.integers(1, 12),
+)
 def test_slices_give_the_exact_top_rows(seed, rows, length, largest, k):
     values = np.random.default_rng(seed).integers(-largest, largest + 1, size=(rows, length))
     ids, scores = BitSlicedSegment(build_index(np.arange(rows), values)).top(values[0], k, excluded_id=0)

@@ -62,7 +62,8 @@ def test_verdicts_agree_with_brute_force(spark, monkeypatch, prefixes_collide):
 
     rules = [(host(), path(), chance.choice(["allow", "block"])) for _ in range(80)]
     values = [f"http://{host()}{path()}" for _ in range(600)] + ["http://" + "a." * 20_000 + "b" + "/x" * 20_000]
-    assert bag(judge_urls(urls(spark, values), rule_table(spark, rules))) == bag(brute_force(url, rules) for url in values)
+    found = judge_urls(urls(spark, values), rule_table(spark, rules))
+    assert bag(found) == bag(brute_force(url, rules) for url in values)
 
 
 def test_odd_rules_no_rules_and_no_urls(spark):
