@@ -39,7 +39,8 @@ def is_json(text: Column) -> Column:
 def indented(text: Column) -> Column:
     """A JSON text rewritten with one member per line and two spaces per level. Null if it is not strict JSON.
 
-    Indentation grows with the square of the depth. A text that it would blow up beyond what a row can carry stays compact.
+    Indentation grows with the square of the depth. A text that it would blow up beyond what a row can carry stays
+    compact.
     """
     return _per_text(_indent, "string")(_if_may_be_json(text))
 

@@ -91,7 +91,7 @@ def resolve_ids(catalog: Tables, entity: Entity, named: DataFrame, above: int) -
     aggregation, so neither repeated stored keys nor an often named one multiply or skew anything. The stored keys are
     first cut down to the named ones, so a small load does not shuffle them.
     """
-    stored = catalog.or_empty(entity.table).select(entity.stored_key().alias(entity.key), F.col("id").alias("stored_id"))
+    stored = catalog.or_empty(entity.table).select(entity.stored_key(), "id").toDF(entity.key, "stored_id")
     named = named.select(entity.key).distinct()
     known = [
         named.select(entity.key, F.lit(True).alias("named"), F.lit(None).cast("bigint").alias("reserved_id")),

@@ -92,8 +92,8 @@ def log_crawled_offers(spark: SparkSession, source: str, output: str | None = No
     """Append the pairs of the runs not logged yet to the ``offer_log`` at ``output``, and summarize each new sighting.
 
     This hands a crawl to the jobs that read the log. Arrival ids go on from the log's highest, in the order of the
-    feed. A run must have landed whole before it is logged. The table ``logged_runs`` lists those that gave sightings, so
-    a run whose responses land after later runs were logged is logged then, and only once.
+    feed. A run must have landed whole before it is logged. The table ``logged_runs`` lists those that gave sightings,
+    so a run whose responses land after later runs were logged is logged then, and only once.
     """
     received, log = open_tables(spark, source), open_tables(spark, output)
     pages, responses = received["feed_pages"], received["offer_responses"]

@@ -29,10 +29,10 @@ def photo_download(
 ) -> DataFrame:
     """Fetch the photos of every loaded item, and store them at ``output`` as files and as the table ``photos``.
 
-    The files lie at their catalog paths, under ``images/``, so a report page in ``output`` finds them. The last sighting
-    that asks for a path gives its URL. A photo that is saved from that URL already is kept and not fetched again. Each
-    other URL is fetched once, however many paths show it, by default from the ``photo_files`` at ``source``. Failed and
-    missing photos are recorded without content, and tried again by the next run.
+    The files lie at their catalog paths, under ``images/``, so a report page in ``output`` finds them. The last
+    sighting that asks for a path gives its URL. A photo that is saved from that URL already is kept and not fetched
+    again. Each other URL is fetched once, however many paths show it, by default from the ``photo_files`` at
+    ``source``. Failed and missing photos are recorded without content, and tried again by the next run.
     """
     received, target = open_tables(spark, source), open_tables(spark, output)
     photo_source = photo_source or archived_photos(received["photo_files"])

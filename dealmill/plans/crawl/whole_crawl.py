@@ -26,8 +26,8 @@ def crawl_and_load(
     """Crawl the feed as a new run, fetch its details, merge them into the catalog, and fetch the photos it lacks.
 
     Pages, responses and the offer log are kept at ``source``; the catalog and, given a ``photo_source``, the photos at
-    ``output``, by default also ``source``. Every step skips what is done, so a new start finishes what a failed one left
-    as well. ``cap`` limits the ids that a run submits. Returns the batches and offers of each run that it loaded.
+    ``output``, by default also ``source``. Every step skips what is done, so a new start finishes what a failed one
+    left as well. ``cap`` limits the ids that a run submits. Returns the batches and offers of each run that it loaded.
     """
     output = output or source
     crawl_feed_pages(spark, source, page_source)

@@ -29,8 +29,8 @@ NAME_WORDS = 3
 def item_clusters(spark: SparkSession, source: str, output: str | None = None, clusters: int = 24) -> DataFrame:
     """Put each item into one of ``clusters`` clusters by spherical k-means on all its words and its price.
 
-    Publishes the model ``item_cluster``. Its quality table has the name, size and typical price of each cluster, and the
-    share of its items whose title has the first word of the name.
+    Publishes the model ``item_cluster``. Its quality table has the name, size and typical price of each cluster, and
+    the share of its items whose title has the first word of the name.
     """
     items = materialize(_described_items(open_tables(spark, source)))
     item_count, usual_level = items.agg(F.count("*"), F.coalesce(F.avg("price_level"), F.lit(0.0))).first()

@@ -31,8 +31,8 @@ ROBUST_PASSES = 2
 def sell_out_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Learn by logistic regression how likely a deal is to sell out, and predict it for the held-out deals.
 
-    Publishes the model ``sell_out`` and its ``sell_out_tags`` (see ``tags``), with the area under the ROC curve, and the
-    mean prediction beside the true sold-out share.
+    Publishes the model ``sell_out`` and its ``sell_out_tags`` (see ``tags``), with the area under the ROC curve, and
+    the mean prediction beside the true sold-out share.
     """
     teaches = ~is_held_out("id")
     deals = sell_out_inputs(open_tables(spark, source)).where(F.col("status").isin("live", "expired", "sold out"))
@@ -54,10 +54,10 @@ def sell_out_model(spark: SparkSession, source: str, output: str | None = None)
 def list_price_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate the list price of the deals that lack one, and of the held-out deals.
 
-    A robust regression learns the markup over the sale price, so that wild prices count but cannot dominate. Where other
-    deals of the item have a list price, the two opinions are weighed by how much each scatters. Publishes the model
-    ``list_price`` with its ``list_price_tags`` and ``item_list_prices``, and the mean absolute log error beside that of
-    applying the median markup to every deal.
+    A robust regression learns the markup over the sale price, so that wild prices count but cannot dominate. Where
+    other deals of the item have a list price, the two opinions are weighed by how much each scatters. Publishes the
+    model ``list_price`` with its ``list_price_tags`` and ``item_list_prices``, and the mean absolute log error beside
+    that of applying the median markup to every deal.
     """
     teaches = F.isnotnull("label") & ~is_held_out("id")
     deals = materialize(list_price_inputs(open_tables(spark, source)).withColumn("label", _markup()))
@@ -134,7 +134,7 @@ def _fit(regression: Estimator, training: DataFrame, measures: list[str]) -> Pip
 
 
 def _item_list_prices(training: DataFrame, model_variance: float) -> DataFrame:
-    """The weighted mean log list price of each item, and the ``trust`` from 0 to 1 that it earns against the regression."""
+    """The weighted mean log list price of each item, and its ``trust`` against the regression, from 0 to 1."""
     level, weight = F.log("list_price"), F.col("weight")
     known_level = (exact_sum(weight * level) / exact_sum(weight)).alias("known_level")
     items = materialize(

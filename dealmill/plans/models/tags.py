@@ -1,8 +1,8 @@
 """Turning the categories, brands and condition of a deal into a few numbers, however many different ones there are.
 
 Each tag's *effect* is how far the labels of its deals lie from the overall mean, shrunk towards zero for rare tags
-(Micci-Barreca, 2001). Effects are a table that is joined, so every tag has one. A training deal gets the effects learned
-from the other folds alone; otherwise a model would trust a rare tag for echoing the deal's own label.
+(Micci-Barreca, 2001). Effects are a table that is joined, so every tag has one. A training deal gets the effects
+learned from the other folds alone; otherwise a model would trust a rare tag for echoing the deal's own label.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """From sightings to the flat values that the catalog stores.
 
-A sighting is a row of the offer log. Rows that were delivered twice are equal, so jobs with narrow results project first
-and then take the distinct rows. Those with long texts group only the rows whose id is repeated.
+A sighting is a row of the offer log. Rows that were delivered twice are equal, so jobs with narrow results project
+first and then take the distinct rows. Those with long texts group only the rows whose id is repeated.
 """
 
 from __future__ import annotations

@@ -66,10 +66,11 @@ _QUOTED_PAIR = r"""["']([^"'{}\[\]\n]++)["']\s*:\s*(?:"((?:[^"\\]++|\\.)*+)"|'([
 _LABEL_WORD = r"[\p{L}\d_/()-]"
 _COLON = r":(?!//|(?<=\d:)\d)"
 _LABEL = rf"\p{{L}}[{_LABEL_WORD} ]*+(?={_COLON})"
+_CAPITALISED_LABEL = rf"\p{{Lu}}{_LABEL_WORD}*+(?: \p{{Ll}}{_LABEL_WORD}*+)*+"
 _KNOWN_LABEL = "|".join(dict.fromkeys([*(label for label, _ in PHRASES), "colou?r", "size", "finish", "brand"]))
 
-# Markup around a label, and what it becomes. Bold text without a colon may be mere emphasis, so it is a label only if it
-# is a known one, or if a number or a name follows.
+# Markup around a label, and what it becomes. Bold text without a colon may be mere emphasis, so it is a label only if
+# it is a known one, or if a number or a name follows.
 _MARKED_LABELS = [
     (r"(?i)<(th|dt)\b[^<>]*>([^<>:]++):?\s*</\1>\s*:?", "\n$2: "),
     (r"(?i)<(b|strong)\b[^<>]*>([^<>:]++)(?::\s*</\1>|</\1>\s*:|</\1>(?=\s*+(?-i:[\d\p{Lu}])))", "\n$2: "),
@@ -77,13 +78,14 @@ _MARKED_LABELS = [
     (r"(?i)<tr\b[^<>]*>\s*<td\b[^<>]*>([^<>:]++):?\s*(?:</td>)?\s*(?=<td)", "\n$1: "),
     (rf"(?<=>)\s*+(?=<\w[^<>]*+>\s*+{_LABEL})", "\n"),
 ]
-# Where one statement ends and the next starts, from the surest sign to the weakest: the end of a sentence, a comma before
-# a label, a quantity before a capitalised label, the last capital before a second colon, and the last word before one.
+# Where one statement ends and the next starts, from the surest sign to the weakest: the end of a sentence, a comma
+# before a label, a quantity before a capitalised label, the last capital before a second colon, and the last word
+# before one.
 _BREAKS = [
     r"()(?:[;|•]|(?<![Nn]o)[.!?](?:\s|\z))",
     rf"(), *+(?=\p{{Lu}}|[^\p{{Lu}},:\n]++:)(?={_LABEL})",
     rf"({_COLON} *+(?i:{_QUANTITY})) ++(?=\p{{Lu}})(?={_LABEL})",
-    rf"({_COLON}(?=[^:\n]++{_COLON})[^:\n]*[^\s:]) ++(?=\p{{Lu}}{_LABEL_WORD}*+(?: \p{{Ll}}{_LABEL_WORD}*+)*+ ?{_COLON})",
+    rf"({_COLON}(?=[^:\n]++{_COLON})[^:\n]*[^\s:]) ++(?={_CAPITALISED_LABEL} ?{_COLON})",
     rf"({_COLON}[^:\n]*[^\s:]) ++(?=\p{{L}}{_LABEL_WORD}*+ ?{_COLON})",
 ]
 _LABELLED = rf"\A({_LABEL}): ?(\S.*)\z"

@@ -58,7 +58,7 @@ class Write:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a published table lies. The rows in each folder of ``upserts`` replace all earlier ones of their ``keys``."""
+    """Where a published table lies. The rows in each of ``upserts`` replace all earlier ones of their ``keys``."""
 
     schema: dict
     folders: Folders
@@ -81,8 +81,8 @@ class TableFiles:
 class Tables:
     """One version of the tables at a location.
 
-    ``marks`` are small facts that jobs commit together with the data. ``origins`` has the version of each other location
-    that these tables go on from; what has landed there belongs to them too.
+    ``marks`` are small facts that jobs commit together with the data. ``origins`` has the version of each other
+    location that these tables go on from; what has landed there belongs to them too.
     """
 
     spark: SparkSession
@@ -134,8 +134,8 @@ class Tables:
     def continued_at(self, location: str | None) -> Tables:
         """These tables as they go on at ``location``, beside any others there. Unchanged tables stay where they are.
 
-        If that location goes on from this very version already, its own latest version is the result. A table there that
-        is neither ancestor nor descendant of one of the same name here would be hidden, which is refused.
+        If that location goes on from this very version already, its own latest version is the result. A table there
+        that is neither ancestor nor descendant of one of the same name here would be hidden, which is refused.
         """
         target = open_tables(self.spark, location)
         if target.location == self.location:
@@ -143,7 +143,8 @@ class Tables:
         if target.origins.get(self.location) == self.version:
             return target
         if self.origins.get(target.location) != target.version and (hidden := target.names() & self.names()):
-            raise ValueError(f"{target.location} has its own {', '.join(sorted(hidden))}, unrelated to {self.location}.")
+            listed = ", ".join(sorted(hidden))
+            raise ValueError(f"{target.location} has its own {listed}, unrelated to {self.location}.")
         return replace(
             target,
             published=target.published | self.published,
@@ -162,7 +163,7 @@ class Tables:
         """Publish the given tables again, each as one folder with the same rows."""
         layouts = {name: self.published[name] for name in names}
         return self.publish(
-            {name: Write(self[name], day_column=files.day_column, format=files.format) for name, files in layouts.items()}
+            {name: Write(self[name], day_column=old.day_column, format=old.format) for name, old in layouts.items()}
         )
 
     def publish_split(self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]) -> Tables:
@@ -207,7 +208,7 @@ class Tables:
         return self._with_upserts(rows, files) if files.upserts else rows
 
     def _with_upserts(self, rows: DataFrame, files: TableFiles) -> DataFrame:
-        """Only upserted rows are ranked. The others pass an anti join, without a shuffle while the upserts are small."""
+        """Only upserted rows are ranked. The others pass an anti join, unshuffled while the upserts are small."""
         upserted = self.spark.read.schema(StructType.fromJson(files.schema).add(UPSERT_NUMBER, "integer"))
         upserted = upserted.parquet(*files.upserts)
         age = F.rank().over(Window.partitionBy(*files.keys).orderBy(F.desc(UPSERT_NUMBER)))

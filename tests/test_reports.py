@@ -149,15 +149,15 @@ def test_facts_are_found_in_prose_and_in_broken_markup(spark):
         "": [],
         **dict.fromkeys(
             [
-                "Width: 40 cm, Net Height: 30 cm, Material: light oak",
-                "Width: 40 cm Net Height: 30 cm Material: light oak",
-                "material: light oak width: 40 cm, net height: 30 cm",
-                "Material: light oak Net height: 30 cm; Width: 40 cm",
-                "<span>Width: 40 cm</span><span>Material: light oak</span> <span>net height: 30 cm</span>",
+                "Width: 40 cm, Net Height: 30 cm, Material: red oak",
+                "Width: 40 cm Net Height: 30 cm Material: red oak",
+                "material: red oak width: 40 cm, net height: 30 cm",
+                "Material: red oak Net height: 30 cm; Width: 40 cm",
+                "<span>Width: 40 cm</span><span>Material: red oak</span> <span>net height: 30 cm</span>",
             ],
-            [("width", "40 cm", 40.0, "cm"), ("net height", "30 cm", 30.0, "cm"), ("material", "light oak", None, None)],
+            [("width", "40 cm", 40.0, "cm"), ("net height", "30 cm", 30.0, "cm"), ("material", "red oak", None, None)],
         ),
-        "Colors: red, green, Ships at: 12:30": [("colors", "red, green", None, None), ("ships at", "12:30", None, None)],
+        "Colors: red, blue, Ships at: 12:30": [("colors", "red, blue", None, None), ("ships at", "12:30", None, None)],
         "Maximum load of the top shelf: 20 kg": [("maximum load of the top shelf", "20 kg", 20.0, "kg")],
         f"<th>{'very ' * 30}long</th>x": [(f"{'very ' * 30}long", "x", None, None)],
         "Frame: made of oak and 40 cm wide": [

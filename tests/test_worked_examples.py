@@ -1,6 +1,5 @@
 """Jobs on a few rows with answers worked out by hand, for their ties, nulls and boundaries."""
 
-import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -78,7 +77,7 @@ def test_drift_counts_exact_keys_explicit_nulls_and_the_last_of_a_repeated_key(s
 
 def test_an_advertised_range_must_be_that_of_all_variants(spark, land):
     ranges = {"right": (5, 9), "wrong": (5, 5), "open": (4, None)}
-    entries = [{"OfferId": name, "SalePrice": {"Minimum": low, "Maximum": high}} for name, (low, high) in ranges.items()]
+    entries = [{"OfferId": key, "SalePrice": {"Minimum": low, "Maximum": high}} for key, (low, high) in ranges.items()]
     details = [detail(name, Items=[{"SalePrice": 9}, {}, {"SalePrice": 5}]) for name in ranges]
     source = land(feed_pages=[page(1, 1, entries)], offer_responses=[response(1, 1, details)])
     assert feed_price_mismatch(spark, source).collect() == [(1, 1, 1, "wrong", 5, 5, 5, 9)]
@@ -86,10 +85,8 @@ def test_an_advertised_range_must_be_that_of_all_variants(spark, land):
 
 def test_only_the_latest_answers_can_be_duplicate_photos(spark, land):
     answers = [("a", 1, b"xy"), ("b", 1, b"xy"), ("c", 1, b"xy"), ("c", 2, b"z"), ("d", 1, b""), ("e", 1, b"")]
-    source = land(
-        photo_files=[{"url": url, "fetched_at": at(n), "http_status": 200, "content": data} for url, n, data in answers],
-        offer_log=[sighting(1, items=[variant("x", photos=[{"url": "a"}, {"url": "b"}])])],
-    )
+    files = [{"url": url, "fetched_at": at(n), "http_status": 200, "content": data} for url, n, data in answers]
+    source = land(photo_files=files, offer_log=[sighting(1, items=[variant("x", photos=[{"url": "a"}, {"url": "b"}])])])
     assert duplicate_photos(spark, source).drop("sha256").collect() == [(2, 2, "a", 2, 1)]
 
 
@@ -127,12 +124,12 @@ def test_a_deal_runs_on_the_days_that_its_span_overlaps(spark, land):
         (datetime(2025, 6, 30, 23), datetime(2099, 1, 1)),
     ]
     source = land(
-        deals=[{"id": n, "timestamp_inserted": start, "timestamp_expires": end} for n, (start, end) in enumerate(spans)],
+        deals=[{"id": n, "timestamp_inserted": span[0], "timestamp_expires": span[1]} for n, span in enumerate(spans)],
         categories=[{"id": 1}],
         deal_categories=links("id_categories", *[(deal, 1) for deal in range(6)], (0, 1), (0, 9)),
     )
-    days = [("2024-07-01", 1, 0), ("2025-06-01", 1, 1), ("2025-06-02", 2, 1), ("2025-06-03", 1, 0), ("2025-06-30", 1, 1)]
-    assert bag(running_deals_per_day(spark, source)) == bag((1, date.fromisoformat(day), *rest) for day, *rest in days)
+    june = [(1, date(2025, 6, day), *counts) for day, *counts in [(1, 1, 1), (2, 2, 1), (3, 1, 0), (30, 1, 1)]]
+    assert bag(running_deals_per_day(spark, source)) == bag([(1, date(2024, 7, 1), 1, 0), *june])
 
 
 def test_a_scorecard_unites_spellings_and_counts_each_deal_once(spark, land):
@@ -169,8 +166,9 @@ def test_stored_sketches_combine_into_any_range_of_months(spark, land, output):
 def test_families_and_their_nearest_brands(spark, land):
     listings = [["a", "b"], ["b", "c"], ["d", "e"], ["alone"]]
     codes = {"c": "code", "d": "code", "e": "", "alone": ""}
+    variants = [[variant(name, asin=codes.get(name)) for name in names] for names in listings]
     source = land(
-        offer_log=[sighting(n, items=[variant(name, asin=codes.get(name)) for name in ids]) for n, ids in enumerate(listings)],
+        offer_log=[sighting(n, items=items) for n, items in enumerate(variants)],
         catalog_items=[{"id": 1, "source_item_id": "a"}, {"id": 2, "source_item_id": "e"}],
         item_brands=[{"id_items": 1, "id_brands": 8}, {"id_items": 2, "id_brands": 7}],
         brands=[{"id": 7}, {"id": 8}],
@@ -189,11 +187,12 @@ def test_titles_are_near_duplicates_from_exactly_the_threshold(spark, land):
 def test_a_change_set_compares_with_the_lowest_stored_id(spark, land):
     stored = [(1, "same", None), (2, "same", "ignored"), (3, "erased", "old")]
     source = land(
-        catalog_items=[{"id": n, "source_item_id": key, "title": title, "image_url": json.dumps([])} for n, key, title in stored],
+        catalog_items=[{"id": n, "source_item_id": key, "title": title, "image_url": "[]"} for n, key, title in stored],
         offer_log=[sighting(1, item_id="same"), sighting(2, item_id="erased", specs="new"), sighting(3, item_id="new")],
     )
     updated = ("erased", 3, "update", ["specs", "title"], ["title"])
-    assert bag(item_change_set(spark, source)) == bag([("same", 1, "unchanged", [], []), updated, ("new", None, "insert", [], [])])
+    expected = [("same", 1, "unchanged", [], []), updated, ("new", None, "insert", [], [])]
+    assert bag(item_change_set(spark, source)) == bag(expected)
 
 
 def test_rows_conform_up_to_their_limits_and_with_nulls(spark, land):
