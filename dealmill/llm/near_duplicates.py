@@ -21,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.llm.arrays import mix, offsets_of, ranges, run_starts, text_slices
@@ -33,6 +33,7 @@ from dealmill.sources.scratch import materialize
 _SHINGLES_AT_ONCE = 512
 # What a document weighs in a tile besides its shingles, which bounds the number of short documents in one.
 _DOCUMENT_WEIGHT = 100
+_FINEST_CUT = 32
 
 
 def near_duplicate_groups(
@@ -64,18 +65,19 @@ def near_duplicate_groups(
     sketches = materialize(texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*"))
 
     candidates = _shared_buckets(sketches)
-    texts = materialize(texts.join(candidates.select("id").distinct(), "id", "left_semi").distinct())
+    hosts = candidates.groupBy("id").agg(F.min("smallest").alias("host"))
+    sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    documents = materialize(hosts.join(sizes, "id")).withColumn("component", F.col("id"))
+    # The candidates grow with the corpus, so they are not broadcast however few Spark takes them to be.
+    texts = materialize(texts.join(documents.hint("shuffle_hash"), "id", "left_semi").distinct())
     compare = partial(_compare_tile, width=shingle_words, threshold=Fraction(threshold).limit_denominator(10_000))
 
     def links(meetings: DataFrame) -> DataFrame:
-        tiles = _tiles(meetings, tile_shingles // 2).join(texts, "id").groupBy("host", "low", "high")
-        return tiles.applyInArrow(lambda tile: compare(tile), "a long, b long")
+        tiles = _tiles(meetings, tile_shingles // 2).hint("shuffle_hash").join(texts, "id")
+        return tiles.groupBy("host", "low", "high").applyInArrow(lambda tile: compare(tile), "a long, b long")
 
-    documents = materialize(
-        candidates.groupBy("id").agg(F.min("smallest").alias("host"), F.max("n_shingles").alias("n_shingles"))
-    ).withColumn("component", F.col("id"))
-    components = materialize(_merged(documents.select("id", "component"), links(_around_smallest(documents))))
-    components = _merged(components, links(_around_largest(candidates.join(components, "id"))))
+    components = materialize(_merged(documents, links(_around_smallest(documents))))
+    components = _merged(components, links(_around_largest(candidates, components))).drop("n_shingles")
 
     smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
     groups = sketches.select("id", "n_shingles").join(skew_join(components, smallest, ["component"]), "id", "left")
@@ -150,10 +152,11 @@ class MinMaxHasher:
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of each bucket that has several, with its ``smallest`` id."""
-    members = sketches.where(F.isnotnull("id")).select("id", "n_shingles", F.explode("buckets").alias("bucket"))
-    extremes = members.groupBy("bucket").agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
-    shared = extremes.where(F.col("smallest") < F.col("largest")).drop("largest")
-    return materialize(skew_join(members, shared, ["bucket"]))
+    members = sketches.where(F.isnotnull("id")).select("id", F.explode("buckets").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.min("id").alias("smallest"), F.count("*").alias("members"))
+    # As a table, the shared buckets have a shuffle of their own, which lets adaptive execution split a crowded one.
+    shared = materialize(sizes.where(F.col("members") > 1).drop("members"))
+    return materialize(members.join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def _around_smallest(documents: DataFrame) -> DataFrame:
@@ -164,13 +167,13 @@ def _around_smallest(documents: DataFrame) -> DataFrame:
     return guests.withColumn("is_stray", F.lit(False)).unionByName(hosts)
 
 
-def _around_largest(members: DataFrame) -> DataFrame:
+def _around_largest(candidates: DataFrame, components: DataFrame) -> DataFrame:
     """Meetings of all members of the buckets that hold several components, each bucket hosted by its largest."""
+    members = materialize(candidates.join(components, "id").select("bucket", "id", "component"))
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("host")
     divided = sizes.groupBy("bucket").agg(largest, F.count("*").alias("components")).where(F.col("components") > 1)
-    guests = skew_join(members, divided, ["bucket"]).groupBy("host", "id", "component")
-    guests = guests.agg(F.max("n_shingles").alias("n_shingles"))
+    guests = members.join(materialize(divided), "bucket").select("host", "id").distinct().join(components, "id")
     return materialize(guests.withColumn("is_stray", F.col("component") != F.col("host")))
 
 
@@ -178,15 +181,16 @@ def _tiles(meetings: DataFrame, slice_shingles: int) -> DataFrame:
     """Seat the documents of each ``host`` in tiles, so that every stray shares one with every other document.
 
     The strays are dealt into the first slices and the rest into further ones. A tile is a pair of slices, ``low`` and
-    ``high``, of which at least one holds strays.
+    ``high``, of which at least one holds strays. Few strays are cheap to repeat, so the rest is then cut finer, and a
+    large group spreads over more tasks.
     """
     is_stray = F.col("is_stray")
     weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(slice_shingles))
-
-    def slices_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, weight)) / slice_shingles)
-
-    counts = meetings.groupBy("host").agg(slices_for(is_stray).alias("strays"), slices_for(~is_stray).alias("others"))
+    of_strays, of_others = (F.sum(F.when(which, weight)) for which in (is_stray, ~is_stray))
+    finer = F.least(F.greatest(of_strays, F.max(weight), F.lit(slice_shingles / _FINEST_CUT)), F.lit(slice_shingles))
+    counts = meetings.groupBy("host").agg(
+        F.ceil(of_strays / slice_shingles).alias("strays"), F.ceil(of_others / finer).alias("others")
+    )
     strays, others, lot = F.col("strays"), F.col("others"), F.xxhash64("id")
     seated = skew_join(meetings, counts, ["host"]).select(
         "host",
@@ -203,7 +207,7 @@ def _tiles(meetings: DataFrame, slice_shingles: int) -> DataFrame:
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``id`` with its ``component`` after the components that ``links`` connect have become one."""
     renamed = skew_join(components, connected_pairs(links).toDF("component", "merged"), ["component"], "left")
-    return renamed.select("id", F.coalesce("merged", "component").alias("component"))
+    return renamed.select("id", "n_shingles", F.coalesce("merged", "component").alias("component"))
 
 
 def _compare_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
