@@ -34,6 +34,7 @@ _SHINGLES_AT_ONCE = 512
 # What a document weighs in a tile besides its shingles, which bounds the number of short documents in one.
 _DOCUMENT_WEIGHT = 100
 _FINEST_CUT = 32
+_CROWD, _DRAWN_GUESTS = 32, 6
 
 
 def near_duplicate_groups(
@@ -47,7 +48,7 @@ def near_duplicate_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each row: its id, ``n_shingles``, the smallest id in its group as ``component_id``, and whether it is ``kept``.
+    """For each row: its id, ``n_shingles``, its group's smallest id as ``component_id``, and whether it is ``kept``.
 
     Words lie between ASCII white space, with A-Z in lower case. A text's set holds its distinct runs of
     ``shingle_words`` words, or all its words as one shingle if it has fewer. Two documents are linked if the Jaccard
@@ -91,7 +92,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps, with all columns. Of rows equal in id and text, one stays."""
     groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **options)
     ids = groups.groupBy(F.col(id_column).alias("id"), "kept").count()
     special = materialize(ids.where(~F.col("kept") | (F.col("count") > 1)))
@@ -100,9 +101,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     if special.where("kept").isEmpty():
         return unique
 
-    row = F.struct("*")
-    repeated = docs.join(special.where("kept"), same_id, "left_semi").select(id_column, F.sha2(text_column, 256), row)
-    once = repeated.toDF("id", "digest", "row").groupBy("id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    repeated = docs.join(special.where("kept"), same_id, "left_semi")
+    repeated = repeated.select(id_column, F.sha2(text_column, 256), F.struct("*")).toDF("id", "digest", "row")
+    once = repeated.groupBy("id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return unique.union(once.select("row.*"))
 
 
@@ -160,11 +161,17 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _around_smallest(documents: DataFrame) -> DataFrame:
-    """Meetings of each document with its ``host``, who plays the one stray among its guests."""
+    """Meetings of each document with its ``host``, who plays the stray among its guests.
+
+    The host of a crowd may resemble none of it, which would leave each slice a group of its own. So a few random guests
+    play strays as well, and tie the slices together.
+    """
     guests = documents.where(F.col("id") != F.col("host"))
-    hosts = documents.drop("host").join(guests.select(F.col("host").alias("id")).distinct(), "id")
-    hosts = hosts.withColumns({"host": F.col("id"), "is_stray": F.lit(True)})
-    return guests.withColumn("is_stray", F.lit(False)).unionByName(hosts)
+    drawn = [F.min_by("id", F.xxhash64("id", F.lit(draw))) for draw in range(_DRAWN_GUESTS)]
+    strays = F.when(F.count("*") > _CROWD, F.array_distinct(F.array("host", *drawn))).otherwise(F.array("host"))
+    strays = guests.groupBy("host").agg(strays.alias("ids")).select("host", F.explode("ids").alias("id"))
+    strays = strays.join(documents.drop("host"), "id").withColumn("is_stray", F.lit(True))
+    return guests.withColumn("is_stray", F.lit(False)).unionByName(strays)
 
 
 def _around_largest(candidates: DataFrame, components: DataFrame) -> DataFrame:
@@ -238,7 +245,7 @@ def _compare_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
 
 
 class _TileSets:
-    """The exact shingle sets of a tile. Only the ``hopeful`` texts share enough with all others to be similar to one."""
+    """The exact shingle sets of a tile. Only ``hopeful`` texts share enough with all others to be similar to one."""
 
     def __init__(self, texts: pa.ChunkedArray, width: int, threshold: Fraction):
         codes, offsets = Words(texts).shingle_codes(width)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from dealmill.llm import near_duplicates
 from dealmill.llm.near_duplicates import MinMaxHasher, drop_near_duplicates, near_duplicate_groups
 from dealmill.llm.queries import near_dedup
 from tests.compare import bag
@@ -66,6 +67,20 @@ def test_the_threshold_is_exact_and_the_whole_text_counts(spark):
     assert dict(found.collect()) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 5}
 
 
+def test_many_copies_take_linear_work_even_if_the_smallest_id_in_their_buckets_is_none(spark, monkeypatch):
+    words, tiles, seats = [word(number) for number in range(100)], near_duplicates._tiles, []
+
+    def counted_tiles(*arguments):
+        seats.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    rows = [(0, " ".join(words[:79])), *((doc_id, " ".join(words)) for doc_id in range(1, 601))]
+    found = near_duplicate_groups(documents(spark, rows), 1, tile_shingles=8_000)
+    assert dict(found.groupBy("component_id").count().collect()) == {0: 1, 1: 600}
+    assert min(seats) > 600 and sum(seats) < 5 * 600
+
+
 def test_signatures_estimate_similarity_without_bias_and_vary_less_than_minhash():
     hasher, agreements = MinMaxHasher(1, bands=8, band_size=8), defaultdict(list)
     for trial in range(2_000):
