@@ -26,12 +26,15 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dealmill.llm.arrays import binary_array, flat_bytes, mix, offsets_of, ranges, run_starts, words_at_every_byte
 from dealmill.llm.columns import id_order, unused_names
 from dealmill.llm.suffix_sort import SuffixSorter
 
 _SPANS = "array<struct<start:bigint,stop:bigint>>"
+# What a row weighs in a block besides its text, which bounds the number of short texts in one.
+_ROW_BYTES = 64
 _WINDOWS_AT_ONCE = 1 << 15
 _RUN_BYTES_AT_ONCE = 1 << 24
 _POSITION_BITS = np.uint64((1 << 20) - 1)
@@ -60,7 +63,7 @@ def remove_repeats(
     """
     if not 8 <= length < 1 << 16:
         raise ValueError("The length of a repeat must be from 8 to 65,535 bytes.")
-    total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    total = docs.agg(F.sum(F.zeroifnull(F.octet_length(text_column)) + _ROW_BYTES)).first()[0] or 0
     shards = max(1, math.ceil(total / block_bytes))
 
     names = docs.columns
@@ -68,6 +71,8 @@ def remove_repeats(
     plain = ["text" if name.lower() == text_name else f"column_{place}" for place, name in enumerate(names)]
     rows = docs.select("*", id_order(id_column)).toDF(*plain, "order").withColumn("text", F.col("text").cast("binary"))
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("order", "text"), F.lit(shards))).groupBy("block")
+    result_schema = rows.select(*plain, F.lit(None).cast(_SPANS).alias("spans")).schema.toNullable()
+    arrow_schema = to_arrow_schema(result_schema)
 
     def ask_for_anchors(block: pa.Table) -> pa.Table:
         return _Block(block, length, shards).anchor_questions()
@@ -76,7 +81,8 @@ def remove_repeats(
         return _Block(block, length, shards).run_questions(answers.sort_by("shard"))
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block(block, length, shards).without_repeats(answers.sort_by("shard"), whole_characters=not as_bytes)
+        rest = _Block(block, length, shards).without_repeats(answers.sort_by("shard"), whole_characters=not as_bytes)
+        return rest.cast(arrow_schema)
 
     anchors = blocks.applyInArrow(ask_for_anchors, "block long, shard long, anchors binary")
     shared = anchors.groupBy("shard").applyInArrow(_mark_shared_anchors, "block long, shard long, shared binary")
@@ -87,7 +93,6 @@ def remove_repeats(
         lambda questions: _mark_repeated_windows(questions, length),
         "block long, shard long, shared binary, repeated binary",
     )
-    result_schema = rows.select(*plain, F.lit(None).cast(_SPANS).alias("spans")).schema
     result = blocks.cogroup(repeated.groupBy("block")).applyInArrow(cut, result_schema)
     (spans,) = unused_names(docs, output)
     result = result.withColumn("text", F.col("text").cast("binary" if as_bytes else "string")).toDF(*names, spans)

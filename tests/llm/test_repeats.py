@@ -83,6 +83,12 @@ def test_text_loses_whole_characters_and_keeps_other_columns(spark):
     assert_clashing_columns_survive(found)
 
 
+def test_columns_of_any_type_pass_through(spark):
+    others = ["TIMESTAMP '2025-03-09 03:30'", "map('k', array(1.5))", "named_struct('on', DATE '2025-01-01')", "NULL"]
+    docs = documents(spark, [(1, "text")]).selectExpr("*", *others)
+    assert remove_repeats(docs).drop("removed_spans").collect() == docs.collect()
+
+
 def test_very_long_and_periodic_texts(spark):
     text = prose(random.Random(3), 150_000)
     rows = [(1, text), (2, "[" + text + "]"), (3, "z" * 1_000_000), (4, "y" + "z" * 1_000_000)]
