@@ -27,9 +27,10 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 # Added to a word's document counts in both classes, so that a rare word cannot look decisive.
 _SMOOTHING = 0.5
-# How many standard errors a word's counts must lie from chance for it to get a weight.
+# A word gets a weight if its counts lie so many standard errors from chance, and its log odds ratio is at least so large.
 _SIGNIFICANCE = 3.0
-_PENALTY = 1.0
+_LEAST_EFFECT = 2.0
+_PENALTY = 0.2
 _LBFGS_STEPS, _LBFGS_MEMORY = 100, 10
 
 
@@ -56,9 +57,17 @@ class WordSets:
     def where(self, chosen: np.ndarray) -> WordSets:
         return WordSets(self.slots[np.repeat(chosen, self.sizes)], offsets_of(self.sizes[chosen]))
 
+    def text_counts(self) -> np.ndarray:
+        """For each slot, the number of texts that have it."""
+        counts = np.zeros(1 << _SLOT_BITS, np.int32)
+        np.add.at(counts, self.slots, np.int32(1))
+        return counts
+
     def among(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text and the place in an ascending ``vocabulary`` of each word that it holds."""
-        found = np.flatnonzero(np.isin(self.slots, vocabulary, kind="table"))
+        is_listed = np.zeros(1 << _SLOT_BITS, bool)
+        is_listed[vocabulary] = True
+        found = np.flatnonzero(is_listed[self.slots])
         return np.searchsorted(self.offsets, found, "right") - 1, np.searchsorted(vocabulary, self.slots[found])
 
 
@@ -181,13 +190,15 @@ def _dense_inputs(words: WordSets, earlier: np.ndarray) -> np.ndarray:
 
 def _telling_words(words: WordSets, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words whose counts in the two classes are unlikely by chance, and the size of their log odds ratios."""
-    in_all = np.bincount(words.slots, minlength=1)
+    in_all = words.text_counts()
     vocabulary = np.flatnonzero(in_all > 1)
-    in_positive = np.bincount(words.where(labels > 0).slots, minlength=len(in_all))[vocabulary]
+    in_positive = words.where(labels > 0).text_counts()[vocabulary]
     in_all, rate = in_all[vocabulary], (labels.sum() + 1) / (len(labels) + 2)
     is_telling = np.abs(in_positive - rate * in_all) > _SIGNIFICANCE * np.sqrt(in_all * rate * (1 - rate))
     odds = (in_positive + _SMOOTHING * rate) / (in_all - in_positive + _SMOOTHING * (1 - rate))
-    return vocabulary[is_telling], np.abs(np.log(odds * (1 - rate) / rate))[is_telling]
+    effects = np.abs(np.log(odds * (1 - rate) / rate))
+    is_telling &= effects >= _LEAST_EFFECT
+    return vocabulary[is_telling], effects[is_telling]
 
 
 def _minimise(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
