@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_AND_DEAL = ["id_users", "id_deals"]
 
-ALS_SETTINGS = {"rank": 16, "regParam": 0.3, "alpha": 10.0, "maxIter": 5, "seed": 1}
+ALS_SETTINGS = {"rank": 48, "regParam": 3.0, "alpha": 40.0, "maxIter": 5, "seed": 1}
 # Scoring works in tiles of about so many users by as many deals.
 TILE_SIDE = 20_000
 
