@@ -66,7 +66,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", o
     """Add the ids of each whole text as the binary column ``output`` (see ``token_ids``), or replace that column.
 
     Each match of ``SPLIT_PATTERN`` is encoded by itself, and there are no special tokens. A null or empty text has no
-    ids. Every row is handled alone, without a shuffle, so repeated rows stay repeated and no rows give no rows.
+    ids, and a very long one is never truncated. Other columns pass through. Every row is handled alone, without a
+    shuffle, so repeated rows stay repeated and no rows give no rows.
     """
     use_small_batches(docs.sparkSession)
     model = vocabulary.sentencepiece_model()

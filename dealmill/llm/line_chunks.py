@@ -36,10 +36,10 @@ def remove_repeated_chunks(
     line feeds. A chunk has at least ``min_lines`` lines, and on average one less than twice as many; it is removed only
     if two of them are not blank. The rolling hash covers ``window`` lines.
 
-    Null, empty and one-line texts stay as they are, and a text that loses all its lines is empty. Rows equal in id and
-    text count as one occurrence and get the same result. A row without an id comes after all others. No rows give no
-    rows. Only chunks whose hash occurs twice are shuffled as text, and each task reduces their copies to one
-    beforehand.
+    Null, empty and one-line texts stay as they are, a text that loses all its lines is empty, and a very long one is
+    handled whole in linear time. Other columns pass through under any name. Rows equal in id and text count as one
+    occurrence and get the same result. A row without an id comes after all others. No rows give no rows. Only chunks
+    whose hash occurs twice are shuffled as text, and each task reduces their copies to one beforehand.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk has at least two lines, and the rolling hash covers from 1 to 64.")

@@ -56,8 +56,9 @@ def near_duplicate_groups(
     similarity s is overlooked with the probability (1 - s ** band_size) ** bands, which by default is under 1e-5.
     ``tile_shingles`` sets the memory of a task.
 
-    Null, empty and blank texts are linked with nothing. Rows with one id are one document, which has the links of all
-    its texts. A row without an id has no component and is kept. Other columns are ignored, and no rows give no rows.
+    Null, empty and blank texts are linked with nothing, and very long ones are compared whole. Rows with one id are one
+    document, which has the links of all its texts. A row without an id has no component and is kept. Other columns are
+    ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or bands % 2:
         raise ValueError("The threshold must be in (0, 1], a shingle must have words, and the bands must be even.")

@@ -35,8 +35,8 @@ class QualityModel:
         """Add the struct ``output``, or replace that column, with a ``score`` from 0 to 1 and the passage that decided.
 
         That passage runs from byte ``focus_start`` to ``focus_stop`` and has the share ``focus_attention``. A null or
-        empty text is one empty passage. Every row is scored alone, without a shuffle, so equal texts get equal scores
-        and no rows give no rows.
+        empty text is one empty passage, and of a very long one every passage counts. Other columns pass through. Every
+        row is scored alone, without a shuffle, so equal texts get equal scores and no rows give no rows.
         """
 
         @F.arrow_udf("score double, focus_start long, focus_stop long, focus_attention double")

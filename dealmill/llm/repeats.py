@@ -58,8 +58,9 @@ def remove_repeats(
     for the exact remainder as a binary column. ``block_bytes`` sets the memory of a task and has no effect on the
     result.
 
-    A null text stays null, and texts shorter than ``length`` stay as they are. Rows with one id take nothing from each
-    other, nor does a text from itself. A row without an id comes after all others. No rows give no rows.
+    A null text stays null, one shorter than ``length`` stays as it is, and a very long one is handled whole, in one
+    task. Other columns pass through under any name. Rows with one id take nothing from each other, nor does a text from
+    itself. A row without an id comes after all others. No rows give no rows.
     """
     if not 8 <= length < 1 << 16:
         raise ValueError("The length of a repeat must be from 8 to 65,535 bytes.")

@@ -27,7 +27,8 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 # Added to a word's document counts in both classes, so that a rare word cannot look decisive.
 _SMOOTHING = 0.5
-# A word gets a weight if its counts lie so many standard errors from chance, and its log odds ratio is at least so large.
+# A word gets a weight if its counts lie so many standard errors from chance, and its log odds ratio is at least so
+# large.
 _SIGNIFICANCE = 3.0
 _LEAST_EFFECT = 2.0
 _PENALTY = 0.2
@@ -81,7 +82,7 @@ class Link:
 
     @classmethod
     def fit(cls, words: WordSets, earlier: np.ndarray, labels: np.ndarray) -> Link:
-        """Each word is scaled by its log odds ratio, so that telling ones are penalised less (Wang and Manning, 2012)."""
+        """Each word is scaled by its log odds ratio, so telling ones are penalised less (Wang and Manning, 2012)."""
         vocabulary, scales = _telling_words(words, labels)
         rows, columns = words.among(vocabulary)
         dense, values, cut = _dense_inputs(words, earlier), scales[columns], len(vocabulary)
@@ -136,8 +137,8 @@ class ClassifierChain:
     def score(self, docs: DataFrame, text_column: str = "text", output: str = "toxicity") -> DataFrame:
         """Add the struct ``output`` with each category's probability for the whole text, or replace that column.
 
-        A null text counts as empty, and is scored as one without words. Every row is scored alone, without a shuffle,
-        so equal texts get equal scores and no rows give no rows.
+        A null text counts as empty, and of a very long one every word counts. Other columns pass through. Every row is
+        scored alone, without a shuffle, so equal texts get equal scores and no rows give no rows.
         """
 
         @F.arrow_udf(StructType([StructField(category, DoubleType()) for category in self.links]))

@@ -37,9 +37,9 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = ALLOW, url_colu
     subdomains if the URL's path starts with its own, and is named by the two joined. The longest fitting rule decides;
     of equally long ones the one with the longer host, and then one that blocks. Without any, ``default`` holds.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Every row is judged, repeated or not, and columns
-    with the names of the added ones are replaced. A rule without a host or a verdict is ignored, and one without a path
-    fits every path. No rows give no rows.
+    A URL that is null or lacks ``://`` has an empty host and path, and a very long one is judged whole. Every row is
+    judged, repeated or not, and columns with the names of the added ones are replaced. A rule without a host or a
+    verdict is ignored, and one without a path fits every path. No rows give no rows.
     """
     host, path, winner = unused_names(rows, "host", "path", "winner")
     parts = [F.coalesce(F.regexp_extract(url_column, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2)]
