@@ -2,7 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but the last
 return the columns that they were given, with ``n_chars`` kept true. A document that a stage cuts down to white space is
-dropped there; null and empty texts pass, and end as a separator alone. No documents give no sequences.
+dropped there; null and empty texts pass, and end as a separator alone. Very long texts are handled whole. Where
+documents tie, the smaller ``doc_id`` stays. One without an id loses repeats to all others, but is never a near copy.
+Rows equal in id and text pass the first two stages alike and leave the third as one. Further columns pass through under
+any name. No documents give no sequences.
 """
 
 from __future__ import annotations
