@@ -28,18 +28,19 @@ def exact_top_k(
     *,
     exclude_own: bool = True,
     segment_rows: int = 32_768,
-    block_queries: int = 512,
+    block_queries: int = 16_384,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """For each query the ``k`` rows of the highest ``score``, as ``query_id``, ``rank`` from 1, their id and that score.
+    """For each query the ``k`` rows that score highest, as ``query_id``, ``rank`` from 1, their id and ``score``.
 
     Each component x becomes the integer floor(scale * x), and the score is the exact inner product of those. Ties go to
     the smaller id. With ``exclude_own``, the row that has the query's id is no candidate.
 
     Rows without an id take no part, nor do vectors that are null, empty, hold a null or non-finite component, or differ
-    in length from most of ``vectors``. An id counts once, with the first of its vectors in lexicographic order. Integers
-    beyond 2 ** 61 and scores beyond a long saturate. Other columns are ignored, and no candidates give no rows.
+    in length from most of ``vectors``. An id counts once, with the first of its vectors in lexicographic order.
+    Integers beyond 2 ** 61 and scores beyond a long saturate. Other columns are ignored, and no candidates give no
+    rows.
     """
     vectors, queries = (usable_vectors(rows, id_column, vector_column) for rows in (vectors, queries))
     length, rows = commonest_length(vectors)

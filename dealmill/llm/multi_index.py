@@ -45,15 +45,15 @@ def nearest_neighbours(
     training_rows: int = 5_000,
     exclude_own: bool = True,
     segment_rows: int = 32_768,
-    block_queries: int = 512,
+    block_queries: int = 16_384,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """For each query the ``k`` nearest rows found, as ``query_id``, ``rank`` from 1, their id and ``score``.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. Every row
-    is indexed; only the rotation is fitted on a sample, of at most ``training_rows`` rows. In each segment, a query ranks
-    all rows within the smallest Hamming radius that holds ``rerank_factor * k``. That factor and the number of
+    is indexed; only the rotation is fitted on a sample, of at most ``training_rows`` rows. In each segment, a query
+    ranks all rows within the smallest Hamming radius that holds ``rerank_factor * k``. That factor and the number of
     ``substrings`` trade time for recall. With ``exclude_own``, the row that has the query's id is no candidate.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, hold a null or non-finite component, or
@@ -62,8 +62,8 @@ def nearest_neighbours(
     """
     if substrings % 4 or not 1 <= substring_bits <= 16:
         raise ValueError("The substrings must be a multiple of four, of 1 to 16 bits each.")
-    is_not_zero = largest_magnitude("vector") > 0
-    vectors, queries = (usable_vectors(rows, id_column, vector_column).where(is_not_zero) for rows in (vectors, queries))
+    nonzero = largest_magnitude("vector") > 0
+    vectors, queries = (usable_vectors(rows, id_column, vector_column).where(nonzero) for rows in (vectors, queries))
     length, rows = commonest_length(vectors)
     sample = vectors.where(F.array_size("vector") == length).orderBy(F.xxhash64("id"), "vector").limit(training_rows)
     coder = BinaryCoder.fit(as_matrix(sample.toArrow(), length)[1], substrings, substring_bits)
@@ -176,7 +176,7 @@ class MultiIndex:
 
 
 def _build_index(ids: np.ndarray, matrix: np.ndarray, coder: BinaryCoder) -> Arrays:
-    """The rows of a segment from the longest vectors to the shortest, with tables for each of the ``ranges`` of norms."""
+    """The rows of a segment by falling norm, with tables for each of the ``ranges`` of norms."""
     log_norms = np.log(_norms(matrix))
     norm_range = (log_norms.max() - log_norms) // math.log(_NORM_RANGE)
     order = np.argsort(norm_range, kind="stable")

@@ -71,7 +71,9 @@ def search_in_tiles(
     ``build`` makes the index of a segment, once, from its ascending ids and their vectors. Rows are dealt to segments
     by id, so any number of equal vectors spreads evenly.
     """
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    # Each block costs a copy of the index, so there are only as many as their size or idle cores call for.
+    spark, segments = vectors.sparkSession, max(1, segments)
+    blocks = math.ceil(max(queries.count() / block_queries, spark.sparkContext.defaultParallelism / segments))
     found_schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score_type})
 
     def parts(rows: DataFrame, count: int, pack: Callable[[np.ndarray, np.ndarray], Arrays]) -> DataFrame:
@@ -94,13 +96,12 @@ def search_in_tiles(
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    segments = max(1, segments)
     indexed = parts(vectors, segments, build)
     indexed = indexed.select(F.col("part").alias("segment"), each_of(blocks).alias("block"), "arrays")
     asking = parts(queries, blocks, lambda ids, matrix: {"ids": ids, "vectors": matrix})
     asking = asking.select(each_of(segments).alias("segment"), F.col("part").alias("block"), "arrays")
     # A tile is much work for few bytes, so adaptive execution must not gather the tiles by their size.
-    tasks = min(4 * segments * blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(4 * segments * blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     indexed, asking = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (indexed, asking))
     found = indexed.cogroup(asking).applyInArrow(search_tile, from_arrow_schema(found_schema))
     return top_per_group(found, ["query_id"], [F.desc("score"), "id"], k).select("query_id", "rank", "id", "score")
