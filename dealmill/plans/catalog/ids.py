@@ -55,7 +55,7 @@ def highest_ids(catalog: Tables, tables: Iterable[str]) -> dict[str, int]:
     id would inherit what belonged to another. Straight after a load of all tables, its marks tell without a scan.
     """
     highest = {table: catalog.marks.get("highest_ids", {}).get(table, 0) for table in tables}
-    if catalog.marks.get("ids_known_at") == [catalog.location, catalog.version]:
+    if catalog.marks.get("ids_known_at") == [catalog.location, catalog.version, catalog.origins]:
         return highest
     holders = {**{(table, "id"): table for table in highest}, **_ID_HOLDERS}
     in_use = [
@@ -76,7 +76,7 @@ def raised_to(highest: Mapping[str, int], in_use: Sequence[DataFrame]) -> dict[s
 
 def all_ids_known(catalog: Tables, highest: Mapping[str, int]) -> dict:
     """The marks that vouch for the ``highest`` id of every table in the next version of the catalog."""
-    return {"highest_ids": dict(highest), "ids_known_at": [catalog.location, catalog.version + 1]}
+    return {"highest_ids": dict(highest), "ids_known_at": [catalog.location, catalog.version + 1, catalog.origins]}
 
 
 def ids_ever_used(catalog: Tables, tables: Iterable[str]) -> dict:

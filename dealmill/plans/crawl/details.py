@@ -97,6 +97,9 @@ def log_crawled_offers(spark: SparkSession, source: str, output: str | None = No
     """
     received, log = open_tables(spark, source), open_tables(spark, output)
     pages, responses = received["feed_pages"], received["offer_responses"]
+    if (last_run := log.marks.get("last_logged_run")) is not None:
+        # A log from before the table of runs knows only its highest.
+        pages, responses = (rows.where(F.col("run_id") > last_run) for rows in (pages, responses))
     if LOGGED_RUNS in log:
         pending = materialize(pages.select("run_id").distinct().join(log[LOGGED_RUNS], "run_id", "left_anti"))
         # The lowest pending run reaches the scans, so that the files of older runs are not read.

@@ -103,6 +103,13 @@ def test_a_log_from_elsewhere_is_merged_into_the_catalog_at_the_output(spark, tm
     assert second["deals"].orderBy("id").select("source_offer_id").collect() == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_ids_given_at_another_location_count_when_the_catalog_comes_back(spark, tmp_path, land, output):
+    offer_log_load(spark, land(offer_log=[sighting(1)]), output)
+    elsewhere = open_tables(spark, output).continued_at(str(tmp_path / "elsewhere"))
+    elsewhere = elsewhere.publish({"deals": elsewhere["deals"].withColumn("id", F.lit(10**12))})
+    assert highest_ids(elsewhere.continued_at(output), ["deals"]) == {"deals": 10**12}
+
+
 def test_runs_cut_into_files_or_landing_late_end_like_one_load(spark, land, output):
     def answer(response_id, run_id, offer_id, item_id):
         return [response(response_id, run_id, [detail(offer_id, item_id, FullTitle=offer_id, Categories=[offer_id])])]
