@@ -50,7 +50,7 @@ def brand_id_lookup(spark: SparkSession, source: str) -> DataFrame:
 
 def new_category_links(spark: SparkSession, source: str) -> DataFrame:
     """List the links between stored deals and stored categories that the offer log asks for and the catalog lacks."""
-    merge = merge_log(spark, source, None, "deal_categories")
+    merge = merge_log(spark, source, output=None, catalog=None, table="deal_categories")
     ends = [merge.stored_id(entity, entity.pointer).alias(entity.pointer) for entity in merge.ids]
     return merge.new_links("deal_categories").select(*ends).dropna()
 
