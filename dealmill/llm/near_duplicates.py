@@ -7,8 +7,10 @@ and with a little less variance. Documents that agree on a whole band of the sig
 The groups are those that comparing the full sets of all pairs in all buckets would give, but no pair is ever listed:
 
 1. Each document meets the smallest id in any of its buckets. That settles copies, however many, at linear cost.
-2. Buckets that still hold several groups are gathered around their largest. The documents outside it, the strays, meet
-   each other and that group. Only this step costs a product, strays times neighbours, as no link may be lost.
+2. Buckets that still hold several groups are gathered around their largest. The documents outside it are *strays*.
+3. A stray with too many shingles that nobody else there has can be similar to none, and leaves. That settles documents
+   that merely share a passage, at linear cost too.
+4. The other strays meet each other and that group. Only this step costs a product, as no link may be lost.
 
 Documents meet in *tiles* of bounded size, and a tile returns at most one link per document.
 """
@@ -16,7 +18,6 @@ Documents meet in *tiles* of bounded size, and a tile returns at most one link p
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -63,23 +64,29 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1 or shingle_words < 1 or bands % 2:
         raise ValueError("The threshold must be in (0, 1], a shingle must have words, and the bands must be even.")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    least = Fraction(threshold).limit_denominator(10_000)
     sketch = F.arrow_udf(MinMaxHasher(shingle_words, bands, band_size).sketch, "n_shingles long, buckets array<long>")
     sketches = materialize(texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*"))
 
     candidates = _shared_buckets(sketches)
     hosts = candidates.groupBy("id").agg(F.min("smallest").alias("host"))
-    sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("rows"))
     documents = materialize(hosts.join(sizes, "id")).withColumn("component", F.col("id"))
     # The candidates grow with the corpus, so they are not broadcast however few Spark takes them to be.
     texts = materialize(texts.join(documents.hint("shuffle_hash"), "id", "left_semi").distinct())
-    compare = partial(_compare_tile, width=shingle_words, threshold=Fraction(threshold).limit_denominator(10_000))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, shingle_words, least)
 
     def links(meetings: DataFrame) -> DataFrame:
         tiles = _tiles(meetings, tile_shingles // 2).hint("shuffle_hash").join(texts, "id")
-        return tiles.groupBy("host", "low", "high").applyInArrow(lambda tile: compare(tile), "a long, b long")
+        return tiles.groupBy("host", "low", "high").applyInArrow(compare, "a long, b long")
 
     components = materialize(_merged(documents, links(_around_smallest(documents))))
-    components = _merged(components, links(_around_largest(candidates, components))).drop("n_shingles")
+    meetings = _around_largest(candidates, components)
+    hopeless = _hopeless_strays(meetings, documents, texts, shingle_words, least)
+    meetings = materialize(meetings.join(hopeless, ["host", "id"], "left_anti"))
+    components = _merged(components, links(meetings)).drop("n_shingles")
 
     smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
     groups = sketches.select("id", "n_shingles").join(skew_join(components, smallest, ["component"]), "id", "left")
@@ -185,6 +192,31 @@ def _around_largest(candidates: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(guests.withColumn("is_stray", F.col("component") != F.col("host")))
 
 
+def _hopeless_strays(
+    meetings: DataFrame, documents: DataFrame, texts: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
+    """``host`` and ``id`` of the strays in crowds that share too little with all others there to be similar to one.
+
+    Colliding hashes only make shingles look shared. An id of several rows is never hopeless, as one text may be enough.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        found = (Words(some).shingle_hashes(width) for some in text_slices(batch))
+        lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64)) for hashes, offsets in found]
+        return pa.concat_arrays(lists)
+
+    crowds = meetings.where("is_stray").groupBy("host").count().where(F.col("count") > _CROWD)
+    present = skew_join(meetings, crowds, ["host"], "left_semi").hint("shuffle_hash").join(texts, "id")
+    holders = present.select("host", "id", "is_stray", F.explode_outer(shingles("text")).alias("shingle"))
+    holders = holders.groupBy("host", "shingle").agg(F.min("id"), F.max("id"), F.min("is_stray"))
+    holders = holders.toDF("host", "shingle", "id", "last_id", "is_stray")
+    own = holders.where("is_stray AND id = last_id").groupBy("host", "id").count()
+    sized = own.join(documents.where("rows = 1").select("id", "n_shingles"), "id")
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("count")
+    return sized.where(shared * threshold.denominator < size * threshold.numerator).select("host", "id")
+
+
 def _tiles(meetings: DataFrame, slice_shingles: int) -> DataFrame:
     """Seat the documents of each ``host`` in tiles, so that every stray shares one with every other document.
 

@@ -67,20 +67,36 @@ def test_the_threshold_is_exact_and_the_whole_text_counts(spark):
     assert dict(found.collect()) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 5}
 
 
-def test_many_copies_take_linear_work_even_if_the_smallest_id_in_their_buckets_is_none(spark, monkeypatch):
-    words, tiles, seats = [word(number) for number in range(100)], near_duplicates._tiles, []
+@pytest.fixture
+def seats(monkeypatch):
+    """How many documents each step seats in tiles."""
+    tiles, counts = near_duplicates._tiles, []
 
     def counted_tiles(*arguments):
-        seats.append(tiles(*arguments).count())
+        counts.append(tiles(*arguments).count())
         return tiles(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    return counts
+
+
+def test_many_copies_take_linear_work_even_if_the_smallest_id_in_their_buckets_is_none(spark, seats):
+    words = [word(number) for number in range(100)]
     rows = [(0, " ".join(words[:79])), *((doc_id, " ".join(words)) for doc_id in range(1, 601))]
     found = near_duplicate_groups(documents(spark, rows), 1, tile_shingles=8_000)
     assert dict(found.groupBy("component_id").count().collect()) == {0: 1, 1: 600}
     assert min(seats) > 600 and sum(seats) < 5 * 600
 
 
+def test_documents_that_merely_share_a_passage_are_not_all_compared_and_no_link_is_lost(spark, seats):
+    passage = [word(number) for number in range(80)]
+    own_words = {**dict.fromkeys(range(300), 21), 300: 20, 301: 20, 302: 0}
+    rows = [(doc_id, " ".join(passage + [f"{doc_id}-{n}" for n in range(own)])) for doc_id, own in own_words.items()]
+    found = near_duplicate_groups(documents(spark, rows), 1, tile_shingles=8_000)
+    assert bag(found) == bag(brute_force(rows, 1)) and found.where("NOT kept").count() == 2
+    assert seats[1] < 300
+
+
 def test_signatures_estimate_similarity_without_bias_and_vary_less_than_minhash():
     hasher, agreements = MinMaxHasher(1, bands=8, band_size=8), defaultdict(list)
     for trial in range(2_000):
