@@ -1,8 +1,8 @@
 """Packing tokenized documents into sequences of a fixed length, online and in bounded space.
 
 Each partition keeps a fixed number of open windows (bounded best fit; Csirik and Johnson, 2001). A document goes to the
-window in which it leaves the least room. If it fits none, the fullest is emitted and a new one opened. The windows still
-open when a partition ends are merged with those of neighbouring partitions; only they are ever shuffled.
+window in which it leaves the least room. If it fits none, the fullest is emitted and a new one opened. The windows
+still open when a partition ends are merged with those of neighbouring partitions; only they are ever shuffled.
 """
 
 from __future__ import annotations
@@ -105,7 +105,8 @@ def assemble(pieces: DataFrame, window: int = 2048, padding_id: int = 0) -> Data
     sequences = sequences.agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     missing = F.when(F.bit_count("n_tokens") > 1, window - F.col("n_tokens")).otherwise(0).cast("int")
     input_ids = F.concat(F.flatten("parts.ids"), F.array_repeat(F.lit(padding_id), missing))
-    return sequences.select("sequence_id", input_ids.alias("input_ids"), "n_tokens", F.col("parts.offset").alias("offsets"))
+    offsets = F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", input_ids.alias("input_ids"), "n_tokens", offsets)
 
 
 class Piece(NamedTuple):
@@ -198,7 +199,8 @@ def _as_rows(windows: list[Window], schema: pa.Schema, is_open: bool) -> pa.Reco
         offset = 0
         for piece in window.pieces:
             document, start, doc_tokens, ids = piece
-            rows.append((document, start, piece.length, doc_tokens, window.sequence_id, offset, ids, is_open))
+            # Copied, because PyArrow never releases a memoryview that it has converted.
+            rows.append((document, start, piece.length, doc_tokens, window.sequence_id, offset, bytes(ids), is_open))
             offset += piece.length
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
