@@ -34,7 +34,7 @@ _COUNTER_BITS = 33
 _PARTITIONS_PER_MERGE = 32
 _TOKENS_PER_BATCH = 1 << 20
 # A writer buffers one row group. With short pages, the scan for the open windows skips the ids of all others.
-_PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "100"}
+_PARQUET_OPTIONS = {"parquet.block.size": str(4 << 20), "parquet.page.row.count.limit": "100"}
 _ROOM = attrgetter("room")
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Whether a byte can be the last one of a white space character in UTF-8. All of those lie below U+3001.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
-_CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 120
+_CACHE_BYTES = 24 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -60,8 +60,7 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -75,17 +74,22 @@ class WordCache:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        # A worker outlives its task, and Arrow's allocator would keep the most that it ever held.
+        pa.default_memory_pool().release_unused()
         return binary_array(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        found = list(map(self._known.get, words))
-        unseen = [word for word, ids in zip(words, found) if ids is None]
-        encoded = self._encode_words(unseen)
-        self._known.update(zip(unseen, encoded))
-        self._bytes += _ENTRY_BYTES * len(unseen) + sum(map(len, unseen)) + sum(map(len, encoded))
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in found]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache lies in Arrow arrays, a third of the size of a dictionary."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # The words that came first are mostly the commonest.
+            self._words, self._ids = (cached[: len(cached) // 2] for cached in (self._words, self._ids))
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        encoded = pa.array(self._encode_words(unseen.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, encoded])
+        return self._ids.take(places)
