@@ -133,12 +133,16 @@ def _between(values: Column, start: Column, stop: Column) -> Column:
 
 
 def _packed(start: Column, stop: Column) -> Column:
-    """A span as one number. Spark's set operations on arrays hash numbers, but would compare structs pair by pair."""
-    return F.shiftleft(start.cast("long"), 32) + stop
+    """A span as one number. Spark's set operations on arrays hash numbers, but would compare structs pair by pair.
+
+    The lower half holds the length. Java hashes a long by the XOR of its halves, in which start and stop would cancel.
+    """
+    return F.shiftleft(start.cast("long"), 32) + (stop - start)
 
 
 def _unpacked(span: Column) -> Column:
-    return F.named_struct(F.lit("start"), F.shiftright(span, 32).cast("int"), F.lit("stop"), (span % 2**32).cast("int"))
+    start = F.shiftright(span, 32)
+    return F.named_struct(F.lit("start"), start.cast("int"), F.lit("stop"), (start + span % 2**32).cast("int"))
 
 
 def _line_hash(line: Column) -> Column:
