@@ -17,20 +17,24 @@ answers each question with one bit. A passage that every document holds reaches
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dealmill.llm.arrays import binary_array, flat_bytes, mix, offsets_of, ranges, run_starts, words_at_every_byte
 from dealmill.llm.columns import id_order, unused_names
 from dealmill.llm.suffix_sort import SuffixSorter
+from dealmill.operators.joins import skew_join
+from dealmill.operators.rows import union_all
+from dealmill.sources.scratch import materialize
 
 _SPANS = "array<struct<start:bigint,stop:bigint>>"
 # What a row weighs in a block besides its text, which bounds the number of short texts in one.
@@ -60,19 +64,47 @@ def remove_repeats(
 
     A null text stays null, one shorter than ``length`` stays as it is, and a very long one is handled whole, in one
     task. Other columns pass through under any name. Rows with one id take nothing from each other, nor does a text from
-    itself. A row without an id comes after all others. No rows give no rows.
+    itself. Rows equal in id and text are cut once, however many they are, and share the result. A row without an id
+    comes after all others. No rows give no rows.
     """
     if not 8 <= length < 1 << 16:
         raise ValueError("The length of a repeat must be from 8 to 65,535 bytes.")
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length(text_column)) + _ROW_BYTES)).first()[0] or 0
-    shards = max(1, math.ceil(total / block_bytes))
-
     names = docs.columns
     text_name = docs.select(text_column).columns[0].lower()
     plain = ["text" if name.lower() == text_name else f"column_{place}" for place, name in enumerate(names)]
     rows = docs.select("*", id_order(id_column)).toDF(*plain, "order").withColumn("text", F.col("text").cast("binary"))
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("order", "text"), F.lit(shards))).groupBy("block")
-    result_schema = rows.select(*plain, F.lit(None).cast(_SPANS).alias("spans")).schema.toNullable()
+
+    weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    lots = rows.groupBy(_lot().alias("lot")).agg(F.max(weight).alias("weight"), (F.count("*") > 1).alias("is_shared"))
+    total, has_twins = lots.agg(F.sum("weight"), F.bool_or("is_shared")).first()
+    shards = max(1, math.ceil((total or 0) / block_bytes))
+    cut = partial(_cut_in_blocks, length=length, shards=shards, whole_characters=not as_bytes)
+    result = _cut_twins_once(rows, materialize(lots.where("is_shared").select("lot")), cut) if has_twins else cut(rows)
+
+    (spans,) = unused_names(docs, output)
+    result = result.select(*plain, "spans").withColumn("text", F.col("text").cast("binary" if as_bytes else "string"))
+    return result.toDF(*names, spans).withColumn(output, F.col(spans)).drop(spans)
+
+
+def _lot() -> Column:
+    """The hash that deals a row to its block."""
+    return F.xxhash64("order", "text")
+
+
+def _cut_twins_once(rows: DataFrame, shared_lots: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows equal in ``order`` and ``text`` would crowd one block. One stands in for them, and they join its result."""
+    rows = rows.withColumn("lot", _lot())
+    singles, twins = (rows.join(shared_lots, "lot", how).drop("lot") for how in ("left_anti", "left_semi"))
+    twins = twins.withColumn("twin_key", F.concat_ws(":", "order", F.sha2("text", 256)))
+    done = materialize(cut(materialize(union_all([singles, twins.select("order", "text", "twin_key").distinct()]))))
+    stand_ins = done.where(F.isnotnull("twin_key")).select("twin_key", "text", "spans")
+    return union_all([done.where(F.isnull("twin_key")), skew_join(twins.drop("text"), stand_ins, ["twin_key"])])
+
+
+def _cut_in_blocks(rows: DataFrame, length: int, shards: int, whole_characters: bool) -> DataFrame:
+    """The rows with the rest of their binary ``text``, and with the removed ``spans`` in place of their ``order``."""
+    blocks = rows.withColumn("block", F.pmod(_lot(), F.lit(shards))).groupBy("block")
+    result_schema = rows.drop("order").withColumn("spans", F.lit(None).cast(_SPANS)).schema.toNullable()
     arrow_schema = to_arrow_schema(result_schema)
 
     def ask_for_anchors(block: pa.Table) -> pa.Table:
@@ -82,7 +114,7 @@ def remove_repeats(
         return _Block(block, length, shards).run_questions(answers.sort_by("shard"))
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rest = _Block(block, length, shards).without_repeats(answers.sort_by("shard"), whole_characters=not as_bytes)
+        rest = _Block(block, length, shards).without_repeats(answers.sort_by("shard"), whole_characters)
         return rest.cast(arrow_schema)
 
     anchors = blocks.applyInArrow(ask_for_anchors, "block long, shard long, anchors binary")
@@ -94,10 +126,7 @@ def remove_repeats(
         lambda questions: _mark_repeated_windows(questions, length),
         "block long, shard long, shared binary, repeated binary",
     )
-    result = blocks.cogroup(repeated.groupBy("block")).applyInArrow(cut, result_schema)
-    (spans,) = unused_names(docs, output)
-    result = result.withColumn("text", F.col("text").cast("binary" if as_bytes else "string")).toDF(*names, spans)
-    return result.withColumn(output, F.col(spans)).drop(spans)
+    return blocks.cogroup(repeated.groupBy("block")).applyInArrow(cut, result_schema)
 
 
 class _Block:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dealmill.llm import repeats
 from dealmill.llm.queries import substring_dedup
 from dealmill.llm.repeats import remove_repeats
 from dealmill.llm.suffix_sort import COVER, PERIOD, SuffixSorter
@@ -96,6 +97,22 @@ def test_very_long_and_periodic_texts(spark):
     assert dict(found.collect()) == dict(rows) | {2: "[]", 4: "y"}
 
 
+def test_a_crowd_of_equal_rows_enters_the_blocks_as_one(spark, monkeypatch):
+    passage = prose(random.Random(4), 40)
+    crowds = [(2, f"<{passage}>"), (None, f"[{passage}]"), (None, None), (None, "")]
+    rows = [(*row, tag) for tag, row in enumerate([(1, passage), *crowds * 500])]
+    entered, cut_in_blocks = [], repeats._cut_in_blocks
+
+    def counted(blocked, **options):
+        entered.append(blocked.count())
+        return cut_in_blocks(blocked, **options)
+
+    monkeypatch.setattr(repeats, "_cut_in_blocks", counted)
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, tag int")).drop("removed_spans")
+    rest = [(doc_id, text and text.replace(passage, ""), tag) for doc_id, text, tag in rows[1:]]
+    assert bag(found) == bag([rows[0], *rest]) and entered == [5]
+
+
 def test_no_documents_and_no_bytes(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert bag(remove_repeats(documents(spark, [(1, None), (2, "")]))) == bag([(1, None, []), (2, "", [])])
