@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.dates import time_slice
 from dealmill.operators.joins import skew_join
-from dealmill.operators.sequences import sums_before
+from dealmill.operators.sequences import even_slices, sums_before
 from dealmill.sources.scratch import materialize
 
 
@@ -44,7 +43,7 @@ def _with_ranks(spans: DataFrame) -> DataFrame:
     events = spans.select("key", F.expr("stack(2, `start`, spans, 0L, `end`, 0L, spans) AS (time, starts, ends)"))
     instants = events.groupBy("key", "time").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     sums = {"started": F.col("starts"), "ended": F.col("ends"), "rank": (F.col("starts") > 0).cast("bigint")}
-    swept = materialize(sums_before(instants, ["key"], ["time"], time_slice(F.col("time"), 24), sums))
+    swept = materialize(sums_before(even_slices(instants, ["key"], ["time"]), ["key"], ["time"], F.col("slice"), sums))
 
     at_start = swept.selectExpr("key", "time AS `start`", "rank AS low", "ended + ends AS over")
     at_end = swept.selectExpr("key", "time AS `end`", "rank AS high", "started")

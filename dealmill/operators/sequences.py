@@ -1,8 +1,9 @@
 """Window computations over the ordered rows of a key, for keys too large for one task.
 
-A plain window puts all rows of a key into one task. Here each key is cut into slices along its order, such as hours.
-Windows run within a slice, and what a slice needs from the others comes from a second window over one summary row per
-slice. Keys must not be null, and ``slice_of`` must never decrease along the order.
+A plain window puts all rows of a key into one task. Here each key is cut into slices along its order. Windows run
+within a slice, and what a slice needs from the others comes from a second window over one summary row per slice. Keys
+must not be null, and ``slice_of`` must never decrease along the order. Where the order itself does not bound a slice,
+as time does not in a burst, ``even_slices`` cuts by the number of rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealmill.functions.dates import MICROS_PER_HOUR, epoch_micros
-from dealmill.operators.rows import union_all
+from dealmill.sources.scratch import materialize
+
+
+def even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``slice``, which cuts the rows along keys and order into ranges of about equal size, one per task.
+
+    Only rows that tie in the whole ``order`` are never parted. The bounds are sampled, so the result is materialized.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
 
 def sums_before(
@@ -77,46 +86,51 @@ def number_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     )
 
 
-def trailing_low(rows: DataFrame, key: str, time: str, value: str, span_hours: int, slices: int = 120) -> DataFrame:
+def trailing_low(rows: DataFrame, key: str, time: str, value: str, span_hours: int) -> DataFrame:
     """Add ``prior_count`` and ``prior_low``: how many rows of the key lie in the span before each, and their minimum.
 
-    The span runs from exactly ``span_hours`` before the row's time up to, but without, that time. Time is cut so that
-    the span is ``slices`` slices long. It then consists of the start of the row's own slice, whole slices, and the end
-    of the slice one span back. An echo of each row, moved on by one span, brings that end into the row's own slice.
-    The frames over rows only ever grow, so the work is linear where a sliding frame would rescan the span for each row.
+    The span runs from exactly ``span_hours`` before the row's time up to, but without, that time. Time is cut into
+    periods of that length, so a span is the start of the row's own period and the end of the one before. An echo of
+    each row, moved on by one period, brings that end into the row's own. Each row then asks for the facts before it and
+    the echoes behind it. Those frames only ever grow, so the work is linear where a sliding frame would rescan the span
+    for each row, and they can be cut anywhere, even among rows of one instant.
     """
-    width, remainder = divmod(span_hours * MICROS_PER_HOUR, slices)
-    if remainder or width < 1 or slices < 2:
-        raise ValueError(f"{span_hours} hours cannot be cut into {slices} equal slices.")
-    placed = rows.withColumn("micros", epoch_micros(F.col(time))).withColumn("offset", F.pmod("micros", F.lit(width)))
-    placed = placed.withColumn("slice", F.expr(f"(micros - offset) div {width}"))
-    echoes = placed.select(key, (F.col("slice") + slices).alias("slice"), "offset", F.col(value).alias("echo"))
-
-    between = _across_slices([key]).rangeBetween(1 - slices, -1)
-    whole_slices = (
-        placed.groupBy(key, "slice")
-        .agg(F.count(value).alias("count"), F.min(value).alias("low"))
-        .select(key, "slice", F.sum("count").over(between).alias("count"), F.min("low").over(between).alias("low"))
-        .where(F.col("count") > 0)
-        .withColumn("offset", F.lit(-1).cast("bigint"))
+    if span_hours < 1:
+        raise ValueError("The span must be at least an hour.")
+    width, role = span_hours * MICROS_PER_HOUR, F.col("role")
+    question, fact, echo = range(3)
+    placed = rows.where(F.isnotnull(time)).withColumn("micros", epoch_micros(F.col(time)))
+    placed = placed.withColumn("offset", F.pmod("micros", F.lit(width)))
+    events = placed.withColumn("role", F.explode(F.lit([question, fact, echo]))).select(
+        *rows.columns,
+        "role",
+        "offset",
+        (F.expr(f"(micros - offset) div {width}") + (role == echo).cast("int")).alias("period"),
     )
-    own = placed.withColumns({"count": F.isnotnull(value).cast("bigint"), "low": F.col(value)})
-
-    in_slice = Window.partitionBy(key, "slice")
-    start = in_slice.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    end = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        union_all([own, echoes, whole_slices])
-        .select(
-            *rows.columns,
-            (F.coalesce(F.sum("count").over(start), F.lit(0)) + F.count("echo").over(end)).alias("prior_count"),
-            F.least(F.min("low").over(start), F.min("echo").over(end)).alias("prior_low"),
-        )
-        .where(F.isnotnull(time))
+    keys, order = [key, "period"], ["offset", "role"]
+    events = even_slices(events, keys, [*order, F.xxhash64(*rows.columns)])
+
+    facts, echoes = (F.when(role == which, F.col(value)) for which in (fact, echo))
+    totals = events.groupBy(*keys, "slice").agg(F.count(facts), F.min(facts), F.count(echoes), F.min(echoes))
+    totals = totals.toDF(*keys, "slice", "facts", "fact_low", "echoes", "echo_low")
+    before, behind = _earlier(_across_slices(keys)), _earlier(Window.partitionBy(*keys).orderBy(F.desc("slice")))
+    carried = totals.select(
+        *keys,
+        "slice",
+        (F.zeroifnull(F.sum("facts").over(before)) + F.zeroifnull(F.sum("echoes").over(behind))).alias("carried_count"),
+        F.least(F.min("fact_low").over(before), F.min("echo_low").over(behind)).alias("carried_low"),
     )
+    # Only a period that a slice shares with its neighbours carries anything, so at most two rows per slice are left.
+    joined = events.join(carried.where("carried_count > 0"), [*keys, "slice"], "left")
+
+    before, behind = _earlier(_within_slice(keys, order)), _earlier(_within_slice(keys, list(map(F.desc, order))))
+    count = F.zeroifnull("carried_count") + F.count(facts).over(before) + F.count(echoes).over(behind)
+    low = F.least("carried_low", F.min(facts).over(before), F.min(echoes).over(behind))
+    answered = joined.select(*rows.columns, "role", count.alias("prior_count"), low.alias("prior_low"))
+    return answered.where(role == question).drop("role")
 
 
-def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys, "slice").orderBy(*order)
 
 

@@ -8,20 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.dates import MICROS_PER_HOUR, epoch_micros, parse_date_text, time_slice
+from dealmill.functions.dates import MICROS_PER_HOUR, epoch_micros, parse_date_text
 from dealmill.functions.offers import item_field
 from dealmill.operators.intervals import overlap_summary
 from dealmill.operators.joins import skew_join
 from dealmill.operators.medians import exact_medians
-from dealmill.operators.sequences import number_runs, trailing_low
+from dealmill.operators.sequences import even_slices, number_runs, trailing_low
 from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import open_tables
 
 TIME_ORDER = ["fetched_at", "arrival_id"]
 
-# The sightings of one offer within so many hours are the most that a task has to put in order.
-SLICE_HOURS = 6
-
 
 def price_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the dated versions of each offer's prices as ``price_history``. A price that returns is a new version."""
@@ -114,7 +111,8 @@ def price_versions(sightings: DataFrame) -> DataFrame:
     prices = F.struct(item_field("sale_price").alias("sale"), item_field("list_price").alias("list"))
     priced = sightings.select("offer_id", *TIME_ORDER, prices.alias("prices"))
     priced = priced.where("offer_id IS NOT NULL AND prices.sale IS NOT NULL").distinct()
-    runs = number_runs(priced, ["offer_id"], TIME_ORDER, time_slice(F.col("fetched_at"), SLICE_HOURS), "prices")
+    sliced = even_slices(priced, ["offer_id"], TIME_ORDER)
+    runs = number_runs(sliced, ["offer_id"], TIME_ORDER, F.col("slice"), "prices")
 
     # The sighting that opens a version also reports to the version before, which it closes.
     run, opens = F.col("run"), F.col("prices") != F.col("previous")

@@ -10,13 +10,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.dates import hours, time_literal, time_slice
+from dealmill.functions.dates import hours, time_literal
 from dealmill.functions.offers import item_field
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import union_all
-from dealmill.operators.sequences import last_before
+from dealmill.operators.sequences import even_slices, last_before
 from dealmill.plans.defaults import AS_OF
-from dealmill.plans.pricing.history import SLICE_HOURS
 from dealmill.plans.reports.listing import with_item
 from dealmill.schemas import PRICE
 from dealmill.sources.scratch import materialize
@@ -55,9 +54,9 @@ def saved_price_drops(spark: SparkSession, source: str, output: str | None = Non
     saves = first_saves(tables["user_deals"]).withColumnRenamed("saved_at", "time").join(offers, "id_deals")
 
     # On one time line per offer, a save sorts behind a price of the same instant and takes the last price before it.
-    line = materialize(union_all([prices, saves]).withColumn("is_save", F.isnull("price")))
-    slices = time_slice(F.col("time"), SLICE_HOURS)
-    then = last_before(line, ["offer_id"], ["time", "is_save"], slices, F.col("price"), "price_then").where("is_save")
+    line, order = union_all([prices, saves]).withColumn("is_save", F.isnull("price")), ["time", "is_save"]
+    line = even_slices(line, ["offer_id"], [*order, *USER_AND_DEAL])
+    then = last_before(line, ["offer_id"], order, F.col("slice"), F.col("price"), "price_then").where("is_save")
     now = (
         line.where("NOT is_save")
         .groupBy("offer_id")

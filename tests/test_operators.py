@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -14,11 +14,13 @@ from dealmill.operators.intervals import overlap_summary
 from dealmill.operators.joins import BlockedSide
 from dealmill.operators.numbering import fresh_id, number_in_order
 from dealmill.operators.rows import first_per_key, last_per_key, upsert
-from dealmill.operators.sequences import last_before, number_runs, sums_before, trailing_low
+from dealmill.operators.sequences import even_slices, last_before, number_runs, sums_before, trailing_low
 from dealmill.operators.similarity import similar_pairs
 from tests.builders import at
 from tests.compare import bag, settings
 
+KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def chance():
@@ -60,7 +62,7 @@ def test_fresh_ids_are_unique_high_enough_and_independent_of_partitioning(spark)
 
 
 def test_positions_run_through_all_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, KEEP_ALL_PARTITIONS):
         numbered = number_in_order(spark.range(1_000), [F.desc("id")], "position")
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.collect() == [(1_000 - position, position) for position in range(1, 1_001)]
@@ -89,16 +91,26 @@ def test_runs_cross_slices(spark, series):
     assert bag(runs.select("turn", "previous", "run")) == bag(expected)
 
 
+def test_a_burst_of_one_key_at_one_instant_is_spread_over_the_slices(spark):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, id % 50, 7) key", "if(id % 3 = 0, id, 4000) time")
+    with settings(spark, KEEP_ALL_PARTITIONS):
+        sliced = even_slices(rows, ["key"], ["time", "id"])
+    slices = [row.slice for row in sliced.orderBy("key", "time", "id").collect()]
+    assert len(slices) == 9_000 and slices == sorted(slices) and max(Counter(slices).values()) < 2_000
+
+
 @pytest.mark.parametrize("slices", [2, 5, 40])
 def test_trailing_low(spark, chance, slices):
     points = [(n, chance.choice("aaab"), chance.randrange(120) / 2, chance.randrange(1_000)) for n in range(250)]
+    points += [(n, "a", chance.choice([20, 30]), chance.randrange(1_000)) for n in range(250, 400)]
     rows = [(n, key, at(hour), value) for n, key, hour, value in points]
     rows = spark.createDataFrame(rows, "n int, key string, time timestamp_ntz, value int")
     expected = []
     for n, key, hour, _ in points:
         prior = [value for _, same, then, value in points if same == key and hour - 10 <= then < hour]
         expected.append((n, len(prior), min(prior, default=None)))
-    lows = trailing_low(rows, "key", "time", "value", span_hours=10, slices=slices)
+    with settings(spark, {**KEEP_ALL_PARTITIONS, "spark.sql.shuffle.partitions": str(slices)}):
+        lows = trailing_low(rows, "key", "time", "value", span_hours=10)
     assert bag(lows.select("n", "prior_count", "prior_low")) == bag(expected)
 
 

@@ -35,7 +35,10 @@ def as_if_large(spark):
 
 
 @pytest.fixture
-def plan(capsys):
+def plan(capsys, monkeypatch):
+    # Without the table in between, a plan shows the steps before the slicing too.
+    monkeypatch.setattr("dealmill.operators.sequences.materialize", lambda rows: rows)
+
     def explained(rows, run=False):
         if run:
             rows.collect()
