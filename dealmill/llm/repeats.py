@@ -11,7 +11,8 @@ share their first ``length`` bytes, their *window*, meet in one shard, and each
 4. The marks return to the blocks, which cut the texts.
 
 Hashes only route the suffixes; the bytes decide. The texts cross one shuffle, which all three passes read, and a shard
-answers each question with one bit. A passage that every document holds reaches its shards once per block.
+answers each question with one bit. A passage that every document holds reaches its shards once per block. In a large
+corpus a block has few anchors in any one shard. If all are unique, nothing passes between the two after the question.
 """
 
 from __future__ import annotations
@@ -111,16 +112,15 @@ def _cut_in_blocks(rows: DataFrame, length: int, shards: int, whole_characters:
         return _Block(block, length, shards).anchor_questions()
 
     def ask_for_runs(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block(block, length, shards).run_questions(answers.sort_by("shard"))
+        return _Block(block, length, shards).run_questions(answers)
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rest = _Block(block, length, shards).without_repeats(answers.sort_by("shard"), whole_characters)
-        return rest.cast(arrow_schema)
+        return _Block(block, length, shards).without_repeats(answers, whole_characters).cast(arrow_schema)
 
     anchors = blocks.applyInArrow(ask_for_anchors, "block long, shard long, anchors binary")
     shared = anchors.groupBy("shard").applyInArrow(_mark_shared_anchors, "block long, shard long, shared binary")
     runs = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        ask_for_runs, "block long, shard long, shared binary, runs binary, windows binary, owners binary"
+        ask_for_runs, "block long, shard long, shared binary, windows binary, owners binary, runs binary"
     )
     repeated = runs.groupBy("shard").applyInArrow(
         lambda questions: _mark_repeated_windows(questions, length),
@@ -145,29 +145,25 @@ class _Block:
         anchors = (hashes >> 32) % np.uint64(shards) << 32 | hashes & 0xFFFFFFFF
         self.anchors, self.anchor_of = np.unique(anchors.astype(np.int64), return_inverse=True)
         self.shard_offsets = np.append(np.flatnonzero(run_starts(self.anchors >> 32)), len(self.anchors))
+        self.shards = self.anchors[self.shard_offsets[:-1]] >> 32
 
     def anchor_questions(self) -> pa.Table:
         """For each shard, the hashes of its anchors in this block."""
-        shards = self.anchors[self.shard_offsets[:-1]] >> 32
-        return pa.table(
-            {
-                "block": pa.repeat(self.rows["block"][0], len(shards)),
-                "shard": shards,
-                "anchors": _cut_up(self.anchors.astype(np.uint32), self.shard_offsets),
-            }
-        )
+        return self._to_shards(anchors=_cut_up(self.anchors.astype(np.uint32), self.shard_offsets))
 
     def run_questions(self, answers: pa.Table) -> pa.Table:
-        """For each shard, the bytes, the number of windows and the document of the runs that it must look at."""
-        sent, shard_offsets = self._sent(self._suspects(answers)[1])
+        """For each shard that must look at some runs: their bytes, their numbers of windows and their documents."""
+        shared = self._shared_anchors(answers)
+        sent, shard_offsets = self._sent(self._suspects(shared)[1])
         data, offsets = flat_bytes(self._run_bytes(sent))
+        questions = self._to_shards(
+            shared=_packed(shared, self.shard_offsets),
+            windows=_cut_up(self.windows[sent].astype(np.uint16), shard_offsets),
+            owners=_cut_up(self.owners[sent], shard_offsets),
+        ).filter(np.diff(shard_offsets) > 0)
         compress = zstandard.ZstdCompressor(level=1).compress
-        pieces = binary_array(data, offsets[shard_offsets])
-        return (
-            answers.append_column("runs", pa.array([compress(piece.as_buffer()) for piece in pieces], pa.binary()))
-            .append_column("windows", _cut_up(self.windows[sent].astype(np.uint16), shard_offsets))
-            .append_column("owners", _cut_up(self.owners[sent], shard_offsets))
-        )
+        pieces = binary_array(data, np.unique(offsets[shard_offsets]))
+        return questions.append_column("runs", pa.array([compress(piece.as_buffer()) for piece in pieces], pa.binary()))
 
     def without_repeats(self, answers: pa.Table, whole_characters: bool) -> pa.Table:
         """The rows with the rest of their texts and the spans that were cut."""
@@ -181,13 +177,27 @@ class _Block:
         rows = rows.set_column(rows.schema.get_field_index("text"), "text", rest)
         return rows.append_column("spans", pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans))
 
-    def _suspects(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The runs whose anchor another document has, and for each its stand-in, the first with the same bytes."""
-        shared = _unpacked(answers["shared"], np.diff(self.shard_offsets))
+    def _to_shards(self, **columns: pa.Array) -> pa.Table:
+        return pa.table({"block": pa.repeat(self.rows["block"][0], len(self.shards)), "shard": self.shards, **columns})
+
+    def _answered_bits(self, answers: pa.Table, name: str, offsets: np.ndarray) -> np.ndarray:
+        """The bits in a column of answers, each shard's from its offset on. A shard that did not answer set none."""
+        answered = np.searchsorted(self.shards, answers["shard"].to_numpy())
+        counts = np.diff(offsets)[answered]
+        bits = np.zeros(offsets[-1], bool)
+        bits[ranges(offsets[answered], counts)] = _unpacked(answers[name], counts)
+        return bits
+
+    def _shared_anchors(self, answers: pa.Table) -> np.ndarray:
+        """Whether each anchor lies in several documents, of this block or of others."""
+        shared = self._answered_bits(answers, "shared", self.shard_offsets)
         some_owner = np.empty(len(self.anchors), np.int64)
         some_owner[self.anchor_of] = self.owners
         shared[self.anchor_of[self.owners != some_owner[self.anchor_of]]] = True
+        return shared
 
+    def _suspects(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs whose anchor is ``shared``, and for each its stand-in, the first with the same bytes."""
         suspects = np.flatnonzero(shared[self.anchor_of])
         stand_ins = [suspects[:0]]
         for some in self._portions(suspects):
@@ -219,10 +229,10 @@ class _Block:
 
     def _repeated_windows(self, answers: pa.Table) -> np.ndarray:
         """Where the windows start that an earlier document holds, ascending."""
-        suspects, stand_ins = self._suspects(answers)
+        suspects, stand_ins = self._suspects(self._shared_anchors(answers))
         sent, shard_offsets = self._sent(stand_ins)
         mark_offsets = offsets_of(self.windows[sent])
-        marks = _unpacked(answers["repeated"], np.diff(mark_offsets[shard_offsets]))
+        marks = self._answered_bits(answers, "repeated", mark_offsets[shard_offsets])
         first_mark = np.zeros(len(self.starts), np.int64)
         first_mark[sent] = mark_offsets[:-1]
 
@@ -279,10 +289,12 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
 
 
 def _mark_shared_anchors(questions: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors in this shard another block has too."""
+    """Tell each block which of its anchors in this shard another block has too, if any."""
     data, offsets = flat_bytes(questions["anchors"])
     _, which, counts = np.unique(data.view(np.uint32), return_inverse=True, return_counts=True)
-    return questions.select(["block", "shard"]).append_column("shared", _packed(counts[which] > 1, offsets // 4))
+    shared, offsets = counts[which] > 1, offsets // 4
+    answers = questions.select(["block", "shard"]).append_column("shared", _packed(shared, offsets))
+    return answers.filter(np.logical_or.reduceat(shared, offsets[:-1]))
 
 
 def _mark_repeated_windows(questions: pa.Table, length: int) -> pa.Table:

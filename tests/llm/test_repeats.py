@@ -53,7 +53,7 @@ def test_buckets_stay_small_when_all_suffixes_start_alike():
     assert np.concatenate(buckets).tolist() == list(range(49_999, -1, -1))
 
 
-@pytest.mark.parametrize("length, block_bytes", [(50, 1 << 20), (50, 4_000), (8, 9_000), (130, 9_000)])
+@pytest.mark.parametrize("length, block_bytes", [(50, 1 << 20), (50, 4_000), (50, 300), (8, 9_000), (130, 9_000)])
 def test_repeats_agree_with_brute_force(spark, length, block_bytes):
     chance = random.Random(length)
     passages = [prose(chance, chance.randrange(3, 60)) for _ in range(12)] + ["é😀" * 30, "ab" * 200, "\0" * 90]
