@@ -6,8 +6,8 @@ share their first ``length`` bytes, their *window*, meet in one shard, and each
 1. Documents are dealt into blocks. Each window has an *anchor*, a piece of it that is chosen by its bytes alone (a
    minimizer), and the anchor names its shard. Neighbouring windows mostly have the same anchor and form a *run*.
 2. Each block asks the shards which of its anchors occur elsewhere. A window whose anchor does not cannot be a repeat.
-3. The bytes of the other runs go to their shards, once per block however often they occur in it. A shard sorts those
-   suffixes (see ``suffix_sort``), and marks each whose window also starts in an earlier document.
+3. The bytes of the other runs go to their shards, once per block however often they occur in it. A shard sorts the
+   suffixes of its distinct runs (see ``suffix_sort``), and marks each window that also starts in an earlier document.
 4. The marks return to the blocks, which cut the texts.
 
 Hashes only route the suffixes; the bytes decide. The texts cross one shuffle, which all three passes read, and a shard
@@ -303,7 +303,13 @@ def _mark_repeated_windows(questions: pa.Table, length: int) -> pa.Table:
     text = np.frombuffer(b"".join(decompress(runs.as_buffer()) for runs in questions["runs"]), np.uint8)
     windows, question_offsets = flat_bytes(questions["windows"])
     windows = windows.view(np.uint16).astype(np.int64)
-    classes = _window_classes(text, ranges(offsets_of(windows + length - 1)[:-1], windows), length)
+
+    # Many blocks may send the same run. Its suffixes are sorted once, and every copy takes their classes.
+    distinct = binary_array(text, offsets_of(windows + length - 1)).dictionary_encode()
+    text, offsets = flat_bytes(distinct.dictionary)
+    counts = np.diff(offsets) - length + 1
+    classes = _window_classes(text, ranges(offsets[:-1], counts), length)
+    classes = classes[ranges(offsets_of(counts)[distinct.indices.to_numpy()], windows)]
 
     owners = np.repeat(flat_bytes(questions["owners"])[0].view(np.int64), windows)
     earliest = np.full(len(classes) + 1, np.iinfo(np.int64).max)
