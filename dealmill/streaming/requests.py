@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.dates import epoch_micros, hours
 from dealmill.operators.rows import union_all
-from dealmill.operators.sequences import last_before
+from dealmill.operators.sequences import even_slices, last_before
 from dealmill.plans.crawl.details import ENTRY_KEY, OFFER_IN_RUN
 from dealmill.plans.crawl.photos import is_picture
 from dealmill.sources.details import decode_responses, response_document
 from dealmill.sources.feed import PAGE_KEY, decode_pages, page_entries
-from dealmill.sources.scratch import materialize
 from dealmill.sources.tables import Tables, Write, open_tables
 from dealmill.streaming.runner import fold_stream, upsert_into
 
 # A detail answers an entry if it comes within so many hours.
 ANSWER_HOURS = 1
 
-_MICROS_PER_SLICE = 60_000_000
 _ENTRY_COLUMNS = [*ENTRY_KEY, "offer_id", "listed_at"]
 _ANSWER_COLUMNS = ["response_id", "answered_at"]
 
@@ -94,8 +92,8 @@ def first_answers(entries: DataFrame, details: DataFrame) -> DataFrame:
         "is_entry": F.isnull("response_id"),
         "falling_id": F.bitwise_not("response_id"),
     }
-    line = materialize(union_all([entries, details]).distinct().withColumns(order))
-    slices = F.floor(F.col("countdown") / _MICROS_PER_SLICE)
+    line = even_slices(union_all([entries, details]).distinct().withColumns(order), OFFER_IN_RUN, list(order))
+    slices = F.col("slice")
     detail = F.when(~F.col("is_entry"), F.struct(*_ANSWER_COLUMNS))
     nearest = last_before(line.where(F.isnotnull("offer_id")), OFFER_IN_RUN, list(order), slices, detail, "next")
     answer = F.when(F.col("next.answered_at") <= F.col("listed_at") + hours(ANSWER_HOURS), F.col("next"))
