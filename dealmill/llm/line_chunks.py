@@ -1,13 +1,15 @@
 """Removing repeated runs of lines, cut where their content says. Everything here is a built-in Spark expression.
 
-A rolling hash over the hashes of the last few lines is taken at every line, and a chunk starts wherever it is lower
-than at all lines nearby. Such a cut depends on the neighbouring lines alone, so a passage is cut in the same places
-whatever precedes it, and an inserted line disturbs only the chunks beside it.
+A rolling hash over the hashes of the last few lines is taken at every line, and a chunk starts wherever no line nearby
+has a lower one. Such a cut depends on the neighbouring lines alone, so a passage is cut in the same places whatever
+precedes it, and an inserted line disturbs only the chunks beside it. A run of equal lines is cut where it starts and
+ends. Within it, and wherever else the lowest hashes tie, cuts follow each other as closely as the shortest chunk allows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from dealmill.sources.scratch import materialize
 
 _DOCUMENT = ["order", "text_hash"]
 _SPANS = "array<struct<start:int,stop:int>>"
+_EDGE, _MAY_CUT, _NO_CUT, _CUT = "e", "m", "n", "c"
 
 
 def remove_repeated_chunks(
@@ -86,26 +89,49 @@ def _chunks(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
         earlier = (_rotated(F.coalesce(F.get(hashes, line - back), F.lit(0)), back) for back in range(1, window))
         return reduce(Column.bitwiseXOR, earlier, line_hash)
 
-    def starts_chunk(line: Column) -> Column:
+    def run_from(line: Column) -> Column:
+        return reduce(and_, (F.get(hashes, line + step) == F.get(hashes, line) for step in range(1, min_lines)))
+
+    def mark(rolling_hash: Column, line: Column) -> Column:
         nearby = [F.get(rolling, line + step) for step in range(1 - min_lines, min_lines) if step]
-        leaves_room = line.between(min_lines, F.array_size(rolling) - min_lines)
-        return (line == 0) | (leaves_room & (F.get(rolling, line) < F.least(*nearby)))
+        differs = F.get(hashes, line) != F.get(hashes, line - 1)
+        return (
+            F.when(line == 0, _EDGE)
+            .when(line > F.array_size(rolling) - min_lines, _NO_CUT)
+            .when(run_from(line) | run_from(line - min_lines), F.when(differs, _EDGE).otherwise(_MAY_CUT))
+            .when(rolling_hash <= F.least(*nearby), _MAY_CUT)
+            .otherwise(_NO_CUT)
+        )
 
     def chunk(start: Column, place: Column) -> Column:
         stop = F.coalesce(F.get(starts, place + 1), F.array_size(hashes))
         return F.struct(_packed(start, stop).alias("span"), _between(hashes, start, stop).alias("hashes"))
 
+    numbers = F.sequence(F.lit(0), F.array_size(hashes) - 1)
     return (
         texts.where(F.col("text").contains("\n"))
         .select(*_DOCUMENT, F.transform(F.split("text", "\n"), _line_hash).alias("hashes"))
         .withColumn("rolling", F.transform(hashes, rolled))
-        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.array_size(rolling) - 1), starts_chunk))
+        .withColumn("starts", _starts(numbers, F.transform(rolling, mark), min_lines))
         .select(*_DOCUMENT, F.inline_outer(F.transform(starts, chunk)))
         .where(F.array_size(F.array_remove(hashes, F.lit(0).cast("long"))) >= 2)
         .select(*_DOCUMENT, "span", F.xxhash64(hashes).alias("chunk_hash"))
     )
 
 
+def _starts(numbers: Column, marks: Column, min_lines: int) -> Column:
+    """0, and the ``numbers`` of the marked lines that keep ``min_lines`` from the cut before. Edges take precedence.
+
+    Each cut depends on the last. Matches of a pattern never overlap, so they settle that in one pass, whereas
+    ``aggregate`` would copy its list of cuts at every step.
+    """
+    rest = min_lines - 1
+    shortest_chunk = f"{_EDGE}.{{{rest}}}|{_MAY_CUT}[^{_EDGE}]{{{rest}}}"
+    settled = F.regexp_replace(F.array_join(marks, ""), shortest_chunk, _CUT + _NO_CUT * rest)
+    cuts = F.zip_with(numbers, F.split(settled, ""), lambda number, mark: F.when(mark == _CUT, number))
+    return F.array_prepend(F.filter(cuts, lambda number, place: (place > 0) & number.isNotNull()), 0)
+
+
 def _first_occurrences(texts: DataFrame) -> DataFrame:
     """For each document, those of its ``suspects`` that come first among all chunks of the same bytes."""
     lines = F.col("lines")

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,11 +27,16 @@ def chunk_spans(lines, min_lines, window):
     for line in range(len(lines)):
         for back in range(min(window, line + 1)):
             rolling[line] ^= signed(hashes[line - back] << back | hashes[line - back] >> 64 - back)
-    cuts = [
-        line
-        for line in range(min_lines, len(lines) - min_lines + 1)
-        if all(rolling[line] < rolling[line + step] for step in range(1 - min_lines, min_lines) if step)
-    ]
+    runs = [list(run) for _, run in groupby(range(len(lines)), lines.__getitem__)]
+    runs = [run for run in runs if len(run) >= min_lines]
+    places = range(min_lines, len(lines) - min_lines + 1)
+    edges = {edge for run in runs for edge in (run[0], run[-1] + 1) if edge in places}
+    in_runs, cuts = {line for run in runs for line in run}, []
+    for line in places:
+        lowest = rolling[line] == min(rolling[line + 1 - min_lines : line + min_lines])
+        wanted = line in edges or ((lowest or line in in_runs) and edges.isdisjoint(range(line, line + min_lines)))
+        if wanted and (not cuts or line - cuts[-1] >= min_lines):
+            cuts.append(line)
     return [(start, stop) for start, stop in pairwise([0, *cuts, len(lines)]) if sum(map(bool, hashes[start:stop])) > 1]
 
 
@@ -53,6 +58,11 @@ def lines_of(chance, count):
     return [prose(chance, 3) for _ in range(count)]
 
 
+def lines_left(spark, texts, *settings):
+    found = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))), *settings)
+    return [row.text.split("\n") if row.text else [] for row in sorted(found.collect())]
+
+
 @pytest.mark.parametrize("min_lines, window", [(2, 2), (3, 1), (2, 4)])
 def test_chunks_agree_with_brute_force(spark, min_lines, window):
     chance = random.Random(window)
@@ -75,6 +85,28 @@ def test_a_passage_is_found_at_any_shift(spark):
         assert lost <= set(passage) and len(lost) >= 88
 
 
+def test_a_run_of_equal_lines_is_cut_down_to_one_chunk(spark):
+    assert lines_left(spark, [["same"] * 100]) == [["same"] * 2]
+
+
+def test_runs_of_different_lengths_match_and_their_neighbours_stay(spark):
+    def framed(name, length):
+        return [f"{name} 1", f"{name} 2", *["same"] * length, f"{name} 3", f"{name} 4"]
+
+    left = lines_left(spark, [framed("a", 3), framed("b", 40), framed("c", 17), framed("d", 6)])
+    assert left == [framed("a", 3), framed("b", 2), framed("c", 0), framed("d", 0)]
+
+
+def test_single_lines_beside_runs_go_with_an_exact_copy(spark):
+    lines = ["first", *["a"] * 21, "between", *["b"] * 20, "last"]
+    assert lines_left(spark, [lines, lines]) == [["first", *["a"] * 3, "between", *["b"] * 4, "last"], []]
+
+
+def test_a_pattern_shorter_than_a_chunk_is_cut(spark):
+    (left,) = lines_left(spark, [["a", "b"] * 50], 3)
+    assert left[:4] == ["a", "b"] * 2 and len(left) <= 12
+
+
 def test_bytes_decide_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_line_hash", lambda line: F.lit(1).cast("long"))
     rows = [(1, "a\nb"), (2, "a\nB"), (3, "a\nB"), (4, "a\nb")]
