@@ -3,7 +3,8 @@
 A rolling hash over the hashes of the last few lines is taken at every line, and a chunk starts wherever no line nearby
 has a lower one. Such a cut depends on the neighbouring lines alone, so a passage is cut in the same places whatever
 precedes it, and an inserted line disturbs only the chunks beside it. A run of equal lines is cut where it starts and
-ends. Within it, and wherever else the lowest hashes tie, cuts follow each other as closely as the shortest chunk allows.
+ends. Within it, and wherever else the lowest hashes tie, cuts lie as close together as the shortest chunk allows.
+Blank lines play no part in any of this, so the spacing of a passage does not move its cuts.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ def remove_repeated_chunks(
 
     Returns every row of ``docs`` with what is left of its text, and with the column ``output``: the ``start`` and
     ``stop`` of each removed chunk, in lines of the original from 0. A column of that name is replaced. Lines end at
-    line feeds. A chunk has at least ``min_lines`` lines, and on average one less than twice as many; it is removed only
-    if two of them are not blank. The rolling hash covers ``window`` lines.
+    line feeds. A chunk has at least ``min_lines`` lines, and on average one less than twice as many. The rolling hash
+    covers ``window`` lines. Blank lines count for neither: they belong to the chunk before them, or else to the first.
+    A text too short to be cut is one chunk, which is removed only if two of its lines are not blank.
 
     Null, empty and one-line texts stay as they are, a text that loses all its lines is empty, and a very long one is
     handled whole in linear time. Other columns pass through under any name. Rows equal in id and text count as one
@@ -78,12 +80,12 @@ def remove_repeated_chunks(
 
 
 def _chunks(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
-    """The ``span`` and ``chunk_hash`` of each chunk with at least two lines that are not blank.
+    """The ``span`` and ``chunk_hash`` of all chunks of each text with at least two lines that are not blank.
 
     Each array has a projection of its own and is used twice. Otherwise the optimizer would move its computation into
     the lambda that reads it, and repeat it for every line.
     """
-    hashes, rolling, starts = F.col("hashes"), F.col("rolling"), F.col("starts")
+    all_hashes, hashes, rolling, starts = F.col("all_hashes"), F.col("hashes"), F.col("rolling"), F.col("starts")
 
     def rolled(line_hash: Column, line: Column) -> Column:
         earlier = (_rotated(F.coalesce(F.get(hashes, line - back), F.lit(0)), back) for back in range(1, window))
@@ -104,17 +106,19 @@ def _chunks(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
         )
 
     def chunk(start: Column, place: Column) -> Column:
-        stop = F.coalesce(F.get(starts, place + 1), F.array_size(hashes))
-        return F.struct(_packed(start, stop).alias("span"), _between(hashes, start, stop).alias("hashes"))
+        stop = F.coalesce(F.get(starts, place + 1), F.array_size(all_hashes))
+        return F.struct(_packed(start, stop).alias("span"), _between(all_hashes, start, stop).alias("hashes"))
 
-    numbers = F.sequence(F.lit(0), F.array_size(hashes) - 1)
+    blank = F.lit(0).cast("long")
+    numbers = F.array_compact(F.transform(all_hashes, lambda line_hash, line: F.when(line_hash != blank, line)))
     return (
         texts.where(F.col("text").contains("\n"))
-        .select(*_DOCUMENT, F.transform(F.split("text", "\n"), _line_hash).alias("hashes"))
+        .select(*_DOCUMENT, F.transform(F.split("text", "\n"), _line_hash).alias("all_hashes"))
+        .withColumn("hashes", F.array_remove(all_hashes, blank))
         .withColumn("rolling", F.transform(hashes, rolled))
         .withColumn("starts", _starts(numbers, F.transform(rolling, mark), min_lines))
         .select(*_DOCUMENT, F.inline_outer(F.transform(starts, chunk)))
-        .where(F.array_size(F.array_remove(hashes, F.lit(0).cast("long"))) >= 2)
+        .where(F.array_size(F.array_remove(hashes, blank)) >= 2)
         .select(*_DOCUMENT, "span", F.xxhash64(hashes).alias("chunk_hash"))
     )
 

@@ -21,8 +21,10 @@ def spark_hash(text):
     return xxhash.xxh64_intdigest(text.encode(), seed=42)
 
 
-def chunk_spans(lines, min_lines, window):
-    hashes = [spark_hash(line) if line.strip(" \t\r") else 0 for line in lines]
+def chunk_spans(all_lines, min_lines, window):
+    numbers = [number for number, line in enumerate(all_lines) if line.strip(" \t\r")]
+    lines = [all_lines[number] for number in numbers]
+    hashes = [spark_hash(line) for line in lines]
     rolling = [0] * len(lines)
     for line in range(len(lines)):
         for back in range(min(window, line + 1)):
@@ -37,7 +39,7 @@ def chunk_spans(lines, min_lines, window):
         wanted = line in edges or ((lowest or line in in_runs) and edges.isdisjoint(range(line, line + min_lines)))
         if wanted and (not cuts or line - cuts[-1] >= min_lines):
             cuts.append(line)
-    return [(start, stop) for start, stop in pairwise([0, *cuts, len(lines)]) if sum(map(bool, hashes[start:stop])) > 1]
+    return list(pairwise([0, *(numbers[cut] for cut in cuts), len(all_lines)])) if len(lines) > 1 else []
 
 
 def brute_force(rows, min_lines=2, window=2):
@@ -107,6 +109,22 @@ def test_a_pattern_shorter_than_a_chunk_is_cut(spark):
     assert left[:4] == ["a", "b"] * 2 and len(left) <= 12
 
 
+def test_an_exact_copy_with_blank_lines_between_paragraphs_is_removed_whole(spark):
+    chance = random.Random(2)
+    texts = [
+        (margin + gap.join(lines_of(chance, count)) + margin).split("\n")
+        for gap in ("\n\n", "\r\n\r\n", "\n \n\t\n\n")
+        for margin in ("", "\n\n\n")
+        for count in (2, 3, 40)
+    ]
+    assert lines_left(spark, texts + texts) == texts + [[]] * len(texts)
+
+
+def test_blank_lines_neither_hide_a_run_nor_make_a_chunk(spark):
+    too_short = [["", "title", "", ""], [""] * 9] * 2
+    assert lines_left(spark, [["same", ""] * 100, *too_short]) == [["same", ""] * 2, *too_short]
+
+
 def test_bytes_decide_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_line_hash", lambda line: F.lit(1).cast("long"))
     rows = [(1, "a\nb"), (2, "a\nB"), (3, "a\nB"), (4, "a\nb")]
