@@ -3,6 +3,9 @@
 Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) learns a vector for each user and each
 product from every like, at a cost linear in their number. Learning on products carries a taste over to all deals of an
 item. A user's score for a deal is the inner product of the two vectors, weighed by the popularity of the deal.
+
+No score exceeds the length of the user's vector times the deal's ``reach``, the weighed length of its own. So the
+search takes deals by falling reach, and ends for each user where none of the rest can enter their list. It is exact.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.operators.numbering import number_in_order
 from dealmill.operators.rows import no_rows, top_per_group, union_all
+from dealmill.plans.models.factors import FACTORS, as_matrix, implicit_factors
 from dealmill.plans.models.training import is_held_out
 from dealmill.session import side_by_side
 from dealmill.sources.scratch import materialize, materialize_counted
@@ -36,6 +40,10 @@ TILE_SIDE = 20_000
 _LIKES_PER_BLOCK = 2_000_000
 # Vectors are kept in whole units of this fraction, so that the order of a sum cannot change a ranking.
 _VECTOR_UNIT = 1e-4
+# Lengths are overstated by this factor, so that rounding cannot put a bound below a score.
+_LENGTH_MARGIN = 1 + 1e-9
+# Within a tile, so many users meet as many deals at a time.
+_STEP = 512
 
 
 def deal_recommendations(spark: SparkSession, source: str, output: str | None = None, count: int = 10) -> DataFrame:
@@ -62,7 +70,7 @@ def deal_recommendations(spark: SparkSession, source: str, output: str | None =
         spark,
         {
             "vectors": lambda: _learn_vectors(training, training_rows, users, products, deals),
-            "popular": lambda: materialize(_most_popular_unseen(training, users, deals, count)),
+            "popular": lambda: materialize(_first_unseen(training, users, deals, count)),
         },
     ).values()
     recommendations = materialize(_best_unseen(user_vectors, deal_vectors, training, count))
@@ -93,13 +101,10 @@ def _learn_vectors(
     training: DataFrame, rows: int, users: DataFrame, products: DataFrame, deals: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """A ``vector`` for each user, and for each deal that of its product with a ``weight``."""
-    factors = [no_rows(training.sparkSession, "struct<id:int,features:array<float>>")] * 2
+    factors = [no_rows(training.sparkSession, FACTORS)] * 2
     if rows:
         pairs = training.join(users, "id_users").join(products, "product").select("user", "item").distinct()
-        blocks = 1 + math.ceil(rows / _LIKES_PER_BLOCK)
-        als = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
-        model = als.fit(materialize(pairs.withColumn("rating", F.lit(1.0))))
-        factors = [model.userFactors, model.itemFactors]
+        factors = implicit_factors(pairs, ALS_SETTINGS, start_blocks=1 + math.ceil(rows / _LIKES_PER_BLOCK))
     vector = F.transform("features", lambda value: F.rint(value / _VECTOR_UNIT))
     by_user, by_item = (found.select("id", vector).toDF(key, "vector") for found, key in zip(factors, ["user", "item"]))
     weight = (F.col("fans") / F.sqrt("product_fans") * _VECTOR_UNIT**2).alias("weight")
@@ -110,45 +115,108 @@ def _learn_vectors(
 
 
 def _best_unseen(users: DataFrame, deals: DataFrame, likes: DataFrame, count: int) -> DataFrame:
-    """Score every deal for every user, in tiles. Each like goes to the one tile in which it rules a deal out."""
-    sides = {"id_users": users.count() // TILE_SIDE + 1, "id_deals": deals.count() // TILE_SIDE + 1}
-
-    def in_tiles(rows: DataFrame) -> DataFrame:
-        for key, blocks in sides.items():
-            every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-            own_block = F.pmod(F.hash(key), F.lit(blocks))
-            rows = rows.withColumn(f"{key}_block", own_block if key in rows.columns else every_block)
-        return rows
-
-    tile = [f"{key}_block" for key in sides]
-    vectors = union_all([in_tiles(users), in_tiles(deals)]).groupBy(*tile)
-    scored = vectors.cogroup(in_tiles(likes.select(*USER_AND_DEAL)).groupBy(*tile)).applyInArrow(
+    """Each user's ``count`` best deals among those that they have not liked. Of equal scores the lowest id wins."""
+    best = top_per_group(_contenders(users, deals, likes, count), ["id_users"], [F.desc("score"), "id_deals"], count)
+    return best.select("id_users", "rank", "id_deals", "score")
+
+
+def _contenders(users: DataFrame, deals: DataFrame, likes: DataFrame, count: int) -> DataFrame:
+    """Scored pairs that include each user's best.
+
+    Deals are cut into bands by falling reach. The first band gives each user a ``floor``, the score that it takes to
+    enter their list, and they visit only those further bands that reach it.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)) * _LENGTH_MARGIN
+    has_taste = F.exists("vector", lambda value: value != 0)
+    likes, reaches = likes.select(*USER_AND_DEAL), deals.select("id_deals", (length * F.col("weight")).alias("reach"))
+    by_reach, by_id = side_by_side(
+        users.sparkSession,
+        {
+            "reach": lambda: number_in_order(materialize(reaches), [F.desc("reach"), "id_deals"], "place"),
+            "id": lambda: number_in_order(deals.select("id_deals"), ["id_deals"], "place"),
+        },
+    ).values()
+    bands = by_reach.select("id_deals", "reach", F.floor((F.col("place") - 1) / TILE_SIDE).alias("band"))
+
+    seekers = users.where(has_taste).withColumn("length", length)
+    first_visits = seekers.withColumns({"band": F.lit(0).cast("bigint"), "floor": F.lit(-math.inf)})
+    first = materialize(_best_in_bands(first_visits, bands, deals, likes, count))
+    floors = first.groupBy("id_users").agg(F.when(F.count("*") == count, F.min("score")).alias("floor"))
+    further_bands = bands.where("band > 0").groupBy("band").agg(F.max("reach").alias("top_reach"))
+    further_visits = (
+        seekers.join(floors, "id_users", "left")
+        .withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+        .join(F.broadcast(further_bands), F.col("length") * F.col("top_reach") >= F.col("floor"))
+    )
+    further = _best_in_bands(further_visits.drop("top_reach"), bands, deals, likes, count)
+
+    # A vector of zeros scores all deals alike, so no bound rules any out, and their ids decide.
+    indifferent = likes.join(users.where(~has_taste), "id_users", "left_semi")
+    histories = indifferent.groupBy("id_users").agg(F.count("*").alias("history"))
+    tied = _first_unseen(indifferent, histories, by_id, count).withColumn("score", F.lit(0.0))
+    return union_all([first, further, tied])
+
+
+def _best_in_bands(visits: DataFrame, bands: DataFrame, deals: DataFrame, likes: DataFrame, count: int) -> DataFrame:
+    """The best deals of each band for each user who visits it. A tile is a band with one block of its visitors."""
+    sizes = F.broadcast(materialize(visits.groupBy("band").agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"))))
+    visited = bands.join(sizes, "band")
+    own_block = F.pmod(F.hash("id_users"), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    vectors = union_all(
+        [
+            visits.join(sizes, "band").withColumn("block", own_block),
+            deals.join(visited, "id_deals").withColumn("block", every_block),
+        ]
+    )
+    ruled_out = likes.join(visited, "id_deals").select(*USER_AND_DEAL, "band", own_block)
+    ruled_out = ruled_out.toDF(*USER_AND_DEAL, "liked_band", "liked_block")
+    tiles = vectors.groupBy("band", "block").cogroup(ruled_out.groupBy("liked_band", "liked_block"))
+    return tiles.applyInArrow(
         lambda tile_vectors, tile_likes: _best_in_tile(tile_vectors, tile_likes, count),
         "id_users bigint, id_deals bigint, score double",
     )
-    best = top_per_group(scored, ["id_users"], [F.desc("score"), "id_deals"], count)
-    return best.select("id_users", "rank", "id_deals", "score")
 
 
 def _best_in_tile(vectors: pa.Table, likes: pa.Table, count: int) -> pa.Table:
-    users, deals = (vectors.filter(vectors[key].is_valid()).sort_by(key) for key in USER_AND_DEAL)
-    deal_ids, weights = deals["id_deals"].to_numpy(), deals["weight"].to_numpy()
-    matrix = deals["vector"].combine_chunks().flatten().to_numpy().reshape(len(deals), ALS_SETTINGS["rank"])
-    liked = likes.group_by("id_users").aggregate([("id_deals", "list")]).to_pydict()
-    liked = dict(zip(liked["id_users"], liked["id_deals_list"]))
-    rows = []
-    for user, vector in zip(users["id_users"].to_pylist(), users["vector"].to_numpy()):
-        scores = matrix @ vector * weights
-        scores[np.searchsorted(deal_ids, liked.get(user, []))] = -np.inf
-        lowest = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-        best = np.flatnonzero((scores >= lowest) & np.isfinite(scores))
-        rows += [(user, deal_ids[at], scores[at]) for at in best[np.argsort(-scores[best], kind="stable")[:count]]]
-    row_type = pa.struct({"id_users": pa.int64(), "id_deals": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_struct_array(pa.array(rows, row_type))
-
-
-def _most_popular_unseen(training: DataFrame, users: DataFrame, deals: DataFrame, count: int) -> DataFrame:
-    """Among the first ``history + count`` places in popularity there are always ``count`` that a user has not liked."""
+    users, deals = (vectors.filter(vectors[key].is_valid()) for key in USER_AND_DEAL)
+    deals = deals.sort_by([("reach", "descending")])
+    user_ids, lengths, floors = (users[name].to_numpy() for name in ("id_users", "length", "floor"))
+    deal_ids, weights, reaches = (deals[name].to_numpy() for name in ("id_deals", "weight", "reach"))
+    user_vectors, deal_vectors = (as_matrix(side["vector"], ALS_SETTINGS["rank"]) for side in (users, deals))
+    fans, liked = (
+        pc.index_in(likes[key], side[key].combine_chunks()).fill_null(-1).to_numpy()
+        for key, side in zip(USER_AND_DEAL, (users, deals))
+    )
+    best, best_ids = np.full((len(users), count), -np.inf), np.zeros((len(users), count), np.int64)
+    for start in range(0, len(deals), _STEP):
+        step, floors = slice(start, start + _STEP), np.maximum(floors, best.min(axis=1, initial=np.inf))
+        seekers = np.flatnonzero(lengths * reaches[start] >= floors)
+        liked_here = np.flatnonzero((step.start <= liked) & (liked < step.stop))
+        for at in range(0, len(seekers), _STEP):
+            rows = seekers[at : at + _STEP]
+            scores = user_vectors[rows] @ deal_vectors[step].T
+            scores *= weights[step]
+            seen = liked_here[np.isin(fans[liked_here], rows)]
+            scores[np.searchsorted(rows, fans[seen]), liked[seen] - start] = -np.inf
+            gain = scores.max(axis=1) >= floors[rows]
+            rows, scores = rows[gain], scores[gain]
+            ids = np.hstack([best_ids[rows], np.broadcast_to(deal_ids[step], scores.shape)])
+            best[rows], best_ids[rows] = _highest(np.hstack([best[rows], scores]), ids, count)
+    found = np.isfinite(best) & (best >= floors[:, None])
+    return pa.table({"id_users": user_ids[found.nonzero()[0]], "id_deals": best_ids[found], "score": best[found]})
+
+
+def _highest(scores: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` highest scores of each row and their ids. Of equal scores the lowest id wins."""
+    rows, columns = np.nonzero(scores >= np.partition(scores, -count, axis=1)[:, [-count]])
+    firsts, scores, ids = np.searchsorted(rows, np.arange(len(scores))), scores[rows, columns], ids[rows, columns]
+    kept = np.lexsort((ids, -scores, rows))[firsts[:, None] + np.arange(count)]
+    return scores[kept], ids[kept]
+
+
+def _first_unseen(training: DataFrame, users: DataFrame, deals: DataFrame, count: int) -> DataFrame:
+    """Among the deals in the first ``history + count`` places there are always ``count`` that a user has not liked."""
     blocks = users.withColumn("after", F.explode(F.sequence(F.lit(0), F.col("history") + count - 1, F.lit(1_000))))
     places = F.sequence(F.col("after") + 1, F.least(F.col("after") + 1_000, F.col("history") + count))
     wanted = blocks.hint("rebalance").select("id_users", F.explode(places).alias("place"))

@@ -7,10 +7,13 @@ import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from dealmill.jobs import TOPICS
-from dealmill.plans.models import recommendations
+from dealmill.plans.models import factors, recommendations
 from dealmill.plans.models.clusters import item_clusters
 from dealmill.plans.models.deals import estimate_list_prices, list_price_inputs, list_price_model, sell_out_model
 from dealmill.plans.models.departments import department_classifier, described_items
@@ -140,6 +143,49 @@ def test_recommendations_are_whole_and_repeatable_when_scored_in_many_tiles(spar
     assert bag(recommendations.deal_recommendations(spark, reversed_source)) == bag(result)
 
 
+def test_the_search_skips_deals_out_of_reach_and_finds_what_scoring_all_would(spark, monkeypatch):
+    draw, rank = np.random.default_rng(1), recommendations.ALS_SETTINGS["rank"]
+    users, deals = draw.integers(-1, 4, (30, rank)) * 1.0, draw.integers(0, 4, (100, rank)).repeat(3, axis=0) * 1.0
+    weights = 0.8 ** draw.permutation(100).repeat(3)
+    # Deals tie in threes. User 0 scores all alike, 1 has no positive score, 2 has liked the best and 3 all but four.
+    users[0], users[1], deals[30:33] = 0, -1, 0
+    likes = {(user, int(deal)) for user in range(30) for deal in draw.choice(12, 3)}
+    likes |= {(2, int(deal)) for deal in np.argsort(-weights)[:45]} | {(3, deal) for deal in range(296)}
+
+    met, best_in_tile = spark.sparkContext.accumulator(0), recommendations._best_in_tile
+
+    def counting(vectors, *others):
+        met.add(vectors["id_users"].null_count * vectors["id_deals"].null_count)
+        return best_in_tile(vectors, *others)
+
+    monkeypatch.setattr(recommendations, "_best_in_tile", counting)
+    monkeypatch.setattr(recommendations, "TILE_SIDE", 20)
+    monkeypatch.setattr(recommendations, "_STEP", 7)
+    found = recommendations._best_unseen(
+        spark.createDataFrame(enumerate(users.tolist()), "id_users bigint, vector array<double>"),
+        spark.createDataFrame(zip(range(300), deals.tolist(), weights.tolist()), ["id_deals", "vector", "weight"]),
+        spark.createDataFrame(sorted(likes), "id_users bigint, id_deals bigint"),
+        10,
+    )
+    expected = []
+    for user, scores in enumerate(users @ deals.T * weights):
+        unseen = [deal for deal in np.argsort(-scores, kind="stable") if (user, deal) not in likes]
+        expected += [(user, place, deal, scores[deal]) for place, deal in enumerate(unseen[:10], 1)]
+    assert sorted(found.collect()) == expected
+    assert 0 < met.value < len(users) * len(deals) / 4
+
+
+def test_factors_solved_in_many_groups_are_those_of_mllib(spark, monkeypatch):
+    monkeypatch.setattr(factors, "PAIRS_PER_GROUP", 20)
+    settings = {**recommendations.ALS_SETTINGS, "rank": 4, "maxIter": 2}
+    likes = [(user, item) for user in range(1, 41) for item in range(1, 21) if user % item == 0]
+    pairs = spark.createDataFrame(likes, "user int, item int")
+    als = ALS(implicitPrefs=True, numUserBlocks=2, numItemBlocks=2, **settings)
+    model = als.fit(pairs.withColumn("rating", F.lit(1)))
+    for found, expected in zip(factors.implicit_factors(pairs, settings, 2), [model.userFactors, model.itemFactors]):
+        assert dict(found.collect()) == {key: pytest.approx(vector, abs=1e-6) for key, vector in expected.collect()}
+
+
 def test_clusters_recover_kinds_of_product_and_name_them(spark, land):
     kinds = ["steel kettle spout", "canvas tent pole", "oak desk drawer"]
     items = [{"id": n, "title": f"{kinds[n % 3]} {['red', 'blue'][n % 2]} m{n}"} for n in range(60)]
