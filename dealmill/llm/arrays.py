@@ -8,21 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few slices at a time, unless the session says otherwise. No result depends on it.
-
-    Texts fill batches of the default 64 MB, and a task holds several copies of one, most of them outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
-
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets at which they start and end. Null reads as empty."""

@@ -20,9 +20,10 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices, use_small_batches
+from dealmill.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
 from dealmill.llm.columns import whole_text
 from dealmill.llm.token_ids import ID_TYPE, SPLIT_PATTERN, WordCache
+from dealmill.session import use_small_batches
 
 # Printable ASCII stands for itself, and every other byte for a letter from U+0100 on.
 _BYTE_CHARACTERS = {byte: byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)}

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from dealmill.llm.arrays import text_slices, use_small_batches
+from dealmill.llm.arrays import text_slices
 from dealmill.llm.columns import whole_text
 from dealmill.llm.token_ids import ID_TYPE, id_array
 from dealmill.llm.tokenizer_file import TokenizerFile
+from dealmill.session import use_small_batches
 from dealmill.sources.scratch import materialize
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, is_open boolean"

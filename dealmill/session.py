@@ -27,6 +27,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 8 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``. Leave ``master`` out under spark-submit."""
@@ -34,6 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session says otherwise. No result depends on it.
+
+    Texts fill batches of the default 64 MB, and a task holds several copies of one, most of them outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+
+
 def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Keep a large expression for the life of the Spark context, as building it takes hundreds of calls to the JVM."""
     for_context = lru_cache(maxsize=1)(lambda _: build())

@@ -1,9 +1,11 @@
 """The row-level rules, against values worked out by hand. The corrupted texts are made up for the tests."""
 
 import json
+import tracemalloc
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,22 @@ def test_loading_with_a_stack_agrees_with_the_json_module():
         assert outcome(free_json._load_with_stack, body, json.JSONDecoder()) == outcome(json.loads, body)
 
 
+def test_texts_reach_python_in_small_batches_and_are_decoded_one_at_a_time(spark):
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(batch_bytes)
+    lengths = free_json._per_text(len, "int")
+    assert int(spark.conf.get(batch_bytes).removesuffix("b")) <= 8 << 20
+
+    batch = pa.array(["x" * 50_000 + "\N{PACKAGE}"] * 100 + [None])
+    tracemalloc.start()
+    try:
+        found, (_, peak) = lengths.func(batch), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [50_001] * 100 + [None]
+    assert peak < batch.nbytes / 10
+
+
 def test_object_members(check):
     given = '{"s":"a\\"b","n":1.50,"o":{"z": 1, "a": [true]},"s":"é","none":null}'
     members = [("s", "é"), ("n", "1.50"), ("o", '{"z":1,"a":[true]}'), ("none", None)]
