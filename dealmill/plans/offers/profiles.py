attribute_profile: shuffle variant ids once

Symptom: Profiling the attributes of a 0.03 GB offer log wrote and read 55 MB of shuffle.
Evidence: Each sighting took its long variant ids through the shuffle that drops copies (36 MB). That scattered the repeats of a variant over all tasks, so counting distinct variants shuffled another 19 MB.
Fix: Variants are counted straight from the scan, as copies cannot change that count. The shuffle that drops copies carries one hash in place of the ids. Both reduce within each task first, and nothing is broadcast.
Effect: at 1 GB of input CPU 158 -> 161 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 193 -> 109 MB; at 6 GB of input CPU 394 -> 357 s, shuffle 3.95 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 160 -> 167 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.10 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 193 -> 109 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import attribute_value
-from dealmill.operators.rows import last_per_key
+from dealmill.operators.rows import last_per_key, union_all
 from dealmill.sources.tables import open_tables
 
 
@@ -35,14 +35,22 @@ def offer_variants(spark: SparkSession, source: str) -> DataFrame:
 
 def attribute_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count each attribute key and value, and how often an earlier attribute with that key hides it from the load."""
-    sightings = open_tables(spark, source)["offer_log"].select("arrival_id", "items.id", "items.attributes").distinct()
-    attributes = sightings.select(F.inline(F.arrays_zip("id", "attributes"))).select(
-        "id", F.col("attributes.key").alias("keys"), F.posexplode("attributes").alias("position", "attribute")
+    sightings = open_tables(spark, source)["offer_log"].select("arrival_id", "items.id", "items.attributes")
+    # Copies add no variants, so those are counted straight from the scan, where each task sheds its own repeats.
+    carriers = sightings.select(F.inline(F.arrays_zip("id", "attributes"))).select("id", F.inline("attributes"))
+    variants = carriers.groupBy("key", "value").agg(F.count_distinct("id").alias("variants"))
+
+    # The other counts need the long variant ids only to tell a copy from another row with the same arrival id.
+    unique = sightings.select("arrival_id", F.xxhash64(F.to_json("id")).alias("id_hash"), "attributes").distinct()
+    occurrences = unique.select(F.explode("attributes").alias("attributes")).select(
+        F.col("attributes.key").alias("keys"), F.posexplode("attributes").alias("position", "attribute")
     )
-    key, value = F.col("attribute.key"), F.col("attribute.value")
-    return attributes.groupBy(key.alias("attribute_key"), value.alias("attribute_value")).agg(
-        F.count("*").alias("occurrences"),
-        F.count_distinct("id").alias("variants"),
+
+    both = union_all([occurrences.select("attribute.*", "keys", "position"), variants])
+    key, value = F.col("key"), F.col("value")
+    return both.groupBy(key.alias("attribute_key"), value.alias("attribute_value")).agg(
+        F.count("position").alias("occurrences"),
+        F.max("variants").alias("variants"),
         F.count_if(F.array_position("keys", key) <= F.col("position")).alias("shadowed"),
     )
 

@@ -1,19 +1,23 @@
 """Properties of the physical plans that matter only on large data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dealmill.jobs import JOBS
 from dealmill.operators.joins import skew_join
 from dealmill.operators.rows import top_per_group
 from dealmill.plans.crawl.photos import with_answers
+from dealmill.plans.offers import compaction
 from dealmill.plans.reports.listing import deals_report
 from dealmill.sources.details import decode_responses
 from dealmill.sources.feed import decode_pages, page_entries
 from dealmill.sources.remote import archived_photos
 from dealmill.sources.tables import open_tables
+from tests.builders import sighting
 from tests.compare import settings
 
 # Makes a few thousand rows behave like tables that are too large to broadcast and have oversized partitions.
@@ -76,6 +80,13 @@ def test_picture_bytes_cross_one_shuffle(spark, odd, capsys):
     assert len(re.findall(r"\) Exchange\nInput .*(content|valueWithExtremumOrdering)", capsys.readouterr().out)) == 1
 
 
+def test_variant_ids_cross_one_shuffle_in_the_attribute_profile(spark, odd, capsys):
+    JOBS["attribute_profile"](spark, odd).explain("formatted")
+    explained = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*\bid#", explained)) == 1
+    assert "Broadcast" not in explained
+
+
 def test_no_filter_makes_a_body_be_decoded_twice(spark, odd, plan):
     received = open_tables(spark, odd)
     details = decode_responses(received["offer_responses"], ["items"])

@@ -12,6 +12,7 @@ from dealmill.plans.crawl.details import feed_price_mismatch
 from dealmill.plans.crawl.feed import daily_feed_churn
 from dealmill.plans.crawl.photos import duplicate_photos
 from dealmill.plans.offers.cleaning import offer_rejects
+from dealmill.plans.offers.profiles import attribute_profile
 from dealmill.plans.pricing.history import price_history
 from dealmill.plans.products.families import family_brand_fill, near_duplicate_items, product_families
 from dealmill.plans.reports.categories import category_subtree_deals, running_deals_per_day
@@ -198,3 +199,29 @@ def test_a_change_set_compares_with_the_lowest_stored_id(spark, land):
 def test_rows_conform_up_to_their_limits_and_with_nulls(spark, land):
     deals = [{"id": 1, "source_offer_id": "🎁" * 36}, {"id": 2, "source_offer_id": "x" * 37, "status": "Live"}]
     assert conform_columns(spark, land(deals=deals)).collect() == [("deals", 2, ["source_offer_id", "status"])]
+
+
+def test_attributes_are_counted_without_copies_and_with_nulls_as_values(spark, land):
+    red, blank, nameless = {"key": "Color", "value": "Red"}, {"key": "Color", "value": ""}, {"value": "Red"}
+    first = sighting(1, items=[variant("a", attributes=[red, blank, red]), None, variant(None, attributes=[red])])
+    log = [
+        first,
+        first,
+        sighting(2, items=[variant("a", attributes=[red]), variant("b", attributes=[nameless, nameless, red])]),
+        sighting(3, items=[variant(None, attributes=[None, {}]), variant("c", attributes=None), variant("d")]),
+        sighting(4, items=None),
+        sighting(5, items=[]),
+    ]
+    assert bag(attribute_profile(spark, land(offer_log=log))) == bag(
+        [("Color", "Red", 5, 2, 1), ("Color", "", 1, 1, 1), (None, "Red", 2, 1, 0), (None, None, 2, 0, 0)]
+    )
+
+
+def test_sightings_that_share_an_arrival_id_but_not_their_variants_all_count(spark, land):
+    red = [{"key": "Color", "value": "Red"}]
+    log = [
+        sighting(arrival_id, items=[variant(item_id, attributes=red) for item_id in item_ids])
+        for arrival_id in (1, None)
+        for item_ids in (["a"], ["b"], ["a", None], [None, "a"])
+    ]
+    assert attribute_profile(spark, land(offer_log=log * 2)).collect() == [("Color", "Red", 12, 2, 0)]
